@@ -48,7 +48,7 @@ class QuestionRouter:
         return cls(PipelineModel([vocabulary, classifier, names]))
 
     @classmethod
-    def load(cls, path: str) -> Self:
+    def load(cls, spark, path: str) -> Self:
         return cls(PipelineModel.load(published(path)))
 
     def save(self, spark, path: str) -> None:

@@ -16,15 +16,17 @@ from spendmill.sources import exports
 _FORMATS = {"json": (exports.write_json, exports.read_json), "csv": (exports.write_csv, exports.read_csv)}
 
 
+def as_text(rows: DataFrame) -> DataFrame:
+    """A report's rows with their numbers as text. A null shows as nothing."""
+    numbers = [name for name, kind in rows.dtypes if kind == "double"]
+    texts = {name: (signed_percent if name == "pct_change" else display_number)(F.col(name)) for name in numbers}
+    return rows.withColumns({name: F.coalesce(text, F.lit("")) for name, text in texts.items()})
+
+
 def display_comparison(facts: DataFrame, windows: Windows, by: Sequence[str]) -> DataFrame:
-    """The comparison with its values as text: current_text, previous_text and change_text. Null shows as nothing."""
+    """The comparison with its values as text: current_text, previous_text and change_text."""
     rows = comparison_rows(_spend_in_cents(periods.window_totals(facts, windows, by)), by)
-    texts = {
-        "current_text": display_number(F.col("current_value")),
-        "previous_text": display_number(F.col("previous_value")),
-        "change_text": signed_percent(F.col("pct_change")),
-    }
-    return rows.select(*by, "metric", *[F.coalesce(text, F.lit("")).alias(name) for name, text in texts.items()])
+    return as_text(rows).toDF(*by, "metric", "current_text", "previous_text", "change_text")
 
 
 def markdown_reports(facts: DataFrame, windows: Windows, by: Sequence[str]) -> DataFrame:

@@ -6,8 +6,3 @@ session's checkpoint folder. The input tables are never changed.
 
 Beside each module, a `*_sql` module states the same results as DuckDB SQL, which the tests compare the jobs with.
 """
-
-from datetime import date
-
-# The day on which the input tables were taken. Reports use it as "today", so that they can be reproduced.
-REPORT_DATE = date(2025, 8, 30)

@@ -1,7 +1,4 @@
-"""From fetched exports to the fact table.
-
-The warehouse that these jobs load starts out as the input table ads_spend, which it adopts without copying.
-"""
+"""From fetched exports to the fact table."""
 
 from datetime import UTC, datetime
 
@@ -11,20 +8,14 @@ from pyspark.sql import functions as F
 from spendmill.functions.file_names import safe_name
 from spendmill.functions.measures import reported
 from spendmill.operators import audits, csv_files, kpis, loading, periods
-from spendmill.plans import REPORT_DATE
-from spendmill.sources.datasets import read_facts, read_table, table_path
+from spendmill.plans.inputs import REPORT_DATE, warehouse
+from spendmill.sources.datasets import read_facts, read_table
 from spendmill.sources.landing import LandingFolder
 from spendmill.sources.scratch import work_folder
-from spendmill.sources.stored_table import StoredTable
 
 FIRST_RUN_CUTOFF = datetime(2025, 8, 24, tzinfo=UTC)
 
 
-def warehouse(spark: SparkSession, data_dir: str, work_dir: str | None) -> StoredTable:
-    path = f"{work_folder(spark, work_dir)}/ads_spend"
-    return loading.fact_table(spark, path, adopt=table_path(data_dir, "ads_spend"))
-
-
 def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "landing_files")
 

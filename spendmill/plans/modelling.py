@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendmill.models import conversions, effects, forecast, response
 from spendmill.operators import estimates
-from spendmill.plans import REPORT_DATE
-from spendmill.plans.reporting import facts_and_windows
+from spendmill.plans.inputs import REPORT_DATE, facts_and_windows
 from spendmill.sources.datasets import read_facts
 from spendmill.sources.scratch import work_folder
 from spendmill.sources.stored_table import save_table

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendmill.operators import campaigns, kpis, periods, reports, trends
-from spendmill.plans import REPORT_DATE
+from spendmill.plans.inputs import REPORT_DATE, facts_and_windows
 from spendmill.schema import CAMPAIGN, DIMENSIONS
 from spendmill.sources.datasets import read_facts
 from spendmill.sources.scratch import work_folder
@@ -16,11 +16,6 @@ JUNE = ("2025-06-01", "2025-06-30")
 JULY = ("2025-07-01", "2025-07-30")
 
 
-def facts_and_windows(spark: SparkSession, data_dir: str, today: date) -> tuple[DataFrame, periods.Windows]:
-    facts = read_facts(spark, data_dir)
-    return facts, periods.anchored_windows(facts, today)
-
-
 def kpi_compare(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
     """The headline report: the five KPIs of the last 30 days against the 30 days before."""
     return kpis.compare_report(read_facts(spark, data_dir), today).rows

@@ -4,8 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendmill.plans import REPORT_DATE
-from spendmill.plans.loading import warehouse
+from spendmill.plans.inputs import REPORT_DATE, warehouse
 from spendmill.sources.datasets import stream_table
 from spendmill.sources.scratch import work_folder
 from spendmill.streaming import kpis, loading, questions

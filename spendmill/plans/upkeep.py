@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendmill.functions.measures import kpi_columns
 from spendmill.operators import audits, restatements, upkeep
-from spendmill.plans import REPORT_DATE
+from spendmill.plans.inputs import REPORT_DATE
 from spendmill.sources.datasets import read_facts, read_table
 from spendmill.sources.scratch import work_folder
 from spendmill.sources.stored_table import save_table

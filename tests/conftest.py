@@ -44,6 +44,11 @@ def empty_dir(tmp_path_factory, small_dir) -> str:
     return write_empty_tables(small_dir, tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["odd_dir", "medium_dir", "large_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Make small tables take the paths of huge ones: no broadcasts, no merged partitions, and many keys are hot."""

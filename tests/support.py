@@ -3,6 +3,8 @@
 import math
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
+from itertools import count
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -11,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spendmill.schema import FACT_SCHEMA, FIELDS, TABLE_SCHEMAS
+from spendmill.sources import stored_table
 
 HEADER = ",".join(FIELDS)
 
@@ -76,6 +79,10 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_rows(data_dir: str, sql: str) -> list[tuple]:
+    return tuples(run_sql(data_dir, sql))
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple], ordered: bool = False) -> None:
     """Doubles may differ in their last digits. All else must be equal, and so must the number of repeats."""
 
@@ -108,3 +115,19 @@ def settings(spark, values: dict[str, str]):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+class Stop(Exception):
+    """Stands for a job that was killed."""
+
+
+def stopping_before_write(number: int):
+    """Stop the job in its `number`-th write to a stored table: after the files are written, before they count."""
+    record, writes = stored_table._record, count(1)
+
+    def record_or_stop(folder, state):
+        if state["version"] > 0 and next(writes) == number:
+            raise Stop
+        record(folder, state)
+
+    return patch.object(stored_table, "_record", record_or_stop)

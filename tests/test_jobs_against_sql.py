@@ -1,6 +1,7 @@
 """Every job that has a SQL statement must return what DuckDB computes from it."""
 
 from importlib import import_module
+from inspect import isfunction
 
 import pytest
 
@@ -8,12 +9,17 @@ from tests.support import assert_same_rows, run_sql, tuples
 
 MODULES = ("loading", "cleaning", "reporting", "answering", "upkeep", "streams", "modelling", "retrieval")
 
-JOBS = [
-    pytest.param(job, sql, id=name.lower())
-    for module in MODULES
-    for name, sql in vars(import_module(f"spendmill.plans.{module}_sql")).items()
-    if name.isupper() and callable(job := getattr(import_module(f"spendmill.plans.{module}"), name.lower(), None))
-]
+
+def jobs_with_sql():
+    """A job's statement has the job's name, in capitals, in the module beside it."""
+    for module in MODULES:
+        statements = vars(import_module(f"spendmill.plans.{module}_sql"))
+        for name, job in vars(import_module(f"spendmill.plans.{module}")).items():
+            if isfunction(job) and not name.startswith("_") and name.upper() in statements:
+                yield pytest.param(job, statements[name.upper()], id=name)
+
+
+JOBS = list(jobs_with_sql())
 
 # Columns that SQL cannot state. The loading tests cover them.
 UNSTATED = {"load_landing_files": "load_date", "load_report": "error"}
