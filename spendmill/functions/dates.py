@@ -38,19 +38,19 @@ def _format_pattern(date_format: str) -> str:
 
 def parse_date(text: Column, formats: Sequence[str] = DATE_FORMATS, years: tuple[int, int] = STORABLE_YEARS) -> Column:
     """The day that the whole, untrimmed text names in the first format whose shape it has, else null."""
-    iso = F.coalesce(
-        *[
-            F.when(text.rlike(pattern), F.regexp_replace(text, pattern, "${year}-${month}-${day}"))
-            for pattern in map(_format_pattern, formats)
-        ]
-    )
-    day = iso.try_cast("date")
+
+    def as_iso(date_format: str) -> Column:
+        pattern = _format_pattern(date_format)
+        rewritten = text if date_format == ISO_FORMAT else F.regexp_replace(text, pattern, "${year}-${month}-${day}")
+        return F.when(text.rlike(pattern), rewritten)
+
+    day = F.coalesce(*map(as_iso, formats)).try_cast("date")
     return F.when(F.year(day).between(*years), day)
 
 
 def date_shape(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
-    """The first format whose shape the text has, whether or not it names a real day."""
-    return F.coalesce(*[F.when(text.rlike(_format_pattern(shape)), shape) for shape in formats])
+    """The number, from 1, of the first format whose shape the text has, whether or not it names a real day."""
+    return F.coalesce(*[F.when(text.rlike(_format_pattern(shape)), number) for number, shape in enumerate(formats, 1)])
 
 
 def month_of(day: Column | str) -> Column:

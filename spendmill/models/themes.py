@@ -6,6 +6,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendmill.functions.vectors import distance
 from spendmill.operators.neighbors import unit_vectors
 from spendmill.sources.scratch import freeze
 
@@ -23,7 +24,7 @@ def cluster(questions: DataFrame, themes: int = 24, seed: int = 0) -> DataFrame:
     centres = assigned.groupBy("cluster_id").agg(
         vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"), F.count("*").alias("cluster_size")
     )
-    squares = F.zip_with("vector", "centre", lambda x, y: F.pow(x - y, 2))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    # There is one centre per theme, so they are always few.
     members = assigned.join(F.broadcast(centres), "cluster_id")
-    return members.select("question_id", "cluster_id", distance.alias("distance"), "cluster_size")
+    to_centre = distance(F.col("vector"), F.col("centre"))
+    return members.select("question_id", "cluster_id", to_centre.alias("distance"), "cluster_size")

@@ -1,5 +1,6 @@
 """Turn records of ten text fields into typed fact rows, and account for what is lost on the way."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -8,11 +9,13 @@ from pyspark.sql import functions as F
 from spendmill.functions.dates import DATE_FORMATS, date_shape, parse_date
 from spendmill.functions.values import MISSING_TOKENS, clean_name, count_overflows, is_missing, parse_count, parse_money
 from spendmill.operators.skew import Lookup
-from spendmill.schema import COUNTS, DIMENSIONS, FIGURES
+from spendmill.schema import COUNTS, DIMENSIONS, FIELDS, FIGURES
 
 # The fields in which text can fail to give a value.
 PARSED_FIELDS = ("date", *FIGURES)
 
+_FIELD_KINDS = (("date",), DIMENSIONS, ("spend",), COUNTS)
+
 
 @dataclass(frozen=True)
 class CleaningRules:
@@ -21,9 +24,8 @@ class CleaningRules:
     missing_tokens: tuple[str, ...] = MISSING_TOKENS
     date_formats: tuple[str, ...] = DATE_FORMATS
 
-    def value_of(self, field: str) -> Column:
-        """The typed value of one of the ten text columns."""
-        text = F.col(field)
+    def parse(self, field: str, text: Column) -> Column:
+        """The typed value of a text in one of the ten fields."""
         if field == "date":
             return parse_date(text, self.date_formats)
         if field == "spend":
@@ -34,50 +36,49 @@ class CleaningRules:
 STANDARD_RULES = CleaningRules()
 
 
-def clean(raw: DataFrame, fields: tuple[str, ...], rules: CleaningRules = STANDARD_RULES) -> DataFrame:
-    """Replace the text of the given fields by their values. No row is dropped or depends on another."""
-    return raw.withColumns({field: rules.value_of(field) for field in fields})
+def clean(raw: DataFrame, fields: Sequence[str], rules: CleaningRules = STANDARD_RULES, prefix: str = "") -> DataFrame:
+    """Replace the text of the given fields by their values, or with a `prefix`, put the values beside it.
+
+    No row is dropped or depends on another. Fields of one kind are parsed in a loop: spelled out ten times, the parsers
+    make a generated method so long that the JVM refuses to compile it.
+    """
+    loops, values = {}, {}
+    for kind in _FIELD_KINDS:
+        chosen = [field for field in kind if field in fields]
+        if len(chosen) == 1:
+            values[chosen[0]] = rules.parse(chosen[0], F.col(chosen[0]))
+        elif chosen:
+            loop = f"_like_{chosen[0]}"
+            loops[loop] = F.transform(F.array(*chosen), lambda text: rules.parse(chosen[0], text))
+            values |= {field: F.col(loop)[index] for index, field in enumerate(chosen)}
+    return raw.withColumns(loops).withColumns({prefix + field: values[field] for field in fields}).drop(*loops)
 
 
-def clean_counts(raw: DataFrame) -> DataFrame:
-    """Clean the three counts, and add `overflow`: whether any of them was a number too large to store."""
-    parsed = {field: f"_{field}" for field in COUNTS}
-    overflow = F.greatest(*[count_overflows(F.col(field), F.col(value)) for field, value in parsed.items()])
-    return (
-        raw.withColumns({value: parse_count(F.col(field)) for field, value in parsed.items()})
-        .withColumns({"overflow": overflow, **{field: F.col(value) for field, value in parsed.items()}})
-        .drop(*parsed.values())
-    )
+def clean_with_overflow(raw: DataFrame, fields: Sequence[str], rules: CleaningRules = STANDARD_RULES) -> DataFrame:
+    """As `clean`, and add `overflow`: whether any of the three counts was a number too large to store."""
+    cleaned = clean(raw.withColumn("_written", F.array(*COUNTS)), (*fields, *COUNTS), rules)
+    overflows = F.zip_with("_written", F.array(*COUNTS), count_overflows)
+    return cleaned.withColumn("overflow", F.array_max(overflows)).drop("_written")
 
 
 def clean_for_load(raw: DataFrame, position: str, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
-    """Clean all ten fields, and add what is needed to judge a whole file: see `clean_counts` and `with_date_shapes`."""
-    return with_date_shapes(clean_counts(clean(raw, (*DIMENSIONS, "spend"), rules)), position, rules)
+    """Clean all ten fields, and add the overflow flag and the date shapes by which a whole file is judged."""
+    return clean_with_overflow(with_date_shapes(raw, position, rules), FIELDS, rules)
 
 
 def with_date_shapes(raw: DataFrame, position: str, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
-    """Parse `date` in any accepted format, and add what `first_date_shape` and `date_in_file_shape` need.
+    """Before `date` is cleaned, note what `first_date_shape` and `date_in_file_shape` need to know about its text.
 
-    `shape` is the format's number, counted from 1. `date_position` is the row's position, unless its date is missing.
+    `shape` is its format's number, counted from 1. `date_position` is the row's position, unless the date is missing.
     """
     text = F.col("date")
-    number = F.array_position(F.lit(list(rules.date_formats)), date_shape(text, rules.date_formats)).cast("int")
-    return (
-        raw.withColumn("_date", rules.value_of("date"))
-        .withColumns(
-            {
-                "date": F.col("_date"),
-                "shape": F.when(F.col("_date").isNotNull(), number),
-                "date_position": F.when(~is_missing(text, rules.missing_tokens), F.col(position)),
-            }
-        )
-        .drop("_date")
-    )
+    date_position = F.when(~is_missing(text, rules.missing_tokens), F.col(position))
+    return raw.withColumns({"shape": date_shape(text, rules.date_formats), "date_position": date_position})
 
 
 def first_date_shape() -> Column:
     """Aggregate over a file's rows: `file_shape`, the format of its first date, or null if that is no real date."""
-    return F.min_by("shape", "date_position").alias("file_shape")
+    return F.min_by(F.when(F.col("date").isNotNull(), F.col("shape")), "date_position").alias("file_shape")
 
 
 def date_in_file_shape() -> Column:
@@ -88,18 +89,25 @@ def date_in_file_shape() -> Column:
 def dates_per_file(staged: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """Each staged row's date under the format that the first date of its file shows."""
     rows = with_date_shapes(staged.select("row_id", "source_file_name", "date"), "row_id", rules)
+    rows = clean(rows, ["date"], rules)
     shapes = Lookup(rows.groupBy("source_file_name").agg(first_date_shape()), ["source_file_name"])
     shape_name = F.try_element_at(F.lit(list(rules.date_formats)), "file_shape")
     return shapes.join(rows).select("row_id", shape_name.alias("file_shape"), date_in_file_shape().alias("date"))
 
 
+def undated_records(staged: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
+    """The raw records whose date is missing or makes no sense."""
+    return staged.where(rules.parse("date", F.col("date")).isNull())
+
+
 def with_lost_fields(staged: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """Add `lost_fields`: the fields whose text was there but gave no value. The text stays as it is."""
+    parsed = clean(staged, PARSED_FIELDS, rules, prefix="_")
     lost = [
-        F.when(~is_missing(F.col(field), rules.missing_tokens) & rules.value_of(field).isNull(), field)
+        F.when(F.col(f"_{field}").isNull() & ~is_missing(F.col(field), rules.missing_tokens), field)
         for field in PARSED_FIELDS
     ]
-    return staged.withColumn("lost_fields", F.array_compact(F.array(*lost)))
+    return parsed.select(*staged.columns, F.array_compact(F.array(*lost)).alias("lost_fields"))
 
 
 def records_with_losses(staged: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spendmill.functions.dates import utc_day
 from spendmill.operators import periods
-from spendmill.operators.cleaning import STANDARD_RULES, CleaningRules, clean
+from spendmill.operators.cleaning import STANDARD_RULES, CleaningRules, clean, undated_records
 from spendmill.operators.merging import KeyedTable, by_key, greatest_per_key
 from spendmill.operators.skew import Lookup, hot_keys
 from spendmill.schema import FACT_COLUMNS, FACT_KEY, FIELDS, FIELDS_SCHEMA
@@ -32,7 +32,7 @@ def merge_staged(staged: DataFrame, table: KeyedTable, rules: CleaningRules = ST
     """Let the latest staged record of each key replace the table's row, and return the raw records without a date."""
     cleaned = freeze(clean(staged, FIELDS, rules))
     table.upsert(greatest_per_key(periods.dated(cleaned), FACT_KEY, ["landed_at", "row_id"]))
-    return staged.where(rules.value_of("date").isNull())
+    return undated_records(staged, rules)
 
 
 def history(facts: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def clean_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three counts of each record as whole numbers, and whether one was too large to store."""
-    return cleaning.clean_counts(_staged(spark, data_dir)).select("row_id", *COUNTS, "overflow")
+    return cleaning.clean_with_overflow(_staged(spark, data_dir), COUNTS).select("row_id", *COUNTS, "overflow")
 
 
 def parse_dates_per_file(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendmill.operators import periods
-from spendmill.operators.cleaning import STANDARD_RULES, CleaningRules, clean
+from spendmill.operators.cleaning import STANDARD_RULES, CleaningRules, clean, undated_records
 from spendmill.operators.csv_files import csv_files
 from spendmill.operators.loading import prepare_load, with_file_totals
 from spendmill.operators.skew import join_on
@@ -54,7 +54,7 @@ def append_distinct(staged: DataFrame, state_dir: str, rules: CleaningRules = ST
 
     def append_batch(records: DataFrame, batch_id: int) -> None:
         if marks := unwritten(quarantine, checkpoint, batch_id):
-            quarantine.write(records.where(rules.value_of("date").isNull()), marks=marks)
+            quarantine.write(undated_records(records, rules), marks=marks)
         rows = periods.dated(freeze(clean(records, FIELDS, rules).select(*FIELDS).distinct()))
         first, last = rows.agg(F.min("date"), F.max("date")).first()
         stored = periods.dated_between(table.read(table.parts_for(rows)), first, last)
