@@ -4,15 +4,15 @@ Spark's CSV reader applies one header to all files, and pads or cuts ragged reco
 each have their own header and are rejected for a long record, so they are split with these expressions instead.
 
 Commas split fields, and LF, CRLF or CR ends a record. A field that starts with a double quote may hold commas, line
-breaks and doubled quotes; any other quote is an ordinary character. All quantifiers are possessive, so matching takes
+breaks and doubled quotes; any other quote is an ordinary character. No pattern ever backtracks, so matching takes
 linear time and constant stack on a text of any length.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_PLAIN = r"[^,\r\n]*+"
+_INSIDE_QUOTES = r'(?:(?>[^"]+)|"")*+'
+_PLAIN = r"(?>[^,\r\n]*)"
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+{_PLAIN}'
 _CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!")){_PLAIN}'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"

@@ -5,46 +5,70 @@ to run. Casting every row to a decimal fixes that, but makes an aggregation abou
 split each value into two whole numbers, which primitive accumulators add exactly, and build one decimal per group.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, DoubleType
+from pyspark.sql.types import DecimalType, StructType
 
 REVENUE_PER_CONVERSION = 100.0
 
 # The KPIs, in the order in which reports list them.
 METRICS = ("spend", "conversions", "revenue", "CAC", "ROAS")
 
+# The figures from which all KPIs follow.
+SUMMED = ("spend", "conversions")
+
 # The types in which stored tables keep sums that later rows are added to.
 SUMS_SCHEMA = "spend decimal(38,6), conversions decimal(38,0)"
 
 _LOW_BITS = 20
 
 
-def money_sum(amount: Column) -> Column:
-    """The decimal sum of double amounts, each taken to the millionth. Null if there is none."""
-    units = F.rint(amount)
-    millionths = F.rint((amount - units) * 1e6)
-    return F.sum(units).try_cast("decimal(30,0)") + F.sum(millionths).try_cast("decimal(22,0)") * F.expr("0.000001")
+def exact_sums(
+    rows: DataFrame,
+    figures: Sequence[str] = SUMMED,
+    where: Column | None = None,
+    prefix: str = "",
+    add: Callable[[Column], Column] = F.sum,
+) -> list[Column]:
+    """Aggregates that sum the figures of `rows` as decimals, spend to the millionth. A sum of nothing is null.
 
+    The figures may be fact columns, `partial_sums` or the decimals of an earlier step. `add` may sum over a window.
+    """
 
-def count_sum(count: Column) -> Column:
-    """The decimal sum of bigint counts, which may pass 64 bits. Null if there is none."""
-    high = F.sum(F.shiftright(count, _LOW_BITS))
-    low = F.sum(count.bitwiseAND(2**_LOW_BITS - 1))
-    return high.cast("decimal(19,0)") * 2**_LOW_BITS + low
+    def total(value: Column) -> Column:
+        return add(value if where is None else F.when(where, value))
 
+    def exact_sum(name: str) -> Column:
+        if isinstance(rows.schema[name].dataType, DecimalType):
+            return total(F.col(name))
+        high, low = map(total, _halves(rows, name))
+        if name == "spend":
+            return high.try_cast("decimal(30,0)") + low.try_cast("decimal(22,0)") * F.expr("0.000001")
+        return high.cast("decimal(19,0)") * 2**_LOW_BITS + low
 
-def exact_sums(
-    rows: DataFrame, figures: tuple[str, ...] = ("spend", "conversions"), where: Column | None = None, prefix: str = ""
-) -> list[Column]:
-    """Aggregates that sum the figures of `rows` exactly, be they fact columns or decimal sums of an earlier step."""
+    return [exact_sum(name).alias(prefix + name) for name in figures]
+
+
+def partial_sums(rows: DataFrame, figures: Sequence[str] = SUMMED) -> list[Column]:
+    """Aggregates for sums that are only going to be summed again. They stay split, which spares building decimals."""
     sums = []
     for name in figures:
-        add = {DecimalType: F.sum, DoubleType: money_sum}.get(type(rows.schema[name].dataType), count_sum)
-        sums.append(add(F.col(name) if where is None else F.when(where, F.col(name))).alias(prefix + name))
+        high, low = _halves(rows, name)
+        sums.append(F.struct(F.sum(high).alias("high"), F.sum(low).alias("low")).alias(name))
     return sums
 
 
+def _halves(rows: DataFrame, name: str) -> tuple[Column, Column]:
+    """A figure as two whole numbers: units and millionths of money, or the high and low bits of a count."""
+    if isinstance(rows.schema[name].dataType, StructType):
+        return F.col(f"{name}.high"), F.col(f"{name}.low")
+    if name == "spend":
+        return F.expr("rint(spend)"), F.expr("rint((spend - rint(spend)) * 1e6)")
+    return F.expr(f"shiftright({name}, {_LOW_BITS})"), F.expr(f"{name} & {2**_LOW_BITS - 1}")
+
+
 def reported(name: str) -> Column:
     """A decimal sum in the type that reports show: double for spend, bigint for counts (null past 64 bits)."""
     return F.col(name).try_cast("double" if "spend" in name else "bigint").alias(name)

@@ -5,16 +5,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The characters with the Unicode White_Space property. Zero-width characters are not among them.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
 SPACE_PATTERN = r"\p{IsWhite_Space}"
+_NOT_SPACE = r"\P{IsWhite_Space}"
 
 
 def strip(text: Column) -> Column:
     """Remove Unicode white space at both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, f"(?s){_NOT_SPACE}(?:.*{_NOT_SPACE})?", 0)
 
 
 def squeeze(text: Column) -> Column:
@@ -32,6 +29,11 @@ def composed(text: Column) -> Column:
     return normalize(text)
 
 
+def folded(text: Column) -> Column:
+    """The text without what a reader would overlook: case, padding, repeated spaces and invisible characters."""
+    return squeeze(strip(F.regexp_replace(F.lower(composed(text)), r"\p{Cf}", "")))
+
+
 def words(text: Column, pattern: str = r"[\p{L}\p{N}]+") -> Column:
     """The lower-case words of a text, in order. By default a word is a longest run of letters and digits."""
     return F.regexp_extract_all(F.lower(composed(text)), F.lit(pattern), 0)

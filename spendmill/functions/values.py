@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spendmill.functions.text import strip
+from spendmill.functions.literals import array_literal
+from spendmill.functions.text import SPACE_PATTERN, strip
 
 # What spreadsheets and data tools write for a missing value.
 MISSING_TOKENS = (
@@ -34,7 +35,7 @@ _UNSIGNED_NUMBER = r"(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
 def is_missing(text: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
     """Whether the untrimmed text is null, empty or exactly one of the tokens."""
-    return text.isNull() | text.isin("", *tokens)
+    return text.isNull() | F.array_contains(array_literal(["", *tokens]), text)
 
 
 def clean_name(text: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
@@ -44,21 +45,19 @@ def clean_name(text: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
 
 def parse_money(text: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
     """An amount, whatever symbols, separators or words surround its digits. Accounting parentheses mean negative."""
-    amount = F.regexp_replace(text, r"[^0-9.\-]", "").try_cast("double")
-    signed = F.when(strip(text).like("(%)"), -F.abs(amount)).otherwise(amount)
-    return F.when(~is_missing(text, tokens), signed)
+    amount = F.regexp_replace(text, r"[^0-9.\-]+", "").try_cast("double")
+    in_parentheses = text.rlike(rf"(?s)\A{SPACE_PATTERN}*+\(.*\){SPACE_PATTERN}*+\z")
+    signed = F.when(in_parentheses, -F.abs(amount)).otherwise(amount)
+    # A cast that fails costs far more than one that succeeds, so text without a digit is kept from it.
+    return F.when(text.rlike(r"\d") & ~is_missing(text, tokens), signed)
 
 
 def parse_count(text: Column) -> Column:
     """A whole number from decimal or exponent notation, halves to even. Null if it does not fit 64 bits."""
-    # The double only tells the magnitude, which keeps absurd exponents away from the exact decimal parser.
-    magnitude = F.abs(text.try_cast("double"))
-    # Decimals past the 17th shrink to a single 1, so that a value just off a half is not taken for one.
-    shortened = F.regexp_replace(text, r"(\.\d{17})0*+[1-9]\d*+\s*+\z", r"$1\1")
-    rounded = F.bround(shortened.try_cast("decimal(38,18)")).try_cast("bigint")
+    # The rare notations are parsed in a lambda, which Spark interprets. It then also generates one short method per
+    # cleaned field, where a single one for all ten would be too long for the JVM to compile.
     return F.when(text.rlike(r"\A\d{1,18}\z"), text.try_cast("bigint")).when(
-        text.rlike(rf"\A\s*+[+-]?{_UNSIGNED_NUMBER}\s*+\z"),
-        F.when(magnitude < 0.25, 0).when(magnitude < 1e19, rounded),
+        text.rlike(rf"\A\s*+[+-]?{_UNSIGNED_NUMBER}\s*+\z"), F.get(F.transform(F.array(text), _rounded), 0)
     )
 
 
@@ -66,3 +65,12 @@ def count_overflows(text: Column, parsed: Column) -> Column:
     """Whether `parse_count` gave null for a text that is a number: an infinite one, or one beyond 64 bits."""
     is_number = text.rlike(rf"\A\s*+[+-]?(?:{_UNSIGNED_NUMBER}|(?i:inf|infinity))\s*+\z")
     return parsed.isNull() & text.isNotNull() & is_number
+
+
+def _rounded(number: Column) -> Column:
+    # The double only tells the magnitude, which keeps absurd exponents away from the exact decimal parser.
+    magnitude = F.abs(number.try_cast("double"))
+    # Decimals past the 17th shrink to a single 1, so that a value just off a half is not taken for one.
+    shortened = F.regexp_replace(number, r"(\.\d{17})0*+[1-9]\d*+\s*+\z", r"$1\1")
+    rounded = F.bround(shortened.try_cast("decimal(38,18)")).try_cast("bigint")
+    return F.when(magnitude < 0.25, 0).when(magnitude < 1e19, rounded)

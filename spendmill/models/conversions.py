@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendmill.functions.measures import count_sum, reported
+from spendmill.functions.measures import exact_sums, reported
 from spendmill.operators.skew import Lookup
 from spendmill.schema import CAMPAIGN, DIMENSIONS
 from spendmill.sources.scratch import freeze
@@ -57,7 +57,7 @@ def predicted_against_actual(facts: DataFrame, held_out_from: date) -> DataFrame
         .agg(
             F.count("*").alias("row_count"),
             F.sum(F.col("clicks").cast("double")).alias("clicks"),
-            count_sum(F.col("conversions")).alias("conversions"),
+            *exact_sums(facts, ["conversions"]),
         )
     )
     cells = freeze(cells)

@@ -1,87 +1,98 @@
 """Separate the effects of platform, country and device on CAC with a multiplicative model."""
 
-import json
 from itertools import combinations
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendmill.functions.measures import reported
+from spendmill.functions.literals import array_literal
+from spendmill.functions.measures import SUMMED, reported
 from spendmill.models.response import productive
 from spendmill.operators import periods
+from spendmill.operators.skew import Lookup
 from spendmill.sources.scratch import freeze
 
 FACTORS = ("platform", "country", "device")
 
-# There is one coefficient for each platform, country and device, and each step solves a system of that size.
-MAX_COEFFICIENTS = 3000
+# There is one coefficient for each platform, country and device. Up to this many, a Newton step can solve for all.
+NEWTON_COEFFICIENTS = 3000
 
 _TOLERANCE = 1e-11
-_MAX_STEPS = 200
+_MAX_STEPS = 2000
 _MAX_LOG_STEP = 1.0
 
 
-def dimension_effects(facts: DataFrame) -> DataFrame:
+def dimension_effects(facts: DataFrame, newton_coefficients: int = NEWTON_COEFFICIENTS) -> DataFrame:
     """Per platform, country and device: the conversions that the three effects predict, and the `lift` over that.
 
     A cell's fitted conversions are its spend times one factor for each of its three values, chosen so that fitted and
     actual conversions agree in total for every platform, country and device. That is a Poisson regression with spend as
-    exposure. Its design is singular, the more so where combinations are missing, so steps are taken by least squares.
+    exposure. Newton's method fits it in a few passes; with too many values for that, slower scaling finds the same fit.
     """
-    complete = facts.where(" AND ".join(f"{name} IS NOT NULL" for name in (*FACTORS, "spend", "conversions")))
-    cells = productive(periods.totals(complete, FACTORS)).select(*FACTORS, reported("spend"), reported("conversions"))
+    complete = facts.where(" AND ".join(f"{name} IS NOT NULL" for name in (*FACTORS, *SUMMED)))
+    cells = productive(periods.totals(complete, FACTORS)).select(*FACTORS, *map(reported, SUMMED))
     cells = freeze(cells.withColumn("terms", F.array(*[F.concat(F.lit(f"{name}="), name) for name in FACTORS])))
 
-    margins = cells.select(F.explode("terms").alias("term"), "spend", "conversions").groupBy("term")
-    margins = margins.agg(F.sum("spend"), F.sum(F.col("conversions").cast("double"))).orderBy("term")
-    margins = margins.take(MAX_COEFFICIENTS + 1)
-    if len(margins) > MAX_COEFFICIENTS:
-        raise ValueError(f"There are over {MAX_COEFFICIENTS} platforms, countries and devices; clean these names first")
-    terms, spend, actual = zip(*margins) if margins else ((), (), ())
-
-    known_terms = _array_literal(terms, "string")
-    cells = cells.withColumn("terms", F.transform("terms", lambda term: F.array_position(known_terms, term) - 1))
-    cells = freeze(cells.withColumn("terms", F.col("terms").cast("array<int>")))
-    fitted = _fitted(_fit(cells, np.array(spend), np.array(actual)) if terms else np.empty(0))
-    return cells.select(
+    margins = _margins(cells, "spend").orderBy("term").take(newton_coefficients + 1)
+    fit = _by_newton(cells, margins) if 0 < len(margins) <= newton_coefficients else _by_scaling(cells)
+    return fit.selectExpr(
         *FACTORS,
-        "spend",
-        "conversions",
-        fitted.alias("fitted_conversions"),
-        (F.col("spend") / fitted).alias("fitted_cac"),
-        (F.col("conversions") / fitted).alias("lift"),
+        *SUMMED,
+        "fitted AS fitted_conversions",
+        "spend / fitted AS fitted_cac",
+        "conversions / fitted AS lift",
     )
 
 
-def _fit(cells: DataFrame, spend: np.ndarray, actual: np.ndarray) -> np.ndarray:
-    """The factors' logarithms, by Newton's method. Spark sums the fitted values for each pair of coefficients."""
-    overall = np.log(actual.sum() / spend.sum())
-    logs = np.log(actual / spend) - overall * (1 - 1 / len(FACTORS))
+def _margins(cells: DataFrame, figure: str) -> DataFrame:
+    """For each platform, country and device, as `term`: the `total` of a figure, and the `actual` conversions."""
+    terms = cells.withColumn("term", F.explode("terms")).groupBy("term")
+    return terms.agg(F.sum(figure).alias("total"), F.sum(F.col("conversions").cast("double")).alias("actual"))
+
+
+def _by_newton(cells: DataFrame, margins: list) -> DataFrame:
+    """Add `fitted`, by Newton's method on the factors' logarithms. Spark sums the fit for each pair of coefficients."""
+    terms, spend, actual = zip(*margins)
+    spend, actual, known_terms = np.array(spend), np.array(actual), array_literal(terms)
+    numbered = F.transform("terms", lambda term: F.array_position(known_terms, term).cast("int") - 1)
+    cells = freeze(cells.withColumn("terms", numbered))
     pairs = [
         F.struct(F.get("terms", first).alias("first"), F.get("terms", second).alias("second"))
         for first, second in combinations(range(len(FACTORS)), 2)
     ]
     paired = cells.select("spend", "terms", F.inline(F.array(*pairs))).groupBy("first", "second")
+
+    logs = np.log(actual / spend) - np.log(actual.sum() / spend.sum()) * (1 - 1 / len(FACTORS))
     for _ in range(_MAX_STEPS):
         first, second, sums = (column.to_numpy() for column in paired.agg(F.sum(_fitted(logs))).toArrow().columns)
         curvature = np.zeros((len(logs), len(logs)))
         curvature[first, second] = curvature[second, first] = sums
         fitted = curvature.sum(axis=1) / (len(FACTORS) - 1)
         if np.abs(fitted / actual - 1).max() < _TOLERANCE:
-            return logs
+            return cells.withColumn("fitted", _fitted(logs))
         scale = fitted**-0.5
         scaled = (curvature + np.diag(fitted)) * np.outer(scale, scale)
+        # The system is singular, the more so where combinations are missing, so it is solved by least squares.
         step = scale * np.linalg.lstsq(scaled, scale * (actual - fitted), rcond=1e-13)[0]
         logs = logs + step / max(1, np.abs(step).max() / _MAX_LOG_STEP)
     raise RuntimeError(f"The effects did not settle within {_MAX_STEPS} steps")
 
 
 def _fitted(logs: np.ndarray) -> Column:
-    coefficients = _array_literal(logs.tolist(), "double")
+    coefficients = array_literal(logs.tolist(), "double")
     return F.col("spend") * F.exp(sum(F.get(coefficients, F.get("terms", index)) for index in range(len(FACTORS))))
 
 
-def _array_literal(values, element_type: str) -> Column:
-    """One constant for a whole list, where `lit` would build an expression for each element."""
-    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+def _by_scaling(cells: DataFrame) -> DataFrame:
+    """Add `fitted`, by scaling the cells to the actual totals of one dimension after the other until all agree."""
+    cells = cells.withColumn("fitted", F.col("spend"))
+    correction = (F.sum(F.col("conversions").cast("double")) / F.sum("fitted")).alias("correction")
+    for _ in range(_MAX_STEPS):
+        if _margins(cells, "fitted").where(F.abs(F.col("total") / F.col("actual") - 1) >= _TOLERANCE).isEmpty():
+            return cells
+        for name in FACTORS:
+            cells = Lookup(cells.groupBy(name).agg(correction), [name]).join(cells)
+            cells = cells.withColumn("fitted", F.col("fitted") * F.col("correction")).drop("correction")
+        cells = freeze(cells)
+    raise RuntimeError(f"The effects did not settle within {_MAX_STEPS} steps")

@@ -1,4 +1,4 @@
-"""Audits of the fact table: what was loaded twice, what is missing and what came late."""
+"""Audits of the fact table: what was loaded twice, is missing, came late or is spelled in several ways."""
 
 from datetime import date
 
@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendmill.functions.dates import month_of, utc_day
-from spendmill.functions.measures import exact_sums, kpis, money_sum, ratio, reported
+from spendmill.functions.measures import SUMMED, exact_sums, kpis, partial_sums, ratio, reported
+from spendmill.functions.text import folded
 from spendmill.operators import periods
 from spendmill.operators.components import connected_components
 from spendmill.operators.merging import by_key
 from spendmill.operators.restatements import current_rows
-from spendmill.operators.skew import Lookup, join_on
+from spendmill.operators.skew import Lookup, join_on, spread
 from spendmill.schema import CAMPAIGN, DIMENSIONS, FACT_KEY, FIELDS, FIGURES
 from spendmill.sources.scratch import freeze
 
@@ -21,7 +22,7 @@ _NAME = "source_file_name"
 def monthly_control_totals(facts: DataFrame) -> DataFrame:
     """Rows, files and the four sums per month, to reconcile a warehouse with its sources. Undated rows have no month."""
     per_file = facts.groupBy(month_of("date").alias("month"), _NAME).agg(
-        F.count("*").alias("row_count"), *exact_sums(facts, FIGURES)
+        F.count("*").alias("row_count"), *partial_sums(facts, FIGURES)
     )
     return (
         per_file.groupBy("month")
@@ -57,24 +58,51 @@ def provenance(facts: DataFrame) -> DataFrame:
         F.count_if(F.col("date").isNull()).alias("undated_rows"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
-        money_sum(F.col("spend")).cast("double").alias("file_spend"),
+        *exact_sums(facts, ["spend"], prefix="file_"),
     )
-    files = Lookup(files, [_NAME])
+    # A number that rises in load order stands in for the name: it is shorter to shuffle, and its minimum needs no sort.
+    files = Lookup(files.orderBy("loaded_at", _NAME).withColumn("file", F.monotonically_increasing_id()), [_NAME])
+    different = files.join(facts.select(*FIELDS, _NAME)).select(*FIELDS, "file").distinct()
 
     # Each different row is new in exactly one file. Counting those spares joining the rows back to their first file.
-    different = facts.select(*FIELDS, _NAME).distinct()
-    first_files = by_key(files.join(different), FIELDS).agg(F.min(F.struct("loaded_at", _NAME))[_NAME].alias(_NAME))
-    distinct_rows = different.groupBy(_NAME).agg(F.count("*").alias("distinct_rows"))
-    new_rows = first_files.groupBy(_NAME).agg(F.count("*").alias("new_rows"))
-    return (
-        join_on(join_on(files.rows, distinct_rows, [_NAME]), new_rows, [_NAME], "left")
-        .withColumnRenamed("file_spend", "spend")
-        .withColumn("known_rows", F.col("distinct_rows") - F.zeroifnull("new_rows"))
-        .withColumn("redundant", F.col("new_rows").isNull())
-        .drop("new_rows")
+    first_files = different.groupBy(*FIELDS).agg(F.min("file").alias("file"))
+    counts = (
+        different.select("file", F.lit(False).alias("is_new"))
+        .union(first_files.select("file", F.lit(True)))
+        .groupBy("file")
+        .agg(F.count_if(~F.col("is_new")).alias("distinct_rows"), F.count_if("is_new").alias("new_rows"))
+    )
+    return files.rows.join(counts, "file").select(
+        _NAME,
+        "loaded_at",
+        "row_count",
+        "undated_rows",
+        "first_date",
+        "last_date",
+        reported("file_spend").alias("spend"),
+        "distinct_rows",
+        (F.col("distinct_rows") - F.col("new_rows")).alias("known_rows"),
+        (F.col("new_rows") == 0).alias("redundant"),
     )
 
 
+def name_variants(facts: DataFrame) -> DataFrame:
+    """The dimension values that are only another spelling of a more frequent one, `usual_name`, with their figures.
+
+    Reports compare names exactly, so these figures are missing from the usual name's KPIs.
+    """
+    finest = periods.subtotals(facts, DIMENSIONS, F.count("*").alias("row_count"))
+    names = finest.unpivot(["row_count", *SUMMED], DIMENSIONS, "dimension", "name").where("name IS NOT NULL")
+    spellings = periods.totals(names, ["dimension", "name"], F.sum("row_count").alias("row_count"))
+    spellings = freeze(spellings.withColumn("folded", folded(F.col("name"))))
+
+    same_name = ["dimension", "folded"]
+    most_frequent = F.min(F.struct(-F.col("row_count"), "name"))["name"]
+    usual = spellings.groupBy(*same_name).agg(most_frequent.alias("usual_name"), F.count("*").alias("spellings"))
+    variants = Lookup(usual.where("spellings > 1"), same_name).join(spellings).where("name != usual_name")
+    return variants.select("dimension", "name", "usual_name", "row_count", *map(reported, SUMMED))
+
+
 def missing_days(facts: DataFrame, today: date) -> DataFrame:
     """The runs of days that a campaign lacks between two days, up to today, that it has."""
     days = facts.where(F.col("date") <= today).select(*CAMPAIGN, "date").distinct()
@@ -120,7 +148,7 @@ def overlapping_files(facts: DataFrame) -> DataFrame:
     keyed = facts.where(is_complete).select(*FACT_KEY, F.col(_NAME).alias("a"))
 
     # Linking each file of a key to the key's first file connects them all, with as many links as files.
-    first_files = by_key(keyed, FACT_KEY).agg(F.min("a").alias("b"), F.max("a").alias("last"))
+    first_files = by_key(spread(keyed), FACT_KEY).agg(F.min("a").alias("b"), F.max("a").alias("last"))
     shared_keys = Lookup(first_files.where("b != last").select(*FACT_KEY, "b"), FACT_KEY)
     components = connected_components(shared_keys.join(keyed).select("a", "b")).withColumnRenamed("node", _NAME)
 

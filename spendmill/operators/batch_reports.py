@@ -26,12 +26,6 @@ def grouping_of(names: Column) -> Column:
     return sum(F.when(F.array_contains(names, name), bit).otherwise(0) for name, bit in _BITS.items())
 
 
-def window_report(anchor: Column, days: Column, compares: Column, grouping: Column) -> dict[str, Column]:
-    """The `REPORT` columns for the days that end on an anchor, and where it `compares`, as many days before."""
-    previous_start = F.when(compares, F.date_sub(anchor, 2 * days - 1))
-    return dict(zip(REPORT, (grouping, F.date_sub(anchor, days - 1), anchor, previous_start)))
-
-
 def report_totals(facts: DataFrame, reports: DataFrame) -> DataFrame:
     """Both windows' sums (see `periods.split_totals`) for each distinct report and each of its groups.
 
@@ -89,7 +83,7 @@ def _period_totals(facts: DataFrame, spans: list[Row]) -> DataFrame:
         F.when(covers([span for span in spans if span.grouping & bit]), F.col(name)).alias(name)
         for name, bit in _BITS.items()
     ]
-    daily = periods.totals(rows, ["date", *needed])
+    daily = periods.subtotals(rows, ["date", *needed])
 
     groupings = F.array(*[F.when(covers([span]), span.grouping) for span in spans])
     repeated = (
@@ -99,4 +93,4 @@ def _period_totals(facts: DataFrame, spans: list[Row]) -> DataFrame:
         .withColumn("period", F.when(F.col("is_month"), month_of("date")).otherwise(F.col("date")))
     )
     grouped = [F.when(F.col("grouping").bitwiseAND(bit) != 0, F.col(name)).alias(name) for name, bit in _BITS.items()]
-    return periods.totals(repeated, [*_PERIOD, *grouped])
+    return periods.subtotals(repeated, [*_PERIOD, *grouped])

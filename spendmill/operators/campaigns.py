@@ -7,7 +7,7 @@ from spendmill.functions.measures import exact_sums, in_cents, kpis, ratio, repo
 from spendmill.operators import periods
 from spendmill.operators.periods import WINDOW_DAYS, Windows
 from spendmill.operators.running import with_running_totals
-from spendmill.operators.trends import trailing_sum
+from spendmill.operators.trends import trailing_sums
 from spendmill.schema import CAMPAIGN, FIGURES
 from spendmill.sources.scratch import freeze
 
@@ -95,11 +95,10 @@ def cac_anomalies(
 
     A day without conversions is judged as if it had one. Baselines with few conversions are too noisy and are skipped.
     """
-    daily = periods.totals(periods.dated(facts), [*CAMPAIGN, "date"])
-    with_baseline = daily.withColumns(
-        {f"baseline_{name}": trailing_sum(name, CAMPAIGN, days, lag=1) for name in ("spend", "conversions")}
-    )
-    is_usable = (F.col("baseline_spend") > 0) & (F.col("baseline_conversions") >= min_conversions)
+    daily = periods.subtotals(periods.dated(facts), [*CAMPAIGN, "date"])
+    baseline = trailing_sums(daily, CAMPAIGN, days, lag=1, prefix="baseline_")
+    with_baseline = daily.select(*CAMPAIGN, "date", *exact_sums(daily, add=lambda own: own), *baseline)
+    is_usable = (F.col("baseline_conversions") >= min_conversions) & (F.col("baseline_spend") > 0)
     judged = with_baseline.where(is_usable & F.col("conversions").isNotNull()).select(
         *CAMPAIGN, "date", reported("spend"), reported("conversions"), kpis("baseline_")["CAC"].alias("baseline_cac")
     )

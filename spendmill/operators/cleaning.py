@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 from spendmill.functions.dates import DATE_FORMATS, date_shape, parse_date
 from spendmill.functions.values import MISSING_TOKENS, clean_name, count_overflows, is_missing, parse_count, parse_money
 from spendmill.operators.skew import Lookup
-from spendmill.schema import COUNTS, DIMENSIONS, FIELDS, FIGURES
+from spendmill.schema import COUNTS, FIELDS, FIGURES
 
 # The fields in which text can fail to give a value.
 PARSED_FIELDS = ("date", *FIGURES)
 
-_FIELD_KINDS = (("date",), DIMENSIONS, ("spend",), COUNTS)
-
 
 @dataclass(frozen=True)
 class CleaningRules:
@@ -39,19 +37,9 @@ STANDARD_RULES = CleaningRules()
 def clean(raw: DataFrame, fields: Sequence[str], rules: CleaningRules = STANDARD_RULES, prefix: str = "") -> DataFrame:
     """Replace the text of the given fields by their values, or with a `prefix`, put the values beside it.
 
-    No row is dropped or depends on another. Fields of one kind are parsed in a loop: spelled out ten times, the parsers
-    make a generated method so long that the JVM refuses to compile it.
+    No row is dropped or depends on another.
     """
-    loops, values = {}, {}
-    for kind in _FIELD_KINDS:
-        chosen = [field for field in kind if field in fields]
-        if len(chosen) == 1:
-            values[chosen[0]] = rules.parse(chosen[0], F.col(chosen[0]))
-        elif chosen:
-            loop = f"_like_{chosen[0]}"
-            loops[loop] = F.transform(F.array(*chosen), lambda text: rules.parse(chosen[0], text))
-            values |= {field: F.col(loop)[index] for index, field in enumerate(chosen)}
-    return raw.withColumns(loops).withColumns({prefix + field: values[field] for field in fields}).drop(*loops)
+    return raw.withColumns({prefix + field: rules.parse(field, F.col(field)) for field in dict.fromkeys(fields)})
 
 
 def clean_with_overflow(raw: DataFrame, fields: Sequence[str], rules: CleaningRules = STANDARD_RULES) -> DataFrame:

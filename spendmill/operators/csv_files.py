@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spendmill.functions import csv_text
 from spendmill.functions.file_names import is_top_level_csv
+from spendmill.functions.literals import array_literal
 from spendmill.functions.text import strip
 from spendmill.operators.skew import Lookup, task_count
 from spendmill.schema import FIELDS
@@ -20,7 +21,7 @@ def csv_files(files: DataFrame) -> DataFrame:
 
 def header_report(files: DataFrame) -> DataFrame:
     """Per file, how its header differs from the ten required fields: in missing names, extra names or order."""
-    header, names, required = F.col("header"), F.col("names"), F.lit(list(FIELDS))
+    header, names, required = F.col("header"), F.col("names"), array_literal(FIELDS)
     has_names = (header != "") & ~csv_text.ends_inside_quotes(header)
     present = F.array_intersect(names, required)
     return (
@@ -39,28 +40,24 @@ def header_report(files: DataFrame) -> DataFrame:
 
 
 def split_files(files: DataFrame) -> DataFrame:
-    """One row per record: file_name, record_no, the ten fields as text, and the `problem` that spoils its file, if any.
+    """One row per record: file_name, record_no, the ten fields as text, and any `problem` that spoils its file.
 
     A file without records, or without a usable header, gives one row with a null record_no. If a large file comes in
     pieces (see `LandingFolder.read`), its record_no still rises in file order, but with gaps between the pieces.
     """
-    values, record = F.col("values"), F.col("record")
+    record = F.col("record")
     problem = F.coalesce(
         "header_problem",
         F.when(csv_text.ends_inside_quotes(record), "a quote never closes"),
-        F.when(F.size(values) > F.col("width"), "a record has more fields than the header"),
+        F.when(F.size("cells") > F.col("width"), "a record has more fields than the header"),
     )
-    picked = [F.try_element_at(values, F.get("positions", index)) for index in range(len(FIELDS))]
+    picked = [f"nullif(get(cells, positions[{index}]), '') AS {field}" for index, field in enumerate(FIELDS)]
     return (
         _chunks(files)
         .select("*", F.posexplode_outer("chunk").alias("index", "record"))
-        .withColumn("values", csv_text.fields(record))
-        .select(
-            "file_name",
-            (F.col("records_before") + F.col("index") + 1).alias("record_no"),
-            *[F.when(value != "", value).alias(field) for field, value in zip(FIELDS, picked)],
-            problem.alias("problem"),
-        )
+        .withColumn("cells", csv_text.fields(record))
+        .withColumn("problem", problem)
+        .selectExpr("file_name", "records_before + index + 1 AS record_no", *picked, "problem")
     )
 
 
@@ -81,35 +78,35 @@ def _header_names(header: Column) -> Column:
 
 
 def _chunks(files: DataFrame) -> DataFrame:
-    """Check each header, and deal the records out in chunks, so that all tasks share the work on a large file."""
-    records, names, missing, required = F.col("records"), F.col("names"), F.col("missing"), F.lit(list(FIELDS))
-    header = F.get(records, 0)
+    """Check each header, and deal the records out in chunks, so that all tasks share the work on a large file.
+
+    With each chunk go the header's `width` and the `positions` at which it has the ten fields.
+    """
+    records, names, required = F.col("records"), F.col("names"), array_literal(FIELDS)
+    header, missing = F.get(records, 0), F.array_join(F.array_except(required, names), ", ")
     header_problem = (
         F.when(records.isNull(), "the file cannot be read")
         .when(header.isNull(), "the file has no header")
         .when(csv_text.ends_inside_quotes(header), "a quote never closes")
         .when(missing != "", F.concat(F.lit("the header lacks "), missing))
     )
+    positions = F.transform(required, lambda field: F.array_position(names, field).cast("int") - 1)
     has_records = F.col("header_problem").isNull() & (F.size(records) > 1)
     starts = F.sequence(F.lit(2), F.size(records), F.lit(RECORDS_PER_CHUNK))
     chunks = F.when(has_records, F.transform(starts, lambda start: F.slice(records, start, RECORDS_PER_CHUNK)))
+    records_before = piece_offset(files) + F.zeroifnull("chunk_no") * RECORDS_PER_CHUNK
     return (
-        files.select(
-            F.col("file_path").alias("file_name"),
-            piece_offset(files).alias("offset"),
-            csv_text.records(F.col("content")).alias("records"),
-        )
+        files.withColumn("records", csv_text.records(F.col("content")))
         .withColumn("names", _header_names(header))
-        .withColumn("missing", F.array_join(F.array_except(required, names), ", "))
-        .withColumns(
-            {
-                "header_problem": header_problem,
-                "width": F.size(names),
-                "positions": F.transform(required, lambda field: F.array_position(names, field).cast("int")),
-            }
-        )
+        .withColumns({"header_problem": header_problem, "width": F.size(names), "positions": positions})
         .select("*", F.posexplode_outer(chunks).alias("chunk_no", "chunk"))
-        .withColumn("records_before", F.col("offset") + F.zeroifnull("chunk_no") * RECORDS_PER_CHUNK)
-        .select("file_name", "header_problem", "width", "positions", "records_before", "chunk")
+        .select(
+            F.col("file_path").alias("file_name"),
+            records_before.alias("records_before"),
+            "header_problem",
+            "width",
+            "positions",
+            "chunk",
+        )
         .repartition(task_count(files), "file_name", "records_before")
     )

@@ -121,7 +121,7 @@ def comparison_rows(
 def compare_lengths(facts: DataFrame, anchor: date, lengths: Sequence[int], by: Sequence[str]) -> DataFrame:
     """The comparison for several window lengths, from one scan that reduces the facts to daily sums."""
     longest = Windows(anchor, max(lengths))
-    daily = periods.totals(periods.dated_between(facts, longest.previous_start, anchor), [*by, "date"])
+    daily = periods.subtotals(periods.dated_between(facts, longest.previous_start, anchor), [*by, "date"])
     age, length = F.datediff(F.lit(anchor), "date"), F.col("window_days")
     in_windows = daily.withColumn("window_days", F.explode(F.lit(sorted(set(lengths))))).where(age < 2 * length)
     keys = ["window_days", *by]
@@ -154,7 +154,7 @@ def daily_kpis(facts: DataFrame) -> DataFrame:
 def cube(facts: DataFrame, windows: Windows) -> DataFrame:
     """The current window's KPIs for all 32 subsets of the dimensions. `group_by` names each row's subset."""
     # The cube repeats each input row 32 times, so it starts from the finest sums and not from the facts.
-    finest = periods.current_totals(facts, windows, DIMENSIONS)
+    finest = periods.subtotals(periods.dated_between(facts, windows.current_start, windows.anchor), DIMENSIONS)
     subset = F.concat_ws(",", *[F.when(F.grouping(name) == 0, name) for name in DIMENSIONS])
     grouped = finest.cube(*DIMENSIONS).agg(subset.alias("group_by"), *exact_sums(finest)).where("group_by != ''")
     # Unlike the cube's own total, this one has a row even when the window is empty.

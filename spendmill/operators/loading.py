@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendmill.functions.file_names import landed_name
-from spendmill.functions.measures import exact_sums, reported
+from spendmill.functions.measures import SUMMED, exact_sums, reported
 from spendmill.operators import cleaning, periods
 from spendmill.operators.cleaning import STANDARD_RULES, CleaningRules
 from spendmill.operators.csv_files import csv_files, piece_offset, split_files
+from spendmill.operators.loaded_files import loaded_files
 from spendmill.operators.running import with_running_totals
 from spendmill.operators.skew import Lookup
 from spendmill.schema import FACT_COLUMNS, FACT_SCHEMA
@@ -81,7 +82,7 @@ def read_delivery(files: DataFrame, rules: CleaningRules = STANDARD_RULES) -> De
 
 def prepare_load(files: Files, table: StoredTable, rules: CleaningRules = STANDARD_RULES) -> Delivery:
     """What a load would do, without doing it. Files whose name is in the table are skipped unparsed."""
-    loaded = _loaded_names(files, table.read())
+    loaded = _loaded_names(files, loaded_files(table))
     new = read_delivery(_contents(files, loaded, "anti"), rules)
     return Delivery(new.rows, new.report.unionByName(_skipped(loaded), allowMissingColumns=True))
 
@@ -114,7 +115,7 @@ def save_report(load: Load, path: str) -> DataFrame:
 def with_file_totals(report: DataFrame, rows: DataFrame) -> DataFrame:
     """Add to a report the first_date, last_date, spend and conversions of each file's rows."""
     sums = periods.totals(rows, [_NAME], F.min("date").alias("first_date"), F.max("date").alias("last_date"))
-    return report.join(sums, _NAME, "left").withColumns({name: reported(name) for name in ("spend", "conversions")})
+    return report.join(sums, _NAME, "left").withColumns({name: reported(name) for name in SUMMED})
 
 
 def pending_files(files: Files, facts: DataFrame) -> DataFrame:
@@ -164,12 +165,13 @@ def load_distinct_content(
     Returns source_file_name, status (as in a load's report, or DUPLICATE), duplicate_of and row_count.
     """
     ledger = StoredTable.open_or_create(table.spark, ledger_path, LEDGER_SCHEMA)
-    loaded = _loaded_names(files, table.read())
+    loaded = _loaded_names(files, loaded_files(table))
     digests = freeze(_digests(_contents(files, loaded, "anti")))
 
     # The ledger is written before the rows. So an entry proves nothing unless the table has its rows, or it has none.
     entries = ledger.read()
-    proven = entries.join(table.read().select(_NAME).distinct(), _NAME, "semi").union(entries.where("row_count = 0"))
+    with_rows = entries.join(loaded_files(table).select(_NAME).distinct(), _NAME, "semi")
+    proven = with_rows.union(entries.where("row_count = 0"))
     candidates = proven.select("digest", F.col(_NAME).alias("earlier")).unionByName(digests, allowMissingColumns=True)
     originals = candidates.groupBy("digest").agg(F.coalesce(F.min("earlier"), F.min("file_path")).alias("original"))
     sets = Lookup(originals, ["digest"]).join(digests).select("file_path", "digest", "original")
@@ -201,20 +203,24 @@ def reload_files(files: Files, table: StoredTable, rules: CleaningRules = STANDA
     Only the parts of the table that hold such rows are rewritten. Returns each name's status (REPLACED or KEPT) with
     its rows, spend and conversions before and after.
     """
-    before = table.scan()
-    loaded = _loaded_names(files, before)
-    delivery = read_delivery(_contents(files, loaded, "semi"), rules)
+    places = loaded_files(table)
+    delivery = read_delivery(_contents(files, _loaded_names(files, places), "semi"), rules)
     status = F.when(F.col("error").isNull(), "REPLACED").otherwise("KEPT")
     outcomes = Lookup(delivery.report.select(_NAME, status.alias("status")), [_NAME])
     is_replaced = F.col("status") == "REPLACED"
 
-    parts = table.parts_of(outcomes.join(before, "semi", where=is_replaced))
-    other_rows = outcomes.join(table.read(parts), "anti", where=is_replaced)
-    table.write(other_rows.unionByName(delivery.stamped()), replacing=parts)
+    # For each part that holds any of the files, whether it has to be rewritten.
+    parts = dict(outcomes.join(places).groupBy("fact_part").agg(F.bool_or(is_replaced)).collect())
+    outdated = {part for part, is_outdated in parts.items() if is_outdated}
+    other_rows = outcomes.join(table.read(outdated), "anti", where=is_replaced)
+    rewritten = table.write(other_rows.unionByName(delivery.stamped()), replacing=outdated)
+    return _before_and_after(outcomes, table.read(parts), rewritten.unionByName(table.read(set(parts) - outdated)))
 
+
+def _before_and_after(outcomes: Lookup, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each file's status with its rows, spend and conversions in two states of the table."""
     is_after = F.col("is_after")
-    both = before.select(*FACT_COLUMNS).withColumn("is_after", F.lit(False))
-    both = both.unionByName(table.read().withColumn("is_after", F.lit(True)))
+    both = before.withColumn("is_after", F.lit(False)).unionByName(after.withColumn("is_after", F.lit(True)))
     sums = (
         outcomes.join(both)
         .groupBy(_NAME, "status")
@@ -225,11 +231,8 @@ def reload_files(files: Files, table: StoredTable, rules: CleaningRules = STANDA
             *exact_sums(both, where=is_after, prefix="after_"),
         )
     )
-    figures = [
-        reported(f"{moment}_{name}").alias(f"{name}_{moment}")
-        for name in ("spend", "conversions")
-        for moment in ("before", "after")
-    ]
+    moments = ("before", "after")
+    figures = [reported(f"{moment}_{name}").alias(f"{name}_{moment}") for name in SUMMED for moment in moments]
     return sums.select(_NAME, "status", "rows_before", "rows_after", *figures)
 
 

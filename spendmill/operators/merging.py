@@ -1,17 +1,19 @@
 """Stored tables with one row per key, kept current by merging changes into the months that they touch."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spendmill.sources.scratch import freeze
 from spendmill.sources.stored_table import StoredTable
 
 
 class KeyedTable:
     """A stored table with unique keys, of which the first is a date. Null is a key value like any other.
 
-    Each row also records the table versions in which it was created and last changed.
+    Each row also records the table versions in which it was created and last changed. Changes must have unique keys
+    too, so a merge meets at most two rows per key and cannot be skewed.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
@@ -19,40 +21,56 @@ class KeyedTable:
         self.stored = StoredTable.open_or_create(spark, path, schema, split_by=keys[0])
         self._keys = list(keys)
         self._columns = self.stored.schema.names[:-2]
-        self._values = [name for name in self._columns if name not in keys]
 
     def read(self) -> DataFrame:
         return self.stored.read().select(self._columns)
 
-    def read_with_actions(self) -> DataFrame:
-        """The rows, with `action`: whether the latest merge inserted, updated or kept each."""
-        latest = self.stored.version
-        action = F.when(F.col("created_in") == latest, "inserted").when(F.col("changed_in") == latest, "updated")
+    def read_with_actions(self, since: int | None = None) -> DataFrame:
+        """The rows, with `action`: whether the latest merge, or all since a version, inserted, updated or kept each."""
+        since = self.stored.version - 1 if since is None else since
+        action = F.when(F.col("created_in") > since, "inserted").when(F.col("changed_in") > since, "updated")
         return self.stored.read().select(*self._columns, action.otherwise("kept").alias("action"))
 
-    def upsert(self, changes: DataFrame, newest_by: Sequence[str] = ("changed_in",)) -> DataFrame:
-        """Let each change replace its key's whole row. Returns the rewritten months.
+    def upsert(self, changes: DataFrame, newest_by: Sequence[str] = ()) -> DataFrame:
+        """Let each change replace its key's whole row, unless that is greater in the `newest_by` columns.
 
-        With `newest_by`, a key keeps whichever row is greatest in those columns, and may have any number of changes.
+        Returns the rewritten months.
         """
-        winner = F.max_by(F.struct(*self._values), F.struct(*newest_by))
-        return self._merge(changes, [winner[name].alias(name) for name in self._values])
+        newest_first = Window.partitionBy(F.xxhash64(*self._keys), *self._keys)
+        newest_first = newest_first.orderBy(*map(F.desc, (*newest_by, "changed_in")))
+
+        def keep_newest(pairs: DataFrame) -> DataFrame:
+            created_in = F.least("created_in", F.lead("created_in").over(newest_first))
+            ranked = pairs.withColumns({"created_in": created_in, "_rank": F.row_number().over(newest_first)})
+            return ranked.where("_rank = 1")
+
+        return self._merge(changes, keep_newest)
 
     def accumulate(self, changes: DataFrame, marks: Mapping[str, int]) -> DataFrame:
         """Add the changes' values to those stored. This must not be repeated, so `marks` records that it was done."""
-        return self._merge(changes, [F.sum(name).alias(name) for name in self._values], marks)
 
-    def _merge(self, changes: DataFrame, values: list[Column], marks: Mapping[str, int] | None = None) -> DataFrame:
+        def add_up(pairs: DataFrame) -> DataFrame:
+            return pairs.groupBy(*self._keys).agg(
+                *[F.sum(name).alias(name) for name in self._columns if name not in self._keys],
+                F.min("created_in").alias("created_in"),
+                F.max("changed_in").alias("changed_in"),
+            )
+
+        return self._merge(changes, add_up, marks)
+
+    def _merge(
+        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], marks: Mapping[str, int] | None = None
+    ) -> DataFrame:
         version = F.lit(self.stored.version + 1)
-        parts = self.stored.parts_for(changes)
         changes = changes.select(*self._columns, version.alias("created_in"), version.alias("changed_in"))
-        merged = by_key(self.stored.read(parts).unionByName(changes), self._keys).agg(
-            *values, F.min("created_in").alias("created_in"), F.max("changed_in").alias("changed_in")
-        )
-        return self.stored.write(merged, replacing=parts, marks=marks)
+        if not self.stored.parts:
+            return self.stored.write(changes, marks=marks)
+        changes = freeze(changes)
+        parts = self.stored.parts_for(changes)
+        return self.stored.write(combine(self.stored.read(parts).unionByName(changes)), replacing=parts, marks=marks)
 
 
-def by_key(rows: DataFrame, keys: Sequence[str]):
+def by_key(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
     """`groupBy` for aggregates that pick a row, which Spark runs by sorting on the keys.
 
     With the keys' hash in front, as `_key_hash`, that sort compares one number and not a handful of strings.
@@ -65,6 +83,6 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 
     Each task reduces its rows before the shuffle, so a key may have any number of them.
     """
-    values = [name for name in rows.columns if name not in keys]
-    winners = by_key(rows, keys).agg(F.max_by(F.struct(*values), F.struct(*order)).alias("winner"))
-    return winners.select(*keys, "winner.*").select(rows.columns)
+    others = [name for name in rows.columns if name not in (*keys, *order)]
+    winners = by_key(rows, keys).agg(F.max(F.struct(*order, *others)).alias("winner"))
+    return winners.select([name if name in keys else f"winner.{name}" for name in rows.columns])

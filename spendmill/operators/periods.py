@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendmill.functions.dates import month_of
-from spendmill.functions.measures import exact_sums
-from spendmill.sources.stored_table import MONTH_COLUMN
+from spendmill.functions.measures import exact_sums, partial_sums
+from spendmill.sources.stored_table import PERIOD_COLUMNS
 
 WINDOW_DAYS = 30
 
@@ -34,8 +34,14 @@ class Windows:
         return self.current_start - timedelta(self.days)
 
 
-def latest_date(facts: DataFrame) -> date | None:
-    return facts.agg(F.max("date")).first()[0]
+def utc_today() -> date:
+    return datetime.now(UTC).date()
+
+
+def latest_date(facts: DataFrame, today: date | None = None) -> date | None:
+    """The latest date with data, even one after today. Old rows are only read if the table has no recent ones."""
+    recent = dated_between(facts, Windows(today or utc_today()).previous_start, date.max)
+    return recent.agg(F.max("date")).first()[0] or facts.agg(F.max("date")).first()[0]
 
 
 def anchor_date(facts: DataFrame, today: date | None = None) -> date:
@@ -43,8 +49,8 @@ def anchor_date(facts: DataFrame, today: date | None = None) -> date:
 
     It is fetched as a value because Spark can then push the windows' bounds into the scan.
     """
-    today = today or datetime.now(UTC).date()
-    return min(latest_date(facts) or today, today)
+    today = today or utc_today()
+    return min(latest_date(facts, today) or today, today)
 
 
 def anchored_windows(facts: DataFrame, today: date | None = None, days: int = WINDOW_DAYS) -> Windows:
@@ -70,10 +76,11 @@ def dated(facts: DataFrame) -> DataFrame:
 
 
 def dated_between(facts: DataFrame, start: date | Column, end: date | Column) -> DataFrame:
-    """The rows from `start` to `end`, both included. Of a stored table's scan, other months are not even opened."""
+    """The rows from `start` to `end`, both included. Of a stored table's scan, other periods are not even opened."""
     start, end = F.lit(start), F.lit(end)
-    if MONTH_COLUMN in facts.columns:
-        facts = facts.where(F.col(MONTH_COLUMN).between(month_of(start), end))
+    for column, period in PERIOD_COLUMNS.items():
+        if column in facts.columns:
+            facts = facts.where(F.col(column).between(period(start), end))
     return facts.where(F.col("date").between(start, end))
 
 
@@ -82,6 +89,11 @@ def totals(rows: DataFrame, by: Sequence[Column | str], *more: Column) -> DataFr
     return rows.groupBy(*by).agg(*more, *exact_sums(rows))
 
 
+def subtotals(rows: DataFrame, by: Sequence[Column | str], *more: Column) -> DataFrame:
+    """As `totals`, in the cheaper form that serves only as the input of further sums."""
+    return rows.groupBy(*by).agg(*more, *partial_sums(rows))
+
+
 def current_totals(facts: DataFrame, windows: Windows, by: Sequence[str]) -> DataFrame:
     """Exact spend and conversions per group in the current window."""
     return totals(dated_between(facts, windows.current_start, windows.anchor), by)
@@ -98,3 +110,12 @@ def window_totals(facts: DataFrame, windows: Windows, by: Sequence[str] = ()) ->
     """Both windows' sums side by side, in one pass, for each group with rows in either."""
     rows = dated_between(facts, windows.previous_start, windows.anchor)
     return split_totals(rows, by, F.col("date") >= windows.current_start)
+
+
+def window_totals_by_anchor(facts: DataFrame, anchors: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
+    """Both windows' sums for each distinct `anchor_date` of `anchors`, from one scan that leaves a row per day."""
+    first, last = anchors.agg(F.date_sub(F.min("anchor_date"), 2 * days - 1), F.max("anchor_date")).first()
+    daily = subtotals(dated_between(facts, first, last), ["date"])
+    ages = anchors.distinct().select("anchor_date", F.explode(F.sequence(F.lit(0), F.lit(2 * days - 1))).alias("age"))
+    rows = ages.join(daily, F.col("date") == F.date_sub("anchor_date", "age"), "left")
+    return split_totals(rows, ["anchor_date"], F.col("age") < days)

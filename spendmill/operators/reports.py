@@ -1,5 +1,6 @@
 """Comparisons as text for people, and reports as files for other tools."""
 
+import json
 from collections.abc import Sequence
 from datetime import date
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendmill.functions.formatting import display_number, fixed, markdown_table, signed_percent
+from spendmill.functions.literals import array_literal
 from spendmill.functions.measures import METRICS, in_cents, kpis, relative_change
 from spendmill.operators import periods
 from spendmill.operators.kpis import GroupBy, KpiReport, comparison_rows, kpi_report
@@ -47,6 +49,15 @@ def with_markdown(sums: DataFrame) -> DataFrame:
     return values.withColumn("report", report).drop("_current", "_previous")
 
 
+def payloads(report: KpiReport) -> DataFrame:
+    """For each group of a report, a JSON `payload` with the report's `meta` and, as `data`, the group's five records."""
+    place = F.array_position(array_literal(METRICS), F.col("metric"))
+    records = F.sort_array(F.collect_list(F.struct(place, F.struct(*report.rows.columns).alias("record"))))["record"]
+    meta, data = F.lit(json.dumps(report.meta, default=str)), F.to_json(records, exports.KEEP_NULLS)
+    payload = F.format_string('{"meta": %s, "data": %s}', meta, data)
+    return report.rows.groupBy(*report.meta["group_by"]).agg(payload.alias("payload"))
+
+
 def export_report(
     facts: DataFrame,
     path: str,

@@ -8,7 +8,7 @@ from spendmill.functions.text import strip
 from spendmill.operators.batch_reports import REPORT, grouping_of, report_totals
 from spendmill.operators.kpis import comparison_rows
 from spendmill.operators.periods import WINDOW_DAYS, latest_date
-from spendmill.operators.skew import Lookup
+from spendmill.operators.skew import Lookup, task_count
 from spendmill.schema import DIMENSIONS
 
 REFUSAL_REASONS = {
@@ -69,5 +69,6 @@ def answer(resolved: DataFrame, facts: DataFrame) -> DataFrame:
         "end_date",
         F.when(F.col("mode") == "compare", F.date_sub("start_date", WINDOW_DAYS)).alias("previous_start"),
     )
-    sums = Lookup(report_totals(facts, accepted), REPORT).join(accepted)
+    # Each request is about to become many rows, so even few of them are dealt out to all tasks.
+    sums = Lookup(report_totals(facts, accepted), REPORT).join(accepted.repartition(task_count(facts), "request_id"))
     return comparison_rows(sums, ["request_id", *DIMENSIONS]).withColumnRenamed("current_value", "value")

@@ -1,13 +1,15 @@
 """Later files restate the figures of a date and its five dimensions. These operators tell old figures from new ones."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendmill.functions.dates import utc_day
 from spendmill.operators import periods
 from spendmill.operators.cleaning import STANDARD_RULES, CleaningRules, clean, undated_records
-from spendmill.operators.merging import KeyedTable, by_key, greatest_per_key
-from spendmill.operators.skew import Lookup, hot_keys
+from spendmill.operators.merging import KeyedTable, greatest_per_key
+from spendmill.operators.skew import Lookup, hot_keys, spread
 from spendmill.schema import FACT_COLUMNS, FACT_KEY, FIELDS, FIELDS_SCHEMA
 from spendmill.sources.scratch import freeze
 
@@ -17,7 +19,7 @@ NEWEST_ROW = ("load_date", "source_file_name", "spend", "conversions", "clicks",
 
 def current_rows(facts: DataFrame) -> DataFrame:
     """The newest row of each key. Rows without a date have no key."""
-    return greatest_per_key(periods.dated(facts).select(*FACT_COLUMNS), FACT_KEY, NEWEST_ROW)
+    return greatest_per_key(spread(periods.dated(facts).select(*FACT_COLUMNS)), FACT_KEY, NEWEST_ROW)
 
 
 def current_table(spark: SparkSession, path: str, facts: DataFrame) -> KeyedTable:
@@ -30,7 +32,7 @@ def current_table(spark: SparkSession, path: str, facts: DataFrame) -> KeyedTabl
 
 def merge_staged(staged: DataFrame, table: KeyedTable, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """Let the latest staged record of each key replace the table's row, and return the raw records without a date."""
-    cleaned = freeze(clean(staged, FIELDS, rules))
+    cleaned = freeze(clean(spread(staged, "row_id"), FIELDS, rules))
     table.upsert(greatest_per_key(periods.dated(cleaned), FACT_KEY, ["landed_at", "row_id"]))
     return undated_records(staged, rules)
 
@@ -38,31 +40,35 @@ def merge_staged(staged: DataFrame, table: KeyedTable, rules: CleaningRules = ST
 def history(facts: DataFrame) -> DataFrame:
     """Every version of each key's spend and conversions, with the span of load times in which it held.
 
-    A repeat of the same figures starts no version, but a return to earlier ones does.
+    A repeat of the same figures starts no version, but a return to earlier ones does. A key that is too frequent for
+    one task is versioned one load day at a time, and its days are joined up afterwards.
     """
-    rows = periods.dated(facts)
-    is_hot = hot_keys(rows, FACT_KEY)
-    # A key that is too frequent for one task is versioned one load day at a time, and the days are joined up after.
-    day = F.lit(None).cast("date") if is_hot is None else F.when(is_hot, utc_day("load_date"))
-    loads = by_key(rows, [*FACT_KEY, "load_date"]).agg(F.max(F.struct("spend", "conversions")).alias("figures"))
-
-    in_order = Window.partitionBy(F.xxhash64(*FACT_KEY), *FACT_KEY, "load_day").orderBy("valid_from")
-    versions = (
-        loads.select(*FACT_KEY, day.alias("load_day"), "figures", F.col("load_date").alias("valid_from"))
-        .withColumn("is_repeat", F.col("figures").eqNullSafe(F.lag("figures").over(in_order)))
-        .where(~F.col("is_repeat"))
-        .withColumns({"version": F.row_number().over(in_order), "valid_to": F.lead("valid_from").over(in_order)})
-    )
-    if is_hot is not None:
-        versions = _join_up_days(freeze(versions))
+    figures = F.struct("spend", "conversions").alias("figures")
+    rows = periods.dated(facts).select(*FACT_KEY, figures, F.col("load_date").alias("valid_from"))
+    if (is_hot := hot_keys(rows, FACT_KEY)) is None:
+        versions = _versions(rows, FACT_KEY)
+    else:
+        loads = greatest_per_key(rows.where(is_hot), [*FACT_KEY, "valid_from"], ["figures"])
+        per_day = _versions(loads.withColumn("load_day", utc_day("valid_from")), [*FACT_KEY, "load_day"])
+        versions = _versions(rows.where(~is_hot), FACT_KEY).unionByName(_join_up_days(freeze(per_day)))
     return versions.select(*FACT_KEY, "version", "figures.*", "valid_from", "valid_to")
 
 
+def _versions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the rows at which a key's figures change, and number them. All three windows share one shuffle and sort."""
+    # With the date in front, files come out in date order, and date filters skip most of their row groups.
+    in_order = Window.partitionBy("date", "_key_hash", *keys[1:]).orderBy("valid_from", F.desc("figures"))
+    rows = rows.withColumn("_key_hash", F.xxhash64(*keys))
+    for column in ("valid_from", "figures"):
+        rows = rows.withColumn("_repeats", F.col(column).eqNullSafe(F.lag(column).over(in_order))).where("NOT _repeats")
+    numbered = {"version": F.row_number().over(in_order), "valid_to": F.lead("valid_from").over(in_order)}
+    return rows.withColumns(numbered).drop("_key_hash", "_repeats")
+
+
 def _join_up_days(versions: DataFrame) -> DataFrame:
     """Renumber versions that were counted per load day. A day's first version may only continue the day before."""
     version, part = F.col("version"), [*FACT_KEY, "load_day"]
-    split = versions.where(F.col("load_day").isNotNull())
-    days = split.groupBy(*part).agg(
+    days = versions.groupBy(*part).agg(
         F.count("*").alias("versions"),
         F.min_by("figures", version).alias("opening"),
         F.max_by("figures", version).alias("closing"),
@@ -80,10 +86,10 @@ def _join_up_days(versions: DataFrame) -> DataFrame:
         (started_by_end_of_day - F.col("versions")).cast("int").alias("shift"),
         F.min(first_change).over(by_day.rowsBetween(1, Window.unboundedFollowing)).alias("next_change"),
     )
-    joined_up = (
+    return (
         Lookup(seams, part)
-        .join(split)
+        .join(versions)
         .where(~(continues & (version == 1)))
         .withColumns({"version": version + F.col("shift"), "valid_to": F.coalesce("valid_to", "next_change")})
+        .drop("load_day", "continues", "shift", "next_change")
     )
-    return versions.where(F.col("load_day").isNull()).unionByName(joined_up.select(versions.columns))

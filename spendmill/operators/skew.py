@@ -17,6 +17,7 @@ HOT_KEY_ROWS = 200_000
 # A key outside the heaviest thousand holds under a thousandth of the rows, and is joined like any other.
 _HEAVIEST_KEYS = 1000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
+_BYTES_PER_VALUE = 16
 
 
 def task_count(rows: DataFrame) -> int:
@@ -24,6 +25,23 @@ def task_count(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(scan: DataFrame, *by: str) -> DataFrame:
+    """Ahead of costly work on each row, deal a scan that would leave most cores idle out to all of them.
+
+    Rows are dealt by the hash of the given columns, or of all. A scan with enough splits is returned as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores, *(by or scan.columns))
+
+
+def is_small(frozen: DataFrame) -> bool:
+    """Whether rows of texts and numbers are few enough to be broadcast, or to be held by one task."""
+    texts = [f"zeroifnull(octet_length({name}))" for name, kind in frozen.dtypes if kind == "string"]
+    row_bytes = " + ".join([str(_BYTES_PER_VALUE * len(frozen.columns)), *texts])
+    size = frozen.selectExpr(f"sum({row_bytes})").first()[0] or 0
+    return size <= int(frozen.sparkSession.conf.get("spark.spendmill.broadcastBytes", str(BROADCAST_BYTES)))
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A test for the keys that have too many rows for one task, or None if there is no such key.
 
@@ -39,7 +57,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named columns, with null as a value of its own. The keys come from the left side."""
     renamed = {key: f"_right_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
@@ -49,10 +67,7 @@ class Lookup:
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self.rows = freeze(rows)
         self.keys = list(keys)
-        widths = [F.sum(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
-        self.count, *text_bytes = self.rows.agg(F.count("*"), *widths).first()
-        size = self.count * 16 * len(rows.columns) + sum(filter(None, text_bytes))
-        self._is_small = size <= int(rows.sparkSession.conf.get("spark.spendmill.broadcastBytes", str(BROADCAST_BYTES)))
+        self._is_small = is_small(self.rows)
 
     def join(self, rows: DataFrame, how: str = "inner", where: Column | None = None) -> DataFrame:
         """Join `rows` (inner, left, semi or anti) to the lookup, or to the part of it that meets `where`.
@@ -77,7 +92,9 @@ class Lookup:
 
 def _salted(scattered: DataFrame, repeated: DataFrame, is_hot: Column, salt: str) -> tuple[DataFrame, DataFrame]:
     salt_count = F.when(is_hot, 2 * task_count(scattered)).otherwise(1)
+    # The partition tells exact copies apart and, unlike a random number, is the same when a lost task runs again.
+    scatter = F.hash(F.spark_partition_id(), *scattered.columns)
     return (
-        scattered.withColumn(salt, F.pmod(F.hash(*scattered.columns), salt_count)),
+        scattered.withColumn(salt, F.pmod(scatter, salt_count)),
         repeated.withColumn(salt, F.explode(F.sequence(F.lit(0), salt_count - 1))),
     )

@@ -7,34 +7,37 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendmill.functions.dates import month_of, utc_day
-from spendmill.functions.measures import exact_sums, kpi_columns, kpis, metric_rows, relative_change
+from spendmill.functions.measures import SUMMED, exact_sums, kpi_columns, kpis, metric_rows, relative_change
 from spendmill.operators import periods
 from spendmill.operators.periods import WINDOW_DAYS
 from spendmill.sources.scratch import freeze
 
-_SUMS = ("spend", "conversions")
 
+def trailing_sums(daily: DataFrame, by: Sequence[str], days: int, lag: int = 0, prefix: str = "") -> list[Column]:
+    """For each row of daily sums, spend and conversions over the `days` calendar days that end `lag` days before it.
 
-def trailing_sum(figure: str, by: Sequence[str], days: int, lag: int = 0) -> Column:
-    """Over daily decimal sums: the total of the `days` calendar days that end `lag` days before each row's date.
-
-    Null if those days have no value. Spark adds up a sliding frame anew for every row, so this takes the difference of
-    two running totals instead, which is exact for decimals.
+    Spark adds up a sliding frame anew for every row, so this takes the difference of two running totals instead, which
+    is exact because they are totals of whole numbers.
     """
     by_day = Window.partitionBy(*by).orderBy(F.unix_date("date"))
     to_end, before_start = (by_day.rangeBetween(Window.unboundedPreceding, -back) for back in (lag, lag + days))
-    has_values = F.count(figure).over(to_end) > F.count(figure).over(before_start)
-    return F.when(has_values, F.sum(figure).over(to_end) - F.coalesce(F.sum(figure).over(before_start), F.lit(0)))
+
+    def add(value: Column) -> Column:
+        total, count = F.sum(value), F.count(value)
+        has_values = count.over(to_end) > count.over(before_start)
+        return F.when(has_values, total.over(to_end) - F.coalesce(total.over(before_start), F.lit(0)))
+
+    return exact_sums(daily, prefix=prefix, add=add)
 
 
 def rolling_comparison(facts: DataFrame, by: Sequence[str], today: date, days: int = WINDOW_DAYS) -> DataFrame:
     """The comparison of each group as of every date, up to today, on which it has rows."""
-    daily = periods.totals(facts.where(F.col("date") <= today), [*by, "date"])
+    daily = periods.subtotals(facts.where(F.col("date") <= today), [*by, "date"])
     sums = daily.select(
         *by,
         F.col("date").alias("anchor_date"),
-        *[trailing_sum(name, by, days).alias(name) for name in _SUMS],
-        *[trailing_sum(name, by, days, lag=days).alias(f"previous_{name}") for name in _SUMS],
+        *trailing_sums(daily, by, days),
+        *trailing_sums(daily, by, days, lag=days, prefix="previous_"),
     )
     return _with_changes(sums, [*by, "anchor_date"])
 
@@ -44,7 +47,7 @@ def monthly_change(facts: DataFrame, by: Sequence[str]) -> DataFrame:
     monthly = periods.totals(periods.dated(facts), [*by, month_of("date").alias("month")])
     by_month = Window.partitionBy(*by).orderBy("month")
     is_adjacent = F.lag("month").over(by_month) == F.add_months("month", -1)
-    sums = monthly.withColumns({f"previous_{name}": F.when(is_adjacent, F.lag(name).over(by_month)) for name in _SUMS})
+    sums = monthly.withColumns({f"previous_{name}": F.when(is_adjacent, F.lag(name).over(by_month)) for name in SUMMED})
     return _with_changes(sums, [*by, "month"])
 
 

@@ -1,17 +1,18 @@
-"""Routine upkeep: refresh stored daily sums, and rewrite the fact table without its copies."""
+"""Routine upkeep: refresh stored daily sums, drop the fact table's copies and gather its small files."""
 
+from collections import Counter
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendmill.functions.measures import SUMS_SCHEMA
 from spendmill.operators import periods
 from spendmill.operators.merging import KeyedTable, by_key
-from spendmill.schema import FIELDS
-from spendmill.sources.scratch import freeze
-from spendmill.sources.stored_table import save_table
+from spendmill.operators.skew import spread
+from spendmill.schema import FACT_COLUMNS, FIELDS
+from spendmill.sources.stored_table import StoredTable, period_of, save_table
 
 _MERGED_UNTIL = "merged_until_micros"
 
@@ -22,9 +23,9 @@ def daily_table(spark: SparkSession, path: str, by: Sequence[str]) -> KeyedTable
     return KeyedTable(spark, path, f"date date, {dimensions}row_count bigint, {SUMS_SCHEMA}", ["date", *by])
 
 
-def daily_sums(facts: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
+def daily_sums(facts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Fact rows, of a batch or a stream, reduced to the rows of a `daily_table`."""
-    return periods.totals(periods.dated(facts), ["date", *by], F.count("*").alias("row_count"), *more)
+    return periods.totals(periods.dated(facts), ["date", *by], F.count("*").alias("row_count"))
 
 
 def refresh_daily(facts: DataFrame, path: str, by: Sequence[str], loaded_before: datetime | None = None) -> KeyedTable:
@@ -38,9 +39,8 @@ def refresh_daily(facts: DataFrame, path: str, by: Sequence[str], loaded_before:
         facts = facts.where(F.col("load_date") > F.timestamp_micros(F.lit(table.stored.marks[_MERGED_UNTIL])))
     if loaded_before:
         facts = facts.where(F.col("load_date") < loaded_before)
-    changes = freeze(daily_sums(facts, by, F.max(F.unix_micros("load_date")).alias("last_load")))
-    if (last_load := changes.agg(F.max("last_load")).first()[0]) is not None:
-        table.accumulate(changes, marks={_MERGED_UNTIL: last_load})
+    if (last_load := facts.agg(F.unix_micros(F.max("load_date"))).first()[0]) is not None:
+        table.accumulate(daily_sums(facts, by), marks={_MERGED_UNTIL: last_load})
     return table
 
 
@@ -50,5 +50,13 @@ def compact(facts: DataFrame, path: str) -> DataFrame:
     The source is left alone, and the new table appears only when it is complete.
     """
     first_load = F.min(F.struct("load_date", "source_file_name"))
-    sets = by_key(facts, FIELDS).agg(first_load.alias("first"), F.count("*").alias("copies"))
+    rows = spread(facts.select(*FACT_COLUMNS))
+    sets = by_key(rows, FIELDS).agg(first_load.alias("first"), F.count("*").alias("copies"))
     return save_table(sets.select(*FIELDS, "first.*", "copies"), path, split_by="date")
+
+
+def gather_parts(table: StoredTable, max_parts: int = 16) -> None:
+    """Rewrite the periods that appends have scattered over more than `max_parts` parts, so that reads open few files."""
+    part_counts = Counter(map(period_of, table.parts))
+    if scattered := [part for part in table.parts if part_counts[period_of(part)] > max_parts]:
+        table.write(table.read(scattered), replacing=scattered)

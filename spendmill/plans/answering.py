@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spendmill.operators import questions, requests, summaries
+from spendmill.operators.skew import spread
 from spendmill.sources.datasets import read_facts, read_table
 from spendmill.sources.scratch import freeze, work_folder
 from spendmill.sources.stored_table import save_table
@@ -26,7 +27,8 @@ def answer_metric_requests(spark: SparkSession, data_dir: str, work_dir: str | N
 
 def question_intent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posted question, the parts of the comparison request that it holds, and its status."""
-    return questions.with_intent(_asked(spark, data_dir)).select("request_id", "question", *questions.FLAGS, "status")
+    asked = spread(_asked(spark, data_dir), "request_id")
+    return questions.with_intent(asked).select("request_id", "question", *questions.FLAGS, "status")
 
 
 def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:

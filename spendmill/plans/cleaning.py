@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spendmill.operators import cleaning
+from spendmill.operators.skew import spread
 from spendmill.schema import COUNTS, DIMENSIONS, FIELDS
 from spendmill.sources.datasets import read_table
 from spendmill.sources.scratch import work_folder
@@ -35,7 +36,8 @@ def parse_dates_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ten fields of each record, typed, with dates in any of the accepted formats."""
-    return cleaning.clean(_staged(spark, data_dir), FIELDS).select("row_id", "source_file_name", *FIELDS)
+    staged = spread(_staged(spark, data_dir), "row_id")
+    return cleaning.clean(staged, FIELDS).select("row_id", "source_file_name", *FIELDS)
 
 
 def coercion_loss_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendmill.operators import campaigns, kpis, periods, reports, trends
+from spendmill.operators import campaigns, kpis, periods, reports, restatements, trends
 from spendmill.plans.inputs import REPORT_DATE, facts_and_windows
 from spendmill.schema import CAMPAIGN, DIMENSIONS
 from spendmill.sources.datasets import read_facts
@@ -31,6 +31,13 @@ def kpi_compare_by_campaign(spark: SparkSession, data_dir: str, today: date = RE
     return kpis.comparison_rows(periods.window_totals(*facts_and_windows(spark, data_dir, today), CAMPAIGN), CAMPAIGN)
 
 
+def kpi_compare_net(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
+    """The headline report from each key's newest row alone, so that reloaded and restated rows do not inflate it."""
+    facts, windows = facts_and_windows(spark, data_dir, today)
+    current = restatements.current_rows(periods.dated_between(facts, windows.previous_start, windows.anchor))
+    return kpis.comparison_rows(periods.window_totals(current, windows), [])
+
+
 def kpi_compare_window_lengths(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
     """Each platform's comparison over 7, 14, 30 and 90 days."""
     facts, windows = facts_and_windows(spark, data_dir, today)
@@ -98,6 +105,11 @@ def kpi_markdown_reports(spark: SparkSession, data_dir: str, today: date = REPOR
     return reports.markdown_reports(*facts_and_windows(spark, data_dir, today), ["account"])
 
 
+def kpi_records_json(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
+    """Each account's comparison as one JSON document with its mode and anchor date, ready for a service to return."""
+    return reports.payloads(kpis.compare_report(read_facts(spark, data_dir), today, group_by="account"))
+
+
 def export_kpi_json(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Export June's KPIs per account and campaign as JSON records, and return them as read back."""
     path = f"{work_folder(spark, work_dir)}/kpi_json"

@@ -12,6 +12,7 @@ from spendmill.plans.shared_sql import (
     MARKDOWN,
     METRICS,
     MONTH,
+    RANKED_FACTS,
     SPEND,
     SPEND_IN_CENTS,
     SUMS,
@@ -52,6 +53,10 @@ KPI_COMPARE_BY_PLATFORM = _comparison("platform,")
 KPI_COMPARE_BY_ACCOUNT = _comparison("account,")
 KPI_COMPARE_BY_CAMPAIGN = _comparison(f"{CAMPAIGN},")
 
+KPI_COMPARE_NET = f"""
+    WITH newest AS (SELECT * FROM {RANKED_FACTS} WHERE is_newest)
+    SELECT {COMPARISON} FROM {window_sums(facts="newest")}, {METRICS} ORDER BY place"""
+
 KPI_COMPARE_WINDOW_LENGTHS = f"""
     SELECT window_days, platform, {COMPARISON} FROM (
         SELECT window_days, platform, {split_sums("age < window_days")}

@@ -4,8 +4,7 @@ from spendmill.plans.answering_sql import HOURLY_INTENT_COUNTS
 from spendmill.plans.cleaning_sql import CLEAN_STAGED_ROWS
 from spendmill.plans.loading_sql import LOAD_OUTCOMES
 from spendmill.plans.reporting_sql import KPI_COMPARE_BY_ACCOUNT
-from spendmill.plans.shared_sql import FIELDS, KPIS, MONTH, SUMS
-from spendmill.plans.upkeep_sql import RANKED_FACTS
+from spendmill.plans.shared_sql import FIELDS, KPIS, MONTH, RANKED_FACTS, SUMS
 
 STREAM_LOAD_LANDING = LOAD_OUTCOMES
 STREAM_KPI_COMPARE = KPI_COMPARE_BY_ACCOUNT

@@ -26,15 +26,15 @@ def upsert_staged_rows(spark: SparkSession, data_dir: str, work_dir: str | None
 def restatement_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store every version of each day's figures with the time span in which the warehouse believed it."""
     history = restatements.history(read_facts(spark, data_dir))
-    return save_table(history, f"{work_folder(spark, work_dir)}/restatement_history", split_by="date")
+    return save_table(history, f"{work_folder(spark, work_dir)}/restatement_history")
 
 
 def refresh_daily_kpis(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Build the daily table per account from the loads before August, then merge in the later ones."""
     facts, path = read_facts(spark, data_dir), f"{work_folder(spark, work_dir)}/daily_by_account"
-    upkeep.refresh_daily(facts, path, ["account"], loaded_before=FIRST_BUILD_CUTOFF)
+    built = upkeep.refresh_daily(facts, path, ["account"], loaded_before=FIRST_BUILD_CUTOFF).stored.version
     table = upkeep.refresh_daily(facts, path, ["account"])
-    return table.read_with_actions().select("date", "account", "row_count", *kpi_columns(), "action")
+    return table.read_with_actions(since=built).select("date", "account", "row_count", *kpi_columns(), "action")
 
 
 def compact_warehouse(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -52,6 +52,11 @@ def provenance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.provenance(read_facts(spark, data_dir))
 
 
+def dimension_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names that differ from a more frequent one only in case, spacing or encoding, and so split its KPIs."""
+    return audits.name_variants(read_facts(spark, data_dir))
+
+
 def missing_day_gaps(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
     """Runs of days without data within each campaign's life."""
     return audits.missing_days(read_facts(spark, data_dir), today)

@@ -9,19 +9,17 @@ from spendmill.plans.shared_sql import (
     KEY,
     KPIS,
     MONTH,
-    NEWEST_FIRST,
+    RANKED_FACTS,
     SPEND,
     SUMS,
     TODAY,
+    WHITE_SPACE,
     cac,
     ratio,
+    strip,
     utc_day,
 )
 
-RANKED_FACTS = f"""(
-    SELECT *, row_number() OVER (PARTITION BY {KEY} ORDER BY {NEWEST_FIRST}) = 1 AS is_newest
-    FROM ads_spend WHERE date IS NOT NULL)"""
-
 UPSERT_STAGED_ROWS = f"""
     WITH changes AS (
         SELECT * FROM ({CLEAN_STAGED_ROWS}) JOIN (SELECT row_id, landed_at FROM staged_rows) USING (row_id)
@@ -80,6 +78,18 @@ PROVENANCE_AUDIT = f"""
         SELECT source_file_name, count(*) AS distinct_rows, count(*) FILTER (seen > 1) AS known_rows
         FROM different GROUP BY ALL) USING (source_file_name)"""
 
+_VISIBLE_NAME = strip(r"regexp_replace(lower(nfc_normalize(name)), '\p{Cf}', '', 'g')")
+
+DIMENSION_NAME_VARIANTS = f"""
+    SELECT dimension, name, first(name) OVER same_name AS usual_name, row_count, spend, conversions
+    FROM (
+        SELECT dimension, name, count(*) AS row_count, {SUMS}
+        FROM (UNPIVOT ads_spend ON {DIMENSIONS} INTO NAME dimension VALUE name) GROUP BY ALL)
+    WINDOW same_name AS (
+        PARTITION BY dimension, regexp_replace({_VISIBLE_NAME}, '{WHITE_SPACE}+', ' ', 'g')
+        ORDER BY row_count DESC, name)
+    QUALIFY name <> usual_name"""
+
 MISSING_DAY_GAPS = f"""
     SELECT {CAMPAIGN}, date + 1 AS gap_start, next_date - 1 AS gap_end, (next_date - date - 1)::INT AS missing_days
     FROM (SELECT *, lead(date) OVER (PARTITION BY {CAMPAIGN} ORDER BY date) AS next_date

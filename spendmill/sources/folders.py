@@ -17,7 +17,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
-        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         root = self._hadoop_path(str(path))
         self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self._files.makeQualified(root).toString()
@@ -38,7 +38,7 @@ class Folder:
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
         try:
-            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            return getattr(self._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
         finally:
             stream.close()
 

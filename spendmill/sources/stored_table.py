@@ -6,53 +6,46 @@ of its own, and counts only once a small version file lists it:
     <table>/data/write_id=<id>/date_month=<first day>/*.parquet
     <table>/versions/0000000007.json
 
-The version file also holds the writer's progress marks, which therefore cannot get out of step with the rows.
-Nothing is deleted: a DataFrame read from the table stays valid after later writes.
+One month of one write is a part, the unit that a rewrite replaces. Where a month is too much to rewrite, set
+spark.spendmill.splitUnit to day before the table is created. The version file also holds the writer's progress marks,
+which therefore cannot get out of step with the rows. Nothing is deleted: a DataFrame read from the table stays valid
+after later writes.
 """
 
 import json
-from collections.abc import Mapping, Sequence
-from typing import NamedTuple, Self
+from collections.abc import Collection, Mapping
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendmill.functions.dates import month_of
 from spendmill.sources.folders import Folder, unique_name
 
-MONTH_COLUMN = "date_month"
-_NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
+# The columns by which a table may be laid out, each with the first day of the period in which a date lies.
+PERIOD_COLUMNS = {"date_month": month_of, "date_day": F.to_date}
+
+_UNDATED = "__HIVE_DEFAULT_PARTITION__"
+_ADOPTED = "adopted"
 
 
 class ConcurrentWriteError(RuntimeError):
     """Another job wrote to the table after this one opened it. Open it again and repeat the job."""
 
 
-class Part(NamedTuple):
-    """One month of one write: the unit that a rewrite replaces."""
-
-    write_id: str
-    month: str
-
-    @property
-    def folder(self) -> str:
-        return f"data/write_id={self.write_id}/{MONTH_COLUMN}={self.month}"
-
-
-_ADOPTED = Part("adopted", _NO_MONTH)
-
-
 class StoredTable:
     """A table at a path, as of the moment it was opened or last written through this object."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._folder = Folder(spark, path)
+        self.path = self._folder.path
         versions = self._folder.names("versions")
         if not versions:
             raise FileNotFoundError(f"There is no table at {path}")
         self._state = json.loads(self._folder.read_text(f"versions/{versions[-1]}"))
+        self._period_column = self._state["period_column"]
         self.schema = StructType.fromJson(self._state["schema"])
 
     @classmethod
@@ -66,16 +59,20 @@ class StoredTable:
     ) -> Self:
         """Open the table, creating it if it is missing.
 
-        `split_by` names the date column by whose month rows are laid out. `adopt` is existing Parquet data that a new
-        table starts with; it is read where it lies and never changed.
+        `split_by` names the date column by which rows are laid out. `adopt` is existing Parquet data that a new table
+        starts with; it is read where it lies and never changed.
         """
         schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
         folder = Folder(spark, path)
-        if not folder.names("versions"):
+        if not folder.has(_version_file(0)):
+            unit = spark.conf.get("spark.spendmill.splitUnit", "month")
+            if f"date_{unit}" not in PERIOD_COLUMNS:
+                raise ValueError(f"spark.spendmill.splitUnit is month or day, not {unit!r}")
             state = {
                 "version": 0,
                 "schema": schema.jsonValue(),
                 "split_by": split_by,
+                "period_column": f"date_{unit}",
                 "adopted": adopt and Folder(spark, adopt).path,
                 "parts": [_ADOPTED] if adopt else [],
                 "marks": {},
@@ -97,53 +94,51 @@ class StoredTable:
         return self._state["marks"]
 
     @property
-    def parts(self) -> list[Part]:
-        return [Part(*part) for part in self._state["parts"]]
+    def parts(self) -> list[str]:
+        """The names of the parts that make up the table now."""
+        return list(self._state["parts"])
 
-    def read(self, parts: Sequence[Part] | None = None) -> DataFrame:
-        """The rows of the table, or of some of its parts."""
-        return self.scan(parts).select(self.schema.names)
+    def parts_at(self, version: int) -> list[str]:
+        """The parts that made up an earlier version."""
+        return json.loads(self._folder.read_text(_version_file(version)))["parts"]
 
-    def scan(self, parts: Sequence[Part] | None = None) -> DataFrame:
-        """As `read`, with the partition columns too, by which date filters skip whole months."""
-        parts = self.parts if parts is None else parts
-        layout = StructType(list(self.schema)).add("write_id", "string").add(MONTH_COLUMN, "date")
-        folders = [f"{self._folder.path}/{part.folder}" for part in parts if part != _ADOPTED]
-        if folders:
-            rows = self.spark.read.schema(layout).option("basePath", f"{self._folder.path}/data").parquet(*folders)
-        else:
-            rows = self.spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in layout])
-            rows = rows.limit(0)
-        if _ADOPTED in parts:
-            adopted = self.spark.read.schema(self.schema).parquet(self._state["adopted"])
-            rows = rows.unionByName(self._with_month(adopted).withColumn("write_id", F.lit(_ADOPTED.write_id)))
-        return rows
-
-    def parts_for(self, rows: DataFrame) -> list[Part]:
-        """The parts that may hold the months in which these rows are dated."""
+    def parts_for(self, rows: DataFrame) -> list[str]:
+        """The parts that may hold the periods in which these rows are dated."""
         if not self.parts:
             return []
-        months = {_month_name(month) for (month,) in self._with_month(rows).select(MONTH_COLUMN).distinct().collect()}
-        return [part for part in self.parts if part.month in months or (months and part == _ADOPTED)]
+        periods = {period for (period,) in rows.select(_period_name(self._period())).distinct().collect()}
+        return [part for part in self.parts if period_of(part) in periods or (periods and part == _ADOPTED)]
+
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The rows of the table, or of some of its parts."""
+        return self.scan(parts).drop(self._period_column, "part")
 
-    def parts_of(self, scanned: DataFrame) -> list[Part]:
-        """The parts from which these rows of `scan` came."""
-        found = scanned.select("write_id", MONTH_COLUMN).distinct().collect()
-        parts = {_ADOPTED if write == _ADOPTED.write_id else Part(write, _month_name(month)) for write, month in found}
-        return sorted(parts)
+    def scan(self, parts: Collection[str] | None = None) -> DataFrame:
+        """As `read`, with the period column, by which date filters skip whole folders, and each row's `part`."""
+        parts = self.parts if parts is None else parts
+        if folders := [f"{self.path}/data/{part}" for part in parts if part != _ADOPTED]:
+            layout = StructType(list(self.schema)).add("write_id", "string").add(self._period_column, "date")
+            rows = self.spark.read.schema(layout).option("basePath", f"{self.path}/data").parquet(*folders)
+            period = _period_name(F.col(self._period_column))
+            part = F.concat(F.lit("write_id="), "write_id", F.lit(f"/{self._period_column}="), period)
+            rows = rows.withColumn("part", part).drop("write_id")
+            return rows.unionByName(self.scan([_ADOPTED])) if _ADOPTED in parts else rows
+        rows = self.spark.read.schema(self.schema).parquet(*([self._state["adopted"]] if parts else []))
+        return rows.withColumns({self._period_column: self._period(), "part": F.lit(_ADOPTED)})
 
     def write(
-        self, rows: DataFrame, replacing: Sequence[Part] = (), marks: Mapping[str, int] | None = None
+        self, rows: DataFrame, replacing: Collection[str] = (), marks: Mapping[str, int] | None = None
     ) -> DataFrame:
         """In one step add the rows, retire the parts that they replace and set marks. Returns the rows as stored."""
-        write_id = unique_name()
-        laid_out = self._with_month(rows.to(self.schema))
+        write = f"write_id={unique_name()}"
+        laid_out = rows.to(self.schema).withColumn(self._period_column, self._period())
         if split_by := self._state["split_by"]:
-            # Rebalancing splits a large month over many tasks and gathers small months into few files.
-            laid_out = laid_out.hint("rebalance", MONTH_COLUMN).sortWithinPartitions(MONTH_COLUMN, split_by)
-        laid_out.write.partitionBy(MONTH_COLUMN).parquet(f"{self._folder.path}/data/write_id={write_id}")
+            # Rebalancing splits a large period over many tasks and gathers small ones into few files.
+            laid_out = laid_out.hint("rebalance", self._period_column)
+            laid_out = laid_out.sortWithinPartitions(self._period_column, split_by)
+        laid_out.write.partitionBy(self._period_column).parquet(f"{self.path}/data/{write}")
 
-        added = self._written_parts(write_id)
+        added = self._written_parts(write)
         state = self._state | {
             "version": self.version + 1,
             "parts": sorted(set(self.parts) - set(replacing)) + added,
@@ -155,17 +150,15 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced parts and of writes that have not taken effect, for a retention job to expire."""
-        write_ids = (name.removeprefix("write_id=") for name in self._folder.names("data"))
-        on_disk = {part for write_id in write_ids for part in self._written_parts(write_id)}
-        return [f"{self._folder.path}/{part.folder}" for part in sorted(on_disk - set(self.parts))]
+        on_disk = {part for write in self._folder.names("data") for part in self._written_parts(write)}
+        return [f"{self.path}/data/{part}" for part in sorted(on_disk - set(self.parts))]
 
-    def _written_parts(self, write_id: str) -> list[Part]:
-        names = self._folder.names(f"data/write_id={write_id}")
-        return [Part(write_id, name.removeprefix(f"{MONTH_COLUMN}=")) for name in names]
+    def _written_parts(self, write: str) -> list[str]:
+        return [f"{write}/{period}" for period in self._folder.names(f"data/{write}")]
 
-    def _with_month(self, rows: DataFrame) -> DataFrame:
+    def _period(self) -> Column:
         split_by = self._state["split_by"]
-        return rows.withColumn(MONTH_COLUMN, month_of(split_by) if split_by else F.lit(None).cast("date"))
+        return PERIOD_COLUMNS[self._period_column](F.col(split_by)) if split_by else F.lit(None).cast("date")
 
 
 def save_table(rows: DataFrame, path: str, split_by: str | None = None) -> DataFrame:
@@ -174,12 +167,21 @@ def save_table(rows: DataFrame, path: str, split_by: str | None = None) -> DataF
     return table.write(rows, replacing=table.parts)
 
 
-def _month_name(month) -> str:
-    return month.isoformat() if month else _NO_MONTH
+def period_of(part: str) -> str:
+    """The first day of the month, or the day, that a part holds."""
+    return part.rpartition("=")[2]
+
+
+def _period_name(period: Column) -> Column:
+    return F.coalesce(period.cast("string"), F.lit(_UNDATED))
+
+
+def _version_file(version: int) -> str:
+    return f"versions/{version:010d}.json"
 
 
 def _record(folder: Folder, state: dict) -> None:
     try:
-        folder.create_text(f"versions/{state['version']:010d}.json", json.dumps(state))
+        folder.create_text(_version_file(state["version"]), json.dumps(state))
     except FileExistsError as taken:
         raise ConcurrentWriteError(f"Another job wrote version {state['version']} of {folder.path}") from taken

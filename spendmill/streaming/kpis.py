@@ -15,7 +15,7 @@ from spendmill.functions.measures import kpi_columns
 from spendmill.operators import periods
 from spendmill.operators.kpis import comparison_rows
 from spendmill.operators.merging import KeyedTable
-from spendmill.operators.restatements import NEWEST_ROW
+from spendmill.operators.restatements import NEWEST_ROW, current_rows
 from spendmill.operators.upkeep import daily_sums, daily_table
 from spendmill.schema import FACT_KEY, FACT_SCHEMA
 from spendmill.sources.scratch import freeze
@@ -28,7 +28,7 @@ def keep_daily_kpis(facts: DataFrame, state_dir: str, by: Sequence[str]) -> Data
     table = daily_table(facts.sparkSession, f"{state_dir}/daily", by)
 
     def upsert_days(changed: DataFrame, _: int) -> None:
-        table.upsert(freeze(changed))
+        table.upsert(changed)
 
     drain(daily_sums(facts, by), upsert_days, f"{state_dir}/checkpoint", "update")
     return table.read().select("date", *by, "row_count", *kpi_columns())
@@ -52,7 +52,7 @@ def keep_comparison(facts: DataFrame, state_dir: str, by: Sequence[str], today:
 
     def add_and_publish(rows: DataFrame, batch_id: int) -> None:
         if marks := unwritten(daily.stored, checkpoint, batch_id):
-            daily.accumulate(freeze(daily_sums(rows, by)), marks)
+            daily.accumulate(daily_sums(rows, by), marks)
         published.write(comparison(periods.anchor_date(daily.read(), today)), replacing=published.parts)
 
     drain(facts.select("date", *by, "spend", "conversions"), add_and_publish, checkpoint)
@@ -74,8 +74,8 @@ def keep_restated_kpis(facts: DataFrame, state_dir: str, by: Sequence[str]) -> D
     monthly = StoredTable.open_or_create(spark, f"{state_dir}/monthly", monthly_kpis(facts).schema, split_by="month")
 
     def restate(rows: DataFrame, _: int) -> None:
-        corrected = freeze(monthly_kpis(current.upsert(rows, newest_by=NEWEST_ROW)))
+        corrected = freeze(monthly_kpis(current.upsert(current_rows(rows), newest_by=NEWEST_ROW)))
         monthly.write(corrected, replacing=monthly.parts_for(corrected))
 
-    drain(periods.dated(facts), restate, f"{state_dir}/checkpoint")
+    drain(facts, restate, f"{state_dir}/checkpoint")
     return monthly.read()

@@ -7,7 +7,7 @@ from spendmill.operators import periods
 from spendmill.operators.cleaning import STANDARD_RULES, CleaningRules, clean, undated_records
 from spendmill.operators.csv_files import csv_files
 from spendmill.operators.loading import prepare_load, with_file_totals
-from spendmill.operators.skew import join_on
+from spendmill.operators.skew import join_on, spread
 from spendmill.schema import FIELDS, FIELDS_SCHEMA
 from spendmill.sources.landing import LandingFolder
 from spendmill.sources.scratch import freeze
@@ -55,10 +55,11 @@ def append_distinct(staged: DataFrame, state_dir: str, rules: CleaningRules = ST
     def append_batch(records: DataFrame, batch_id: int) -> None:
         if marks := unwritten(quarantine, checkpoint, batch_id):
             quarantine.write(undated_records(records, rules), marks=marks)
-        rows = periods.dated(freeze(clean(records, FIELDS, rules).select(*FIELDS).distinct()))
-        first, last = rows.agg(F.min("date"), F.max("date")).first()
-        stored = periods.dated_between(table.read(table.parts_for(rows)), first, last)
-        table.write(join_on(rows, stored, FIELDS, "anti"))
+        rows = periods.dated(freeze(clean(spread(records, "row_id"), FIELDS, rules).select(*FIELDS).distinct()))
+        if parts := table.parts_for(rows):
+            first, last = rows.agg(F.min("date"), F.max("date")).first()
+            rows = join_on(rows, periods.dated_between(table.read(parts), first, last), FIELDS, "anti")
+        table.write(rows)
 
     drain(staged, append_batch, checkpoint)
     return table.read()

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from spendmill.functions.dates import utc_day, utc_hour
 from spendmill.operators.merging import KeyedTable
 from spendmill.operators.questions import with_intent
-from spendmill.sources.scratch import freeze
 from spendmill.streaming.runner import drain
 
 STATUSES = ("matched", "unmatched", "missing")
@@ -34,7 +33,7 @@ def route_questions(requests: DataFrame, state_dir: str) -> DataFrame:
     hourly = KeyedTable(spark, f"{state_dir}/hourly", _HOURLY_SCHEMA, ["date", "hour_start"])
 
     def upsert_hours(changed: DataFrame, _: int) -> None:
-        hourly.upsert(freeze(changed.withColumn("date", utc_day("hour_start"))))
+        hourly.upsert(changed.withColumn("date", utc_day("hour_start")))
 
     drain(counts, upsert_hours, f"{state_dir}/counting_checkpoint", "update")
     match_rate = F.try_divide("matched", F.col("matched") + F.col("unmatched"))

@@ -4,12 +4,17 @@ import pytest
 
 from spendmill import build_session
 from tests.odd_tables import write_empty_tables, write_odd_tables
-from tests.support import settings
+from tests.support import AS_IF_LARGE, FAR_FROM_UTC, settings
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+def spark(tmp_path_factory):
+    local_settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+    }
+    session = build_session("local[*]", local_settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -51,20 +56,11 @@ def data_dir(request) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the paths of huge ones: no broadcasts, no merged partitions, and many keys are hot."""
-    with settings(
-        spark,
-        {
-            "spark.spendmill.broadcastBytes": "0",
-            "spark.spendmill.hotKeyRows": "20",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        },
-    ):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 
 @pytest.fixture
 def far_from_utc(spark):
-    with settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
+    with settings(spark, FAR_FROM_UTC):
         yield

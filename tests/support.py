@@ -17,6 +17,15 @@ from spendmill.sources import stored_table
 
 HEADER = ",".join(FIELDS)
 
+# Under these settings small tables take the paths of huge ones: no broadcasts, no merged partitions, many hot keys.
+AS_IF_LARGE = {
+    "spark.spendmill.broadcastBytes": "0",
+    "spark.spendmill.hotKeyRows": "20",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+FAR_FROM_UTC = {"spark.sql.session.timeZone": "America/St_Johns"}
+
 
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)

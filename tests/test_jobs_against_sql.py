@@ -1,11 +1,12 @@
 """Every job that has a SQL statement must return what DuckDB computes from it."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from inspect import isfunction
 
 import pytest
 
-from tests.support import assert_same_rows, run_sql, tuples
+from tests.support import AS_IF_LARGE, FAR_FROM_UTC, assert_same_rows, run_sql, settings, tuples
 
 MODULES = ("loading", "cleaning", "reporting", "answering", "upkeep", "streams", "modelling", "retrieval")
 
@@ -16,10 +17,13 @@ def jobs_with_sql():
         statements = vars(import_module(f"spendmill.plans.{module}_sql"))
         for name, job in vars(import_module(f"spendmill.plans.{module}")).items():
             if isfunction(job) and not name.startswith("_") and name.upper() in statements:
-                yield pytest.param(job, statements[name.upper()], id=name)
+                yield job, statements[name.upper()]
 
 
-JOBS = list(jobs_with_sql())
+STATEMENTS = dict(jobs_with_sql())
+
+# The fixture that gives each set of tables, with the session settings under which it is read.
+SCENARIOS = {"medium_dir": {}, "odd_dir": AS_IF_LARGE | FAR_FROM_UTC, "empty_dir": {}}
 
 # Columns that SQL cannot state. The loading tests cover them.
 UNSTATED = {"load_landing_files": "load_date", "load_report": "error"}
@@ -27,6 +31,7 @@ UNSTATED = {"load_landing_files": "load_date", "load_report": "error"}
 IN_REPORT_ORDER = {
     "kpi_compare",
     "kpi_compare_by_platform",
+    "kpi_compare_net",
     "kpi_single",
     "kpi_single_by_platform",
     "kpi_single_by_platform_country",
@@ -44,16 +49,17 @@ def check(spark, job, sql: str, data_dir: str) -> None:
     assert_same_rows(tuples(actual), tuples(expected), ordered=job.__name__ in IN_REPORT_ORDER)
 
 
-@pytest.mark.parametrize(("job", "sql"), JOBS)
-def test_on_sample_tables(spark, medium_dir, job, sql):
-    check(spark, job, sql, medium_dir)
-
-
-@pytest.mark.parametrize(("job", "sql"), JOBS)
-def test_on_odd_tables_with_hot_keys(spark, odd_dir, as_if_large, far_from_utc, job, sql):
-    check(spark, job, sql, odd_dir)
+@pytest.fixture(scope="module", params=SCENARIOS)
+def checks(request, spark):
+    """The running checks of the selected jobs on one set of tables. Small jobs mostly wait, so several run at a time."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
+    jobs = [params["job"] for params in selected if params["checks"] == request.param]
+    with settings(spark, SCENARIOS[request.param]), ThreadPoolExecutor(5) as pool:
+        yield {job: pool.submit(check, spark, job, STATEMENTS[job], data_dir) for job in jobs}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("job", "sql"), JOBS)
-def test_on_empty_tables(spark, empty_dir, job, sql):
-    check(spark, job, sql, empty_dir)
+@pytest.mark.parametrize("job", STATEMENTS)
+def test_job_equals_its_sql(checks, job):
+    checks[job].result()

@@ -12,7 +12,7 @@ from spendmill.operators import upkeep
 from spendmill.plans import cleaning
 from spendmill.plans.upkeep import upsert_staged_rows
 from spendmill.sources.scratch import shared_folder, work_folder
-from spendmill.sources.stored_table import ConcurrentWriteError
+from spendmill.sources.stored_table import ConcurrentWriteError, period_of
 from tests.odd_tables import ODD_NAMES
 from tests.support import Stop, assert_same_rows, fact, fact_frame, settings, stopping_before_write, tuples, utc
 
@@ -20,7 +20,7 @@ from tests.support import Stop, assert_same_rows, fact, fact_frame, settings, st
 def test_rows_are_laid_out_by_month_and_earlier_reads_stay_valid(spark, tmp_path):
     table = fact_table(spark, f"{tmp_path}/a table")
     first = table.write(fact_frame(spark, [fact("2025-06-30"), fact("2025-07-01"), fact(None)]))
-    assert [part.month for part in table.parts] == ["2025-06-01", "2025-07-01", "__HIVE_DEFAULT_PARTITION__"]
+    assert list(map(period_of, table.parts)) == ["2025-06-01", "2025-07-01", "__HIVE_DEFAULT_PARTITION__"]
     july = fact_frame(spark, [fact("2025-07-09")])
     table.write(july, replacing=table.parts_for(july), marks={"job": 7})
     reopened = StoredTable(spark, f"{tmp_path}/a table")
