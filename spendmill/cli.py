@@ -5,16 +5,22 @@ import inspect
 import json
 import sys
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendmill.operators import questions, summaries
 from spendmill.operators.kpis import kpi_report, parse_day
-from spendmill.operators.loading import load_folder, save_report
-from spendmill.operators.reports import as_text, export_report
+from spendmill.operators.loading import fact_table, load_folder, save_report
+from spendmill.operators.reports import as_text, export_report, payloads
+from spendmill.operators.upkeep import gather_parts
 from spendmill.plans import answering, cleaning, loading, modelling, reporting, retrieval, streams, upkeep
+from spendmill.schema import TABLE_SCHEMAS
 from spendmill.session import build_session
 from spendmill.sources.folders import publish
+from spendmill.sources.landing import LandingFolder
 from spendmill.sources.stored_table import StoredTable
+from spendmill.streaming.loading import load_arrivals
 
 PRINTED_ROWS = 200
 
@@ -48,6 +54,16 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--report", help="folder in which to store the load report")
     load.set_defaults(command=_load)
 
+    watch = commands.add_parser("watch", help="load the files that have arrived since the last call, as a stream")
+    watch.add_argument("landing_dir")
+    watch.add_argument("table")
+    watch.add_argument("state_dir", help="where the stream keeps its checkpoint and the outcome of each file")
+    watch.set_defaults(command=_watch)
+
+    tidy = commands.add_parser("tidy", help="gather a table's small files, and list the folders it no longer uses")
+    tidy.add_argument("table")
+    tidy.set_defaults(command=_tidy)
+
     metrics = commands.add_parser("metrics", help="report the KPIs of a fact table")
     metrics.add_argument("table")
     metrics.add_argument("--mode", choices=("compare", "single"), default="compare")
@@ -57,12 +73,20 @@ def _parser() -> argparse.ArgumentParser:
     metrics.add_argument("--today", help="the day to report as of")
     metrics.add_argument("--json", metavar="FOLDER", help="export the report as JSON records")
     metrics.add_argument("--csv", metavar="FOLDER", help="export the report as CSV")
+    metrics.add_argument("--payload", action="store_true", help="print a JSON document per group instead of a table")
     metrics.set_defaults(command=_metrics)
 
+    ask = commands.add_parser("ask", help="answer a question in English or Spanish from a fact table")
+    ask.add_argument("table")
+    ask.add_argument("question")
+    ask.set_defaults(command=_ask)
+
     run = commands.add_parser("run", help="run a ready-made job over a folder of input tables")
     run.add_argument("job", choices=sorted(ready_made_jobs()), metavar="job", help="one of %(choices)s")
     run.add_argument("data_dir")
     run.add_argument("--work-dir", help="where a job that writes keeps its tables between runs")
+    run.add_argument("--today", help="the day to report as of")
+    run.add_argument("--days", nargs=2, metavar=("FIRST", "LAST"), help="the range of a single report")
     run.add_argument("--out", metavar="FOLDER", help="write the result as Parquet")
     run.set_defaults(command=_run)
     return parser
@@ -74,6 +98,18 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     _print(report.orderBy("status", "source_file_name"))
 
 
+def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
+    folder, table = LandingFolder(spark, options.landing_dir), fact_table(spark, options.table)
+    _print(load_arrivals(folder, table, options.state_dir).orderBy("status", "source_file_name"))
+
+
+def _tidy(spark: SparkSession, options: argparse.Namespace) -> None:
+    table = StoredTable(spark, options.table)
+    gather_parts(table)
+    for folder in table.unused_folders():
+        print(folder)
+
+
 def _metrics(spark: SparkSession, options: argparse.Namespace) -> None:
     facts = StoredTable(spark, options.table).scan()
     request = (options.mode, options.start, options.end, options.group_by, parse_day(options.today))
@@ -82,14 +118,28 @@ def _metrics(spark: SparkSession, options: argparse.Namespace) -> None:
         report = export_report(facts, path, file_format, *request)
     if not exports:
         report = kpi_report(facts, *request)
-        _print(as_text(report.rows))
+        _print(payloads(report) if options.payload else as_text(report.rows))
     print(json.dumps(report.meta, default=str), file=sys.stderr)
 
 
+def _ask(spark: SparkSession, options: argparse.Namespace) -> None:
+    facts = StoredTable(spark, options.table).scan()
+    body = json.dumps({"question": options.question})
+    request = spark.createDataFrame([(1, datetime.now(UTC), body)], TABLE_SCHEMAS["ask_requests"])
+    if hint := questions.MESSAGES.get(questions.with_intent(request).first().status):
+        print(hint)
+        return
+    _print(as_text(kpi_report(facts).rows))
+    print(summaries.summarize(request, facts).first().summary)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     job = ready_made_jobs()[options.job]
-    keeps_tables = "work_dir" in inspect.signature(job).parameters
-    result = job(spark, options.data_dir, **({"work_dir": options.work_dir} if keeps_tables else {}))
+    given = {"work_dir": options.work_dir, "today": parse_day(options.today), "days": options.days}
+    given = {name: value for name, value in given.items() if value}
+    if unknown := given.keys() - inspect.signature(job).parameters.keys():
+        raise ValueError(f"{options.job} takes no {' or '.join(sorted(unknown))}")
+    result = job(spark, options.data_dir, **given)
     if options.out:
         publish(spark, options.out, result.write.parquet)
     else:

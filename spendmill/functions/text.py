@@ -1,6 +1,5 @@
 """Unicode-aware text helpers. Spark's own `trim` only removes plain spaces."""
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,12 +20,9 @@ def squeeze(text: Column) -> Column:
 
 def composed(text: Column) -> Column:
     """Unicode NFC, so that a letter followed by a combining accent equals the accented letter."""
-
-    @F.pandas_udf("string")
-    def normalize(values: pd.Series) -> pd.Series:
-        return values.str.normalize("NFC")
-
-    return normalize(text)
+    # Spark has no function for this, but it ships ICU for its collations. False asks for NFC rather than NFKC.
+    normalized = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False))
+    return F.when(text.isNotNull(), normalized)
 
 
 def folded(text: Column) -> Column:

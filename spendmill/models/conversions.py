@@ -49,7 +49,7 @@ class ConversionModel:
 
 
 def predicted_against_actual(facts: DataFrame, held_out_from: date) -> DataFrame:
-    """Learn from the rows dated before `held_out_from`, and hold each campaign's later conversions against the model."""
+    """Learn from the rows dated before `held_out_from`, and hold each campaign's later conversions against that."""
     # The prediction is linear in clicks, so sums per combination of dimensions stand in for the rows.
     cells = (
         facts.where("date IS NOT NULL AND clicks > 0 AND conversions >= 0")

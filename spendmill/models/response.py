@@ -91,4 +91,6 @@ def _spending_levels(campaigns: DataFrame, floor: float, ceiling: float) -> Data
     slope, offset = F.col("line_slope").cast("double"), F.col("line_offset").cast("double")
     root = F.when(slope > 0, -offset / slope).otherwise(F.col("at"))
     within_budget = F.when(offset + slope * F.col("at") <= 0, F.col("piece"))
-    return lines.groupBy("account").agg(F.max_by(root, within_budget).alias("level"), (F.count("*") == 3).alias("is_alone"))
+    # A campaign has three bends, so that many mean an account with no other campaign to shift money to.
+    is_alone = F.count("*") == 3
+    return lines.groupBy("account").agg(F.max_by(root, within_budget).alias("level"), is_alone.alias("is_alone"))

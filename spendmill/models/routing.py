@@ -6,7 +6,7 @@ from typing import Self
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendmill.functions.text import strip, words
@@ -48,10 +48,10 @@ class QuestionRouter:
         return cls(PipelineModel([vocabulary, classifier, names]))
 
     @classmethod
-    def load(cls, spark, path: str) -> Self:
-        return cls(PipelineModel.load(published(path)))
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        return cls(PipelineModel.read().session(spark).load(published(path)))
 
-    def save(self, spark, path: str) -> None:
+    def save(self, spark: SparkSession, path: str) -> None:
         publish(spark, path, self.model.save)
 
     def route(self, questions: DataFrame) -> DataFrame:

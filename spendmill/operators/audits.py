@@ -13,15 +13,13 @@ from spendmill.operators.components import connected_components
 from spendmill.operators.merging import by_key
 from spendmill.operators.restatements import current_rows
 from spendmill.operators.skew import Lookup, join_on, spread
-from spendmill.schema import CAMPAIGN, DIMENSIONS, FACT_KEY, FIELDS, FIGURES
+from spendmill.schema import CAMPAIGN, DIMENSIONS, FACT_KEY, FIELDS, FIGURES, FILE_NAME
 from spendmill.sources.scratch import freeze
 
-_NAME = "source_file_name"
-
 
 def monthly_control_totals(facts: DataFrame) -> DataFrame:
-    """Rows, files and the four sums per month, to reconcile a warehouse with its sources. Undated rows have no month."""
-    per_file = facts.groupBy(month_of("date").alias("month"), _NAME).agg(
+    """Rows, files and the four sums per month, to reconcile a table with its sources. Undated rows have no month."""
+    per_file = facts.groupBy(month_of("date").alias("month"), FILE_NAME).agg(
         F.count("*").alias("row_count"), *partial_sums(facts, FIGURES)
     )
     return (
@@ -52,7 +50,7 @@ def double_counting(facts: DataFrame) -> DataFrame:
 
 def provenance(facts: DataFrame) -> DataFrame:
     """Per loaded file: what it brought, and how many of its different rows an earlier file had brought already."""
-    files = facts.groupBy(_NAME).agg(
+    files = facts.groupBy(FILE_NAME).agg(
         F.min("load_date").alias("loaded_at"),
         F.count("*").alias("row_count"),
         F.count_if(F.col("date").isNull()).alias("undated_rows"),
@@ -61,8 +59,9 @@ def provenance(facts: DataFrame) -> DataFrame:
         *exact_sums(facts, ["spend"], prefix="file_"),
     )
     # A number that rises in load order stands in for the name: it is shorter to shuffle, and its minimum needs no sort.
-    files = Lookup(files.orderBy("loaded_at", _NAME).withColumn("file", F.monotonically_increasing_id()), [_NAME])
-    different = files.join(facts.select(*FIELDS, _NAME)).select(*FIELDS, "file").distinct()
+    in_load_order = files.orderBy("loaded_at", FILE_NAME).withColumn("file", F.monotonically_increasing_id())
+    files = Lookup(in_load_order, [FILE_NAME])
+    different = files.join(facts.select(*FIELDS, FILE_NAME)).select(*FIELDS, "file").distinct()
 
     # Each different row is new in exactly one file. Counting those spares joining the rows back to their first file.
     first_files = different.groupBy(*FIELDS).agg(F.min("file").alias("file"))
@@ -73,7 +72,7 @@ def provenance(facts: DataFrame) -> DataFrame:
         .agg(F.count_if(~F.col("is_new")).alias("distinct_rows"), F.count_if("is_new").alias("new_rows"))
     )
     return files.rows.join(counts, "file").select(
-        _NAME,
+        FILE_NAME,
         "loaded_at",
         "row_count",
         "undated_rows",
@@ -145,16 +144,16 @@ def arrival_lags(facts: DataFrame, late_after_days: int = 7) -> DataFrame:
 def overlapping_files(facts: DataFrame) -> DataFrame:
     """Group files that share a key, directly or through a chain of files. An incomplete key links nothing."""
     is_complete = " AND ".join(["date IS NOT NULL", *(f"{name} != ''" for name in DIMENSIONS)])
-    keyed = facts.where(is_complete).select(*FACT_KEY, F.col(_NAME).alias("a"))
+    keyed = facts.where(is_complete).select(*FACT_KEY, F.col(FILE_NAME).alias("a"))
 
     # Linking each file of a key to the key's first file connects them all, with as many links as files.
     first_files = by_key(spread(keyed), FACT_KEY).agg(F.min("a").alias("b"), F.max("a").alias("last"))
     shared_keys = Lookup(first_files.where("b != last").select(*FACT_KEY, "b"), FACT_KEY)
-    components = connected_components(shared_keys.join(keyed).select("a", "b")).withColumnRenamed("node", _NAME)
+    components = connected_components(shared_keys.join(keyed).select("a", "b")).withColumnRenamed("node", FILE_NAME)
 
-    files = facts.groupBy(_NAME).count().join(components, _NAME, "left")
-    files = freeze(files.withColumn("component", F.coalesce("component", _NAME)))
+    files = facts.groupBy(FILE_NAME).count().join(components, FILE_NAME, "left")
+    files = freeze(files.withColumn("component", F.coalesce("component", FILE_NAME)))
     groups = files.groupBy("component").agg(
-        F.min(_NAME).alias("group_name"), F.count("*").alias("group_files"), F.sum("count").alias("group_rows")
+        F.min(FILE_NAME).alias("group_name"), F.count("*").alias("group_files"), F.sum("count").alias("group_rows")
     )
     return Lookup(groups, ["component"]).join(files).drop("component", "count")

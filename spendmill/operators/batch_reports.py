@@ -1,4 +1,4 @@
-"""Compute any number of KPI reports, each with its own range and grouping, from one scan of the facts.
+"""Compute any number of KPI reports, each with its own range and grouping, from two scans of the facts at most.
 
 A report is described by the four `REPORT` columns:
 
@@ -10,7 +10,6 @@ A report is described by the four `REPORT` columns:
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from spendmill.functions.dates import month_of
 from spendmill.operators import periods
 from spendmill.operators.skew import Lookup
 from spendmill.schema import DIMENSIONS
@@ -18,7 +17,10 @@ from spendmill.schema import DIMENSIONS
 REPORT = ("grouping", "start_date", "end_date", "previous_start")
 
 _BITS = {name: 1 << index for index, name in enumerate(DIMENSIONS)}
+# The dimensions whose number of values grows with the table.
+_FINE = _BITS["account"] | _BITS["campaign"]
 _PERIOD = ("grouping", "is_month", "period")
+_NO_SPAN = Row(grouping=0, first=0, last=-1)
 
 
 def grouping_of(names: Column) -> Column:
@@ -35,62 +37,60 @@ def report_totals(facts: DataFrame, reports: DataFrame) -> DataFrame:
     its whole months and remaining days, the facts are summed per month and per day, and the two meet in an equi-join.
     """
     wanted = Lookup(_periods_of(reports.select(*REPORT).distinct()), _PERIOD)
-    last_day = F.when(F.col("is_month"), F.last_day("period")).otherwise(F.col("period"))
-    # One row for each of the at most 32 groupings.
-    spans = (
-        wanted.rows.groupBy("grouping")
-        .agg(F.min(F.unix_date("period")).alias("first"), F.max(F.unix_date(last_day)).alias("last"))
-        .collect()
-    )
-    found = wanted.join(_period_totals(facts, spans or [Row(grouping=0, first=0, last=-1)]))
+    # One row for each of the at most 32 groupings, with the numbers of the first and last day on which it is wanted.
+    first, last = "min(unix_date(period))", "max(unix_date(if(is_month, last_day(period), period)))"
+    spans = wanted.rows.groupBy("grouping").agg(F.expr(first).alias("first"), F.expr(last).alias("last")).collect()
+
+    # Most reports are coarse. Summing for them apart keeps the fine sums from being repeated for each coarse grouping.
+    coarse = [span for span in spans if not span.grouping & _FINE] or [_NO_SPAN]
+    sums = _period_totals(facts, coarse)
+    if fine := [span for span in spans if span.grouping & _FINE]:
+        sums = sums.union(_period_totals(facts, fine))
+
     without_data = wanted.rows.where("grouping = 0 AND period = start_date")
-    rows = found.unionByName(without_data, allowMissingColumns=True)
+    rows = wanted.join(sums).unionByName(without_data, allowMissingColumns=True)
     return periods.split_totals(rows, [*REPORT, *DIMENSIONS], F.col("period") >= F.col("start_date"))
 
 
 def _periods_of(reports: DataFrame) -> DataFrame:
     """One row for each whole month, and each day outside those, of a report's windows."""
-    first, last, month = F.col("first"), F.col("last"), F.col("month")
-    windows = F.array(
-        F.struct(F.col("start_date").alias("first"), F.col("end_date").alias("last")),
-        F.struct(F.col("previous_start").alias("first"), F.date_sub("start_date", 1).alias("last")),
-    )
-    month_count = F.months_between(month_of(last), month_of(first)).cast("int")
-    days = F.sequence(F.unix_date(F.greatest(first, month)), F.unix_date(F.least(last, F.last_day(month))))
+    windows = "stack(2, start_date, end_date, previous_start, date_sub(start_date, 1)) AS (since, until)"
+    month_count = "int(months_between(trunc(until, 'month'), trunc(since, 'month')))"
+    months = f"transform(sequence(0, {month_count}), number -> add_months(trunc(since, 'month'), number))"
+    days = "sequence(unix_date(greatest(since, month)), unix_date(least(until, last_day(month))))"
     return (
-        reports.select("*", F.inline(windows))
-        .where(first <= last)
-        .withColumn("months_in", F.explode(F.sequence(F.lit(0), month_count)))
-        .withColumn("month", F.add_months(month_of(first), "months_in"))
-        .withColumn("is_month", (first <= month) & (F.last_day(month) <= last))
-        .withColumn("day", F.explode(F.when(F.col("is_month"), F.array(F.unix_date(month))).otherwise(days)))
-        .select(*REPORT, "is_month", F.date_from_unix_date("day").alias("period"))
+        reports.selectExpr("*", windows)
+        .where("since <= until")
+        .selectExpr("*", f"explode({months}) AS month")
+        .selectExpr("*", "since <= month AND last_day(month) <= until AS is_month")
+        .selectExpr("*", f"explode(if(is_month, array(unix_date(month)), {days})) AS day")
+        .selectExpr(*REPORT, "is_month", "date_from_unix_date(day) AS period")
     )
 
 
 def _period_totals(facts: DataFrame, spans: list[Row]) -> DataFrame:
     """Sums per day and per month for each grouping, within the span of days over which that grouping is asked for."""
 
-    def covers(some: list[Row]) -> Column:
-        return F.expr(" OR ".join(f"unix_date(date) BETWEEN {span.first} AND {span.last}" for span in some) or "false")
+    def covers(some: list[Row]) -> str:
+        return " OR ".join(f"unix_date(date) BETWEEN {span.first} AND {span.last}" for span in some) or "false"
 
     first, last = min(span.first for span in spans), max(span.last for span in spans)
     rows = periods.dated_between(facts, F.date_from_unix_date(F.lit(first)), F.date_from_unix_date(F.lit(last)))
 
-    # A dimension is blanked on days for which no report wants it. So one request by campaign does not keep the whole
-    # year at that grain, and far fewer rows are then repeated for each grouping.
-    needed = [
-        F.when(covers([span for span in spans if span.grouping & bit]), F.col(name)).alias(name)
-        for name, bit in _BITS.items()
-    ]
+    # A dimension is blanked on days for which no report wants it, so one request by campaign does not keep the whole
+    # year at that grain.
+    needed = [_only_if(covers([span for span in spans if span.grouping & bit]), name) for name, bit in _BITS.items()]
     daily = periods.subtotals(rows, ["date", *needed])
 
-    groupings = F.array(*[F.when(covers([span]), span.grouping) for span in spans])
+    groupings = ", ".join(f"if({covers([span])}, {span.grouping}, NULL)" for span in spans)
     repeated = (
-        daily.withColumn("grouping", F.explode(groupings))
-        .where(F.col("grouping").isNotNull())
-        .withColumn("is_month", F.explode(F.lit([False, True])))
-        .withColumn("period", F.when(F.col("is_month"), month_of("date")).otherwise(F.col("date")))
+        daily.selectExpr("*", f"explode(array({groupings})) AS grouping")
+        .where("grouping IS NOT NULL")
+        .selectExpr("*", "stack(2, false, date, true, trunc(date, 'month')) AS (is_month, period)")
     )
-    grouped = [F.when(F.col("grouping").bitwiseAND(bit) != 0, F.col(name)).alias(name) for name, bit in _BITS.items()]
+    grouped = [_only_if(f"grouping & {bit} != 0", name) for name, bit in _BITS.items()]
     return periods.subtotals(repeated, [*_PERIOD, *grouped])
+
+
+def _only_if(condition: str, name: str) -> Column:
+    return F.expr(f"if({condition}, {name}, NULL) AS {name}")

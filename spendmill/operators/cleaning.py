@@ -1,6 +1,6 @@
 """Turn records of ten text fields into typed fact rows, and account for what is lost on the way."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -34,17 +34,14 @@ class CleaningRules:
 STANDARD_RULES = CleaningRules()
 
 
-def clean(raw: DataFrame, fields: Sequence[str], rules: CleaningRules = STANDARD_RULES, prefix: str = "") -> DataFrame:
-    """Replace the text of the given fields by their values, or with a `prefix`, put the values beside it.
-
-    No row is dropped or depends on another.
-    """
-    return raw.withColumns({prefix + field: rules.parse(field, F.col(field)) for field in dict.fromkeys(fields)})
+def clean(raw: DataFrame, fields: Iterable[str], rules: CleaningRules = STANDARD_RULES) -> DataFrame:
+    """Replace the text of the given fields by their values. No row is dropped or depends on another."""
+    return raw.withColumns({field: rules.parse(field, F.col(field)) for field in fields})
 
 
 def clean_with_overflow(raw: DataFrame, fields: Sequence[str], rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """As `clean`, and add `overflow`: whether any of the three counts was a number too large to store."""
-    cleaned = clean(raw.withColumn("_written", F.array(*COUNTS)), (*fields, *COUNTS), rules)
+    cleaned = clean(raw.withColumn("_written", F.array(*COUNTS)), dict.fromkeys([*fields, *COUNTS]), rules)
     overflows = F.zip_with("_written", F.array(*COUNTS), count_overflows)
     return cleaned.withColumn("overflow", F.array_max(overflows)).drop("_written")
 
@@ -88,19 +85,14 @@ def undated_records(staged: DataFrame, rules: CleaningRules = STANDARD_RULES) ->
     return staged.where(rules.parse("date", F.col("date")).isNull())
 
 
-def with_lost_fields(staged: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
-    """Add `lost_fields`: the fields whose text was there but gave no value. The text stays as it is."""
-    parsed = clean(staged, PARSED_FIELDS, rules, prefix="_")
+def records_with_losses(staged: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
+    """The raw records in which text is there but gives no value, each once, with the fields at fault: `lost_fields`."""
     lost = [
-        F.when(F.col(f"_{field}").isNull() & ~is_missing(F.col(field), rules.missing_tokens), field)
+        F.when(rules.parse(field, F.col(field)).isNull() & ~is_missing(F.col(field), rules.missing_tokens), field)
         for field in PARSED_FIELDS
     ]
-    return parsed.select(*staged.columns, F.array_compact(F.array(*lost)).alias("lost_fields"))
-
-
-def records_with_losses(staged: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
-    """The raw records in which cleaning loses a value, each once, with the fields at fault."""
-    return with_lost_fields(staged, rules).where(F.size("lost_fields") > 0)
+    damaged = staged.withColumn("lost_fields", F.concat_ws(",", *lost)).where("lost_fields != ''")
+    return damaged.withColumn("lost_fields", F.split("lost_fields", ","))
 
 
 def loss_report(staged: DataFrame, quarantined: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:

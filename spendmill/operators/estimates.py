@@ -60,8 +60,7 @@ def kpis_from_sample(sample: DataFrame, one_in: int, by: Sequence[str]) -> DataF
 def roas_change_interval(facts: DataFrame, windows: Windows, draws: int = 1000, min_campaigns: int = 20) -> DataFrame:
     """Each platform's change in ROAS, with a 95% interval from resampling its campaigns.
 
-    This is the Poisson bootstrap: each campaign enters each draw a Poisson(1) number of times, independently of the
-    others. So the draws are ordinary weighted sums, and a platform's campaigns never have to meet in one task.
+    There is no interval where fewer than `min_campaigns` spent money in either window, as it could not be trusted.
     """
     sums = periods.window_totals(facts, windows, CAMPAIGN)
     # Each campaign is about to be repeated for every draw, so even a short list is dealt out to all tasks.
@@ -73,16 +72,8 @@ def roas_change_interval(facts: DataFrame, windows: Windows, draws: int = 1000,
     observed = campaigns.groupBy("platform").agg(
         F.count("*").alias("campaigns"), spenders.alias("spenders"), *[F.sum(name).alias(name) for name in _WINDOW_SUMS]
     )
-    bounds = (
-        campaigns.withColumns({"seed": F.xxhash64(*CAMPAIGN), **{name: F.col(name).cast("double") for name in _WINDOW_SUMS}})
-        .withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(draws))))
-        .withColumn("chance", F.pmod(F.xxhash64("seed", "draw"), F.lit(2**32)) / 2**32)
-        .withColumn("times", _poisson_quantile(F.col("chance")))
-        .groupBy("platform", "draw")
-        .agg(*[F.sum(F.col(name) * F.col("times")).alias(name) for name in _WINDOW_SUMS])
-        .groupBy("platform")
-        .agg(F.percentile(difference, [0.025, 0.975]).alias("bounds"))
-    )
+    percentiles = F.percentile(difference, [0.025, 0.975]).alias("bounds")
+    bounds = _resampled_sums(campaigns, draws).groupBy("platform").agg(percentiles)
     is_reliable = difference.isNotNull() & (F.col("spenders") >= min_campaigns)
     return join_on(observed, bounds, ["platform"]).select(
         "platform",
@@ -93,6 +84,23 @@ def roas_change_interval(facts: DataFrame, windows: Windows, draws: int = 1000,
     )
 
 
+def _resampled_sums(campaigns: DataFrame, draws: int) -> DataFrame:
+    """Both windows' sums for each platform and draw.
+
+    This is the Poisson bootstrap: each campaign enters each draw a Poisson(1) number of times, independently of the
+    others. So the draws are ordinary weighted sums, and a platform's campaigns never have to meet in one task.
+    """
+    figures = [F.col(name).cast("double") for name in _WINDOW_SUMS]
+    return (
+        campaigns.select("platform", F.xxhash64(*CAMPAIGN).alias("seed"), *figures)
+        .withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(draws))))
+        .withColumn("chance", F.pmod(F.xxhash64("seed", "draw"), F.lit(2**32)) / 2**32)
+        .withColumn("times", _poisson_quantile(F.col("chance")))
+        .groupBy("platform", "draw")
+        .agg(*[F.sum(F.col(name) * F.col("times")).alias(name) for name in _WINDOW_SUMS])
+    )
+
+
 def _poisson_quantile(chance: Column) -> Column:
     """Turn a uniform number into a Poisson(1) count. Counts above ten have a chance of one in a hundred million."""
     cumulative = accumulate(exp(-1) / factorial(count) for count in range(10))

@@ -1,4 +1,4 @@
-"""Land exports and load them into the fact table.
+"""Load landed CSV files into the fact table.
 
 A file counts as loaded when the table has rows under its name. All sound files of a run are appended in one write, so
 a load that stops at any point leaves each file either whole or absent, and can simply be started again.
@@ -7,18 +7,17 @@ a load that stops at any point leaves each file either whole or absent, and can
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendmill.functions.file_names import landed_name
-from spendmill.functions.measures import SUMMED, exact_sums, reported
+from spendmill.functions.measures import SUMMED, reported
 from spendmill.operators import cleaning, periods
 from spendmill.operators.cleaning import STANDARD_RULES, CleaningRules
-from spendmill.operators.csv_files import csv_files, piece_offset, split_files
+from spendmill.operators.csv_files import csv_files, split_files
 from spendmill.operators.loaded_files import loaded_files
 from spendmill.operators.running import with_running_totals
-from spendmill.operators.skew import Lookup
-from spendmill.schema import FACT_COLUMNS, FACT_SCHEMA
+from spendmill.operators.skew import Lookup, spread
+from spendmill.schema import FACT_COLUMNS, FACT_SCHEMA, FILE_NAME
 from spendmill.sources.landing import LandingFolder
 from spendmill.sources.scratch import freeze
 from spendmill.sources.stored_table import StoredTable, save_table
@@ -26,16 +25,39 @@ from spendmill.sources.stored_table import StoredTable, save_table
 # Files come from a landing folder, or from a table with file_path and content.
 Files = LandingFolder | DataFrame
 
-LEDGER_SCHEMA = "source_file_name string, digest string, row_count bigint"
-
-_NAME = "source_file_name"
-
 
 def fact_table(spark: SparkSession, path: str, adopt: str | None = None) -> StoredTable:
     """Open the twelve-column fact table, creating it if it is missing, empty or from the Parquet data at `adopt`."""
     return StoredTable.open_or_create(spark, path, FACT_SCHEMA, split_by="date", adopt=adopt)
 
 
+class Inbox:
+    """The CSV files that a load looks at, told apart by whether their name is a source_file_name of `loaded`."""
+
+    def __init__(self, files: Files, loaded: DataFrame):
+        self._folder = files if isinstance(files, LandingFolder) else None
+        self.listing = csv_files(self._folder.listing() if self._folder else files)
+        names = loaded.select(F.col(FILE_NAME).alias("file_path")).distinct()
+        self.known = Lookup(names.join(self.listing.select("file_path"), "file_path", "semi"), ["file_path"])
+
+    def new_files(self) -> DataFrame:
+        return self.contents(self.known, "anti")
+
+    def known_files(self) -> DataFrame:
+        return self.contents(self.known, "semi")
+
+    def contents(self, paths: Lookup, how: str, where: Column | None = None) -> DataFrame:
+        """The files that are (semi) or are not (anti) among the paths. Of a folder, no others are opened."""
+        if self._folder:
+            return self._folder.read(paths.join(self.listing, how, where))
+        return paths.join(spread(self.listing, "file_path"), how, where)
+
+    def with_skipped(self, report: DataFrame) -> DataFrame:
+        """Add a row for each known file to a report on the new ones."""
+        skipped = self.known.rows.selectExpr(f"file_path AS {FILE_NAME}", "'SKIPPED' AS status", "0L AS row_count")
+        return report.unionByName(skipped, allowMissingColumns=True)
+
+
 @dataclass(frozen=True)
 class Delivery:
     """Files that have been read, judged and cleaned, but not stored yet.
@@ -63,16 +85,18 @@ class Load:
 
 def read_delivery(files: DataFrame, rules: CleaningRules = STANDARD_RULES) -> Delivery:
     """Parse and clean the files once. One bad record rejects its whole file, and only that file."""
-    records = cleaning.clean_for_load(split_files(files), "record_no", rules).withColumnRenamed("file_name", _NAME)
-    records = freeze(records)
+    records = split_files(files).withColumnRenamed("file_name", FILE_NAME)
+    records = freeze(cleaning.clean_for_load(records, "record_no", rules))
     error = F.coalesce(F.min("problem"), F.when(F.bool_or("overflow"), "a count is too large to store"))
-    verdicts = records.groupBy(_NAME).agg(
+    verdicts = records.groupBy(FILE_NAME).agg(
         error.alias("error"), F.count("record_no").alias("record_count"), cleaning.first_date_shape()
     )
-    verdicts, is_sound = Lookup(verdicts, [_NAME]), F.col("error").isNull()
-    rows = verdicts.join(records.where(F.col("record_no").isNotNull()), where=is_sound)
+    verdicts = Lookup(verdicts, [FILE_NAME])
+
+    is_sound = F.col("error").isNull()
+    rows = verdicts.join(records.where("record_no IS NOT NULL"), where=is_sound)
     report = verdicts.rows.select(
-        _NAME,
+        FILE_NAME,
         F.when(is_sound, "INSERTED").otherwise("ERROR").alias("status"),
         F.when(is_sound, F.col("record_count")).otherwise(0).alias("row_count"),
         "error",
@@ -82,9 +106,9 @@ def read_delivery(files: DataFrame, rules: CleaningRules = STANDARD_RULES) -> De
 
 def prepare_load(files: Files, table: StoredTable, rules: CleaningRules = STANDARD_RULES) -> Delivery:
     """What a load would do, without doing it. Files whose name is in the table are skipped unparsed."""
-    loaded = _loaded_names(files, loaded_files(table))
-    new = read_delivery(_contents(files, loaded, "anti"), rules)
-    return Delivery(new.rows, new.report.unionByName(_skipped(loaded), allowMissingColumns=True))
+    inbox = Inbox(files, loaded_files(table))
+    new = read_delivery(inbox.new_files(), rules)
+    return Delivery(new.rows, inbox.with_skipped(new.report))
 
 
 def load_files(files: Files, table: StoredTable, rules: CleaningRules = STANDARD_RULES) -> Load:
@@ -114,152 +138,14 @@ def save_report(load: Load, path: str) -> DataFrame:
 
 def with_file_totals(report: DataFrame, rows: DataFrame) -> DataFrame:
     """Add to a report the first_date, last_date, spend and conversions of each file's rows."""
-    sums = periods.totals(rows, [_NAME], F.min("date").alias("first_date"), F.max("date").alias("last_date"))
-    return report.join(sums, _NAME, "left").withColumns({name: reported(name) for name in SUMMED})
+    sums = periods.totals(rows, [FILE_NAME], F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    return report.join(sums, FILE_NAME, "left").withColumns({name: reported(name) for name in SUMMED})
 
 
 def pending_files(files: Files, facts: DataFrame) -> DataFrame:
     """The files that the next load will take, with their size and their place in name order."""
-    listing = _listing(files)
-    if "size_bytes" not in listing.columns:
-        listing = listing.withColumn("size_bytes", F.octet_length("content").cast("bigint"))
-    listing = freeze(listing.select("file_path", "landed_at", "size_bytes"))
-    pending = _loaded_names(listing, facts).join(listing, "anti").withColumnRenamed("file_path", "file_name")
+    inbox = Inbox(files, facts)
+    pending = inbox.known.join(inbox.listing, "anti")
+    size = "size_bytes" if "size_bytes" in pending.columns else "bigint(octet_length(content)) AS size_bytes"
+    pending = freeze(pending.selectExpr("file_path AS file_name", "landed_at", size))
     return with_running_totals(pending, order=["file_name"], totals={"load_order": F.lit(1)})
-
-
-def land(uploads: DataFrame, folder: LandingFolder) -> DataFrame:
-    """Write each fetched export to the folder, named by its fetch time. Of uploads in one second, the last wins."""
-    latest = F.max_by(F.struct("upload_id", "content"), F.struct("fetched_at", "upload_id"))
-    winners = (
-        uploads.where(F.col("content").isNotNull())
-        .groupBy(landed_name(F.col("fetched_at")).alias("file_name"))
-        .agg(latest.alias("winner"), (F.count("*") - 1).alias("overwritten"))
-    )
-    content = F.col("winner.content")
-    return folder.write(
-        winners.select(
-            "file_name",
-            "winner.upload_id",
-            F.octet_length(content).cast("bigint").alias("size_bytes"),
-            F.sha2(content, 256).alias("sha256"),
-            "overwritten",
-            content,
-        )
-    )
-
-
-def ingest(uploads: DataFrame, folder: LandingFolder, table: StoredTable) -> DataFrame:
-    """The whole workflow on one trigger: land the uploads, load the folder, and report on each file that was landed."""
-    landed = land(uploads, folder).select("file_name", "upload_id")
-    load = load_files(folder, table)
-    outcomes = with_file_totals(load.report.drop("error"), load.rows).withColumnRenamed(_NAME, "file_name")
-    return landed.join(outcomes, "file_name")
-
-
-def load_distinct_content(
-    files: Files, table: StoredTable, ledger_path: str, rules: CleaningRules = STANDARD_RULES
-) -> DataFrame:
-    """Load new files, but of files with the same bytes only the first by name, or none if an earlier run loaded them.
-
-    Returns source_file_name, status (as in a load's report, or DUPLICATE), duplicate_of and row_count.
-    """
-    ledger = StoredTable.open_or_create(table.spark, ledger_path, LEDGER_SCHEMA)
-    loaded = _loaded_names(files, loaded_files(table))
-    digests = freeze(_digests(_contents(files, loaded, "anti")))
-
-    # The ledger is written before the rows. So an entry proves nothing unless the table has its rows, or it has none.
-    entries = ledger.read()
-    with_rows = entries.join(loaded_files(table).select(_NAME).distinct(), _NAME, "semi")
-    proven = with_rows.union(entries.where("row_count = 0"))
-    candidates = proven.select("digest", F.col(_NAME).alias("earlier")).unionByName(digests, allowMissingColumns=True)
-    originals = candidates.groupBy("digest").agg(F.coalesce(F.min("earlier"), F.min("file_path")).alias("original"))
-    sets = Lookup(originals, ["digest"]).join(digests).select("file_path", "digest", "original")
-    sets = Lookup(sets, ["file_path"])
-
-    is_original = F.col("file_path") == F.col("original")
-    chosen = sets.join(_listing(files), "semi", where=is_original)
-    delivery = read_delivery(files.read(chosen) if isinstance(files, LandingFolder) else chosen, rules)
-
-    # A copy is not parsed: it is as bad as its original, or else a duplicate.
-    judged = Lookup(delivery.report.withColumnRenamed(_NAME, "original"), ["original"]).join(sets.rows, "left")
-    status = F.when(is_original | (F.col("status") == "ERROR"), F.col("status")).otherwise("DUPLICATE")
-    report = judged.select(
-        F.col("file_path").alias(_NAME),
-        status.alias("status"),
-        F.when(status == "DUPLICATE", F.col("original")).alias("duplicate_of"),
-        F.when(is_original, F.col("row_count")).otherwise(0).alias("row_count"),
-        "digest",
-    )
-    inserted = report.where("status = 'INSERTED'").select(ledger.schema.names)
-    ledger.write(entries.join(inserted, _NAME, "anti").unionByName(inserted), replacing=ledger.parts)
-    table.write(delivery.stamped())
-    return report.drop("digest").unionByName(_skipped(loaded), allowMissingColumns=True)
-
-
-def reload_files(files: Files, table: StoredTable, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
-    """Replace the rows of loaded files by the records of sound files that have landed under the same names.
-
-    Only the parts of the table that hold such rows are rewritten. Returns each name's status (REPLACED or KEPT) with
-    its rows, spend and conversions before and after.
-    """
-    places = loaded_files(table)
-    delivery = read_delivery(_contents(files, _loaded_names(files, places), "semi"), rules)
-    status = F.when(F.col("error").isNull(), "REPLACED").otherwise("KEPT")
-    outcomes = Lookup(delivery.report.select(_NAME, status.alias("status")), [_NAME])
-    is_replaced = F.col("status") == "REPLACED"
-
-    # For each part that holds any of the files, whether it has to be rewritten.
-    parts = dict(outcomes.join(places).groupBy("fact_part").agg(F.bool_or(is_replaced)).collect())
-    outdated = {part for part, is_outdated in parts.items() if is_outdated}
-    other_rows = outcomes.join(table.read(outdated), "anti", where=is_replaced)
-    rewritten = table.write(other_rows.unionByName(delivery.stamped()), replacing=outdated)
-    return _before_and_after(outcomes, table.read(parts), rewritten.unionByName(table.read(set(parts) - outdated)))
-
-
-def _before_and_after(outcomes: Lookup, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Each file's status with its rows, spend and conversions in two states of the table."""
-    is_after = F.col("is_after")
-    both = before.withColumn("is_after", F.lit(False)).unionByName(after.withColumn("is_after", F.lit(True)))
-    sums = (
-        outcomes.join(both)
-        .groupBy(_NAME, "status")
-        .agg(
-            F.count_if(~is_after).alias("rows_before"),
-            F.count_if(is_after).alias("rows_after"),
-            *exact_sums(both, where=~is_after, prefix="before_"),
-            *exact_sums(both, where=is_after, prefix="after_"),
-        )
-    )
-    moments = ("before", "after")
-    figures = [reported(f"{moment}_{name}").alias(f"{name}_{moment}") for name in SUMMED for moment in moments]
-    return sums.select(_NAME, "status", "rows_before", "rows_after", *figures)
-
-
-def _listing(files: Files) -> DataFrame:
-    return csv_files(files.listing() if isinstance(files, LandingFolder) else files)
-
-
-def _loaded_names(files: Files, facts: DataFrame) -> Lookup:
-    names = facts.select(F.col(_NAME).alias("file_path")).distinct()
-    return Lookup(names.join(_listing(files).select("file_path"), "file_path", "semi"), ["file_path"])
-
-
-def _contents(files: Files, names: Lookup, how: str) -> DataFrame:
-    """The files that are (semi) or are not (anti) among the names. Of a folder, no others are opened."""
-    chosen = names.join(_listing(files), how)
-    return files.read(chosen) if isinstance(files, LandingFolder) else chosen
-
-
-def _skipped(loaded: Lookup) -> DataFrame:
-    return loaded.rows.select(
-        F.col("file_path").alias(_NAME), F.lit("SKIPPED").alias("status"), F.lit(0).cast("bigint").alias("row_count")
-    )
-
-
-def _digests(files: DataFrame) -> DataFrame:
-    """One SHA-256 per file, over the digests of its pieces in order."""
-    piece = F.struct(piece_offset(files).alias("offset"), F.sha2("content", 256).alias("digest"))
-    pieces = files.select("file_path", piece.alias("piece"))
-    in_order = F.sort_array(F.collect_list("piece"))["digest"]
-    return pieces.groupBy("file_path").agg(F.sha2(F.array_join(in_order, ",", "unreadable"), 256).alias("digest"))

@@ -1,13 +1,13 @@
 """The anchor date, the two comparison windows and sums over date ranges."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendmill.functions.dates import month_of
+from spendmill.functions.literals import array_literal
 from spendmill.functions.measures import exact_sums, partial_sums
 from spendmill.sources.stored_table import PERIOD_COLUMNS
 
@@ -112,10 +112,11 @@ def window_totals(facts: DataFrame, windows: Windows, by: Sequence[str] = ()) ->
     return split_totals(rows, by, F.col("date") >= windows.current_start)
 
 
-def window_totals_by_anchor(facts: DataFrame, anchors: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
-    """Both windows' sums for each distinct `anchor_date` of `anchors`, from one scan that leaves a row per day."""
-    first, last = anchors.agg(F.date_sub(F.min("anchor_date"), 2 * days - 1), F.max("anchor_date")).first()
+def window_totals_by_anchor(facts: DataFrame, anchors: Collection[date], days: int = WINDOW_DAYS) -> DataFrame:
+    """Both windows' sums for each `anchor_date`, from one scan that reduces the facts to a row per day."""
+    first, last = (Windows(min(anchors), days).previous_start, max(anchors)) if anchors else (None, None)
     daily = subtotals(dated_between(facts, first, last), ["date"])
-    ages = anchors.distinct().select("anchor_date", F.explode(F.sequence(F.lit(0), F.lit(2 * days - 1))).alias("age"))
+    anchor = F.explode(array_literal(map(str, sorted(anchors)), "date")).alias("anchor_date")
+    ages = facts.sparkSession.range(2 * days, numPartitions=1).select(anchor, F.col("id").cast("int").alias("age"))
     rows = ages.join(daily, F.col("date") == F.date_sub("anchor_date", "age"), "left")
     return split_totals(rows, ["anchor_date"], F.col("age") < days)

@@ -50,7 +50,7 @@ def with_markdown(sums: DataFrame) -> DataFrame:
 
 
 def payloads(report: KpiReport) -> DataFrame:
-    """For each group of a report, a JSON `payload` with the report's `meta` and, as `data`, the group's five records."""
+    """For each group of a report, a JSON `payload` with the report's `meta` and its five records as `data`."""
     place = F.array_position(array_literal(METRICS), F.col("metric"))
     records = F.sort_array(F.collect_list(F.struct(place, F.struct(*report.rows.columns).alias("record"))))["record"]
     meta, data = F.lit(json.dumps(report.meta, default=str)), F.to_json(records, exports.KEEP_NULLS)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendmill.functions.dates import ISO_FORMAT, parse_date, utc_day
+from spendmill.functions.literals import array_literal
 from spendmill.functions.text import strip
 from spendmill.operators.batch_reports import REPORT, grouping_of, report_totals
 from spendmill.operators.kpis import comparison_rows
@@ -35,7 +36,7 @@ def resolve(requests: DataFrame, facts: DataFrame) -> DataFrame:
     status = (
         F.when(start.isNull() | end.isNull(), "bad_date")
         .when(start > end, "bad_range")
-        .when(F.size(F.array_except(names, F.lit(list(DIMENSIONS)))) > 0, "bad_group_by")
+        .when(F.size(F.array_except(names, array_literal(DIMENSIONS))) > 0, "bad_group_by")
         .otherwise("ok")
     )
     resolved = {"start_date": start, "end_date": end, "group_by": F.array_join(names, ",")}

@@ -5,10 +5,12 @@ spark.spendmill.hotKeyRows, the number of rows from which a key is spread over s
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendmill.functions.literals import array_literal
 from spendmill.sources.scratch import freeze
 
 BROADCAST_BYTES = 32 * 2**20
@@ -17,50 +19,11 @@ HOT_KEY_ROWS = 200_000
 # A key outside the heaviest thousand holds under a thousandth of the rows, and is joined like any other.
 _HEAVIEST_KEYS = 1000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
+# Salts reach tasks by their hash, so it takes several for each task to load all of them evenly.
+_MAX_SALTS_PER_TASK = 16
 _BYTES_PER_VALUE = 16
 
 
-def task_count(rows: DataFrame) -> int:
-    """The number of tasks over which the session spreads a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def spread(scan: DataFrame, *by: str) -> DataFrame:
-    """Ahead of costly work on each row, deal a scan that would leave most cores idle out to all of them.
-
-    Rows are dealt by the hash of the given columns, or of all. A scan with enough splits is returned as it is.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores, *(by or scan.columns))
-
-
-def is_small(frozen: DataFrame) -> bool:
-    """Whether rows of texts and numbers are few enough to be broadcast, or to be held by one task."""
-    texts = [f"zeroifnull(octet_length({name}))" for name, kind in frozen.dtypes if kind == "string"]
-    row_bytes = " + ".join([str(_BYTES_PER_VALUE * len(frozen.columns)), *texts])
-    size = frozen.selectExpr(f"sum({row_bytes})").first()[0] or 0
-    return size <= int(frozen.sparkSession.conf.get("spark.spendmill.broadcastBytes", str(BROADCAST_BYTES)))
-
-
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A test for the keys that have too many rows for one task, or None if there is no such key.
-
-    It is estimated from a sample. It only decides how work is spread, never a result.
-    """
-    hot_rows = int(rows.sparkSession.conf.get("spark.spendmill.hotKeyRows", str(HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
-    heaviest = counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count")).take(_HEAVIEST_KEYS)
-    return F.xxhash64(*keys).isin([key_hash for key_hash, _ in heaviest]) if heaviest else None
-
-
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on equally named columns, with null as a value of its own. The keys come from the left side."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
-    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
-
-
 class Lookup:
     """A table that is computed once, measured, and then joined to other rows in the way that its size allows."""
 
@@ -80,18 +43,74 @@ class Lookup:
             return join_on(rows, F.broadcast(lookup), self.keys, how)
 
         salts = []
-        if (is_hot := hot_keys(rows, self.keys)) is not None:
-            rows, lookup = _salted(rows, lookup, is_hot, "_left_salt")
+        if (salt_count := _salt_count(rows, self.keys)) is not None:
+            rows, lookup = _salted(rows, lookup, salt_count, "_left_salt")
             salts.append("_left_salt")
         # Only an inner join may repeat its left rows, as the other kinds would return the copies without a partner.
-        if how == "inner" and (is_hot := hot_keys(self.rows, self.keys)) is not None:
-            lookup, rows = _salted(lookup, rows, is_hot, "_right_salt")
+        if how == "inner" and (salt_count := _salt_count(self.rows, self.keys)) is not None:
+            lookup, rows = _salted(lookup, rows, salt_count, "_right_salt")
             salts.append("_right_salt")
         return join_on(rows, lookup, self.keys + salts, how).drop(*salts)
 
 
-def _salted(scattered: DataFrame, repeated: DataFrame, is_hot: Column, salt: str) -> tuple[DataFrame, DataFrame]:
-    salt_count = F.when(is_hot, 2 * task_count(scattered)).otherwise(1)
+def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on equally named columns, with null as a value of its own. The keys come from the left side."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def is_small(frozen: DataFrame) -> bool:
+    """Whether rows of texts and numbers are few enough to be broadcast, or to be held by one task."""
+    texts = [f"zeroifnull(octet_length({name}))" for name, kind in frozen.dtypes if kind == "string"]
+    row_bytes = " + ".join([str(_BYTES_PER_VALUE * len(frozen.columns)), *texts])
+    size = frozen.selectExpr(f"sum({row_bytes})").first()[0] or 0
+    return size <= int(frozen.sparkSession.conf.get("spark.spendmill.broadcastBytes", str(BROADCAST_BYTES)))
+
+
+def task_count(rows: DataFrame) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(scan: DataFrame, *by: str) -> DataFrame:
+    """Ahead of costly work on each row, deal a scan that would leave most cores idle out to all of them.
+
+    Rows are dealt by the hash of the given columns, or of all. A scan with enough splits is returned as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores, *(by or scan.columns))
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A test for the keys that have too many rows for one task, or None if there is no such key."""
+    weights = _hot_key_weights(rows, keys)
+    return F.xxhash64(*keys).isin(list(weights)) if weights else None
+
+
+def _hot_key_weights(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """By the hash of each hot key, about how many times the limit its rows are.
+
+    This is estimated from a sample. It only decides how work is spread, never a result.
+    """
+    limit = int(rows.sparkSession.conf.get("spark.spendmill.hotKeyRows", str(HOT_KEY_ROWS)))
+    sampled_limit = min(limit, _SAMPLED_ROWS_PER_HOT_KEY)
+    counts = rows.select(*keys).sample(sampled_limit / limit, seed=0).groupBy(F.xxhash64(*keys)).count()
+    heaviest = counts.where(F.col("count") >= sampled_limit).orderBy(F.desc("count")).take(_HEAVIEST_KEYS)
+    return {key_hash: count / sampled_limit for key_hash, count in heaviest}
+
+
+def _salt_count(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Over how many salts each key's rows go: the more, the hotter it is. None if no key is hot."""
+    if not (weights := _hot_key_weights(rows, keys)):
+        return None
+    most, key_hash = _MAX_SALTS_PER_TASK * task_count(rows), F.xxhash64(*keys)
+    counts = array_literal([min(ceil(2 * weight), most) for weight in weights.values()], "int")
+    by_hash = F.map_from_arrays(array_literal(weights, "bigint"), counts)
+    return F.when(key_hash.isin(list(weights)), by_hash[key_hash]).otherwise(1)
+
+
+def _salted(scattered: DataFrame, repeated: DataFrame, salt_count: Column, salt: str) -> tuple[DataFrame, DataFrame]:
     # The partition tells exact copies apart and, unlike a random number, is the same when a lost task runs again.
     scatter = F.hash(F.spark_partition_id(), *scattered.columns)
     return (

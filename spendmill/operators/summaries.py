@@ -58,24 +58,17 @@ def summarize(requests: DataFrame, facts: DataFrame) -> DataFrame:
     The sentences are filled in from the figures, so they need no outside service and cannot misquote a number.
     """
     asked, sums = anchored(requests, facts)
-    current, previous = kpis(), kpis("previous_")
-    figures = sums.select(
-        "anchor_date",
-        *[values[metric].alias(prefix + metric.lower()) for prefix, values in (("", current), ("previous_", previous))
-          for metric in ("CAC", "ROAS")],
-    ).withColumns({f"{name}_change": relative_change(F.col(name), F.col(f"previous_{name}")) for name in ("cac", "roas")})
-    texts = figures.withColumns({language: _summary(phrases) for language, phrases in _PHRASES.items()})
-
-    is_spanish = F.col("is_spanish")
-    asked = asked.select("request_id", "anchor_date", mentions(F.col("question"), _SPANISH_TERMS).alias("is_spanish"))
-    return Lookup(texts, ["anchor_date"]).join(asked).select(
-        "request_id",
-        "anchor_date",
-        F.when(is_spanish, "es").otherwise("en").alias("language"),
-        "cac_change",
-        "roas_change",
-        F.when(is_spanish, F.col("es")).otherwise(F.col("en")).alias("summary"),
-    )
+    current, previous, figures = kpis(), kpis("previous_"), {}
+    for metric in ("CAC", "ROAS"):
+        name, change = metric.lower(), relative_change(current[metric], previous[metric])
+        figures |= {name: current[metric], f"previous_{name}": previous[metric], f"{name}_change": change}
+    texts = sums.withColumns(figures).select("anchor_date", *figures)
+    texts = texts.withColumns({language: _summary(phrases) for language, phrases in _PHRASES.items()})
+
+    language = F.when(mentions(F.col("question"), _SPANISH_TERMS), "es").otherwise("en")
+    answered = Lookup(texts, ["anchor_date"]).join(asked.withColumn("language", language))
+    summary = F.when(F.col("language") == "es", F.col("es")).otherwise(F.col("en")).alias("summary")
+    return answered.select("request_id", "anchor_date", "language", "cac_change", "roas_change", summary)
 
 
 def summarize_with_model(prompts: DataFrame, complete: Callable[[list[str]], list[str]]) -> DataFrame:
@@ -107,5 +100,5 @@ def _summary(phrases: _Phrases) -> Column:
     facts = F.format_string(phrases.sentence, F.col("anchor_date").cast("string"), movement("cac"), movement("roas"))
     # Refunds can make CAC negative, and then its change says nothing about efficiency.
     cost_change = F.when((F.col("cac") > 0) & (F.col("previous_cac") > 0), F.col("cac_change"))
-    verdict = F.when(cost_change <= -_VISIBLE_CHANGE, phrases.better).when(cost_change >= _VISIBLE_CHANGE, phrases.worse)
-    return F.concat_ws(" ", facts, verdict)
+    is_cheaper, is_dearer = cost_change <= -_VISIBLE_CHANGE, cost_change >= _VISIBLE_CHANGE
+    return F.concat_ws(" ", facts, F.when(is_cheaper, phrases.better).when(is_dearer, phrases.worse))

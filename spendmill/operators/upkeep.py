@@ -56,7 +56,7 @@ def compact(facts: DataFrame, path: str) -> DataFrame:
 
 
 def gather_parts(table: StoredTable, max_parts: int = 16) -> None:
-    """Rewrite the periods that appends have scattered over more than `max_parts` parts, so that reads open few files."""
+    """Rewrite the periods that appends have scattered over more than `max_parts` parts, to keep reads fast."""
     part_counts = Counter(map(period_of, table.parts))
     if scattered := [part for part in table.parts if part_counts[period_of(part)] > max_parts]:
         table.write(table.read(scattered), replacing=scattered)

@@ -14,30 +14,44 @@ def _asked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_metric_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each KPI request's status, with its mode, dates and dimensions resolved."""
+    """Check each KPI request's arguments without running it.
+
+    One row per request: its mode and status (ok, bad_date, bad_range or bad_group_by), and if ok its dates and
+    dimensions with the defaults filled in.
+    """
     return requests.resolve(read_table(spark, data_dir, "metric_requests"), read_facts(spark, data_dir))
 
 
 def answer_metric_requests(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Answer all valid KPI requests, and store the refused ones with their reason."""
+    """Answer a whole table of KPI requests at once, each with its own mode, dates and dimensions.
+
+    Five rows per request and group. Refused requests go to `<work_dir>/refused_requests` with their reason.
+    """
     resolved = freeze(validate_metric_requests(spark, data_dir))
     save_table(requests.refusals(resolved), f"{work_folder(spark, work_dir)}/refused_requests")
     return requests.answer(resolved, read_facts(spark, data_dir))
 
 
 def question_intent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each posted question, the parts of the comparison request that it holds, and its status."""
+    """Detect the questions that ask, in English or Spanish, to compare CAC or ROAS over the last and prior 30 days.
+
+    One row per request: its question, a flag for each of those four parts, and a status of matched, unmatched or
+    missing.
+    """
     asked = spread(_asked(spark, data_dir), "request_id")
     return questions.with_intent(asked).select("request_id", "question", *questions.FLAGS, "status")
 
 
 def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 30-day comparison for each recognised question, and a hint for the others."""
+    """Answer posted questions by the keyword rule.
+
+    A recognised one gets the five rows of the comparison as of the day it was asked, any other one row with a hint.
+    """
     return questions.answer(_asked(spark, data_dir), read_facts(spark, data_dir))
 
 
 def build_summary_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language-model prompt, with its KPI table, for each recognised question."""
+    """For each recognised question, the prompt from which a language model can summarise its comparison table."""
     return questions.summary_prompts(_asked(spark, data_dir), read_facts(spark, data_dir))
 
 
@@ -47,5 +61,5 @@ def summarize_kpi_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_question_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred most frequent questions that the keyword rule turns away."""
+    """Show what the keyword rule should learn next: the hundred wordings it turns away most, and what they lack."""
     return questions.most_frequent_unmatched(_asked(spark, data_dir))

@@ -1,7 +1,16 @@
 """The results of the jobs that answer requests and questions as DuckDB SQL."""
 
 from spendmill import schema
-from spendmill.plans.shared_sql import COMPARISON, DIMENSIONS, MARKDOWN, METRICS, WHITE_SPACE, split_sums, strip, utc_day
+from spendmill.plans.shared_sql import (
+    COMPARISON,
+    DIMENSIONS,
+    MARKDOWN,
+    METRICS,
+    WHITE_SPACE,
+    split_sums,
+    strip,
+    utc_day,
+)
 
 
 def _anchor(instant: str) -> str:
@@ -47,7 +56,8 @@ ANSWER_METRIC_REQUESTS = f"""
         SELECT request_id, {_GROUPED}, {split_sums("date >= start_date")}
         FROM accepted LEFT JOIN ads_spend ON date BETWEEN first_day AND end_date
         WHERE date IS NOT NULL OR group_by = '' GROUP BY ALL)
-    SELECT * RENAME (current_value AS value) FROM (SELECT request_id, {DIMENSIONS}, {COMPARISON} FROM sums, {METRICS})"""
+    SELECT * RENAME (current_value AS value)
+    FROM (SELECT request_id, {DIMENSIONS}, {COMPARISON} FROM sums, {METRICS})"""
 
 _INTENTS = f"""(
     SELECT request_id, asked_at, question, {_anchor("asked_at")} AS anchor_date,

@@ -15,33 +15,52 @@ def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five dimensions of each record, trimmed, with missing-value tokens as null."""
+    """Clean the five dimensions of each record, so that padding does not split a group.
+
+    Missing-value tokens such as N/A become null, and other names lose the Unicode white space at both ends.
+    """
     return cleaning.clean(_staged(spark, data_dir), DIMENSIONS).select("row_id", *DIMENSIONS)
 
 
 def clean_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The money text of each record as a number."""
+    """Turn each record's money text into a number.
+
+    Symbols, separators and words are dropped, and parentheses mean negative: ($1,234.50) is -1234.5.
+    """
     return cleaning.clean(_staged(spark, data_dir), ("spend",)).select("row_id", "spend")
 
 
 def parse_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three counts of each record as whole numbers, and whether one was too large to store."""
+    """Turn each record's clicks, impressions and conversions into whole numbers.
+
+    Halves round to even, and junk gives null. `overflow` marks a count too large to store, for which a load rejects the
+    file.
+    """
     return cleaning.clean_with_overflow(_staged(spark, data_dir), COUNTS).select("row_id", *COUNTS, "overflow")
 
 
 def parse_dates_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record's date in the format of its file's first date, which is how the loader reads dates."""
+    """Read dates as a load does: all of a file in the format of its first date, as an export should not mix formats.
+
+    One row per record: its file's format, or null if the first date shows none and any will do, and its date.
+    """
     return cleaning.dates_per_file(_staged(spark, data_dir))
 
 
 def clean_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All ten fields of each record, typed, with dates in any of the accepted formats."""
+    """Clean and type all ten fields of each record, with dates in any of the accepted formats.
+
+    No record is dropped or depends on another, so this also suits streams.
+    """
     staged = spread(_staged(spark, data_dir), "row_id")
     return cleaning.clean(staged, FIELDS).select("row_id", "source_file_name", *FIELDS)
 
 
 def coercion_loss_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Quarantine the records in which cleaning loses a value, and count the losses per file and field."""
+    """Show where cleaning silently turns text into nulls, and put those records into `<work_dir>/quarantine`.
+
+    One row per file and parsed field: how many values were missing, parsed and lost, and the first lost text.
+    """
     staged = _staged(spark, data_dir)
     quarantined = save_table(cleaning.records_with_losses(staged), f"{work_folder(spark, work_dir)}/quarantine")
     return cleaning.loss_report(staged, quarantined)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spendmill.functions.file_names import safe_name
 from spendmill.functions.measures import reported
-from spendmill.operators import audits, csv_files, kpis, loading, periods
+from spendmill.operators import audits, csv_files, kpis, loading, periods, redeliveries, uploads
 from spendmill.plans.inputs import REPORT_DATE, warehouse
 from spendmill.sources.datasets import read_facts, read_table
 from spendmill.sources.landing import LandingFolder
@@ -21,46 +21,73 @@ def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sanitize_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each upload's file name made safe for the landing folder, and whether that changed it."""
+    """Make senders' file names safe to use in a landing folder.
+
+    One row per upload: its `safe_name`, without control, non-ASCII or forbidden characters, and whether that `changed`
+    it.
+    """
     names = read_table(spark, data_dir, "uploads").withColumn("safe_name", safe_name(F.col("remote_name")))
     return names.select("upload_id", "safe_name", (~F.equal_null("safe_name", "remote_name")).alias("changed"))
 
 
 def land_uploads(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Write the fetched exports to a landing folder under timestamped names, and list what landed."""
+    """Write the fetched exports to `<work_dir>/landing`, byte for byte, under names made from their fetch time.
+
+    One row per file: the upload that it holds, its size and SHA-256, and how many uploads of the same second it
+    displaced.
+    """
     folder = LandingFolder(spark, f"{work_folder(spark, work_dir)}/landing")
-    return loading.land(read_table(spark, data_dir, "uploads"), folder)
+    return uploads.land(read_table(spark, data_dir, "uploads"), folder)
 
 
 def ingest_uploads(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Land the fetched exports, load that folder, and report what became of each file."""
+    """Run the whole ingestion on one trigger: land the fetched exports, then load that folder into the fact table.
+
+    One row per landed file: its upload and load status, and the number, dates and sums of the rows that it added.
+    """
     work_dir = work_folder(spark, work_dir)
     folder = LandingFolder(spark, f"{work_dir}/landing")
-    return loading.ingest(read_table(spark, data_dir, "uploads"), folder, warehouse(spark, data_dir, work_dir))
+    return uploads.ingest(read_table(spark, data_dir, "uploads"), folder, warehouse(spark, data_dir, work_dir))
 
 
 def list_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed files that the next load will take, without parsing them."""
+    """Preview the next load without parsing anything.
+
+    One row per top-level CSV file whose name the fact table lacks, with its size and its place in name order.
+    """
     return loading.pending_files(_landed(spark, data_dir), read_facts(spark, data_dir))
 
 
 def check_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each landed file's header against the required fields."""
+    """Find exports whose layout has drifted, before a load rejects them.
+
+    One row per CSV file: the required columns that its header lacks, how many it adds, and whether it reorders them.
+    """
     return csv_files.header_report(_landed(spark, data_dir))
 
 
 def parse_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of all well-formed landed files as raw text, matched by column name."""
+    """Read files with differing headers into one table of raw text, for a look at what senders really wrote.
+
+    One row per record of a well-formed file, with the ten fields matched by name. A malformed file gives no rows.
+    """
     return csv_files.sound_records(_landed(spark, data_dir))
 
 
 def load_landing_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Load the new landed files, and return the rows that were appended."""
+    """Validate, clean and append the new landed files to the fact table at `<work_dir>/ads_spend`.
+
+    Returns the appended rows, each with its file and load time. A file loads whole or not at all, and only once.
+    """
     return loading.load_files(_landed(spark, data_dir), warehouse(spark, data_dir, work_dir)).rows
 
 
 def load_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Load the new landed files, then store and return whether each file was inserted, skipped or rejected."""
+    """Load the new landed files, and tell an operator what became of each.
+
+    One row per CSV file: INSERTED with its row count, SKIPPED because its name is loaded, or ERROR with the reason. The
+    report and the run's totals are stored in `<work_dir>/load_report`.
+    """
     work_dir = work_folder(spark, work_dir)
     load = loading.load_files(_landed(spark, data_dir), warehouse(spark, data_dir, work_dir))
     return loading.save_report(load, f"{work_dir}/load_report")
@@ -69,7 +96,10 @@ def load_report(spark: SparkSession, data_dir: str, work_dir: str | None = None)
 def load_new_warehouse(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, table_name: str = "ads_spend"
 ) -> DataFrame:
-    """Create a fact table, fill it from all landed files, and return its control totals per month."""
+    """Set up a warehouse: create the fact table `<work_dir>/<table_name>` and fill it from all landed files.
+
+    Returns control totals to reconcile it with its sources: rows, files and the four sums of each month.
+    """
     table = loading.fact_table(spark, f"{work_folder(spark, work_dir)}/{table_name}")
     loading.load_files(_landed(spark, data_dir), table)
     return audits.monthly_control_totals(table.read())
@@ -92,7 +122,10 @@ def load_resume_after_stop(spark: SparkSession, data_dir: str, work_dir: str | N
 
 
 def load_then_compare(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Load the new landed files, then give the headline report from the stored table."""
+    """Go from landed files to the headline report: load what is new, then compare the stored table's two windows.
+
+    Five rows, one per KPI, each with the anchor date.
+    """
     table = warehouse(spark, data_dir, work_dir)
     loading.load_files(_landed(spark, data_dir), table)
     report = kpis.compare_report(table.scan(), REPORT_DATE)
@@ -100,12 +133,19 @@ def load_then_compare(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def load_skip_repeated_content(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Load the new landed files, but an export that landed under several names only once."""
+    """Load the new landed files, but an export that landed under several names only once, lest it count twice.
+
+    One row per CSV file with its status; a DUPLICATE names its original. The ledger in `<work_dir>/content_ledger` lets
+    later runs recognise copies too.
+    """
     work_dir = work_folder(spark, work_dir)
     table = warehouse(spark, data_dir, work_dir)
-    return loading.load_distinct_content(_landed(spark, data_dir), table, f"{work_dir}/content_ledger")
+    return redeliveries.load_distinct_content(_landed(spark, data_dir), table, f"{work_dir}/content_ledger")
 
 
 def reload_corrected_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Replace the rows of loaded files by corrected exports of the same name, and show the figures before and after."""
-    return loading.reload_files(_landed(spark, data_dir), warehouse(spark, data_dir, work_dir))
+    """Let corrected exports replace the rows that were loaded under their names.
+
+    One row per such file: REPLACED, or KEPT if the correction is itself bad, with the figures before and after.
+    """
+    return redeliveries.reload_files(_landed(spark, data_dir), warehouse(spark, data_dir, work_dir))

@@ -13,7 +13,7 @@ _QUOTED = '"((?:[^"]|"")*)"'
 
 
 def _reading(files: str = _LANDED) -> str:
-    """Common table expressions that read files field by field: `header`, `records`, `verdicts` and the `cleaned` rows."""
+    """Common table expressions that read files field by field: `header`, `records`, `verdicts` and `cleaned`."""
     picked = ", ".join(f"nullif(any_value(text) FILTER (name = '{field}'), '') AS {field}" for field in _REQUIRED)
     return rf"""
     WITH files AS MATERIALIZED ({files}),
@@ -26,7 +26,8 @@ def _reading(files: str = _LANDED) -> str:
     lines AS (
         SELECT *, token[:-2] AS written, regexp_full_match(token, '"([^"]|"")*') AS is_open,
             count(*) FILTER (token[-1] <> ',') OVER (
-                PARTITION BY source_file_name ORDER BY token_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS line
+                PARTITION BY source_file_name ORDER BY token_no
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS line
         FROM tokens),
     cells AS MATERIALIZED (
         SELECT source_file_name, is_open, dense_rank() OVER (PARTITION BY source_file_name ORDER BY line) - 1 AS row_id,
@@ -35,7 +36,8 @@ def _reading(files: str = _LANDED) -> str:
                 || regexp_replace(written, '^{_QUOTED}', ''), written) AS text
         FROM (
             SELECT * FROM lines
-            QUALIFY count(*) OVER (PARTITION BY source_file_name, line) > 1 OR NOT regexp_full_match(written, '[ \t]*'))),
+            QUALIFY count(*) OVER (PARTITION BY source_file_name, line) > 1
+                OR NOT regexp_full_match(written, '[ \t]*'))),
     header AS (
         SELECT source_file_name, place, {strip("text")} AS name FROM cells WHERE row_id = 0
         QUALIFY NOT bool_or(is_open) OVER (PARTITION BY source_file_name)),
@@ -81,7 +83,8 @@ _WINNING_UPLOADS = """
     QUALIFY row_number() OVER (PARTITION BY source_file_name ORDER BY fetched_at DESC, upload_id DESC) = 1"""
 
 LAND_UPLOADS = f"""
-    SELECT source_file_name AS file_name, upload_id, strlen(content) AS size_bytes, sha256(content) AS sha256, overwritten
+    SELECT source_file_name AS file_name, upload_id, strlen(content) AS size_bytes,
+        sha256(content) AS sha256, overwritten
     FROM ({_WINNING_UPLOADS})"""
 
 INGEST_UPLOADS = f"""{_loading(_WINNING_UPLOADS)}

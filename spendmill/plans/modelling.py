@@ -20,19 +20,22 @@ def approx_active_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_cac_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of row-level CAC per platform and month."""
+    """Estimate percentiles of the CAC of single rows per platform and month: the spread that the overall CAC hides."""
     return estimates.cac_quantiles(read_facts(spark, data_dir))
 
 
 def approx_kpi_preview(spark: SparkSession, data_dir: str, work_dir: str | None = None, seed: int = 0) -> DataFrame:
-    """Store a 10% sample of the facts, and estimate each platform's all-time KPIs from it."""
+    """Keep a 10% sample of the facts in `<work_dir>/ads_spend_sample` for quick exploration.
+
+    Returns each platform's all-time KPIs as estimated from it.
+    """
     sample = read_facts(spark, data_dir).sample(1 / PREVIEW_ONE_IN, seed=seed)
     sample = save_table(sample, f"{work_folder(spark, work_dir)}/ads_spend_sample")
     return estimates.kpis_from_sample(sample, PREVIEW_ONE_IN, ["platform"])
 
 
 def approx_roas_change_interval(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
-    """Each platform's change in ROAS with a 95% bootstrap interval."""
+    """Each platform's change in ROAS with a 95% bootstrap interval. If that includes zero, the change may be chance."""
     return estimates.roas_change_interval(*facts_and_windows(spark, data_dir, today))
 
 
@@ -47,15 +50,15 @@ def reallocate_budget(spark: SparkSession, data_dir: str, today: date = REPORT_D
 
 
 def spend_response_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each campaign's conversions respond to its daily spend."""
+    """Fit how each campaign's conversions respond to daily spend. At a low elasticity, more money brings little."""
     return response.response_curves(read_facts(spark, data_dir))
 
 
 def predict_conversions(spark: SparkSession, data_dir: str, held_out_from: date = date(2025, 7, 12)) -> DataFrame:
-    """Each campaign's recent conversions against what its traffic should have brought."""
+    """Hold each campaign's recent conversions against those that its clicks should have brought, going by the past."""
     return conversions.predicted_against_actual(read_facts(spark, data_dir), held_out_from)
 
 
 def forecast_daily_kpis(spark: SparkSession, data_dir: str, learn_until: date = date(2025, 7, 27)) -> DataFrame:
-    """Each platform's two-week forecast beside the days that followed."""
+    """Forecast each platform's daily spend, conversions and CAC for two weeks, beside what those days brought."""
     return forecast.backtest(read_facts(spark, data_dir), learn_until)

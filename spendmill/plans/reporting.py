@@ -12,12 +12,18 @@ from spendmill.sources.datasets import read_facts
 from spendmill.sources.scratch import work_folder
 from spendmill.sources.stored_table import save_table
 
+# A first and a last day, both included.
+DayRange = tuple[date | str, date | str]
+
 JUNE = ("2025-06-01", "2025-06-30")
 JULY = ("2025-07-01", "2025-07-30")
 
 
 def kpi_compare(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
-    """The headline report: the five KPIs of the last 30 days against the 30 days before."""
+    """The headline report: spend, conversions, revenue, CAC and ROAS of the last 30 days against the 30 days before.
+
+    The windows end today or, if the data is older, on its latest date. Always five rows; `pct_change` is a fraction.
+    """
     return kpis.compare_report(read_facts(spark, data_dir), today).rows
 
 
@@ -39,29 +45,29 @@ def kpi_compare_net(spark: SparkSession, data_dir: str, today: date = REPORT_DAT
 
 
 def kpi_compare_window_lengths(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
-    """Each platform's comparison over 7, 14, 30 and 90 days."""
+    """Each platform's comparison over 7, 14, 30 and 90 days, to tell a passing change from a lasting one."""
     facts, windows = facts_and_windows(spark, data_dir, today)
     return kpis.compare_lengths(facts, windows.anchor, (7, 14, 30, 90), ["platform"])
 
 
-def kpi_single(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five KPIs of June."""
-    return kpis.single_report(read_facts(spark, data_dir), *JUNE).rows
+def kpi_single(spark: SparkSession, data_dir: str, days: DayRange = JUNE) -> DataFrame:
+    """The five KPIs over a range of days, both ends included. Always five rows, which are null without data."""
+    return kpis.single_report(read_facts(spark, data_dir), *days).rows
 
 
-def kpi_single_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
-    """June's KPIs for each platform."""
-    return kpis.single_report(read_facts(spark, data_dir), *JUNE, group_by="platform").rows
+def kpi_single_by_platform(spark: SparkSession, data_dir: str, days: DayRange = JUNE) -> DataFrame:
+    """The five KPIs over a range of days for each platform, in name order with nulls last."""
+    return kpis.single_report(read_facts(spark, data_dir), *days, group_by="platform").rows
 
 
-def kpi_single_by_platform_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """June's KPIs for each platform and country."""
-    return kpis.single_report(read_facts(spark, data_dir), *JUNE, group_by="platform,country").rows
+def kpi_single_by_platform_country(spark: SparkSession, data_dir: str, days: DayRange = JUNE) -> DataFrame:
+    """The five KPIs over a range of days for each platform and country, in name order with nulls last."""
+    return kpis.single_report(read_facts(spark, data_dir), *days, group_by="platform,country").rows
 
 
-def kpi_single_all_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The KPIs of July's first 30 days at the finest grain."""
-    return kpis.single_report(read_facts(spark, data_dir), *JULY, group_by=DIMENSIONS).rows
+def kpi_single_all_dimensions(spark: SparkSession, data_dir: str, days: DayRange = JULY) -> DataFrame:
+    """The five KPIs over a range of days at the finest grain: platform, account, campaign, country and device."""
+    return kpis.single_report(read_facts(spark, data_dir), *days, group_by=DIMENSIONS).rows
 
 
 def kpi_single_default_window(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
@@ -71,12 +77,15 @@ def kpi_single_default_window(spark: SparkSession, data_dir: str, today: date =
 
 
 def anchor_and_windows(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
-    """The anchor and the bounds of both windows, as of the end of June and as of today."""
+    """Show which days a comparison covers: the latest date with data, the anchor and the bounds of both windows.
+
+    One row as of the end of June 2025, and one as of today.
+    """
     return periods.window_bounds(read_facts(spark, data_dir), [date(2025, 6, 30), today])
 
 
 def compare_window_rows(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
-    """The fact rows behind the headline report."""
+    """Drill down from the headline report to its fact rows, each with its window's name and its own KPIs."""
     return kpis.window_rows(*facts_and_windows(spark, data_dir, today))
 
 
@@ -86,22 +95,25 @@ def window_pivot_by_account(spark: SparkSession, data_dir: str, today: date = RE
 
 
 def kpi_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five KPIs of each date."""
+    """The five KPIs of each date that has rows, for charts. CAC and ROAS are ratios of the day's sums."""
     return kpis.daily_kpis(read_facts(spark, data_dir))
 
 
 def kpi_cube(spark: SparkSession, data_dir: str, work_dir: str | None = None, today: date = REPORT_DATE) -> DataFrame:
-    """Store the last 30 days' KPIs for every grouping that a request may ask for."""
+    """Precompute the last 30 days' KPIs for all 32 groupings into `<work_dir>/kpi_cube`, so that requests need no scan.
+
+    `group_by` names each row's dimensions, and so tells a null name from a dimension that is summed over.
+    """
     return save_table(kpis.cube(*facts_and_windows(spark, data_dir, today)), f"{work_folder(spark, work_dir)}/kpi_cube")
 
 
 def kpi_display(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
-    """The comparison per platform and country as report-ready text."""
+    """The comparison per platform and country as text for people, such as 7,310.00, 41.2500 and +6.40%."""
     return reports.display_comparison(*facts_and_windows(spark, data_dir, today), ["platform", "country"])
 
 
 def kpi_markdown_reports(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
-    """Each account's comparison as a Markdown table."""
+    """Each account's comparison as one Markdown table, to paste into a report or a prompt."""
     return reports.markdown_reports(*facts_and_windows(spark, data_dir, today), ["account"])
 
 
@@ -110,20 +122,30 @@ def kpi_records_json(spark: SparkSession, data_dir: str, today: date = REPORT_DA
     return reports.payloads(kpis.compare_report(read_facts(spark, data_dir), today, group_by="account"))
 
 
-def export_kpi_json(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Export June's KPIs per account and campaign as JSON records, and return them as read back."""
+def export_kpi_json(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, days: DayRange = JUNE
+) -> DataFrame:
+    """Export a range's KPIs per account and campaign as JSON records to `<work_dir>/kpi_json/current`, for other tools.
+
+    Values have ten decimals and nulls are written out. Returns the records as read back.
+    """
     path = f"{work_folder(spark, work_dir)}/kpi_json"
-    return reports.export_report(read_facts(spark, data_dir), path, "json", "single", *JUNE, "account,campaign").rows
+    return reports.export_report(read_facts(spark, data_dir), path, "json", "single", *days, "account,campaign").rows
+
 
+def export_kpi_csv(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, days: DayRange = JULY
+) -> DataFrame:
+    """Export a range's KPIs per campaign and country as CSV to `<work_dir>/kpi_csv/current`, for spreadsheets.
 
-def export_kpi_csv(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Export the KPIs of July's first 30 days per campaign and country as CSV, and return them as read back."""
+    Returns the records as read back.
+    """
     path = f"{work_folder(spark, work_dir)}/kpi_csv"
-    return reports.export_report(read_facts(spark, data_dir), path, "csv", "single", *JULY, "campaign,country").rows
+    return reports.export_report(read_facts(spark, data_dir), path, "csv", "single", *days, "campaign,country").rows
 
 
 def kpi_compare_backfill(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
-    """Each account's 30-day comparison as of every day on which it has rows."""
+    """Each account's 30-day comparison as of every day on which it has rows: a rolling trend of CAC and ROAS."""
     return trends.rolling_comparison(read_facts(spark, data_dir), ["account"], today)
 
 
@@ -133,30 +155,37 @@ def kpi_monthly_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_as_known_at(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
-    """The 30-day KPIs as each Monday's report since the start of 2025 showed them, and their later revision."""
+    """Show how far reports can be trusted on the day that they are run.
+
+    Five rows for each Monday since the start of 2025: the 30-day KPIs from the rows loaded by then, their values now,
+    and the revision between the two.
+    """
     return trends.as_known_at(read_facts(spark, data_dir), first=date(2025, 1, 6), last=today)
 
 
 def top_campaigns_by_roas(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
-    """Each platform's ten best and ten worst campaigns of the last 30 days."""
+    """Each platform's ten best and ten worst campaigns by 30-day ROAS, of those that spent 500 or more."""
     return campaigns.best_and_worst(*facts_and_windows(spark, data_dir, today))
 
 
 def cac_change_contributions(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
-    """Each campaign's share in the change of overall CAC between the two windows."""
+    """Explain the change in overall CAC between the two windows.
+
+    One row per campaign. A positive contribution raised CAC, and the contributions add up to the change.
+    """
     return campaigns.cac_contributions(*facts_and_windows(spark, data_dir, today))
 
 
 def funnel_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """CPM, click-through rate, cost per click, conversion rate and CAC per campaign and device."""
+    """Break CAC down into CPM, click-through rate, cost per click and conversion rate per campaign and device."""
     return campaigns.funnel(read_facts(spark, data_dir))
 
 
 def spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All campaigns ranked by spend, with running shares."""
+    """Show how few campaigns carry the budget: all of them by falling spend, with the running share and CAC."""
     return campaigns.concentration(read_facts(spark, data_dir))
 
 
 def cac_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which a campaign paid over three times its recent CAC."""
+    """Flag the days on which a campaign paid over three times its CAC of the 30 days before, as after a runaway bid."""
     return campaigns.cac_anomalies(read_facts(spark, data_dir))

@@ -117,7 +117,8 @@ KPI_COMPARE_BACKFILL = f"""
         GROUP BY ALL)"""
 
 KPI_MONTHLY_CHANGE = f"""
-    WITH months AS (SELECT platform, country, {MONTH} AS month, {SUMS} FROM ads_spend WHERE date IS NOT NULL GROUP BY ALL)
+    WITH months AS (
+        SELECT platform, country, {MONTH} AS month, {SUMS} FROM ads_spend WHERE date IS NOT NULL GROUP BY ALL)
     SELECT platform, country, month, {_BOTH_PERIODS} FROM (
         SELECT later.*, earlier.spend AS previous_spend, earlier.conversions AS previous_conversions
         FROM months later LEFT JOIN months earlier ON earlier.month + INTERVAL 1 MONTH = later.month
@@ -128,7 +129,8 @@ KPI_AS_KNOWN_AT = f"""
     WITH facts AS (SELECT *, {utc_day("load_date")} AS load_day FROM ads_spend),
     mondays AS (SELECT unnest(generate_series(DATE '2025-01-06', {TODAY}, INTERVAL 7 DAY))::DATE AS report_date),
     anchors AS (
-        SELECT report_date, least(report_date, (SELECT max(date) FROM facts WHERE load_day < report_date)) AS anchor_date
+        SELECT report_date,
+            least(report_date, (SELECT max(date) FROM facts WHERE load_day < report_date)) AS anchor_date
         FROM mondays),
     sums AS (
         SELECT report_date, anchor_date, {SUMS},
@@ -170,7 +172,8 @@ FUNNEL_RATES = f"""
         FROM ads_spend WHERE spend + clicks + impressions + conversions IS NOT NULL GROUP BY ALL)"""
 
 SPEND_CONCENTRATION = f"""
-    SELECT {CAMPAIGN}, row_number() OVER ranking AS position, spend::DOUBLE AS spend, conversions::BIGINT AS conversions,
+    SELECT {CAMPAIGN}, row_number() OVER ranking AS position,
+        spend::DOUBLE AS spend, conversions::BIGINT AS conversions,
         {ratio("sum(spend) OVER ranking", "sum(spend) OVER ()")} AS cumulative_share,
         {ratio("sum(spend) OVER ranking", "sum(conversions) OVER ranking")} AS cumulative_cac
     FROM (

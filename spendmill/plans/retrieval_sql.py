@@ -3,7 +3,8 @@
 from spendmill.plans.shared_sql import ANCHOR, COMPARISON, METRICS, split_sums
 from spendmill.schema import DIMENSIONS
 
-_USABLE = "len(embedding) = 48 AND len([x FOR x IN embedding IF isfinite(x)]) = 48 AND len([x FOR x IN embedding IF x <> 0]) > 0"
+_USABLE = """len(embedding) = 48 AND len([x FOR x IN embedding IF isfinite(x)]) = 48
+    AND len([x FOR x IN embedding IF x <> 0]) > 0"""
 
 MATCH_TEMPLATES_BY_VECTOR = f"""
     WITH asked AS MATERIALIZED (SELECT question_id, embedding::DOUBLE[] AS vector FROM questions WHERE {_USABLE}),
@@ -40,7 +41,8 @@ MATCH_TEMPLATES_BY_WORDS = r"""
     units AS (SELECT *, weight / sqrt(sum(weight * weight) OVER (PARTITION BY is_question, id)) AS unit FROM weights),
     scores AS (
         SELECT asked.id AS question_id, offered.id AS template_id, sum(asked.unit * offered.unit) AS similarity
-        FROM units asked JOIN units offered USING (word) WHERE asked.is_question AND NOT offered.is_question GROUP BY ALL)
+        FROM units asked JOIN units offered USING (word)
+        WHERE asked.is_question AND NOT offered.is_question GROUP BY ALL)
     SELECT question_id,
         (row_number() OVER (PARTITION BY question_id ORDER BY round(similarity, 9) DESC, template_id))::INT AS position,
         template_id, similarity

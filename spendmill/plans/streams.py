@@ -1,4 +1,4 @@
-"""Streaming jobs. Each takes what has arrived and stops; given the same `work_dir`, the next call goes on from there."""
+"""Streaming jobs. Each takes what has arrived and stops. With the same `work_dir`, the next call resumes."""
 
 from datetime import date
 
@@ -11,7 +11,10 @@ from spendmill.streaming import kpis, loading, questions
 
 
 def stream_load_landing(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Load each arriving CSV file once, and return the outcome and totals of each."""
+    """Load each arriving CSV file into the fact table once, across restarts.
+
+    One row per file so far: its status, and the number, last date and sums of the rows that it added.
+    """
     work_dir = work_folder(spark, work_dir)
     arrivals = stream_table(spark, data_dir, "landing_files")
     outcomes = loading.load_arrivals(arrivals, warehouse(spark, data_dir, work_dir), f"{work_dir}/landing_stream")
@@ -19,13 +22,16 @@ def stream_load_landing(spark: SparkSession, data_dir: str, work_dir: str | None
 
 
 def stream_clean_distinct_rows(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Clean arriving records and keep each distinct one once."""
+    """Clean arriving records and store each distinct one once, however far apart its copies are delivered.
+
+    Returns the stored rows. Records without a usable date are set aside.
+    """
     state_dir = f"{work_folder(spark, work_dir)}/distinct_stream"
     return loading.append_distinct(stream_table(spark, data_dir, "staged_rows"), state_dir)
 
 
 def stream_daily_kpis(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Keep daily KPIs per platform and country current."""
+    """Keep a table of daily KPIs per platform and country current. No day is ever closed, so late rows count."""
     state_dir = f"{work_folder(spark, work_dir)}/daily_stream"
     return kpis.keep_daily_kpis(stream_table(spark, data_dir, "ads_spend"), state_dir, ["platform", "country"])
 
@@ -33,19 +39,19 @@ def stream_daily_kpis(spark: SparkSession, data_dir: str, work_dir: str | None =
 def stream_kpi_compare(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, today: date = REPORT_DATE
 ) -> DataFrame:
-    """Keep each account's 30-day comparison current, and return the last one published."""
+    """Publish each account's 30-day comparison anew as arriving rows move the anchor, and return the last one."""
     state_dir = f"{work_folder(spark, work_dir)}/comparison_stream"
     published = kpis.keep_comparison(stream_table(spark, data_dir, "ads_spend"), state_dir, ["account"], today)
     return published.drop("anchor_date")
 
 
 def stream_restated_kpis(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Keep monthly KPIs per account current, with restated rows replacing earlier ones."""
+    """Keep monthly KPIs per account current, with restated rows replacing earlier ones instead of adding to them."""
     state_dir = f"{work_folder(spark, work_dir)}/restated_stream"
     return kpis.keep_restated_kpis(stream_table(spark, data_dir, "ads_spend"), state_dir, ["account"])
 
 
 def stream_route_questions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Route arriving questions by intent, and return the hourly counts."""
+    """Write each arriving question to the output for its status, and return per hour how many the rule recognised."""
     state_dir = f"{work_folder(spark, work_dir)}/question_stream"
     return questions.route_questions(stream_table(spark, data_dir, "ask_requests"), state_dir)

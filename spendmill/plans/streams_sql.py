@@ -13,8 +13,10 @@ STREAM_CLEAN_DISTINCT_ROWS = f"SELECT DISTINCT {FIELDS} FROM ({CLEAN_STAGED_ROWS
 
 STREAM_DAILY_KPIS = f"""
     SELECT date, platform, country, row_count, {KPIS} FROM (
-        SELECT date, platform, country, count(*) AS row_count, {SUMS} FROM ads_spend WHERE date IS NOT NULL GROUP BY ALL)"""
+        SELECT date, platform, country, count(*) AS row_count, {SUMS}
+        FROM ads_spend WHERE date IS NOT NULL GROUP BY ALL)"""
 
 STREAM_RESTATED_KPIS = f"""
     SELECT account, month, key_count, {KPIS} FROM (
-        SELECT account, {MONTH} AS month, count(*) AS key_count, {SUMS} FROM {RANKED_FACTS} WHERE is_newest GROUP BY ALL)"""
+        SELECT account, {MONTH} AS month, count(*) AS key_count, {SUMS}
+        FROM {RANKED_FACTS} WHERE is_newest GROUP BY ALL)"""

@@ -15,7 +15,11 @@ FIRST_BUILD_CUTOFF = datetime(2025, 8, 1, tzinfo=UTC)
 
 
 def upsert_staged_rows(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Merge the staged records into a table of current figures, and return it with what happened to each row."""
+    """Merge the staged records into `<work_dir>/current_figures`, so that restated figures replace the old ones.
+
+    Returns that table, with one row per date and dimensions and whether the merge inserted, updated or kept it. Records
+    without a date go to `<work_dir>/undated_records`.
+    """
     work_dir = work_folder(spark, work_dir)
     table = restatements.current_table(spark, f"{work_dir}/current_figures", read_facts(spark, data_dir))
     undated = restatements.merge_staged(read_table(spark, data_dir, "staged_rows"), table)
@@ -24,13 +28,20 @@ def upsert_staged_rows(spark: SparkSession, data_dir: str, work_dir: str | None
 
 
 def restatement_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store every version of each day's figures with the time span in which the warehouse believed it."""
+    """Store in `<work_dir>/restatement_history` what the warehouse believed at any time.
+
+    One row per version of the figures of a date and its dimensions, valid from its load until the next version's.
+    """
     history = restatements.history(read_facts(spark, data_dir))
     return save_table(history, f"{work_folder(spark, work_dir)}/restatement_history")
 
 
 def refresh_daily_kpis(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Build the daily table per account from the loads before August, then merge in the later ones."""
+    """Keep `<work_dir>/daily_by_account` current without rebuilding it.
+
+    The table is built from the loads before August 2025, and the later ones are merged in, each row on its own date.
+    Returns the KPIs per date and account, and whether that merge inserted, updated or kept them.
+    """
     facts, path = read_facts(spark, data_dir), f"{work_folder(spark, work_dir)}/daily_by_account"
     built = upkeep.refresh_daily(facts, path, ["account"], loaded_before=FIRST_BUILD_CUTOFF).stored.version
     table = upkeep.refresh_daily(facts, path, ["account"])
@@ -38,17 +49,26 @@ def refresh_daily_kpis(spark: SparkSession, data_dir: str, work_dir: str | None
 
 
 def compact_warehouse(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Rewrite the fact table by month without its exact copies."""
+    """Rewrite the facts by month into `<work_dir>/ads_spend_compact`, without the copies that repeated loads left.
+
+    One row per set of equal rows: the one loaded first, with the number of `copies`. Restated rows all stay.
+    """
     return upkeep.compact(read_facts(spark, data_dir), f"{work_folder(spark, work_dir)}/ads_spend_compact")
 
 
 def double_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far reloaded and restated rows inflate each account's monthly figures."""
+    """Measure how far reloaded and restated rows inflate the reports.
+
+    One row per account and month: spend, conversions and CAC as loaded, and net, from each key's newest row alone.
+    """
     return audits.double_counting(read_facts(spark, data_dir))
 
 
 def provenance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each loaded file brought, and how much of it was known already."""
+    """Find the files that added nothing new.
+
+    One row per loaded file: its rows, dates and spend, and how many of its different rows an earlier file had brought.
+    """
     return audits.provenance(read_facts(spark, data_dir))
 
 
@@ -58,15 +78,22 @@ def dimension_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_day_gaps(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
-    """Runs of days without data within each campaign's life."""
+    """Find the runs of days without data within each campaign's life, which silently lower a window's totals."""
     return audits.missing_days(read_facts(spark, data_dir), today)
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long rows take to reach the warehouse, per platform and month."""
+    """Show how long to wait before a window's KPIs are complete.
+
+    One row per platform and month: rows that came early or over a week late, and the median, 95th percentile and
+    greatest delay in days.
+    """
     return audits.arrival_lags(read_facts(spark, data_dir))
 
 
 def overlapping_file_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of loaded files that repeat or restate each other."""
+    """Group the files that repeat or restate each other, even through a chain, to review or reload them together.
+
+    One row per loaded file, with its group's first name and its numbers of files and rows.
+    """
     return audits.overlapping_files(read_facts(spark, data_dir))

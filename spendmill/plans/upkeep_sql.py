@@ -98,7 +98,8 @@ MISSING_DAY_GAPS = f"""
 
 LATE_ARRIVAL_PROFILE = f"""
     SELECT platform, {MONTH} AS month, count(*) AS row_count, count(*) FILTER (days < 0) AS early_rows,
-        count(*) FILTER (days > 7) AS late_rows, coalesce(sum({EXACT_SPEND}) FILTER (days > 7), 0)::DOUBLE AS late_spend,
+        count(*) FILTER (days > 7) AS late_rows,
+        coalesce(sum({EXACT_SPEND}) FILTER (days > 7), 0)::DOUBLE AS late_spend,
         list(days ORDER BY days)[(50 * count(*) + 99) // 100] AS median_lag,
         list(days ORDER BY days)[(95 * count(*) + 99) // 100] AS p95_lag, max(days) AS max_lag
     FROM (SELECT *, ({utc_day("load_date")} - date)::INT AS days FROM ads_spend WHERE date IS NOT NULL) GROUP BY ALL"""

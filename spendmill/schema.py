@@ -13,7 +13,9 @@ FACT_KEY = ("date", *DIMENSIONS)
 # Accounts may share a campaign name, so it takes three columns to identify a campaign.
 CAMPAIGN = ("platform", "account", "campaign")
 
-FACT_COLUMNS = (*FIELDS, "load_date", "source_file_name")
+# Besides its fields, a fact row records when and from which file it was loaded.
+FILE_NAME = "source_file_name"
+FACT_COLUMNS = (*FIELDS, "load_date", FILE_NAME)
 
 FIELDS_SCHEMA = (
     "date date, platform string, account string, campaign string, country string, device string, "
@@ -25,6 +27,8 @@ STAGED_SCHEMA = "row_id bigint, source_file_name string, landed_at timestamp, "
     f"{field} string" for field in FIELDS
 )
 
+COMPARISON_SCHEMA = "metric string, current_value double, previous_value double, pct_change double"
+
 EMBEDDING_SIZE = 48
 
 TABLE_SCHEMAS = {

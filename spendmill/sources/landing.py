@@ -136,7 +136,7 @@ class LandingFolder:
         )
 
     def _read_lines(self, rows: DataFrame, start: Column, end: Column) -> DataFrame:
-        """Add `text`, the lines of `file_path` that start from byte `start` and before byte `end`, and their `offset`."""
+        """Add `text`, the lines of `file_path` that begin in the bytes from `start` to `end`, and their `offset`."""
         system, root, max_bytes = self._files, self._root, _MAX_PIECE_BYTES
 
         def line_start(file, position):

@@ -17,7 +17,7 @@ from spendmill.operators.kpis import comparison_rows
 from spendmill.operators.merging import KeyedTable
 from spendmill.operators.restatements import NEWEST_ROW, current_rows
 from spendmill.operators.upkeep import daily_sums, daily_table
-from spendmill.schema import FACT_KEY, FACT_SCHEMA
+from spendmill.schema import COMPARISON_SCHEMA, FACT_KEY, FACT_SCHEMA
 from spendmill.sources.scratch import freeze
 from spendmill.sources.stored_table import StoredTable
 from spendmill.streaming.runner import drain, unwritten
@@ -28,7 +28,8 @@ def keep_daily_kpis(facts: DataFrame, state_dir: str, by: Sequence[str]) -> Data
     table = daily_table(facts.sparkSession, f"{state_dir}/daily", by)
 
     def upsert_days(changed: DataFrame, _: int) -> None:
-        table.upsert(changed)
+        # Spark does not rebalance within a stateful stream, so every task would write a file for every month.
+        table.upsert(changed.repartition(month_of("date")))
 
     drain(daily_sums(facts, by), upsert_days, f"{state_dir}/checkpoint", "update")
     return table.read().select("date", *by, "row_count", *kpi_columns())
@@ -47,13 +48,13 @@ def keep_comparison(facts: DataFrame, state_dir: str, by: Sequence[str], today:
         return comparison_rows(sums, [F.lit(anchor).alias("anchor_date"), *by])
 
     dimensions = "".join(f"{name} string, " for name in by)
-    schema = f"anchor_date date, {dimensions}metric string, current_value double, previous_value double, pct_change double"
+    schema = f"anchor_date date, {dimensions}{COMPARISON_SCHEMA}"
     published = StoredTable.open_or_create(spark, f"{state_dir}/comparison", schema)
 
     def add_and_publish(rows: DataFrame, batch_id: int) -> None:
         if marks := unwritten(daily.stored, checkpoint, batch_id):
             daily.accumulate(daily_sums(rows, by), marks)
-        published.write(comparison(periods.anchor_date(daily.read(), today)), replacing=published.parts)
+        published.write(comparison(periods.anchor_date(daily.stored.scan(), today)), replacing=published.parts)
 
     drain(facts.select("date", *by, "spend", "conversions"), add_and_publish, checkpoint)
     return published.read()

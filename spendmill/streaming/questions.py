@@ -21,8 +21,8 @@ def route_questions(requests: DataFrame, state_dir: str) -> DataFrame:
     """
     spark, routed_path = requests.sparkSession, f"{state_dir}/routed"
     classified = with_intent(requests)
-    writer = classified.writeStream.partitionBy("status").option("checkpointLocation", f"{state_dir}/routing_checkpoint")
-    writer.trigger(availableNow=True).start(routed_path, "parquet").awaitTermination()
+    writer = classified.writeStream.option("checkpointLocation", f"{state_dir}/routing_checkpoint")
+    writer.partitionBy("status").trigger(availableNow=True).start(routed_path, "parquet").awaitTermination()
 
     counts = (
         spark.readStream.schema(classified.schema)

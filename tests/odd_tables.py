@@ -22,7 +22,8 @@ _NULLABLE = {
     "query_templates": ["group_by"],
 }
 
-ODD_NAMES = [None, "", " padded ", 'say "hi"', "a,b", "two\nlines", "crlf\r\nend", "cr\rend", "back\\slash", "🚀", "～", "#1"]
+_BROKEN_LINES = ["two\nlines", "crlf\r\nend", "cr\rend"]
+ODD_NAMES = [None, "", " padded ", 'say "hi"', "a,b", *_BROKEN_LINES, "back\\slash", "🚀", "～", "#1"]
 
 ODD_FILES = {
     "carriage_returns.csv": export(1, 2).replace("\n", "\r"),
@@ -89,8 +90,9 @@ def _facts(rows, rng):
         for conversions in (None, -2, 0, 1)
         for day in ("2025-07-10", "2025-08-10")
     ]
-    far_off = [fact(date(2052, 1, 1)), fact(date(1999, 12, 31)), fact(None, None, None, source_file_name="header_only.csv")]
-    return hot_key + named + figures + far_off + rng.sample(rows, 50)
+    far_off = [fact(date(2052, 1, 1)), fact(date(1999, 12, 31))]
+    blank = [fact(None, None, None, source_file_name="header_only.csv")]
+    return hot_key + named + figures + far_off + blank + rng.sample(rows, 50)
 
 
 def _staged(rows, rng):
@@ -112,7 +114,8 @@ def _uploads(rows, rng):
 
 
 def _metric_requests(rows, rng):
-    dates = [None, "", "2025-6-1", "2025-07-31", "2025-02-30", "1990-01-01", "2060-12-31", " 2025-06-01", "2025-06-01\n"]
+    dates = [None, "", "2025-6-1", "2025-07-31", "2025-02-30", "1990-01-01", "2060-12-31"]
+    dates += [" 2025-06-01", "2025-06-01\n"]
     groupings = [None, "", " , ", "device,\u00a0platform,device", "account", "Account"]
     varied = [
         rng.choice(rows)
@@ -125,7 +128,8 @@ def _metric_requests(rows, rng):
 
 def _ask_requests(rows, rng):
     asked = "Compare CAC, last 30 vs prior 30, 100%s"
-    bodies = [f'{{"question": " ", "q": "{asked}"}}', f'{{"q": "{asked}"}} x', f'{{"question": true, "q": "{asked}"}}', ""]
+    bodies = [f'{{"question": " ", "q": "{asked}"}}', f'{{"q": "{asked}"}} x']
+    bodies += [f'{{"question": true, "q": "{asked}"}}', ""]
     favourite = {"body": f'{{"q": "{asked}"}}'}
     repeats = [rows[0] | favourite] * (len(rows) // 2)
     return [rows[0] | {"body": body} for body in bodies] + repeats + [favourite | {"asked_at": utc("1980-01-01")}]

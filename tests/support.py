@@ -96,7 +96,8 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], ordered: bool =
     """Doubles may differ in their last digits. All else must be equal, and so must the number of repeats."""
 
     def sort_key(row: tuple):
-        exact = [value.timestamp() if isinstance(value, datetime) else value for value in row if type(value) is not float]
+        exact = [value for value in row if type(value) is not float]
+        exact = [value.timestamp() if isinstance(value, datetime) else value for value in exact]
         return repr(exact), [(place, round(value, 6)) for place, value in enumerate(row) if type(value) is float]
 
     def same(one, other) -> bool:

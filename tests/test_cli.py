@@ -3,7 +3,7 @@ import json
 import pytest
 
 from spendmill.cli import main
-from tests.support import export
+from tests.support import HEADER, export
 
 
 def test_load_then_report_and_export(spark, tmp_path, capsys):
@@ -29,3 +29,26 @@ def test_load_then_report_and_export(spark, tmp_path, capsys):
 def test_run_a_ready_made_job(spark, small_dir, tmp_path):
     main(["run", "kpi_compare", small_dir, "--out", str(tmp_path)])
     assert spark.read.parquet(f"{tmp_path}/current").count() == 5
+    main(["run", "kpi_single", small_dir, "--days", "1990-01-01", "1990-01-31", "--out", str(tmp_path)])
+    assert spark.read.parquet(f"{tmp_path}/current").where("value IS NULL").count() == 5
+    with pytest.raises(SystemExit):
+        main(["run", "kpi_daily", small_dir, "--today", "2025-01-01"])
+
+
+def test_watch_a_folder_then_ask(spark, tmp_path, capsys):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "a.csv").write_text(export(20) + export(25).removeprefix(HEADER).replace("06-01", "05-01"))
+    table = f"{tmp_path}/facts"
+    main(["watch", f"{tmp_path}/landing", table, f"{tmp_path}/state"])
+    assert "INSERTED" in capsys.readouterr().out
+
+    # The questions are made up for the test.
+    main(["ask", table, "CAC last 30 vs prior 30"])
+    assert "CAC fell 20.00% to 20.00" in capsys.readouterr().out
+    main(["ask", table, "What is for lunch?"])
+    assert capsys.readouterr().out.startswith("No KPI compare intent detected.")
+
+    main(["metrics", table, "--payload"])
+    assert '"anchor_date": "2025-06-01"' in capsys.readouterr().out
+    main(["tidy", table])
+    assert capsys.readouterr().out == ""

@@ -1,4 +1,4 @@
-"""CSV splitting against Python's csv module. All file contents are made up for the tests, the broken ones on purpose."""
+"""CSV splitting against Python's csv module. All file contents are made up, the broken ones on purpose."""
 
 import csv
 import io
@@ -24,7 +24,8 @@ def python_finds_open_quote(text: str) -> bool:
 
 def test_random_text_splits_as_in_python(spark):
     rng = random.Random(0)
-    texts = ["".join(rng.choices(['"', '"', ",", ",", "\n", "\r", "a", "\\", "🚀"], k=rng.randint(0, 16))) for _ in range(8000)]
+    characters = ['"', '"', ",", ",", "\n", "\r", "a", "\\", "🚀"]
+    texts = ["".join(rng.choices(characters, k=rng.randint(0, 16))) for _ in range(8000)]
     assert evaluate(spark, csv_text.ends_inside_quotes, texts) == list(map(python_finds_open_quote, texts))
     closed = [text for text in texts if not python_finds_open_quote(text)]
     split = evaluate(spark, lambda text: F.transform(csv_text.records(text), csv_text.fields), closed)
@@ -38,7 +39,7 @@ def test_a_huge_field_is_read_whole(spark):
 
 
 def test_fields_are_matched_by_name(spark):
-    content = '﻿"spend", date ,note,' + HEADER + '\r\n5,2025-06-01,"a, b",ignored,Search\r\n'
+    content = '\ufeff"spend", date ,note,' + HEADER + '\r\n5,2025-06-01,"a, b",ignored,Search\r\n'
     [record] = tuples(csv_files.sound_records(file_frame(spark, {"a.csv": content})))
     assert record == ("a.csv", 1, "2025-06-01", "Search", None, None, None, None, "5", None, None, None)
 
@@ -63,7 +64,7 @@ def test_large_files_read_in_pieces_give_the_same_records(spark, tmp_path, piece
         lengths = [0, 3, 3, 20, 20, 700]
         rows = [["".join(rng.choices('ab"é,\n\r ', k=rng.choice(lengths))) for _ in range(4)] for _ in range(40)]
         csv.writer(text).writerows(rows)
-        return f'﻿"note,",{HEADER}\n' + text.getvalue() + 'a 5" disc,x\n' * 30
+        return f'\ufeff"note,",{HEADER}\n' + text.getvalue() + 'a 5" disc,x\n' * 30
 
     contents = ODD_FILES | {f"random_{number}.csv": random_export() for number in range(6)}
     contents |= {"late_open_quote.csv": export(*range(90)) + '\n"' + "x\n" * 900, "empty.csv": ""}

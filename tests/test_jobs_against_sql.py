@@ -51,7 +51,7 @@ def check(spark, job, sql: str, data_dir: str) -> None:
 
 @pytest.fixture(scope="module", params=SCENARIOS)
 def checks(request, spark):
-    """The running checks of the selected jobs on one set of tables. Small jobs mostly wait, so several run at a time."""
+    """The running checks of the selected jobs on one set of tables. Small jobs mostly wait, so five run at once."""
     data_dir = request.getfixturevalue(request.param)
     selected = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
     jobs = [params["job"] for params in selected if params["checks"] == request.param]

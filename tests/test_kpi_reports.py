@@ -1,13 +1,16 @@
 """The two core reports on rows whose results are known."""
 
+import json
 from datetime import UTC, date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from spendmill import compare_report, kpi_report, single_report
 from spendmill.operators import reports
 from spendmill.operators.periods import Windows
-from tests.support import fact, fact_frame, tuples
+from spendmill.plans import reporting, reporting_sql
+from tests.support import assert_same_rows, fact, fact_frame, sql_rows, tuples
 
 TODAY = date(2025, 8, 30)
 
@@ -48,7 +51,8 @@ def test_comparison(facts):
 
 def test_single_range_by_platform(facts):
     report = single_report(facts, "2025-6-1", date(2025, 6, 30), " platform,,platform ")
-    assert report.meta == {"mode": "single", "start": date(2025, 6, 1), "end": date(2025, 6, 30), "group_by": ["platform"]}
+    june = {"start": date(2025, 6, 1), "end": date(2025, 6, 30)}
+    assert report.meta == {"mode": "single", **june, "group_by": ["platform"]}
     assert values(report)[:5] == [145942.84, 4708, 470800, 30.9989039932, 3.2259205042]
     assert values(report)[5:] == [139093.31, 4854, 485400, 28.6553996704, 3.4897436836]
 
@@ -66,6 +70,23 @@ def test_markdown_table(facts):
     ]
 
 
+def test_payload_holds_the_arguments_and_keeps_nulls(facts):
+    [(payload,)] = tuples(reports.payloads(single_report(facts, "2020-01-01", "2020-01-02")))
+    assert json.loads(payload) == {
+        "meta": {"mode": "single", "start": "2020-01-01", "end": "2020-01-02", "group_by": []},
+        "data": [{"metric": metric, "value": None} for metric in ("spend", "conversions", "revenue", "CAC", "ROAS")],
+    }
+
+
+def test_payloads_read_back_as_the_comparison(spark, odd_dir):
+    records = []
+    for account, payload in tuples(reporting.kpi_records_json(spark, odd_dir).orderBy(F.asc_nulls_last("account"))):
+        data = json.loads(payload)["data"]
+        assert [record["account"] for record in data] == [account] * 5
+        records += [tuple(record.values()) for record in data]
+    assert_same_rows(records, sql_rows(odd_dir, reporting_sql.KPI_COMPARE_BY_ACCOUNT), ordered=True)
+
+
 def test_rows_after_today_count_in_neither_window(facts):
     report = compare_report(facts, date(2025, 6, 1), days=1, revenue_per_conversion=2)
     assert report.meta["anchor_date"] == date(2025, 6, 1)

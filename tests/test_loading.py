@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime
 import pytest
 
 from spendmill import CleaningRules, LandingFolder, StoredTable, fact_table, ingest, load_files, load_folder
-from spendmill.operators import loading
+from spendmill.operators import loading, redeliveries
 from spendmill.schema import FACT_COLUMNS, TABLE_SCHEMAS
 from tests.support import HEADER, Stop, export, fact, fact_frame, file_frame, frame, stopping_before_write, tuples, utc
 
@@ -78,7 +78,7 @@ def test_a_load_that_stops_while_writing_leaves_no_trace(spark, tmp_path):
 
 
 def test_a_second_trigger_lands_the_same_files_and_appends_nothing(spark, tmp_path):
-    marked = "﻿" + export("€3").replace("\n", "\r\n")
+    marked = "\ufeff" + export("€3").replace("\n", "\r\n")
     uploads = [
         (9, utc("2025-08-01 10:00:00.1"), "x", export(1)),
         (2, utc("2025-08-01 10:00:00.7"), "x", export(2)),
@@ -98,7 +98,8 @@ def test_a_second_trigger_lands_the_same_files_and_appends_nothing(spark, tmp_pa
 def test_later_runs_know_repeated_content(spark, tmp_path):
     def load(contents):
         table = fact_table(spark, f"{tmp_path}/facts")
-        return sorted(tuples(loading.load_distinct_content(file_frame(spark, contents), table, f"{tmp_path}/ledger")))
+        report = redeliveries.load_distinct_content(file_frame(spark, contents), table, f"{tmp_path}/ledger")
+        return sorted(tuples(report))
 
     # The ledger is written, the rows are not, and then this file disappears.
     with stopping_before_write(2), pytest.raises(Stop):
@@ -120,15 +121,17 @@ def test_a_correction_rewrites_only_its_own_load_and_can_be_repeated(spark, tmp_
     table.write(fact_frame(spark, [fact("2025-06-01", 1.0, source_file_name="untouched.csv")]))
     [untouched] = table.parts
     names = ("fixed.csv", "broken.csv", "emptied.csv")
-    table.write(fact_frame(spark, [fact(day, 2.0, source_file_name=name) for name in names for day in ("2025-06-01", None)]))
+    rows = [fact(day, 2.0, source_file_name=name) for name in names for day in ("2025-06-01", None)]
+    table.write(fact_frame(spark, rows))
     before = stored(spark, path)
-    files = file_frame(spark, {"fixed.csv": export(7), "broken.csv": "junk", "emptied.csv": HEADER, "new.csv": export(9)})
+    contents = {"fixed.csv": export(7), "broken.csv": "junk", "emptied.csv": HEADER, "new.csv": export(9)}
+    files = file_frame(spark, contents)
 
     with stopping_before_write(1), pytest.raises(Stop):
-        loading.reload_files(files, table)
+        redeliveries.reload_files(files, table)
     assert stored(spark, path) == before
     for _ in range(2):
-        loading.reload_files(files, table)
+        redeliveries.reload_files(files, table)
         assert stored(spark, path) == [("broken.csv", 2), ("broken.csv", 2), ("fixed.csv", 7), ("untouched.csv", 1)]
     assert untouched in table.parts
     assert tuples(table.read().where("load_date > '2025-07-02'").select("source_file_name")) == [("fixed.csv",)]

@@ -21,15 +21,15 @@ def posted(spark, texts, day: str = "2025-08-01"):
 
 
 def test_intent(spark):
-    matched = [ENGLISH, SPANISH, "ROAS vs CAC past30, previous \n30?", "COMPARAR 🙂ROAS ÚLTIMOS 30 ANTERIORES 30"]
+    matched = [ENGLISH, SPANISH, "ROAS vs CAC past30, previous\u00a0\n30?", "COMPARAR 🙂ROAS ÚLTIMOS 30 ANTERIORES 30"]
     unmatched = [
         "compare clicks last 30 vs prior 30",
         "CAC last 30 and prior 30",
         "compare CAC last 300 vs prior 30",
         *(ENGLISH.replace("CAC and ROAS", word) for word in ("cacao", "_cac", "écac", "𝐀cac", "roas2")),
-        *(SPANISH.replace("ú", letter) for letter in ("u", "ú")),
+        *(SPANISH.replace("ú", letter) for letter in ("u", "u\u0301")),
     ]
-    expected = dict.fromkeys(matched, "matched") | dict.fromkeys(unmatched, "unmatched") | {"　": "missing"}
+    expected = dict.fromkeys(matched, "matched") | dict.fromkeys(unmatched, "unmatched") | {"\u3000": "missing"}
     statuses = sorted(tuples(questions.with_intent(posted(spark, expected)).select("request_id", "status")))
     assert dict(zip(expected, (status for _, status in statuses))) == expected
 
@@ -45,7 +45,8 @@ def test_bodies_are_read_as_strict_json(spark):
 
     rng = random.Random(0)
     names = ['"question"', '"q"', '"Q"', '"end"', '"\\u0071"']
-    members = ['" a "', '"b\\n\\"c"', '""', '" "', "7", "1e999", "true", "null", '["d"]', '{"q": "e", "q": 1}', "NaN", "'f'"]
+    members = ['" a "', '"b\\n\\"c"', '""', '" "', "7", "1e999", "true", "null"]
+    members += ['["d"]', '{"q": "e", "q": 1}', "NaN", "'f'"]
     bodies = []
     for _ in range(6000):
         pairs = [f"{rng.choice(names)}: {rng.choice(members)}" for _ in range(rng.randint(0, 3))]
@@ -79,7 +80,8 @@ def test_each_matched_question_gets_a_summary_of_its_own_answer(spark, odd_dir):
     result = answering.summarize_kpi_changes(spark, odd_dir)
     expected = sql_rows(
         odd_dir,
-        f"""SELECT request_id, anchor_date, max(pct_change) FILTER (metric = 'CAC'), max(pct_change) FILTER (metric = 'ROAS')
+        f"""SELECT request_id, anchor_date,
+            max(pct_change) FILTER (metric = 'CAC'), max(pct_change) FILTER (metric = 'ROAS')
         FROM ({ANSWER_QUESTIONS}) WHERE status = 'matched' GROUP BY ALL""",
     )
     assert_same_rows(tuples(result.drop("language", "summary")), expected)

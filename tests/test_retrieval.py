@@ -20,8 +20,8 @@ LABELLED = "question string, template_id bigint"
 
 def directions(rows) -> dict[int, np.ndarray]:
     vectors = {key: np.array(embedding or [], float) for key, embedding in rows}
-    usable = {key: vector for key, vector in vectors.items() if len(vector) == 48 and 0 < np.linalg.norm(vector) < np.inf}
-    return {key: vector / np.linalg.norm(vector) for key, vector in usable.items()}
+    lengths = {key: np.linalg.norm(vector) for key, vector in vectors.items() if len(vector) == 48}
+    return {key: vectors[key] / length for key, length in lengths.items() if 0 < length < np.inf}
 
 
 def archive_directions(data_dir: str) -> dict[int, np.ndarray]:
@@ -68,7 +68,8 @@ def test_themes_are_tight_and_settled(spark, data_dir):
     assert sorted(keys) == sorted(vectors) and set(labels) <= set(range(24))
     points = np.array([vectors[key] for key in keys])
     names, labels = np.unique(labels, return_inverse=True)
-    to_centres = np.array([np.linalg.norm(points - points[labels == k].mean(axis=0), axis=1) for k in range(len(names))])
+    centres = [points[labels == label].mean(axis=0) for label in range(len(names))]
+    to_centres = np.array([np.linalg.norm(points - centre, axis=1) for centre in centres])
     np.testing.assert_allclose(distances, to_centres[labels, np.arange(len(keys))], atol=1e-5)
     assert (sizes == np.bincount(labels)[labels]).all()
     assert len({(point.tobytes(), label) for point, label in zip(points, labels)}) == len(np.unique(points, axis=0))
@@ -93,7 +94,7 @@ def test_router_is_accurate_on_later_questions(spark, data_dir, accuracy, tmp_pa
     [
         ([], [None, None, None, None]),
         ([("weekly roas", 7)], [7, 7, None, None]),
-        ([("weekly roas", 7), ("lunch menu", None), (None, 3), ("　", 3)] * 3, [7, None, None, None]),
+        ([("weekly roas", 7), ("lunch menu", None), (None, 3), ("\u3000", 3)] * 3, [7, None, None, None]),
     ],
 )
 def test_router_with_little_to_learn_from(spark, examples, expected):
@@ -119,7 +120,8 @@ def test_distilled_encoder_imitates_the_model_on_unseen_questions(spark, large_d
 
 def test_every_posted_question_and_template_is_encoded(spark, odd_dir):
     result = tuples(retrieval.encode_questions(spark, odd_dir))
-    keys = "SELECT 'question', request_id FROM ask_requests UNION ALL SELECT 'template', template_id FROM query_templates"
+    keys = """SELECT 'question', request_id FROM ask_requests
+        UNION ALL SELECT 'template', template_id FROM query_templates"""
     assert_same_rows([row[:2] for row in result], sql_rows(odd_dir, keys))
     for _, _, text, embedding in result:
         assert np.linalg.norm(embedding) == pytest.approx(1, abs=1e-5) if text else embedding is None
@@ -130,7 +132,8 @@ def test_template_answers_are_written_and_misfits_reported(spark, small_dir, tmp
     assert_same_rows(tuples(read_json(spark, f"{tmp_path}/answers_json", answers.schema)), tuples(answers))
     answered = {row[0] for row in tuples(answers)}
     unanswered = [row[0] for row in tuples(StoredTable(spark, f"{tmp_path}/unanswered_questions").read())]
-    assert sorted([*answered, *unanswered]) == sorted(key for (key,) in sql_rows(small_dir, "SELECT question_id FROM questions"))
+    asked = [key for (key,) in sql_rows(small_dir, "SELECT question_id FROM questions")]
+    assert sorted([*answered, *unanswered]) == sorted(asked)
 
 
 @pytest.mark.parametrize(

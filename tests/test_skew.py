@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from spendmill.operators.components import connected_components
 from spendmill.operators.running import with_running_totals
-from spendmill.operators.skew import Lookup, join_on
-from tests.support import assert_same_rows, frame, tuples
+from spendmill.operators.skew import Lookup, join_on, spread
+from tests.support import assert_same_rows, frame, settings, tuples
 
 
 def largest_share(rows) -> float:
@@ -25,7 +25,8 @@ def mostly_null_keys(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_salted_joins_equal_plain_ones(spark, as_if_large, mostly_null_keys, how):
     rows = mostly_null_keys.union(spark.range(100).select("id", F.lit(-1)))
-    lookup = frame(spark, "key bigint, label int", [(None, 0), (None, 1), (3, 2), *((7, label) for label in range(300))])
+    labels = [(None, 0), (None, 1), (3, 2), *((7, label) for label in range(300))]
+    lookup = frame(spark, "key bigint, label int", labels)
     assert_same_rows(tuples(Lookup(lookup, ["key"]).join(rows, how)), tuples(join_on(rows, lookup, ["key"], how)))
 
 
@@ -35,6 +36,17 @@ def test_a_hot_key_is_spread_over_the_tasks(as_if_large, mostly_null_keys):
     assert largest_share(Lookup(sizes, ["key"]).join(mostly_null_keys)) < 0.3
 
 
+def test_exact_copies_are_spread_too(spark, as_if_large):
+    copies = spark.range(6400, numPartitions=64).select((F.col("id") * 0).alias("key"))
+    assert largest_share(Lookup(copies.groupBy("key").count(), ["key"]).join(copies)) < 0.3
+
+
+def test_only_a_scan_of_few_splits_is_dealt_out(spark):
+    cores = spark.sparkContext.defaultParallelism
+    narrow, wide = (spark.range(100, numPartitions=splits) for splits in (1, cores))
+    assert spread(narrow).rdd.getNumPartitions() == cores and spread(wide) is wide
+
+
 @pytest.mark.parametrize("by", [[], ["key"]])
 def test_running_totals_equal_a_window(as_if_large, mostly_null_keys, by):
     rows, order = mostly_null_keys, [F.col("id") % 7, F.desc("id")]
@@ -44,11 +56,14 @@ def test_running_totals_equal_a_window(as_if_large, mostly_null_keys, by):
     assert largest_share(result.where("total >= 0")) < 0.5
 
 
-def test_components_of_a_long_chain_a_star_and_pairs(spark):
+@pytest.mark.parametrize("small_bytes", [0, 5000, 10**6])
+def test_components_of_a_long_chain_a_star_and_pairs(spark, small_bytes):
     names = [f"{number:04d}" for number in range(3000)]
     random.Random(0).shuffle(names)
     chain, star, loose = names[:1000], names[1000:2900], names[2900:]
     pairs = list(zip(loose[::2], loose[1::2]))
     links = [*zip(chain, chain[1:]), *((point, star[0]) for point in star), *pairs, *pairs]
-    found = connected_components(frame(spark, "a string, b string", links)).groupBy("component").agg(F.collect_list("node"))
+    with settings(spark, {"spark.spendmill.broadcastBytes": str(small_bytes)}):
+        components = connected_components(frame(spark, "a string, b string", links))
+    found = components.groupBy("component").agg(F.collect_list("node"))
     assert sorted(sorted(nodes) for _, nodes in tuples(found)) == sorted(map(sorted, [chain, star, *pairs]))

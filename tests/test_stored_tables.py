@@ -9,8 +9,9 @@ import pytest
 
 from spendmill import StoredTable, export_report, fact_table, single_report
 from spendmill.operators import upkeep
+from spendmill.operators.loaded_files import WRITES_BETWEEN_NOTES, loaded_files
 from spendmill.plans import cleaning
-from spendmill.plans.upkeep import upsert_staged_rows
+from spendmill.plans.upkeep import refresh_daily_kpis, upsert_staged_rows
 from spendmill.sources.scratch import shared_folder, work_folder
 from spendmill.sources.stored_table import ConcurrentWriteError, period_of
 from tests.odd_tables import ODD_NAMES
@@ -28,6 +29,44 @@ def test_rows_are_laid_out_by_month_and_earlier_reads_stay_valid(spark, tmp_path
     assert (reopened.version, reopened.marks, first.count()) == (2, {"job": 7}, 3)
 
 
+def test_a_table_laid_out_by_day_rewrites_only_the_days_that_change(spark, tmp_path):
+    early = [fact("2025-06-01"), fact("2025-06-02")]
+    with settings(spark, {"spark.spendmill.splitUnit": "day"}):
+        first, second = upkeep.refresh_daily(fact_frame(spark, early), str(tmp_path), []).stored.parts
+    late = fact("2025-06-02", 5.0, load_date=utc("2025-07-02"))
+    table = upkeep.refresh_daily(fact_frame(spark, [*early, late]), str(tmp_path), []).stored
+    assert first in table.parts and second not in table.parts
+    assert list(map(period_of, table.parts)) == ["2025-06-01", "2025-06-02"]
+    assert tuples(single_report(table.scan(), "2025-06-02", "2025-06-30").rows)[0] == ("spend", 15)
+
+
+def test_gathering_rewrites_only_scattered_months(spark, tmp_path):
+    table = fact_table(spark, str(tmp_path))
+    for days in (["2025-05-01", "2025-06-01"], ["2025-06-02"], ["2025-06-02"]):
+        table.write(fact_frame(spark, map(fact, days)))
+    before, may = tuples(table.read()), table.parts_at(1)[0]
+    for _ in range(2):
+        upkeep.gather_parts(table, max_parts=2)
+    assert (table.version, len(table.parts), len(table.unused_folders())) == (4, 2, 3) and may in table.parts
+    assert_same_rows(tuples(table.read()), before)
+
+
+def test_loaded_files_are_known_without_reading_old_rows(spark, tmp_path):
+    def names() -> set[str]:
+        return {name for name, _ in tuples(loaded_files(table))}
+
+    table = fact_table(spark, str(tmp_path))
+    for number in range(WRITES_BETWEEN_NOTES):
+        table.write(fact_frame(spark, [fact(day, source_file_name=f"{number}.csv") for day in ("2025-06-01", None)]))
+    everything = {f"{number}.csv" for number in range(WRITES_BETWEEN_NOTES)}
+    assert names() == everything
+
+    newest = table.write(fact_frame(spark, [fact(None, source_file_name="new.csv")]), replacing=table.parts_at(1))
+    assert names() == everything - {"0.csv"} | {"new.csv"}
+    assert set(loaded_files(table).inputFiles()) & set(table.read().inputFiles()) == set(newest.inputFiles())
+    assert {part for _, part in tuples(loaded_files(table))} == set(table.parts)
+
+
 def test_of_two_writers_the_later_is_refused(spark, tmp_path):
     one, other = fact_table(spark, str(tmp_path)), fact_table(spark, str(tmp_path))
     one.write(fact_frame(spark, [fact("2025-06-01")]))
@@ -66,6 +105,11 @@ def test_a_stopped_or_repeated_refresh_counts_nothing_twice(spark, tmp_path):
     assert june in table.stored.parts
 
 
+def test_a_refresh_without_later_loads_keeps_all_rows(spark, tmp_path):
+    fact_frame(spark, [fact("2025-06-01")]).write.parquet(f"{tmp_path}/ads_spend.parquet")
+    assert tuples(refresh_daily_kpis(spark, str(tmp_path)).select("action")) == [("kept",)]
+
+
 def test_merging_the_same_changes_again_leaves_the_same_figures(spark, small_dir, tmp_path):
     first, second = (upsert_staged_rows(spark, small_dir, str(tmp_path)) for _ in range(2))
     assert_same_rows(tuples(second.drop("action")), tuples(first.drop("action")))
@@ -75,10 +119,12 @@ def test_merging_the_same_changes_again_leaves_the_same_figures(spark, small_dir
 
 
 def test_quarantine_holds_each_damaged_record_once_as_it_came(spark, small_dir, tmp_path):
-    lost = sum(count for (count,) in tuples(cleaning.coercion_loss_report(spark, small_dir, str(tmp_path)).select("lost")))
+    report = cleaning.coercion_loss_report(spark, small_dir, str(tmp_path))
+    lost = sum(count for (count,) in tuples(report.select("lost")))
     quarantined = tuples(StoredTable(spark, f"{tmp_path}/quarantine").read())
     records = {row[:-1] for row in quarantined}
-    assert len(records) == len(quarantined) and records < set(tuples(spark.read.parquet(f"{small_dir}/staged_rows.parquet")))
+    assert len(records) == len(quarantined)
+    assert records < set(tuples(spark.read.parquet(f"{small_dir}/staged_rows.parquet")))
     assert sum(len(row[-1]) for row in quarantined) == lost > 0
 
 

@@ -25,20 +25,24 @@ def in_and_out_of_ansi_mode(request, spark):
 
 def test_money(spark):
     amounts = {"$1,234.50": 1234.5, " 1,234.50 USD": 1234.5, "12,50 €": 1250, "1e5": 15, ".5": 0.5, "7.": 7, "-$ 3": -3}
-    bracketed = {"($1,234.50)": -1234.5, " (5)\n": -5, "(5\n)": -5, "($-5)": -5, "$(5)": 5, "(5": 5, "(0)": 0}
+    bracketed = {"($1,234.50)": -1234.5, "\u00a0(5)\n": -5, "(5\n)": -5, "($-5)": -5, "$(5)": 5, "(5": 5, "(0)": 0}
     junk = dict.fromkeys(["12-34", "1.2.3", "1,234-", "--5", "-", ".", "-.", "()", "", "N/A", "1.#IND", "１２", None])
     check(spark, values.parse_money, amounts | bracketed | junk)
 
 
 def test_counts(spark):
-    plain = {"1": 1, " 12\t": 12, "1e3": 1000, "-7": -7, "+4": 4, "1.": 1, ".6": 1, "0" * 50 + "9": 9, "0e999999999999": 0}
-    halves = {"2.5": 2, "3.5": 4, "-2.5": -2, "25E-1": 2, "2.5" + "0" * 30 + "1": 3, "3.4" + "9" * 30: 3, "1e-99999999999": 0}
-    limits = {str(2**63 - 1): 2**63 - 1, str(-(2**63)): -(2**63), f"{-(2**63)}.5": -(2**63), f"{2**53 + 1}.0": 2**53 + 1}
-    junk = dict.fromkeys(["1,234", "1_000", "0x10", "3d", "True", "N/A", "nan", "", ".", "e5", " 12", "１２", None])
+    plain = {"1": 1, " 12\t": 12, "1e3": 1000, "-7": -7, "+4": 4, "1.": 1, ".6": 1}
+    plain |= {"0" * 50 + "9": 9, "0e999999999999": 0}
+    halves = {"2.5": 2, "3.5": 4, "-2.5": -2, "25E-1": 2}
+    halves |= {"2.5" + "0" * 30 + "1": 3, "3.4" + "9" * 30: 3, "1e-99999999999": 0}
+    limits = {str(2**63 - 1): 2**63 - 1, str(-(2**63)): -(2**63)}
+    limits |= {f"{-(2**63)}.5": -(2**63), f"{2**53 + 1}.0": 2**53 + 1}
+    junk = dict.fromkeys(["1,234", "1_000", "0x10", "3d", "True", "N/A", "nan", "", ".", "e5", "\u00a012", "１２", None])
     too_large = dict.fromkeys(["inf", " -Infinity ", "1e19", "1e999999999999", str(2**63), f"{2**63 - 1}.5"])
     cases = plain | halves | limits | junk | too_large
     check(spark, values.parse_count, cases)
-    check(spark, lambda text: values.count_overflows(text, values.parse_count(text)), {t: t in too_large for t in cases})
+    overflows = {text: text in too_large for text in cases}
+    check(spark, lambda text: values.count_overflows(text, values.parse_count(text)), overflows)
 
 
 def test_counts_from_random_text(spark):
@@ -54,14 +58,16 @@ def test_counts_from_random_text(spark):
 
 
 def test_names(spark):
-    cases = {"  Two  Words ": "Two  Words", "\t x　\n": "x", "​x": "​x", " NA ": "NA", "  ": "", "na": "na"}
+    cases = {"  Two  Words ": "Two  Words", "\t\u00a0x\u3000\n": "x", "\u200bx": "\u200bx"}
+    cases |= {" NA ": "NA", "  ": "", "na": "na"}
     check(spark, values.clean_name, cases | dict.fromkeys([None, "", *values.MISSING_TOKENS]))
     check(spark, lambda text: values.clean_name(text, tokens=["?"]), {"NA": "NA", "?": None})
 
 
 def test_dates(spark, far_from_utc):
     day = date(2025, 3, 9)
-    fitting = dict.fromkeys(["2025-03-09", "2025-3-9", "2025-03-09 02:30:00", "2025/3/09", "03/9/2025", "20250309"], day)
+    shapes = ["2025-03-09", "2025-3-9", "2025-03-09 02:30:00", "2025/3/09", "03/9/2025", "20250309"]
+    fitting = dict.fromkeys(shapes, day)
     limits = {"1678-01-01": date(1678, 1, 1), "2261-12-31": date(2261, 12, 31), "2024-02-29": date(2024, 2, 29)}
     unreal = ["1677-12-31", "2262-01-01", "2025-02-29", "13/01/2025", "2025-03-09 24:00:00", "2025-00-10"]
     misshapen = [" 2025-03-09", "2025-03-09\n", "2025-03-09T02:30:00", "2025-03", "2025039", "junk", "", None]
@@ -73,14 +79,15 @@ def test_dates(spark, far_from_utc):
 
 def test_utc_calendar_ignores_the_session_zone(spark, far_from_utc):
     instant = utc("2025-03-09 02:30:59.999")
-    check(spark, dates.utc_day, {instant: date(2025, 3, 9), utc("1969-12-31 23:59:59.5"): date(1969, 12, 31)}, "timestamp")
+    days = {instant: date(2025, 3, 9), utc("1969-12-31 23:59:59.5"): date(1969, 12, 31)}
+    check(spark, dates.utc_day, days, "timestamp")
     check(spark, dates.utc_hour, {instant: utc("2025-03-09 02:00")}, "timestamp")
     check(spark, file_names.landed_name, {instant: "ads_spend_20250309_023059.csv"}, "timestamp")
 
 
 def test_file_names(spark):
-    safe = {"a\\nb\tc.CsV": "abc.csv", 'x/ñ <1>:"|?*\\.csv': "x/ 1.csv", " a.CSV ": "a.CSV", "\\én": "n", "é": "", None: None}
-    check(spark, file_names.safe_name, safe)
+    safe = {"a\\nb\tc.CsV": "abc.csv", 'x/ñ <1>:"|?*\\.csv': "x/ 1.csv", " a.CSV ": "a.CSV", "\\én": "n", "é": ""}
+    check(spark, file_names.safe_name, safe | {None: None})
     taken = {"a.CSV": True, ".csv": True, "a.csv\n": False, "sub/a.csv": False, "a_csv": False, "a.csv.part": False}
     check(spark, file_names.is_top_level_csv, taken)
 
@@ -88,7 +95,8 @@ def test_file_names(spark):
 def test_numbers_round_as_python_does(spark):
     rng = random.Random(0)
     numbers = [2.675, -7.005, 0.125, 0.005, 0.00005, -0.00005, -1e-9, 0.0, 999.99996, 1000.0]
-    numbers += [rng.randrange(-(10**digits), 10**digits, 5) / 10 ** rng.randint(3, 6) for digits in list(range(1, 15)) * 300]
+    for digits in list(range(1, 15)) * 300:
+        numbers.append(rng.randrange(-(10**digits), 10**digits, 5) / 10 ** rng.randint(3, 6))
     check(spark, formatting.display_number, {x: f"{x:,.{4 if abs(x) < 1000 else 2}f}" for x in numbers}, "double")
     check(spark, formatting.signed_percent, {x: f"{x:+.2%}" for x in numbers} | {None: None}, "double")
     check(spark, formatting.signed_percent, {-0.0: "+0.00%"}, "double")
@@ -98,6 +106,8 @@ def test_sums_are_exact_and_pass_64_bits(spark):
     rng = random.Random(0)
     amounts = [Decimal(rng.randint(-(10**9), 10**11)).scaleb(-rng.choice([2, 4, 6])) for _ in range(5000)]
     counts = [rng.choice([2**63 - 1, -(2**63), rng.randint(-5, 2**62)]) for _ in amounts]
-    rows = frame(spark, "spend double, conversions bigint", [*zip(map(float, amounts), counts), (None, None)]).repartition(7)
-    [sums] = tuples(rows.agg(*measures.exact_sums(rows)))
-    assert tuple(map(Fraction, sums)) == (sum(amounts), sum(counts))
+    figures = [*zip(map(float, amounts), counts), (None, None)]
+    rows = frame(spark, "spend double, conversions bigint", figures).repartition(7)
+    for summed in (rows, rows.groupBy(F.col("conversions") % 9).agg(*measures.partial_sums(rows))):
+        [sums] = tuples(summed.agg(*measures.exact_sums(summed)))
+        assert tuple(map(Fraction, sums)) == (sum(amounts), sum(counts))
