@@ -103,11 +103,26 @@ def name_variants(facts: DataFrame) -> DataFrame:
 
 
 def missing_days(facts: DataFrame, today: date) -> DataFrame:
-    """The runs of days that a campaign lacks between two days, up to today, that it has."""
-    days = facts.where(F.col("date") <= today).select(*CAMPAIGN, "date").distinct()
-    day_before = F.lag("date").over(Window.partitionBy(*CAMPAIGN).orderBy("date"))
-    gaps = days.select(*CAMPAIGN, F.date_add(day_before, 1).alias("gap_start"), F.date_sub("date", 1).alias("gap_end"))
-    return gaps.withColumn("missing_days", F.datediff("gap_end", "gap_start") + 1).where("missing_days > 0")
+    """The runs of days that a campaign lacks between two days, up to today, that it has.
+
+    Each block of 64 days is reduced to one number with a bit per day, so that a row per block is shuffled, not per day.
+    """
+    blocks = (
+        facts.where(F.col("date") <= today)
+        .withColumn("bit", F.pmod(F.unix_date("date"), F.lit(64)))
+        .groupBy(*CAMPAIGN, F.date_sub("date", "bit").alias("block"))
+        .agg(F.expr("bit_or(shiftleft(1L, bit)) AS bits"))
+        .withColumn("bits", F.expr("filter(sequence(0, 63), bit -> getbit(bits, bit) = 1)"))
+        .withColumn("days", F.transform("bits", lambda bit: F.date_add("block", bit)))
+    )
+    before_block = F.lag(F.array_max("days")).over(Window.partitionBy(*CAMPAIGN).orderBy("block"))
+    return (
+        blocks.withColumn("days_before", F.array_prepend("days", before_block))
+        .selectExpr(*CAMPAIGN, "inline(arrays_zip(days_before, days)) AS (earlier, later)")
+        .selectExpr(*CAMPAIGN, "date_add(earlier, 1) AS gap_start", "date_sub(later, 1) AS gap_end")
+        .withColumn("missing_days", F.datediff("gap_end", "gap_start") + 1)
+        .where("missing_days > 0")
+    )
 
 
 def arrival_lags(facts: DataFrame, late_after_days: int = 7) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from spendmill.functions.dates import DATE_FORMATS, date_shape, parse_date
 from spendmill.functions.values import MISSING_TOKENS, clean_name, count_overflows, is_missing, parse_count, parse_money
-from spendmill.operators.skew import Lookup
-from spendmill.schema import COUNTS, FIELDS, FIGURES
+from spendmill.operators.skew import Lookup, join_on
+from spendmill.schema import COUNTS, FIELDS, FIGURES, FILE_NAME
 
 # The fields in which text can fail to give a value.
 PARSED_FIELDS = ("date", *FIGURES)
@@ -73,9 +73,9 @@ def date_in_file_shape() -> Column:
 
 def dates_per_file(staged: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """Each staged row's date under the format that the first date of its file shows."""
-    rows = with_date_shapes(staged.select("row_id", "source_file_name", "date"), "row_id", rules)
+    rows = with_date_shapes(staged.select("row_id", FILE_NAME, "date"), "row_id", rules)
     rows = clean(rows, ["date"], rules)
-    shapes = Lookup(rows.groupBy("source_file_name").agg(first_date_shape()), ["source_file_name"])
+    shapes = Lookup(rows.groupBy(FILE_NAME).agg(first_date_shape()), [FILE_NAME])
     shape_name = F.try_element_at(F.lit(list(rules.date_formats)), "file_shape")
     return shapes.join(rows).select("row_id", shape_name.alias("file_shape"), date_in_file_shape().alias("date"))
 
@@ -100,31 +100,26 @@ def loss_report(staged: DataFrame, quarantined: DataFrame, rules: CleaningRules
 
     `quarantined` is the result of `records_with_losses`, which spares parsing all records a second time.
     """
-    is_input = F.col("lost_fields").isNull()
-
-    def tally(field: str) -> Column:
-        return F.struct(
-            F.lit(field).alias("field"),
-            F.count_if(is_input).alias("row_count"),
-            F.count_if(is_input & is_missing(F.col(field), rules.missing_tokens)).alias("missing"),
-            F.count_if(F.array_contains("lost_fields", field)).alias("lost"),
-            F.min_by(field, F.when(F.array_contains("lost_fields", field), F.col("row_id"))).alias("first_lost"),
-        )
-
+    keys = [FILE_NAME, "field"]
+    missing = [F.count_if(is_missing(F.col(field), rules.missing_tokens)).alias(field) for field in PARSED_FIELDS]
     tallies = (
-        staged.unionByName(quarantined, allowMissingColumns=True)
-        .groupBy("source_file_name")
-        .agg(F.array(*map(tally, PARSED_FIELDS)).alias("tallies"))
-        .select("source_file_name", F.inline("tallies"))
+        staged.groupBy(FILE_NAME)
+        .agg(F.count("*").alias("row_count"), *missing)
+        .unpivot([FILE_NAME, "row_count"], PARSED_FIELDS, "field", "missing")
+    )
+    losses = (
+        quarantined.unpivot([FILE_NAME, "row_id", "lost_fields"], PARSED_FIELDS, "field", "text")
+        .where("array_contains(lost_fields, field)")
+        .groupBy(*keys)
+        .agg(F.count("*").alias("lost"), F.min_by("text", "row_id").alias("first_lost"))
     )
-    present = F.col("row_count") - F.col("missing")
-    return tallies.select(
-        "source_file_name",
-        "field",
+    present, lost = F.col("row_count") - F.col("missing"), F.zeroifnull("lost")
+    return join_on(tallies, losses, keys, "left").select(
+        *keys,
         "row_count",
         "missing",
-        (present - F.col("lost")).alias("parsed"),
-        "lost",
-        F.try_divide("lost", present).alias("loss_rate"),
+        (present - lost).alias("parsed"),
+        lost.alias("lost"),
+        F.try_divide(lost, present).alias("loss_rate"),
         "first_lost",
     )

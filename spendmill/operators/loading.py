@@ -50,7 +50,7 @@ class Inbox:
         """The files that are (semi) or are not (anti) among the paths. Of a folder, no others are opened."""
         if self._folder:
             return self._folder.read(paths.join(self.listing, how, where))
-        return paths.join(spread(self.listing, "file_path"), how, where)
+        return paths.join(spread(self.listing), how, where)
 
     def with_skipped(self, report: DataFrame) -> DataFrame:
         """Add a row for each known file to a report on the new ones."""

@@ -31,11 +31,8 @@ class KeyedTable:
         action = F.when(F.col("created_in") > since, "inserted").when(F.col("changed_in") > since, "updated")
         return self.stored.read().select(*self._columns, action.otherwise("kept").alias("action"))
 
-    def upsert(self, changes: DataFrame, newest_by: Sequence[str] = ()) -> DataFrame:
-        """Let each change replace its key's whole row, unless that is greater in the `newest_by` columns.
-
-        Returns the rewritten months.
-        """
+    def upsert(self, changes: DataFrame, newest_by: Sequence[str] = ()) -> None:
+        """Let each change replace its key's whole row, unless that is greater in the `newest_by` columns."""
         newest_first = Window.partitionBy(F.xxhash64(*self._keys), *self._keys)
         newest_first = newest_first.orderBy(*map(F.desc, (*newest_by, "changed_in")))
 
@@ -44,9 +41,9 @@ class KeyedTable:
             ranked = pairs.withColumns({"created_in": created_in, "_rank": F.row_number().over(newest_first)})
             return ranked.where("_rank = 1")
 
-        return self._merge(changes, keep_newest)
+        self._merge(changes, keep_newest)
 
-    def accumulate(self, changes: DataFrame, marks: Mapping[str, int]) -> DataFrame:
+    def accumulate(self, changes: DataFrame, marks: Mapping[str, int]) -> None:
         """Add the changes' values to those stored. This must not be repeated, so `marks` records that it was done."""
 
         def add_up(pairs: DataFrame) -> DataFrame:
@@ -56,18 +53,18 @@ class KeyedTable:
                 F.max("changed_in").alias("changed_in"),
             )
 
-        return self._merge(changes, add_up, marks)
+        self._merge(changes, add_up, marks)
 
     def _merge(
         self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], marks: Mapping[str, int] | None = None
-    ) -> DataFrame:
+    ) -> None:
         version = F.lit(self.stored.version + 1)
         changes = changes.select(*self._columns, version.alias("created_in"), version.alias("changed_in"))
-        if not self.stored.parts:
-            return self.stored.write(changes, marks=marks)
-        changes = freeze(changes)
+        if self.stored.parts:
+            changes = freeze(changes)
         parts = self.stored.parts_for(changes)
-        return self.stored.write(combine(self.stored.read(parts).unionByName(changes)), replacing=parts, marks=marks)
+        merged = combine(self.stored.read(parts).unionByName(changes)) if parts else changes
+        self.stored.write(merged, replacing=parts, marks=marks)
 
 
 def by_key(rows: DataFrame, keys: Sequence[str]) -> GroupedData:

@@ -19,7 +19,7 @@ def trailing_sums(daily: DataFrame, by: Sequence[str], days: int, lag: int = 0,
     Spark adds up a sliding frame anew for every row, so this takes the difference of two running totals instead, which
     is exact because they are totals of whole numbers.
     """
-    by_day = Window.partitionBy(*by).orderBy(F.unix_date("date"))
+    by_day = Window.partitionBy(F.xxhash64(*by), *by).orderBy(F.unix_date("date"))
     to_end, before_start = (by_day.rangeBetween(Window.unboundedPreceding, -back) for back in (lag, lag + days))
 
     def add(value: Column) -> Column:

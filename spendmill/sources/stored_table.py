@@ -28,6 +28,7 @@ PERIOD_COLUMNS = {"date_month": month_of, "date_day": F.to_date}
 
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 _ADOPTED = "adopted"
+_LANES = 8
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -133,9 +134,7 @@ class StoredTable:
         write = f"write_id={unique_name()}"
         laid_out = rows.to(self.schema).withColumn(self._period_column, self._period())
         if split_by := self._state["split_by"]:
-            # Rebalancing splits a large period over many tasks and gathers small ones into few files.
-            laid_out = laid_out.hint("rebalance", self._period_column)
-            laid_out = laid_out.sortWithinPartitions(self._period_column, split_by)
+            laid_out = _balanced(laid_out, self._period_column, split_by)
         laid_out.write.partitionBy(self._period_column).parquet(f"{self.path}/data/{write}")
 
         added = self._written_parts(write)
@@ -172,6 +171,25 @@ def period_of(part: str) -> str:
     return part.rpartition("=")[2]
 
 
+def in_same_months(parts: Collection[str], others: Collection[str]) -> list[str]:
+    """Those of the parts that lie in a month in which one of the others does, be they days or months."""
+
+    def month(part: str) -> str:
+        return period_of(part).rpartition("-")[0]
+
+    months = set(map(month, others))
+    return [part for part in parts if month(part) in months]
+
+
+def _balanced(rows: DataFrame, period: str, day: str) -> DataFrame:
+    """Arrange rows for writing, so that a busy period is shared by many tasks and quiet ones make few files.
+
+    Each period is dealt into a few lanes, which Spark then splits further or merges by their measured size.
+    """
+    lanes = rows.withColumn("_lane", F.pmod(F.hash(F.spark_partition_id(), day), F.lit(_LANES)))
+    return lanes.hint("rebalance", period, "_lane").drop("_lane").sortWithinPartitions(period, day)
+
+
 def _period_name(period: Column) -> Column:
     return F.coalesce(period.cast("string"), F.lit(_UNDATED))
 

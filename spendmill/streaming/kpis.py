@@ -18,8 +18,7 @@ from spendmill.operators.merging import KeyedTable
 from spendmill.operators.restatements import NEWEST_ROW, current_rows
 from spendmill.operators.upkeep import daily_sums, daily_table
 from spendmill.schema import COMPARISON_SCHEMA, FACT_KEY, FACT_SCHEMA
-from spendmill.sources.scratch import freeze
-from spendmill.sources.stored_table import StoredTable
+from spendmill.sources.stored_table import StoredTable, in_same_months
 from spendmill.streaming.runner import drain, unwritten
 
 
@@ -75,8 +74,11 @@ def keep_restated_kpis(facts: DataFrame, state_dir: str, by: Sequence[str]) -> D
     monthly = StoredTable.open_or_create(spark, f"{state_dir}/monthly", monthly_kpis(facts).schema, split_by="month")
 
     def restate(rows: DataFrame, _: int) -> None:
-        corrected = freeze(monthly_kpis(current.upsert(current_rows(rows), newest_by=NEWEST_ROW)))
-        monthly.write(corrected, replacing=monthly.parts_for(corrected))
+        before = set(current.stored.parts)
+        current.upsert(current_rows(rows), newest_by=NEWEST_ROW)
+        touched = set(current.stored.parts) - before
+        whole_months = current.stored.read(in_same_months(current.stored.parts, touched))
+        monthly.write(monthly_kpis(whole_months), replacing=in_same_months(monthly.parts, touched))
 
     drain(facts, restate, f"{state_dir}/checkpoint")
     return monthly.read()

@@ -13,7 +13,17 @@ from spendmill.plans.answering_sql import QUESTION_INTENT
 from spendmill.plans.cleaning_sql import CLEAN_STAGED_ROWS
 from spendmill.plans.loading_sql import LOAD_LANDING_FILES
 from spendmill.streaming.loading import load_arrivals
-from tests.support import assert_same_rows, export, sql_rows, stopping_before_write, tuples
+from tests.support import (
+    assert_same_rows,
+    export,
+    fact,
+    fact_frame,
+    settings,
+    sql_rows,
+    stopping_before_write,
+    tuples,
+    utc,
+)
 
 STREAMED_TABLES = {
     streams.stream_load_landing: "landing_files",
@@ -73,6 +83,15 @@ SIDE_OUTPUTS = {
 }
 
 
+def test_a_restated_day_leaves_the_rest_of_its_month_in_the_kpis(spark, tmp_path):
+    deliveries = [[fact("2025-06-01"), fact("2025-06-02")], [fact("2025-06-02", 5.0, load_date=utc("2025-07-02"))]]
+    with settings(spark, {"spark.spendmill.splitUnit": "day"}):
+        for rows in deliveries:
+            fact_frame(spark, rows).write.parquet(f"{tmp_path}/ads_spend.parquet", mode="append")
+            result = streams.stream_restated_kpis(spark, str(tmp_path), f"{tmp_path}/work")
+    assert tuples(result.select("key_count", "spend")) == [(2, 15)]
+
+
 def test_a_watched_folder_loads_each_file_once(spark, tmp_path):
     landing = tmp_path / "landing"
     (landing / "held").mkdir(parents=True)
