@@ -26,19 +26,15 @@ _LOW_BITS = 20
 
 
 def exact_sums(
-    rows: DataFrame,
-    figures: Sequence[str] = SUMMED,
-    where: Column | None = None,
-    prefix: str = "",
-    add: Callable[[Column], Column] = F.sum,
+    rows: DataFrame, figures: Sequence[str] = SUMMED, where: Column | None = None, prefix: str = ""
 ) -> list[Column]:
     """Aggregates that sum the figures of `rows` as decimals, spend to the millionth. A sum of nothing is null.
 
-    The figures may be fact columns, `partial_sums` or the decimals of an earlier step. `add` may sum over a window.
+    The figures may be fact columns, `partial_sums` or the decimals of an earlier step.
     """
 
     def total(value: Column) -> Column:
-        return add(value if where is None else F.when(where, value))
+        return F.sum(value if where is None else F.when(where, value))
 
     def exact_sum(name: str) -> Column:
         if isinstance(rows.schema[name].dataType, DecimalType):
@@ -60,6 +56,14 @@ def partial_sums(rows: DataFrame, figures: Sequence[str] = SUMMED) -> list[Colum
     return sums
 
 
+def reported_sum(rows: DataFrame, name: str, add: Callable[[Column], Column] = lambda half: half) -> Column:
+    """One of the `partial_sums`, summed further by `add`, in its `reported` type without a decimal on the way."""
+    high, low = map(add, _halves(rows, name))
+    if name == "spend":
+        return (high * 1e6 + low) / 1e6
+    return F.try_add(F.try_multiply(high, F.lit(2**_LOW_BITS)), low)
+
+
 def _halves(rows: DataFrame, name: str) -> tuple[Column, Column]:
     """A figure as two whole numbers: units and millionths of money, or the high and low bits of a count."""
     if isinstance(rows.schema[name].dataType, StructType):

@@ -31,7 +31,7 @@ class QuestionRouter:
     model: PipelineModel
 
     @classmethod
-    def train(cls, labelled: DataFrame, vocabulary_size: int = 4096, passes: int = 25) -> Self:
+    def train(cls, labelled: DataFrame, vocabulary_size: int = 1024, passes: int = 20) -> Self:
         """Learn from rows with a `question` and its `template_id`. Without any, the router suggests nothing."""
         answer = F.coalesce(F.col("template_id").cast("string"), F.lit(_NO_TEMPLATE))
         examples = with_terms(labelled.where(strip(F.col("question")) != ""), "question")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendmill.functions.measures import exact_sums, in_cents, kpis, ratio, reported
+from spendmill.functions.measures import SUMMED, exact_sums, in_cents, kpis, ratio, reported, reported_sum
 from spendmill.operators import periods
 from spendmill.operators.periods import WINDOW_DAYS, Windows
 from spendmill.operators.running import with_running_totals
@@ -96,11 +96,12 @@ def cac_anomalies(
     A day without conversions is judged as if it had one. Baselines with few conversions are too noisy and are skipped.
     """
     daily = periods.subtotals(periods.dated(facts), [*CAMPAIGN, "date"])
+    own = [reported_sum(daily, name).alias(name) for name in SUMMED]
     baseline = trailing_sums(daily, CAMPAIGN, days, lag=1, prefix="baseline_")
-    with_baseline = daily.select(*CAMPAIGN, "date", *exact_sums(daily, add=lambda own: own), *baseline)
+    with_baseline = daily.select(*CAMPAIGN, "date", *own, *baseline)
     is_usable = (F.col("baseline_conversions") >= min_conversions) & (F.col("baseline_spend") > 0)
     judged = with_baseline.where(is_usable & F.col("conversions").isNotNull()).select(
-        *CAMPAIGN, "date", reported("spend"), reported("conversions"), kpis("baseline_")["CAC"].alias("baseline_cac")
+        *CAMPAIGN, "date", *SUMMED, kpis("baseline_")["CAC"].alias("baseline_cac")
     )
     times_baseline = ratio(F.col("spend"), F.col("baseline_cac")) / F.greatest("conversions", F.lit(1))
     return judged.withColumn("ratio", times_baseline).where(F.round("ratio", 9) > threshold)

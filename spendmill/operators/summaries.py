@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendmill.functions.formatting import fixed, percent
+from spendmill.functions.formatting import fixed, percent, signed_percent
 from spendmill.functions.intent import mentions
 from spendmill.functions.measures import kpis, relative_change
 from spendmill.operators.questions import anchored
@@ -25,6 +25,7 @@ class _Phrases:
     unknown: str
     better: str
     worse: str
+    cause: str
 
 
 _PHRASES = {
@@ -34,8 +35,9 @@ _PHRASES = {
         fell="fell %1$s to %2$s",
         held="held at %2$s",
         unknown="cannot be compared",
-        better="Conversions became cheaper, so the same spend returns more.",
-        worse="Conversions became more expensive, so the same spend returns less.",
+        better="Efficiency improved",
+        worse="Efficiency worsened",
+        cause="%s, as conversions changed by %s while spend changed by %s.",
     ),
     "es": _Phrases(
         sentence="En los 30 días hasta el %s, frente a los 30 anteriores, el CAC %s y el ROAS %s.",
@@ -43,8 +45,9 @@ _PHRASES = {
         fell="bajó un %1$s hasta %2$s",
         held="se mantuvo en %2$s",
         unknown="no se puede comparar",
-        better="Las conversiones se abarataron, así que el mismo gasto rinde más.",
-        worse="Las conversiones se encarecieron, así que el mismo gasto rinde menos.",
+        better="La eficiencia mejoró",
+        worse="La eficiencia empeoró",
+        cause="%s, pues las conversiones variaron un %s y el gasto un %s.",
     ),
 }
 
@@ -59,7 +62,7 @@ def summarize(requests: DataFrame, facts: DataFrame) -> DataFrame:
     """
     asked, sums = anchored(requests, facts)
     current, previous, figures = kpis(), kpis("previous_"), {}
-    for metric in ("CAC", "ROAS"):
+    for metric in ("spend", "conversions", "CAC", "ROAS"):
         name, change = metric.lower(), relative_change(current[metric], previous[metric])
         figures |= {name: current[metric], f"previous_{name}": previous[metric], f"{name}_change": change}
     texts = sums.withColumns(figures).select("anchor_date", *figures)
@@ -100,5 +103,7 @@ def _summary(phrases: _Phrases) -> Column:
     facts = F.format_string(phrases.sentence, F.col("anchor_date").cast("string"), movement("cac"), movement("roas"))
     # Refunds can make CAC negative, and then its change says nothing about efficiency.
     cost_change = F.when((F.col("cac") > 0) & (F.col("previous_cac") > 0), F.col("cac_change"))
-    is_cheaper, is_dearer = cost_change <= -_VISIBLE_CHANGE, cost_change >= _VISIBLE_CHANGE
-    return F.concat_ws(" ", facts, F.when(is_cheaper, phrases.better).when(is_dearer, phrases.worse))
+    verdict = F.when(cost_change < 0, phrases.better).otherwise(phrases.worse)
+    changes = [signed_percent(F.col(f"{name}_change")) for name in ("conversions", "spend")]
+    cause = F.when(F.abs(cost_change) >= _VISIBLE_CHANGE, F.format_string(phrases.cause, verdict, *changes))
+    return F.concat_ws(" ", facts, cause)

@@ -7,7 +7,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendmill.functions.dates import month_of, utc_day
-from spendmill.functions.measures import SUMMED, exact_sums, kpi_columns, kpis, metric_rows, relative_change
+from spendmill.functions.measures import (
+    SUMMED,
+    exact_sums,
+    kpi_columns,
+    kpis,
+    metric_rows,
+    relative_change,
+    reported_sum,
+)
 from spendmill.operators import periods
 from spendmill.operators.periods import WINDOW_DAYS
 from spendmill.sources.scratch import freeze
@@ -22,12 +30,14 @@ def trailing_sums(daily: DataFrame, by: Sequence[str], days: int, lag: int = 0,
     by_day = Window.partitionBy(F.xxhash64(*by), *by).orderBy(F.unix_date("date"))
     to_end, before_start = (by_day.rangeBetween(Window.unboundedPreceding, -back) for back in (lag, lag + days))
 
-    def add(value: Column) -> Column:
-        total, count = F.sum(value), F.count(value)
-        has_values = count.over(to_end) > count.over(before_start)
-        return F.when(has_values, total.over(to_end) - F.coalesce(total.over(before_start), F.lit(0)))
+    def in_window(aggregate: Column) -> Column:
+        return aggregate.over(to_end) - F.coalesce(aggregate.over(before_start), F.lit(0))
 
-    return exact_sums(daily, prefix=prefix, add=add)
+    def trailing_sum(name: str) -> Column:
+        has_values = in_window(F.count(reported_sum(daily, name))) > 0
+        return F.when(has_values, reported_sum(daily, name, add=lambda half: in_window(F.sum(half))))
+
+    return [trailing_sum(name).alias(prefix + name) for name in SUMMED]
 
 
 def rolling_comparison(facts: DataFrame, by: Sequence[str], today: date, days: int = WINDOW_DAYS) -> DataFrame:

@@ -16,6 +16,9 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site costs about a millisecond per column operation.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Repeated loads and micro-batches then reuse their generated code instead of compiling it again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

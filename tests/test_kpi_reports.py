@@ -10,6 +10,7 @@ from spendmill import compare_report, kpi_report, single_report
 from spendmill.operators import reports
 from spendmill.operators.periods import Windows
 from spendmill.plans import reporting, reporting_sql
+from spendmill.sources.datasets import read_facts
 from tests.support import assert_same_rows, fact, fact_frame, sql_rows, tuples
 
 TODAY = date(2025, 8, 30)
@@ -87,6 +88,21 @@ def test_payloads_read_back_as_the_comparison(spark, odd_dir):
     assert_same_rows(records, sql_rows(odd_dir, reporting_sql.KPI_COMPARE_BY_ACCOUNT), ordered=True)
 
 
+def test_a_comparison_is_two_single_reports_whatever_the_order_of_rows(spark, odd_dir):
+    facts = read_facts(spark, odd_dir)
+    shuffled = facts.repartition(7).sortWithinPartitions(F.rand(1))
+    _, current, previous, _ = zip(*tuples(compare_report(shuffled, date(2025, 7, 20), days=10).rows))
+    for found, days in ((current, ("2025-07-11", "2025-07-20")), (previous, ("2025-07-01", "2025-07-10"))):
+        assert list(found) == [value for _, value in tuples(single_report(facts, *days).rows)]
+
+
+def test_groups_add_up_to_the_total(spark, odd_dir):
+    july = (read_facts(spark, odd_dir), "2025-07-01", "2025-07-31")
+    by_group = values(single_report(*july, group_by="account,device"))
+    added_up = [sum(filter(None, by_group[place::5])) for place in range(3)]
+    assert added_up == pytest.approx(values(single_report(*july))[:3], rel=1e-12)
+
+
 def test_rows_after_today_count_in_neither_window(facts):
     report = compare_report(facts, date(2025, 6, 1), days=1, revenue_per_conversion=2)
     assert report.meta["anchor_date"] == date(2025, 6, 1)

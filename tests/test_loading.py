@@ -3,6 +3,7 @@
 from datetime import UTC, date, datetime
 
 import pytest
+from pyspark import TaskContext
 
 from spendmill import CleaningRules, LandingFolder, StoredTable, fact_table, ingest, load_files, load_folder
 from spendmill.operators import loading, redeliveries
@@ -95,6 +96,21 @@ def test_a_second_trigger_lands_the_same_files_and_appends_nothing(spark, tmp_pa
         assert stored(spark, path) == [("ads_spend_20250801_100000.csv", 3)]
 
 
+def test_tasks_that_fail_midway_land_and_load_nothing_twice(spark, tmp_path):
+    def fail_after_the_last_row(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("This stands for a lost executor")
+
+    rows = [(f"{number}.csv", export(number)) for number in range(20)]
+    files = frame(spark, "file_name string, content string", rows).repartition(3)
+    folder, path = LandingFolder(spark, tmp_path / "landing"), f"{tmp_path}/facts"
+    assert folder.write(files.mapInArrow(fail_after_the_last_row, files.schema)).count() == 20
+    landed = folder.read(folder.listing())
+    load_files(landed.mapInArrow(fail_after_the_last_row, landed.schema), fact_table(spark, path))
+    assert stored(spark, path) == sorted((f"{number}.csv", number) for number in range(20))
+
+
 def test_later_runs_know_repeated_content(spark, tmp_path):
     def load(contents):
         table = fact_table(spark, f"{tmp_path}/facts")

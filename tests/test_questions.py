@@ -66,9 +66,11 @@ def test_summaries_follow_the_figures_and_the_language(spark):
     cheaper = [fact("2025-06-30", 100.0, 5), fact("2025-05-31", 100.0, 4)]
     assert summarize(cheaper, [ENGLISH, SPANISH, "lunch?"]) == [
         "In the 30 days to 2025-06-30, compared with the 30 days before, CAC fell 20.00% to 20.00 and "
-        "ROAS rose 25.00% to 5.00. Conversions became cheaper, so the same spend returns more.",
+        "ROAS rose 25.00% to 5.00. "
+        "Efficiency improved, as conversions changed by +25.00% while spend changed by +0.00%.",
         "En los 30 días hasta el 2025-06-30, frente a los 30 anteriores, el CAC bajó un 20.00% hasta 20.00 y "
-        "el ROAS subió un 25.00% hasta 5.00. Las conversiones se abarataron, así que el mismo gasto rinde más.",
+        "el ROAS subió un 25.00% hasta 5.00. "
+        "La eficiencia mejoró, pues las conversiones variaron un +25.00% y el gasto un +0.00%.",
     ]
     [steady] = summarize([fact("2025-06-30"), fact("2025-05-31")], [ENGLISH])
     assert steady.endswith("CAC held at 10.00 and ROAS held at 10.00.")
