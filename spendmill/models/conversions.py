@@ -16,6 +16,9 @@ from spendmill.sources.scratch import freeze
 # group's own record weighs as much as the assumption that it is no different from the rest.
 _LEVELS = ((("device",), 50), (("country",), 50), (("platform",), 50), (CAMPAIGN, 5))
 
+# No row weighs more than this many expected conversions, so one huge campaign cannot set its country's factor.
+_MAX_EVIDENCE = 300
+
 
 @dataclass(frozen=True)
 class ConversionModel:
@@ -31,10 +34,11 @@ class ConversionModel:
     @classmethod
     def fit(cls, training: DataFrame) -> Self:
         """Learn from rows, or sums of rows, with the dimensions, clicks and conversions."""
-        conversions = F.sum(F.col("conversions").cast("double"))
-        model = cls(training.agg(F.try_divide(conversions, F.sum("clicks"))).first()[0] or 0.0)
+        conversions, predicted = F.col("conversions").cast("double"), F.col("predicted")
+        model = cls(training.agg(F.try_divide(F.sum(conversions), F.sum("clicks"))).first()[0] or 0.0)
+        weight = _MAX_EVIDENCE / (_MAX_EVIDENCE + predicted)
         for keys, prior in _LEVELS:
-            factor = (conversions + prior) / (F.sum("predicted") + prior)
+            factor = (F.sum(weight * conversions) + prior) / (F.sum(weight * predicted) + prior)
             factors = Lookup(model.predict(training).groupBy(*keys).agg(factor.alias("factor")), keys)
             model = cls(model.rate, (*model.factors, factors))
         return model

@@ -3,13 +3,14 @@
 from datetime import date, timedelta
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendmill.functions.measures import ratio, reported
+from spendmill.functions.measures import SUMMED, ratio, reported
 from spendmill.operators import periods
 
-_FIGURES = ("spend", "conversions")
+# A day above this many times the platform's median day, as after a runaway bid or repeated loads, counts as that much.
+_OUTLIER_FACTOR = 3
 
 
 def forecast(facts: DataFrame, learn_until: date, days: int = 14, weeks: int = 8, memory: float = 0.6) -> DataFrame:
@@ -22,6 +23,7 @@ def forecast(facts: DataFrame, learn_until: date, days: int = 14, weeks: int = 8
     training = facts.where(F.col("platform").isNotNull() & (F.col("date") <= learn_until))
     # Older rows fall into one group without an age, which only keeps a platform that has gone quiet in the forecast.
     daily = periods.totals(training, ["platform", F.when(age < 7 * weeks, age).alias("age")])
+    daily = daily.withColumns({figure: _without_outliers(figure) for figure in SUMMED})
 
     week = F.floor(F.col("age") / 7).cast("int")
     level, slope = (F.get(F.lit(weights.tolist()), week) for weights in _line_weights(weeks, memory))
@@ -29,14 +31,14 @@ def forecast(facts: DataFrame, learn_until: date, days: int = 14, weeks: int = 8
     weight = level + 0.5 * slope * F.ceil(ahead / 7)
 
     def predicted(figure: str) -> Column:
-        value = F.when(F.col("age").isNotNull(), F.greatest(F.col(figure).cast("double"), F.lit(0.0)))
+        value = F.col(figure)
         share = ratio(F.sum(F.when((F.col("age") + ahead) % 7 == 0, value)), F.sum(value))
         return F.greatest(F.sum(value * weight) * share, F.lit(0.0)).alias(f"forecast_{figure}")
 
     return (
         daily.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(days))))
         .groupBy("platform", F.date_add(F.lit(learn_until), ahead).alias("date"))
-        .agg(*map(predicted, _FIGURES))
+        .agg(*map(predicted, SUMMED))
         .withColumn("forecast_cac", ratio(F.col("forecast_spend"), F.col("forecast_conversions")))
     )
 
@@ -45,11 +47,18 @@ def backtest(facts: DataFrame, learn_until: date, days: int = 14) -> DataFrame:
     """The forecast made on `learn_until`, beside the actual_spend and actual_conversions of the days that followed."""
     keys = ["platform", "date"]
     later = periods.dated_between(facts, learn_until + timedelta(1), learn_until + timedelta(days))
-    actual = [F.zeroifnull(reported(figure)).alias(f"actual_{figure}") for figure in _FIGURES]
+    actual = [F.zeroifnull(reported(figure)).alias(f"actual_{figure}") for figure in SUMMED]
     both = forecast(facts, learn_until, days).join(periods.totals(later, keys), keys, "left")
     return both.select(*keys, *actual, "forecast_spend", "forecast_conversions", "forecast_cac")
 
 
+def _without_outliers(figure: str) -> Column:
+    """A recent day's sum, kept between zero and the outlier limit. Null for the group of older rows."""
+    value = F.when(F.col("age").isNotNull(), F.greatest(F.col(figure).cast("double"), F.lit(0.0)))
+    median = F.median(F.when(value > 0, value)).over(Window.partitionBy("platform"))
+    return F.when(value > _OUTLIER_FACTOR * median, _OUTLIER_FACTOR * median).otherwise(value)
+
+
 def _line_weights(weeks: int, memory: float) -> np.ndarray:
     """How much each past week's total, newest first, adds to the line's present level and to its weekly slope.
 
