@@ -19,12 +19,27 @@ _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _BYTE_ORDER_MARK = r"(?:\A\uFEFF)?+"
 _BLANK_LINES = r"(?:[ \t]*+[\r\n])*+(?![ \t]*+\z)"
 
+# A pattern can count steps but not characters, so `pieces` walks through unquoted text in steps of this many.
+_STEP = 32
+
 
 def records(text: Column) -> Column:
     """All records, header included, without byte order mark or blank lines. An unclosed quote runs to the end."""
     return F.regexp_extract_all(text, F.lit(rf"\G{_BYTE_ORDER_MARK}{_BLANK_LINES}({_RECORD})"), 1)
 
 
+def pieces(text: Column, size: int) -> Column:
+    """Cut a text between records into pieces of up to about `size` characters, looking at nothing but its quotes.
+
+    The first piece holds the first record. Each later one starts with the line break that ended the record before it.
+    """
+    quote = rf'(?:(?<![^,\r\n])|(?<=\A\uFEFF))"{_INSIDE_QUOTES}"?+|"'
+    stretch = rf'(?:(?>[^"]{{1,{_STEP}}})|{quote}){{1,{max(1, size // _STEP)}}}+'
+    rest_of_record = rf'(?:(?>[^"\r\n]+)|{quote})*+'
+    cut = F.regexp_extract_all(text, F.lit(rf"\G(?:\A﻿?+[ \t\r\n]*+)?{stretch}{rest_of_record}"), 0)
+    return F.when(F.octet_length(text) > size, cut).otherwise(F.array(text))
+
+
 def first_record(text: Column) -> Column:
     """The first record, or the empty string if there is none."""
     return F.regexp_extract(text, rf"\A{_BYTE_ORDER_MARK}{_BLANK_LINES}({_RECORD})", 1)

@@ -46,18 +46,18 @@ def clean_with_overflow(raw: DataFrame, fields: Sequence[str], rules: CleaningRu
     return cleaned.withColumn("overflow", F.array_max(overflows)).drop("_written")
 
 
-def clean_for_load(raw: DataFrame, position: str, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
+def clean_for_load(raw: DataFrame, position: Column, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """Clean all ten fields, and add the overflow flag and the date shapes by which a whole file is judged."""
     return clean_with_overflow(with_date_shapes(raw, position, rules), FIELDS, rules)
 
 
-def with_date_shapes(raw: DataFrame, position: str, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
+def with_date_shapes(raw: DataFrame, position: Column, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """Before `date` is cleaned, note what `first_date_shape` and `date_in_file_shape` need to know about its text.
 
     `shape` is its format's number, counted from 1. `date_position` is the row's position, unless the date is missing.
     """
     text = F.col("date")
-    date_position = F.when(~is_missing(text, rules.missing_tokens), F.col(position))
+    date_position = F.when(~is_missing(text, rules.missing_tokens), position)
     return raw.withColumns({"shape": date_shape(text, rules.date_formats), "date_position": date_position})
 
 
@@ -73,7 +73,7 @@ def date_in_file_shape() -> Column:
 
 def dates_per_file(staged: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """Each staged row's date under the format that the first date of its file shows."""
-    rows = with_date_shapes(staged.select("row_id", FILE_NAME, "date"), "row_id", rules)
+    rows = with_date_shapes(staged.select("row_id", FILE_NAME, "date"), F.col("row_id"), rules)
     rows = clean(rows, ["date"], rules)
     shapes = Lookup(rows.groupBy(FILE_NAME).agg(first_date_shape()), [FILE_NAME])
     shape_name = F.try_element_at(F.lit(list(rules.date_formats)), "file_shape")

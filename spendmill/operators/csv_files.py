@@ -1,6 +1,6 @@
 """Read a table of landed files (file_path, content), each by its own header, into records of ten text fields."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendmill.functions import csv_text
@@ -11,7 +11,11 @@ from spendmill.operators.skew import Lookup, task_count
 from spendmill.schema import FIELDS
 from spendmill.sources.scratch import freeze
 
-RECORDS_PER_CHUNK = 2000
+# A file is dealt out to tasks in pieces of about this many characters.
+PIECE_SIZE = 2**17
+
+# The columns of `split_files` that order a file's records.
+POSITION = ("offset", "piece_no", "index")
 
 
 def csv_files(files: DataFrame) -> DataFrame:
@@ -40,32 +44,40 @@ def header_report(files: DataFrame) -> DataFrame:
 
 
 def split_files(files: DataFrame) -> DataFrame:
-    """One row per record: file_name, record_no, the ten fields as text, and any `problem` that spoils its file.
+    """One row per record: file_name, its `POSITION`, the ten fields as text, and any `problem` that spoils its file.
 
-    A file without records, or without a usable header, gives one row with a null record_no. If a large file comes in
-    pieces (see `LandingFolder.read`), its record_no still rises in file order, but with gaps between the pieces.
+    A file or piece without records, or without a usable header, gives one row with a null index.
     """
-    record = F.col("record")
+    record, records = F.col("record"), csv_text.records(F.col("piece"))
+    after_header = F.slice(records, F.when(F.col("piece_no") == 0, 2).otherwise(1), F.octet_length("piece"))
     problem = F.coalesce(
         "header_problem",
         F.when(csv_text.ends_inside_quotes(record), "a quote never closes"),
         F.when(F.size("cells") > F.col("width"), "a record has more fields than the header"),
     )
-    picked = [f"nullif(get(cells, positions[{index}]), '') AS {field}" for index, field in enumerate(FIELDS)]
+    picked = [f"nullif(get(cells, columns[{index}]), '') AS {field}" for index, field in enumerate(FIELDS)]
     return (
-        _chunks(files)
-        .select("*", F.posexplode_outer("chunk").alias("index", "record"))
+        _pieces(files)
+        .select("*", F.posexplode_outer(after_header).alias("index", "record"))
         .withColumn("cells", csv_text.fields(record))
         .withColumn("problem", problem)
-        .selectExpr("file_name", "records_before + index + 1 AS record_no", *picked, "problem")
+        .selectExpr("file_name", *POSITION, *picked, "problem")
     )
 
 
 def sound_records(files: DataFrame) -> DataFrame:
-    """The records of all well-formed files. A malformed file gives none, and does not affect the others."""
-    records = freeze(split_files(csv_files(files)))
-    spoiled = Lookup(records.where(F.col("problem").isNotNull()).select("file_name").distinct(), ["file_name"])
-    return spoiled.join(records.where(F.col("record_no").isNotNull()).drop("problem"), "anti")
+    """The records of all well-formed files, each with its record_no. A malformed file gives none."""
+    records, piece = freeze(split_files(csv_files(files))), ["file_name", "offset", "piece_no"]
+    in_file = Window.partitionBy("file_name")
+    earlier = F.sum("records").over(in_file.orderBy(*piece)) - F.col("records")
+    sound_pieces = (
+        records.groupBy(*piece)
+        .agg(F.count("index").alias("records"), F.count("problem").alias("problems"))
+        .select(*piece, earlier.alias("earlier"), F.sum("problems").over(in_file).alias("problems"))
+        .where("problems = 0")
+    )
+    numbered = Lookup(sound_pieces, piece).join(records.where("index IS NOT NULL"))
+    return numbered.selectExpr("file_name", "earlier + index + 1 AS record_no", *FIELDS)
 
 
 def piece_offset(files: DataFrame) -> Column:
@@ -77,36 +89,32 @@ def _header_names(header: Column) -> Column:
     return F.transform(csv_text.fields(header), strip)
 
 
-def _chunks(files: DataFrame) -> DataFrame:
-    """Check each header, and deal the records out in chunks, so that all tasks share the work on a large file.
+def _pieces(files: DataFrame) -> DataFrame:
+    """Check each header, and deal the text out in pieces, so that all tasks share the work on a large file.
 
-    With each chunk go the header's `width` and the `positions` at which it has the ten fields.
+    With each piece go the header's `width` and the `columns` in which it has the ten fields.
     """
-    records, names, required = F.col("records"), F.col("names"), array_literal(FIELDS)
-    header, missing = F.get(records, 0), F.array_join(F.array_except(required, names), ", ")
+    content, header, names, required = F.col("content"), F.col("header"), F.col("names"), array_literal(FIELDS)
+    missing = F.array_join(F.array_except(required, names), ", ")
     header_problem = (
-        F.when(records.isNull(), "the file cannot be read")
-        .when(header.isNull(), "the file has no header")
+        F.when(content.isNull(), "the file cannot be read")
+        .when(header == "", "the file has no header")
         .when(csv_text.ends_inside_quotes(header), "a quote never closes")
         .when(missing != "", F.concat(F.lit("the header lacks "), missing))
     )
-    positions = F.transform(required, lambda field: F.array_position(names, field).cast("int") - 1)
-    has_records = F.col("header_problem").isNull() & (F.size(records) > 1)
-    starts = F.sequence(F.lit(2), F.size(records), F.lit(RECORDS_PER_CHUNK))
-    chunks = F.when(has_records, F.transform(starts, lambda start: F.slice(records, start, RECORDS_PER_CHUNK)))
-    records_before = piece_offset(files) + F.zeroifnull("chunk_no") * RECORDS_PER_CHUNK
+    columns = F.transform(required, lambda field: F.array_position(names, field).cast("int") - 1)
+    pieces = F.when(F.col("header_problem").isNull(), csv_text.pieces(content, PIECE_SIZE))
     return (
-        files.withColumn("records", csv_text.records(F.col("content")))
+        files.withColumns({"offset": piece_offset(files), "header": csv_text.first_record(content)})
         .withColumn("names", _header_names(header))
-        .withColumns({"header_problem": header_problem, "width": F.size(names), "positions": positions})
-        .select("*", F.posexplode_outer(chunks).alias("chunk_no", "chunk"))
+        .withColumns({"header_problem": header_problem, "width": F.size(names), "columns": columns})
         .select(
             F.col("file_path").alias("file_name"),
-            records_before.alias("records_before"),
+            "offset",
             "header_problem",
             "width",
-            "positions",
-            "chunk",
+            "columns",
+            F.posexplode_outer(pieces).alias("piece_no", "piece"),
         )
-        .repartition(task_count(files), "file_name", "records_before")
+        .repartition(task_count(files), "file_name", "offset", "piece_no")
     )

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from spendmill.functions.measures import SUMMED, reported
 from spendmill.operators import cleaning, periods
 from spendmill.operators.cleaning import STANDARD_RULES, CleaningRules
-from spendmill.operators.csv_files import csv_files, split_files
+from spendmill.operators.csv_files import POSITION, csv_files, split_files
 from spendmill.operators.loaded_files import loaded_files
 from spendmill.operators.running import with_running_totals
-from spendmill.operators.skew import Lookup, spread
+from spendmill.operators.skew import Lookup
 from spendmill.schema import FACT_COLUMNS, FACT_SCHEMA, FILE_NAME
 from spendmill.sources.landing import LandingFolder
 from spendmill.sources.scratch import freeze
@@ -48,9 +48,8 @@ class Inbox:
 
     def contents(self, paths: Lookup, how: str, where: Column | None = None) -> DataFrame:
         """The files that are (semi) or are not (anti) among the paths. Of a folder, no others are opened."""
-        if self._folder:
-            return self._folder.read(paths.join(self.listing, how, where))
-        return paths.join(spread(self.listing), how, where)
+        chosen = paths.join(self.listing, how, where)
+        return self._folder.read(chosen) if self._folder else chosen
 
     def with_skipped(self, report: DataFrame) -> DataFrame:
         """Add a row for each known file to a report on the new ones."""
@@ -86,15 +85,15 @@ class Load:
 def read_delivery(files: DataFrame, rules: CleaningRules = STANDARD_RULES) -> Delivery:
     """Parse and clean the files once. One bad record rejects its whole file, and only that file."""
     records = split_files(files).withColumnRenamed("file_name", FILE_NAME)
-    records = freeze(cleaning.clean_for_load(records, "record_no", rules))
+    records = freeze(cleaning.clean_for_load(records, F.struct(*POSITION), rules))
     error = F.coalesce(F.min("problem"), F.when(F.bool_or("overflow"), "a count is too large to store"))
     verdicts = records.groupBy(FILE_NAME).agg(
-        error.alias("error"), F.count("record_no").alias("record_count"), cleaning.first_date_shape()
+        error.alias("error"), F.count("index").alias("record_count"), cleaning.first_date_shape()
     )
     verdicts = Lookup(verdicts, [FILE_NAME])
 
     is_sound = F.col("error").isNull()
-    rows = verdicts.join(records.where("record_no IS NOT NULL"), where=is_sound)
+    rows = verdicts.join(records.where("index IS NOT NULL"), where=is_sound)
     report = verdicts.rows.select(
         FILE_NAME,
         F.when(is_sound, "INSERTED").otherwise("ERROR").alias("status"),

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendmill.sources.scratch import freeze
+from spendmill.operators.skew import Lookup
 from spendmill.sources.stored_table import StoredTable
 
 
@@ -60,11 +60,17 @@ class KeyedTable:
     ) -> None:
         version = F.lit(self.stored.version + 1)
         changes = changes.select(*self._columns, version.alias("created_in"), version.alias("changed_in"))
-        if self.stored.parts:
-            changes = freeze(changes)
-        parts = self.stored.parts_for(changes)
-        merged = combine(self.stored.read(parts).unionByName(changes)) if parts else changes
-        self.stored.write(merged, replacing=parts, marks=marks)
+        if not self.stored.parts:
+            self.stored.write(changes, marks=marks)
+            return
+
+        changed = Lookup(changes, self._keys)
+        parts = self.stored.parts_for(changed.rows)
+        stored, untouched = self.stored.read(parts), None
+        if changed.is_small:
+            # The stored rows that no change touches can then be copied over without a shuffle.
+            stored, untouched = changed.join(stored, "semi"), changed.join(stored, "anti")
+        self.stored.write(combine(stored.unionByName(changed.rows)), replacing=parts, keeping=untouched, marks=marks)
 
 
 def by_key(rows: DataFrame, keys: Sequence[str]) -> GroupedData:

@@ -63,7 +63,7 @@ def reload_files(files: Files, table: StoredTable, rules: CleaningRules = STANDA
     parts = dict(outcomes.join(loaded).groupBy("fact_part").agg(F.bool_or(is_replaced)).collect())
     outdated = {part for part, is_outdated in parts.items() if is_outdated}
     other_rows = outcomes.join(table.read(outdated), "anti", where=is_replaced)
-    rewritten = table.write(other_rows.unionByName(delivery.stamped()), replacing=outdated)
+    rewritten = table.write(delivery.stamped(), replacing=outdated, keeping=other_rows)
     return _before_and_after(outcomes, table.read(parts), rewritten.unionByName(table.read(set(parts) - outdated)))
 
 

@@ -30,7 +30,7 @@ class Lookup:
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self.rows = freeze(rows)
         self.keys = list(keys)
-        self._is_small = is_small(self.rows)
+        self.is_small = is_small(self.rows)
 
     def join(self, rows: DataFrame, how: str = "inner", where: Column | None = None) -> DataFrame:
         """Join `rows` (inner, left, semi or anti) to the lookup, or to the part of it that meets `where`.
@@ -39,7 +39,7 @@ class Lookup:
         a number of salts, and repeats its rows for all salts of the other side's hot keys.
         """
         lookup = self.rows if where is None else self.rows.where(where)
-        if self._is_small:
+        if self.is_small:
             return join_on(rows, F.broadcast(lookup), self.keys, how)
 
         salts = []

@@ -128,14 +128,20 @@ class StoredTable:
         return rows.withColumns({self._period_column: self._period(), "part": F.lit(_ADOPTED)})
 
     def write(
-        self, rows: DataFrame, replacing: Collection[str] = (), marks: Mapping[str, int] | None = None
+        self,
+        rows: DataFrame,
+        replacing: Collection[str] = (),
+        keeping: DataFrame | None = None,
+        marks: Mapping[str, int] | None = None,
     ) -> DataFrame:
-        """In one step add the rows, retire the parts that they replace and set marks. Returns the rows as stored."""
+        """In one step add the rows, retire the parts that they replace and set marks. Returns what was written.
+
+        `keeping` are rows of the replaced parts that stay. They are laid out already, so they are not shuffled again.
+        """
+        if keeping is not None and _ADOPTED in replacing:
+            rows, keeping = rows.to(self.schema).unionByName(keeping), None
         write = f"write_id={unique_name()}"
-        laid_out = rows.to(self.schema).withColumn(self._period_column, self._period())
-        if split_by := self._state["split_by"]:
-            laid_out = _balanced(laid_out, self._period_column, split_by)
-        laid_out.write.partitionBy(self._period_column).parquet(f"{self.path}/data/{write}")
+        self._laid_out(rows, keeping).write.partitionBy(self._period_column).parquet(f"{self.path}/data/{write}")
 
         added = self._written_parts(write)
         state = self._state | {
@@ -152,6 +158,20 @@ class StoredTable:
         on_disk = {part for write in self._folder.names("data") for part in self._written_parts(write)}
         return [f"{self.path}/data/{part}" for part in sorted(on_disk - set(self.parts))]
 
+    def _laid_out(self, rows: DataFrame, keeping: DataFrame | None) -> DataFrame:
+        """Arrange rows for writing, so that a busy period is shared by many tasks and quiet ones make few files.
+
+        Each period is dealt into a few lanes, which Spark then splits further or merges by their measured size.
+        """
+        period, day = self._period_column, self._state["split_by"]
+        rows = rows.to(self.schema).withColumn(period, self._period())
+        if day:
+            lanes = rows.withColumn("_lane", F.pmod(F.hash(F.spark_partition_id(), day), F.lit(_LANES)))
+            rows = lanes.hint("rebalance", period, "_lane").drop("_lane")
+        if keeping is not None:
+            rows = rows.unionByName(keeping.withColumn(period, self._period()))
+        return rows.sortWithinPartitions(period, day) if day else rows
+
     def _written_parts(self, write: str) -> list[str]:
         return [f"{write}/{period}" for period in self._folder.names(f"data/{write}")]
 
@@ -181,15 +201,6 @@ def in_same_months(parts: Collection[str], others: Collection[str]) -> list[str]
     return [part for part in parts if month(part) in months]
 
 
-def _balanced(rows: DataFrame, period: str, day: str) -> DataFrame:
-    """Arrange rows for writing, so that a busy period is shared by many tasks and quiet ones make few files.
-
-    Each period is dealt into a few lanes, which Spark then splits further or merges by their measured size.
-    """
-    lanes = rows.withColumn("_lane", F.pmod(F.hash(F.spark_partition_id(), day), F.lit(_LANES)))
-    return lanes.hint("rebalance", period, "_lane").drop("_lane").sortWithinPartitions(period, day)
-
-
 def _period_name(period: Column) -> Column:
     return F.coalesce(period.cast("string"), F.lit(_UNDATED))
 

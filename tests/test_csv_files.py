@@ -32,12 +32,27 @@ def test_random_text_splits_as_in_python(spark):
     assert split == list(map(python_records, closed))
 
 
+def test_pieces_of_random_text_hold_the_same_records(spark):
+    rng = random.Random(0)
+    parts = ['"', '"', '""', ",", ",", "\n", "\r", "\r\n", " ", "\ufeff", "🚀", "a" * 30]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 40))) for _ in range(4000)]
+    pieces = evaluate(spark, lambda text: csv_text.pieces(text, 8), texts)
+    assert list(map("".join, pieces)) == texts and sum(map(len, pieces)) > 2 * len(texts)
+    found = evaluate(spark, lambda cut: F.flatten(F.transform(cut, csv_text.records)), pieces, "array<string>")
+    assert found == evaluate(spark, csv_text.records, texts)
+
+
 def test_a_huge_field_is_read_whole(spark):
     name = 'line "one",\n' * 200_000
     content = f'{HEADER}\n2025-06-01,"{name.replace('"', '""')}"'
     assert tuples(csv_files.sound_records(file_frame(spark, {"a.csv": content})).select("platform")) == [(name,)]
 
 
+def test_the_header_is_found_after_any_number_of_blank_lines(spark):
+    files = file_frame(spark, {"a.csv": " \n" * csv_files.PIECE_SIZE + export(7)})
+    assert tuples(csv_files.sound_records(files).select("record_no", "spend")) == [(1, "7")]
+
+
 def test_fields_are_matched_by_name(spark):
     content = '\ufeff"spend", date ,note,' + HEADER + '\r\n5,2025-06-01,"a, b",ignored,Search\r\n'
     [record] = tuples(csv_files.sound_records(file_frame(spark, {"a.csv": content})))

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from spendmill.models.encoders import DistilledEncoder
 from spendmill.models.routing import QuestionRouter
-from spendmill.operators import neighbors, templates
-from spendmill.plans import retrieval
+from spendmill.operators import neighbors, template_search, templates
+from spendmill.plans import retrieval, retrieval_sql
 from spendmill.schema import TABLE_SCHEMAS
 from spendmill.sources.datasets import read_table
 from spendmill.sources.exports import read_json
@@ -112,7 +112,7 @@ def test_distilled_encoder_imitates_the_model_on_unseen_questions(spark, large_d
     true, found = archive_directions(large_dir), directions(tuples(encoded.select("question_id", "embedding")))
     assert np.mean([true[key] @ vector for key, vector in found.items() if key in true]) >= 0.9
     by_model, by_imitation = (
-        dict(tuples(templates.match_by_vector(rows, library).where("accepted").select("question_id", "template_id")))
+        dict(row[:2] for row in tuples(template_search.match_by_vector(rows, library).where("accepted")))
         for rows in (unseen, encoded)
     )
     assert np.mean([by_imitation.get(key) == template for key, template in by_model.items()]) >= 0.85
@@ -127,6 +127,18 @@ def test_every_posted_question_and_template_is_encoded(spark, odd_dir):
         assert np.linalg.norm(embedding) == pytest.approx(1, abs=1e-5) if text else embedding is None
 
 
+@pytest.mark.parametrize(
+    ("match", "sql"),
+    [
+        pytest.param(template_search.match_by_vector, retrieval_sql.MATCH_TEMPLATES_BY_VECTOR, id="vector"),
+        pytest.param(template_search.match_by_words, retrieval_sql.MATCH_TEMPLATES_BY_WORDS, id="words"),
+    ],
+)
+def test_a_library_of_several_blocks_gives_the_same_matches(spark, odd_dir, match, sql):
+    archive, library = read_table(spark, odd_dir, "questions"), read_table(spark, odd_dir, "query_templates")
+    assert_same_rows(tuples(match(archive, library, block_size=13)), sql_rows(odd_dir, sql))
+
+
 def test_template_answers_are_written_and_misfits_reported(spark, small_dir, tmp_path):
     answers = retrieval.answer_questions_by_template(spark, small_dir, str(tmp_path))
     assert_same_rows(tuples(read_json(spark, f"{tmp_path}/answers_json", answers.schema)), tuples(answers))
