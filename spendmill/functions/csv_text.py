@@ -36,7 +36,8 @@ def pieces(text: Column, size: int) -> Column:
     quote = rf'(?:(?<![^,\r\n])|(?<=\A\uFEFF))"{_INSIDE_QUOTES}"?+|"'
     stretch = rf'(?:(?>[^"]{{1,{_STEP}}})|{quote}){{1,{max(1, size // _STEP)}}}+'
     rest_of_record = rf'(?:(?>[^"\r\n]+)|{quote})*+'
-    cut = F.regexp_extract_all(text, F.lit(rf"\G(?:\A﻿?+[ \t\r\n]*+)?{stretch}{rest_of_record}"), 0)
+    lead_in = rf"(?:\A{_BYTE_ORDER_MARK}{_BLANK_LINES})?"
+    cut = F.regexp_extract_all(text, F.lit(rf"\G{lead_in}{stretch}{rest_of_record}"), 0)
     return F.when(F.octet_length(text) > size, cut).otherwise(F.array(text))
 
 

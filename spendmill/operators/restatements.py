@@ -32,6 +32,7 @@ def current_table(spark: SparkSession, path: str, facts: DataFrame) -> KeyedTabl
 
 def merge_staged(staged: DataFrame, table: KeyedTable, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """Let the latest staged record of each key replace the table's row, and return the raw records without a date."""
+    # Unless frozen, the parsers would be copied into the filter and the grouping that follow.
     cleaned = freeze(clean(spread(staged, "row_id"), FIELDS, rules))
     table.upsert(greatest_per_key(periods.dated(cleaned), FACT_KEY, ["landed_at", "row_id"]))
     return undated_records(staged, rules)

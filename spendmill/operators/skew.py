@@ -50,7 +50,8 @@ class Lookup:
         if how == "inner" and (salt_count := _salt_count(self.rows, self.keys)) is not None:
             lookup, rows = _salted(lookup, rows, salt_count, "_right_salt")
             salts.append("_right_salt")
-        return join_on(rows, lookup, self.keys + salts, how).drop(*salts)
+        # Without the hint, Spark might still broadcast a side on the strength of a wrong estimate of its size.
+        return join_on(rows, lookup.hint("merge"), self.keys + salts, how).drop(*salts)
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

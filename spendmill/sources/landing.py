@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from spendmill.functions import csv_text
 from spendmill.sources.scratch import freeze
 
-PIECE_BYTES = 32 * 2**20
+# Parsing takes about ten times a piece's size in memory, and this much still fits Spark's default heap.
+PIECE_BYTES = 4 * 2**20
 
 # A piece outgrows PIECE_BYTES only by its last record. One of this size has a runaway quote and counts as unreadable.
 _MAX_PIECE_BYTES = 2**30
@@ -90,9 +91,9 @@ class LandingFolder:
 
         in_file = Window.partitionBy("file_path").orderBy("cut")
         cuts = self._record_starts(large).withColumn("next_cut", F.lead("cut").over(in_file))
-        heads = self._read_lines(cuts, F.lit(0), F.least("cut", F.lit(_HEADER_BYTES)))
-        heads = heads.select(*cuts.columns, csv_text.first_record(F.col("text")).alias("header"))
-        pieces = self._read_lines(heads, F.col("cut"), F.coalesce("next_cut", "size_bytes"))
+        heads = self._read_lines(large, F.lit(0), F.lit(_HEADER_BYTES))
+        headers = heads.select("file_path", csv_text.first_record(F.col("text")).alias("header"))
+        pieces = self._read_lines(cuts.join(headers, "file_path"), F.col("cut"), F.coalesce("next_cut", "size_bytes"))
         content = F.when(F.col("cut") == 0, F.col("text")).otherwise(F.concat("header", F.lit("\n"), "text"))
         return whole.unionByName(pieces.select("file_path", "offset", content.alias("content")))
 

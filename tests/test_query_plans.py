@@ -8,6 +8,7 @@ import pytest
 
 from spendmill import fact_table, single_report
 from spendmill.operators import restatements
+from spendmill.operators.skew import Lookup
 from spendmill.plans import answering, cleaning, loading, reporting
 from spendmill.sources.datasets import read_facts
 from tests.support import fact, fact_frame, settings
@@ -40,6 +41,13 @@ def test_history_takes_one_shuffle_and_one_sort(spark, small_dir):
     assert plan.count("Exchange") == 1 and plan.count("Sort ") == 1
 
 
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(1600, True), (1599, False)])
+def test_a_lookup_is_broadcast_by_its_measured_size_alone(spark, limit, is_broadcast):
+    with settings(spark, {"spark.spendmill.broadcastBytes": str(limit)}):
+        joined = Lookup(spark.range(100), ["id"]).join(spark.range(10))
+    assert ("Broadcast" in plan_of(joined)) == is_broadcast
+
+
 def test_rankings_are_cut_before_their_shuffle(spark, small_dir):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(reporting.top_campaigns_by_roas(spark, small_dir)))
 
