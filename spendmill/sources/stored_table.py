@@ -13,6 +13,7 @@ after later writes.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Collection, Mapping
 from typing import Self
 
@@ -42,10 +43,9 @@ class StoredTable:
         self.spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.path
-        versions = self._folder.names("versions")
-        if not versions:
+        if not (versions := _version_count(self._folder)):
             raise FileNotFoundError(f"There is no table at {path}")
-        self._state = json.loads(self._folder.read_text(f"versions/{versions[-1]}"))
+        self._state = json.loads(self._folder.read_text(_version_file(versions - 1)))
         self._period_column = self._state["period_column"]
         self.schema = StructType.fromJson(self._state["schema"])
 
@@ -209,6 +209,14 @@ def _version_file(version: int) -> str:
     return f"versions/{version:010d}.json"
 
 
+def _version_count(folder: Folder) -> int:
+    """Versions are numbered without gaps, so bisection counts them without listing years of frequent loads."""
+    limit = 1
+    while folder.has(_version_file(limit)):
+        limit *= 2
+    return bisect_left(range(limit), True, key=lambda version: not folder.has(_version_file(version)))
+
+
 def _record(folder: Folder, state: dict) -> None:
     try:
         folder.create_text(_version_file(state["version"]), json.dumps(state))

@@ -67,6 +67,13 @@ def test_loaded_files_are_known_without_reading_old_rows(spark, tmp_path):
     assert {part for _, part in tuples(loaded_files(table))} == set(table.parts)
 
 
+def test_a_table_is_always_opened_at_its_last_version(spark, tmp_path):
+    table = StoredTable.open_or_create(spark, str(tmp_path), "id bigint")
+    for version in range(10):
+        assert StoredTable(spark, str(tmp_path)).version == version
+        table.write(spark.range(1, numPartitions=1))
+
+
 def test_of_two_writers_the_later_is_refused(spark, tmp_path):
     one, other = fact_table(spark, str(tmp_path)), fact_table(spark, str(tmp_path))
     one.write(fact_frame(spark, [fact("2025-06-01")]))
