@@ -1,30 +1,28 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendmill.operators.skew import Lookup, is_small
+from spendmill.operators.skew import Lookup
 from spendmill.sources.scratch import freeze
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For each node of the links (a, b) between different names: `node`, and `component`, some node connected to it.
+    """For each node of the links (a, b) between different nodes: `node`, and `component`, some node connected to it.
 
-    In each pass every node merges into the one with the lowest hash among itself and its neighbours. The hash changes
-    from pass to pass, so the graph shrinks geometrically, and even a long chain takes only logarithmically many passes.
-    Once what is left has been measured to be small, a single task finishes it.
+    In each pass every node merges into the lowest among itself and its neighbours, until no link is left. Every other
+    pass ranks the nodes by value, which ends cliques and stars around their smallest node at once. The passes between
+    rank them by a fresh hash, so the graph shrinks geometrically and a long chain takes logarithmically many passes.
     """
     merges = []
     links = _distinct_links(links)
-    while not is_small(links):
-        merge = Lookup(_lowest_neighbors(links, seed=len(merges)), ["node"])
+    while not links.isEmpty():
+        merge = Lookup(_lowest_neighbors(links, len(merges)), ["node"])
         merges.append(merge)
         links = _distinct_links(_follow(_follow(links, "a", merge), "b", merge))
-    first, *later = [*merges, Lookup(_roots(links), ["node"])]
 
-    members = first.rows.toDF("member", "component")
-    for merge in later:
+    members = (merges[0].rows if merges else links).toDF("member", "component")
+    for merge in merges[1:]:
         members = _follow(members, "component", merge)
     return members.withColumnRenamed("member", "node")
 
@@ -33,32 +31,13 @@ def _distinct_links(links: DataFrame) -> DataFrame:
     return freeze(links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
 
-def _lowest_neighbors(links: DataFrame, seed: int) -> DataFrame:
+def _lowest_neighbors(links: DataFrame, pass_number: int) -> DataFrame:
     """Each `node` with the one that it merges `into` in this pass."""
-    lower = F.least(*[F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node")) for end in "ab"])
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("lower"))
-    return ends.groupBy("node").agg(F.min("lower")["node"].alias("into"))
-
-
-def _roots(few_links: DataFrame) -> DataFrame:
-    """Each `node` of a small graph with the root that it merges `into`, by union-find."""
-
-    def union_find(batches):
-        parents = {}
-
-        def root(node):
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node] = parents[parent]
-                node = parent
-            return node
-
-        for batch in batches:
-            for one, other in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parents[root(one)] = root(other)
-        if parents:
-            yield pa.record_batch([list(parents), list(map(root, parents))], ["node", "into"])
-
-    return few_links.coalesce(1).mapInArrow(union_find, "node string, into string")
+    ends = links.withColumn("node", F.explode(F.array("a", "b"))).groupBy("node")
+    if pass_number % 2 == 0:
+        return ends.agg(F.min("a").alias("into"))
+    ranked = [F.struct(F.xxhash64(F.lit(pass_number), end).alias("rank"), F.col(end).alias("end")) for end in "ab"]
+    return ends.agg(F.min(F.least(*ranked))["end"].alias("into"))
 
 
 def _follow(rows: DataFrame, column: str, merge: Lookup) -> DataFrame:

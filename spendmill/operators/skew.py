@@ -35,23 +35,32 @@ class Lookup:
     def join(self, rows: DataFrame, how: str = "inner", where: Column | None = None) -> DataFrame:
         """Join `rows` (inner, left, semi or anti) to the lookup, or to the part of it that meets `where`.
 
-        A small lookup is broadcast. Otherwise both sides are shuffled: each scatters the rows of its own hot keys over
-        a number of salts, and repeats its rows for all salts of the other side's hot keys.
+        A small lookup is broadcast, and a large one goes through `salted_join`.
         """
         lookup = self.rows if where is None else self.rows.where(where)
         if self.is_small:
             return join_on(rows, F.broadcast(lookup), self.keys, how)
+        return salted_join(rows, lookup, self.keys, how)
 
-        salts = []
-        if (salt_count := _salt_count(rows, self.keys)) is not None:
-            rows, lookup = _salted(rows, lookup, salt_count, "_left_salt")
-            salts.append("_left_salt")
-        # Only an inner join may repeat its left rows, as the other kinds would return the copies without a partner.
-        if how == "inner" and (salt_count := _salt_count(self.rows, self.keys)) is not None:
-            lookup, rows = _salted(lookup, rows, salt_count, "_right_salt")
-            salts.append("_right_salt")
-        # Without the hint, Spark might still broadcast a side on the strength of a wrong estimate of its size.
-        return join_on(rows, lookup.hint("merge"), self.keys + salts, how).drop(*salts)
+
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """`join_on` (inner, left, semi or anti) for two large sides, whose keys are first sampled to find the hot ones.
+
+    Each side scatters the rows of its own hot keys over a number of salts, and repeats its rows for all salts of the
+    other side's hot keys.
+    """
+    left_salts = _salt_count(left, keys)
+    # Only an inner join may repeat its left rows, as the other kinds would return the copies without a partner.
+    right_salts = _salt_count(right, keys) if how == "inner" else None
+    salts = []
+    if left_salts is not None:
+        left, right = _salted(left, right, left_salts, "_left_salt")
+        salts.append("_left_salt")
+    if right_salts is not None:
+        right, left = _salted(right, left, right_salts, "_right_salt")
+        salts.append("_right_salt")
+    # Without the hint, Spark might still broadcast a side on the strength of a wrong estimate of its size.
+    return join_on(left, right.hint("merge"), [*keys, *salts], how).drop(*salts)
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -62,9 +71,10 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 
 
 def is_small(frozen: DataFrame) -> bool:
-    """Whether rows of texts and numbers are few enough to be broadcast, or to be held by one task."""
-    texts = [f"zeroifnull(octet_length({name}))" for name, kind in frozen.dtypes if kind == "string"]
-    row_bytes = " + ".join([str(_BYTES_PER_VALUE * len(frozen.columns)), *texts])
+    """Whether rows of texts, numbers and arrays of numbers are few enough to be broadcast."""
+    sizes = [f"octet_length({name})" for name, kind in frozen.dtypes if kind in ("string", "binary")]
+    sizes += [f"8L * array_size({name})" for name, kind in frozen.dtypes if kind.startswith("array")]
+    row_bytes = " + ".join([str(_BYTES_PER_VALUE * len(frozen.columns)), *map("zeroifnull({})".format, sizes)])
     size = frozen.selectExpr(f"sum({row_bytes})").first()[0] or 0
     return size <= int(frozen.sparkSession.conf.get("spark.spendmill.broadcastBytes", str(BROADCAST_BYTES)))
 

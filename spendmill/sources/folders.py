@@ -28,6 +28,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files below a subfolder."""
+        return self._files.getContentSummary(self._at(name)).getLength()
+
     def names(self, subfolder: str) -> list[str]:
         """The sorted names in a subfolder, without the hidden ones that Spark skips too."""
         if not self.has(subfolder):

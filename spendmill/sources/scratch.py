@@ -1,19 +1,28 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Small row groups keep a writer's buffer small, and let several tasks share a file.
+_STAGING_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.block.size": 2**24}
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by spark.checkpoint.dir. Only a local session may go without, and then gets a temporary one."""
+    """The folder named by spark.checkpoint.dir.
+
+    Only a local session may go without. It then gets a temporary folder, which is removed when Python ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="spendmill-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -28,3 +37,11 @@ def freeze(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a reliable checkpoint, for a result that several later steps read."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, into Parquet in the shared folder, for later steps that each read a few of the columns."""
+    spark = rows.sparkSession
+    folder = work_folder(spark)
+    rows.write.options(**_STAGING_OPTIONS).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
