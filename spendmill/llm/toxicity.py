@@ -172,8 +172,7 @@ class ToxicityModel:
         first, last, scores, bounds = self.lexicon.segments(words)
         p_values, evidence = self.extremes.weigh(scores, bounds, np.diff(words.bounds))
         significant = np.flatnonzero(p_values <= self.extremes.max_p_value)
-        continuation_bytes = np.flatnonzero(words.data & 0xC0 == 0x80)
-        start, end = (at - continuation_bytes.searchsorted(at) for at in (words.starts[first], words.ends[last]))
+        start, end = words.spans(first, last)
         passages = pa.StructArray.from_arrays([start, end, scores, p_values], ["start", "end", "log_odds", "p_value"])
         passages = lists(passages.take(significant), significant.searchsorted(bounds))
         probability = _sigmoid(self.slope * np.arcsinh(evidence) + self.intercept)

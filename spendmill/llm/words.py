@@ -25,12 +25,23 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Words:
-    """Word w is `data[starts[w]:ends[w]]`. Text t has the words `bounds[t]` up to `bounds[t + 1]`."""
+    """The words of some texts, whose folded bytes lie in `data` from their `text_starts` on.
+
+    Word w is `data[starts[w]:ends[w]]`, and text t has the words `bounds[t]` up to `bounds[t + 1]`.
+    """
 
     data: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     bounds: np.ndarray
+    text_starts: np.ndarray
+
+    def spans(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and end of runs of words, in code points from the start of their text."""
+        continuation_bytes = np.flatnonzero(self.data & 0xC0 == 0x80)
+        places = self.text_starts[self.bounds.searchsorted(first, side="right") - 1], self.starts[first], self.ends[last]
+        origin, start, end = (place - continuation_bytes.searchsorted(place) for place in places)
+        return start - origin, end - origin
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word, the same in every batch."""
@@ -100,7 +111,7 @@ class Splitter:
         is_start, is_end = inside[1:] > inside[:-1], inside[1:] < inside[:-1]
         is_start[text_bounds], is_end[text_bounds] = inside[text_bounds + 1], inside[text_bounds]
         starts = np.flatnonzero(is_start)
-        return Words(data, starts, np.flatnonzero(is_end), starts.searchsorted(text_bounds))
+        return Words(data, starts, np.flatnonzero(is_end), starts.searchsorted(text_bounds), text_bounds[:-1])
 
 
 @cache
