@@ -24,8 +24,11 @@ _MAX_EVIDENCE = 300
 class ConversionModel:
     """Conversions per click: an overall rate, times a factor each for device, country, platform and campaign.
 
-    A factor is the group's actual over its expected conversions, pulled towards one while it has few. So a new campaign
-    is predicted from its device, country and platform alone. Fitting takes sums only, whatever the number of campaigns.
+    A factor is the group's actual over its expected conversions, pulled towards one while it has few. Fitting takes
+    sums only, whatever the number of campaigns.
+
+    A new campaign is predicted from its device, country and platform alone. Those factors describe ordinary campaigns,
+    so the larger a new one is, the more it is pulled towards the overall rate, which large campaigns set.
     """
 
     rate: float
@@ -39,16 +42,24 @@ class ConversionModel:
         weight = _MAX_EVIDENCE / (_MAX_EVIDENCE + predicted)
         for keys, prior in _LEVELS:
             factor = (F.sum(weight * conversions) + prior) / (F.sum(weight * predicted) + prior)
-            factors = Lookup(model.predict(training).groupBy(*keys).agg(factor.alias("factor")), keys)
+            factors = Lookup(model._with_factors(training).groupBy(*keys).agg(factor.alias("factor")), keys)
             model = cls(model.rate, (*model.factors, factors))
         return model
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `predicted`, the expected conversions."""
+        predicted, at_overall_rate = F.col("predicted"), F.col("clicks") * self.rate
+        trust = F.when(F.col("is_known"), 1.0).otherwise(_MAX_EVIDENCE / (_MAX_EVIDENCE + at_overall_rate))
+        blended = trust * predicted + (1 - trust) * at_overall_rate
+        return self._with_factors(rows).withColumn("predicted", blended).drop("is_known")
+
+    def _with_factors(self, rows: DataFrame) -> DataFrame:
+        """Add `predicted` by the factors alone, and `is_known`, which says that the narrowest of them was found."""
         rows = rows.withColumn("predicted", F.col("clicks") * self.rate)
         for factors in self.factors:
             adjusted = F.col("predicted") * F.coalesce("factor", F.lit(1.0))
-            rows = factors.join(rows, "left").withColumn("predicted", adjusted).drop("factor")
+            found = {"predicted": adjusted, "is_known": F.col("factor").isNotNull()}
+            rows = factors.join(rows, "left").withColumns(found).drop("factor")
         return rows
 
 

@@ -1,7 +1,5 @@
 """Separate the effects of platform, country and device on CAC with a multiplicative model."""
 
-from itertools import combinations
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,89 +8,80 @@ from spendmill.functions.literals import array_literal
 from spendmill.functions.measures import SUMMED, reported
 from spendmill.models.response import productive
 from spendmill.operators import periods
+from spendmill.operators.running import with_running_totals
 from spendmill.operators.skew import Lookup
 from spendmill.sources.scratch import freeze
 
 FACTORS = ("platform", "country", "device")
 
-# There is one coefficient for each platform, country and device. Up to this many, a Newton step can solve for all.
-NEWTON_COEFFICIENTS = 3000
-
 _TOLERANCE = 1e-11
 _MAX_STEPS = 2000
 _MAX_LOG_STEP = 1.0
+# The factors are not unique, so the curvature is singular without this much more on its diagonal.
+_DAMPING = 1e-13
 
 
-def dimension_effects(facts: DataFrame, newton_coefficients: int = NEWTON_COEFFICIENTS) -> DataFrame:
+def dimension_effects(facts: DataFrame) -> DataFrame:
     """Per platform, country and device: the conversions that the three effects predict, and the `lift` over that.
 
     A cell's fitted conversions are its spend times one factor for each of its three values, chosen so that fitted and
     actual conversions agree in total for every platform, country and device. That is a Poisson regression with spend as
-    exposure. Newton's method fits it in a few passes; with too many values for that, slower scaling finds the same fit.
+    exposure. Newton's method fits the factors' logarithms, with each step found by conjugate gradients. Spark sums over
+    the cells, so all that is ever held in one place is a few numbers for each factor.
     """
     complete = facts.where(" AND ".join(f"{name} IS NOT NULL" for name in (*FACTORS, *SUMMED)))
     cells = productive(periods.totals(complete, FACTORS)).select(*FACTORS, *map(reported, SUMMED))
-    cells = freeze(cells.withColumn("terms", F.array(*[F.concat(F.lit(f"{name}="), name) for name in FACTORS])))
-
-    margins = _margins(cells, "spend").orderBy("term").take(newton_coefficients + 1)
-    fit = _by_newton(cells, margins) if 0 < len(margins) <= newton_coefficients else _by_scaling(cells)
-    return fit.selectExpr(
-        *FACTORS,
-        *SUMMED,
-        "fitted AS fitted_conversions",
-        "spend / fitted AS fitted_cac",
-        "conversions / fitted AS lift",
-    )
-
-
-def _margins(cells: DataFrame, figure: str) -> DataFrame:
-    """For each platform, country and device, as `term`: the `total` of a figure, and the `actual` conversions."""
-    terms = cells.withColumn("term", F.explode("terms")).groupBy("term")
-    return terms.agg(F.sum(figure).alias("total"), F.sum(F.col("conversions").cast("double")).alias("actual"))
-
-
-def _by_newton(cells: DataFrame, margins: list) -> DataFrame:
-    """Add `fitted`, by Newton's method on the factors' logarithms. Spark sums the fit for each pair of coefficients."""
-    terms, spend, actual = zip(*margins)
-    spend, actual, known_terms = np.array(spend), np.array(actual), array_literal(terms)
-    numbered = F.transform("terms", lambda term: F.array_position(known_terms, term).cast("int") - 1)
-    cells = freeze(cells.withColumn("terms", numbered))
-    pairs = [
-        F.struct(F.get("terms", first).alias("first"), F.get("terms", second).alias("second"))
-        for first, second in combinations(range(len(FACTORS)), 2)
-    ]
-    paired = cells.select("spend", "terms", F.inline(F.array(*pairs))).groupBy("first", "second")
-
-    logs = np.log(actual / spend) - np.log(actual.sum() / spend.sum()) * (1 - 1 / len(FACTORS))
+    cells = _with_factor_numbers(freeze(cells))
+
+    spend, actual = _margins(cells, F.col("spend")), _margins(cells, F.col("conversions"))
+    overall_rate = actual.sum() / spend.sum() if len(spend) else 1
+    logs = np.log(actual / spend) - np.log(overall_rate) * (1 - 1 / len(FACTORS))
     for _ in range(_MAX_STEPS):
-        first, second, sums = (column.to_numpy() for column in paired.agg(F.sum(_fitted(logs))).toArrow().columns)
-        curvature = np.zeros((len(logs), len(logs)))
-        curvature[first, second] = curvature[second, first] = sums
-        fitted = curvature.sum(axis=1) / (len(FACTORS) - 1)
-        if np.abs(fitted / actual - 1).max() < _TOLERANCE:
-            return cells.withColumn("fitted", _fitted(logs))
-        scale = fitted**-0.5
-        scaled = (curvature + np.diag(fitted)) * np.outer(scale, scale)
-        # The system is singular, the more so where combinations are missing, so it is solved by least squares.
-        step = scale * np.linalg.lstsq(scaled, scale * (actual - fitted), rcond=1e-13)[0]
+        fit = cells.withColumn("fitted", F.col("spend") * F.exp(_sum_of_own(logs)))
+        fitted = _margins(fit, F.col("fitted"))
+        if np.abs(fitted / actual - 1).max(initial=0) < _TOLERANCE:
+            results = ["fitted AS fitted_conversions", "spend / fitted AS fitted_cac", "conversions / fitted AS lift"]
+            return fit.selectExpr(*FACTORS, *SUMMED, *results)
+        step = _newton_step(fit, fitted, actual)
         logs = logs + step / max(1, np.abs(step).max() / _MAX_LOG_STEP)
     raise RuntimeError(f"The effects did not settle within {_MAX_STEPS} steps")
 
 
-def _fitted(logs: np.ndarray) -> Column:
-    coefficients = array_literal(logs.tolist(), "double")
-    return F.col("spend") * F.exp(sum(F.get(coefficients, F.get("terms", index)) for index in range(len(FACTORS))))
-
-
-def _by_scaling(cells: DataFrame) -> DataFrame:
-    """Add `fitted`, by scaling the cells to the actual totals of one dimension after the other until all agree."""
-    cells = cells.withColumn("fitted", F.col("spend"))
-    correction = (F.sum(F.col("conversions").cast("double")) / F.sum("fitted")).alias("correction")
-    for _ in range(_MAX_STEPS):
-        if _margins(cells, "fitted").where(F.abs(F.col("total") / F.col("actual") - 1) >= _TOLERANCE).isEmpty():
-            return cells
-        for name in FACTORS:
-            cells = Lookup(cells.groupBy(name).agg(correction), [name]).join(cells)
-            cells = cells.withColumn("fitted", F.col("fitted") * F.col("correction")).drop("correction")
-        cells = freeze(cells)
-    raise RuntimeError(f"The effects did not settle within {_MAX_STEPS} steps")
+def _with_factor_numbers(cells: DataFrame) -> DataFrame:
+    """Add `factors`, the numbers from 0 of a cell's platform, country and device among all such values."""
+    terms = {name: F.concat(F.lit(f"{name}="), name) for name in FACTORS}
+    distinct = cells.select(F.explode(F.array(*terms.values())).alias("term")).distinct()
+    numbers = Lookup(with_running_totals(distinct, ["term"], {"number": F.lit(1)}), ["term"])
+    for name, term in terms.items():
+        cells = numbers.join(cells.withColumn("term", term)).withColumnRenamed("number", f"{name}_number")
+    factors = F.array(*[(F.col(f"{name}_number") - 1).cast("int") for name in FACTORS])
+    return freeze(cells.select(*FACTORS, *SUMMED, factors.alias("factors")))
+
+
+def _sum_of_own(values: np.ndarray) -> Column:
+    """Given a value for each factor, the sum over a cell's three."""
+    known = array_literal(values.tolist(), "double")
+    return sum(F.get(known, F.get("factors", index)) for index in range(len(FACTORS)))
+
+
+def _margins(cells: DataFrame, value: Column) -> np.ndarray:
+    """For each factor, the total of a value over its cells."""
+    shares = cells.select(F.explode("factors").alias("factor"), value.cast("double").alias("value"))
+    return shares.groupBy("factor").agg(F.sum("value").alias("total")).toArrow().sort_by("factor")["total"].to_numpy()
+
+
+def _newton_step(fit: DataFrame, fitted: np.ndarray, actual: np.ndarray) -> np.ndarray:
+    """Solve curvature times step = actual - fitted, the more exactly the nearer the fit is. A product is one pass."""
+    step, residual = np.zeros_like(fitted), actual - fitted
+    heading = residual / fitted
+    error = np.abs(heading).max()
+    wanted = max(min(0.1, error) * error, _TOLERANCE / 10)
+    for _ in fitted:
+        effect = _margins(fit, F.col("fitted") * _sum_of_own(heading)) + _DAMPING * fitted * heading
+        size = residual @ (residual / fitted)
+        length = size / (heading @ effect)
+        step, residual = step + length * heading, residual - length * effect
+        if np.abs(residual / fitted).max() <= wanted:
+            break
+        heading = residual / fitted + residual @ (residual / fitted) / size * heading
+    return step

@@ -2,38 +2,40 @@
 
 from datetime import date, timedelta
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendmill.functions.measures import SUMMED, ratio, reported
 from spendmill.operators import periods
 
-# A day above this many times the platform's median day, as after a runaway bid or repeated loads, counts as that much.
-_OUTLIER_FACTOR = 3
+# A day above this many times the median of the days around it, as after a runaway bid, counts as that much.
+_OUTLIER_FACTOR = 2
+_DAYS_AROUND = 28
 
 
-def forecast(facts: DataFrame, learn_until: date, days: int = 14, weeks: int = 8, memory: float = 0.6) -> DataFrame:
+def forecast(
+    facts: DataFrame, learn_until: date, days: int = 14, memory: float = 0.6, rhythm_memory: float = 0.9
+) -> DataFrame:
     """forecast_spend, forecast_conversions and forecast_cac for each platform and each of the `days` days that follow.
 
-    A line through the totals of the last `weeks` weeks, in which a week weighs `memory` times the one after it, gives
-    the total of each coming week. A day gets the share of that total which its weekday had. Absent days count as zero.
+    A line through the totals of all of a platform's weeks, in which a week weighs `memory` times the one after it,
+    gives the total of each coming week. A day gets the share of that total which its weekday had, with weeks weighed in
+    the same way by `rhythm_memory`. Absent days count as zero.
     """
-    age, ahead = F.datediff(F.lit(learn_until), "date"), F.col("ahead")
+    age, ahead, week = F.col("age"), F.col("ahead"), F.floor(F.col("age") / 7)
     training = facts.where(F.col("platform").isNotNull() & (F.col("date") <= learn_until))
-    # Older rows fall into one group without an age, which only keeps a platform that has gone quiet in the forecast.
-    daily = periods.totals(training, ["platform", F.when(age < 7 * weeks, age).alias("age")])
+    daily = periods.totals(training, ["platform", F.datediff(F.lit(learn_until), "date").alias("age")])
     daily = daily.withColumns({figure: _without_outliers(figure) for figure in SUMMED})
+    daily = daily.withColumn("weeks", F.max(week).over(Window.partitionBy("platform")) + 1)
 
-    week = F.floor(F.col("age") / 7).cast("int")
-    level, slope = (F.get(F.lit(weights.tolist()), week) for weights in _line_weights(weeks, memory))
+    level, slope = _line_weights(week, F.col("weeks"), memory)
     # Growth seldom lasts, so only half of the trend is carried forward.
     weight = level + 0.5 * slope * F.ceil(ahead / 7)
 
     def predicted(figure: str) -> Column:
-        value = F.col(figure)
-        share = ratio(F.sum(F.when((F.col("age") + ahead) % 7 == 0, value)), F.sum(value))
-        return F.greatest(F.sum(value * weight) * share, F.lit(0.0)).alias(f"forecast_{figure}")
+        faded = F.col(figure) * F.pow(F.lit(rhythm_memory), week)
+        share = ratio(F.sum(F.when((age + ahead) % 7 == 0, faded)), F.sum(faded))
+        return F.greatest(F.sum(F.col(figure) * weight) * share, F.lit(0.0)).alias(f"forecast_{figure}")
 
     return (
         daily.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(days))))
@@ -53,17 +55,22 @@ def backtest(facts: DataFrame, learn_until: date, days: int = 14) -> DataFrame:
 
 
 def _without_outliers(figure: str) -> Column:
-    """A recent day's sum, kept between zero and the outlier limit. Null for the group of older rows."""
-    value = F.when(F.col("age").isNotNull(), F.greatest(F.col(figure).cast("double"), F.lit(0.0)))
-    median = F.median(F.when(value > 0, value)).over(Window.partitionBy("platform"))
-    return F.when(value > _OUTLIER_FACTOR * median, _OUTLIER_FACTOR * median).otherwise(value)
+    """A day's sum, kept between zero and the outlier limit. A one-off, with no other day near it, counts as 0."""
+    value = F.when(F.col(figure) > 0, F.col(figure).cast("double"))
+    around = Window.partitionBy("platform").orderBy("age").rangeBetween(-_DAYS_AROUND, _DAYS_AROUND)
+    limit = F.when(F.count(value).over(around) > 1, _OUTLIER_FACTOR * F.percentile(value, 0.5).over(around))
+    return F.least(F.zeroifnull(value), F.zeroifnull(limit))
 
 
-def _line_weights(weeks: int, memory: float) -> np.ndarray:
-    """How much each past week's total, newest first, adds to the line's present level and to its weekly slope.
+def _line_weights(week: Column, weeks: Column, memory: float) -> tuple[Column, Column]:
+    """How much the total of a week, counted back from 0, adds to the line's present level and to its weekly slope.
 
-    Weighted least squares is linear in the totals, so fitting all platforms takes nothing but weighted sums.
+    Weighted least squares is linear in the totals, so fitting all platforms takes nothing but weighted sums. The
+    weights form a geometric series, whose mean and variance over so many `weeks` are known. One week gives a flat line.
     """
-    back = np.arange(weeks)
-    root_weights = np.sqrt(memory**back)
-    return np.linalg.pinv(np.stack([root_weights, -back * root_weights], axis=1)) * root_weights
+    faded = F.pow(F.lit(memory), weeks)
+    share = F.pow(F.lit(memory), week) * (1 - memory) / (1 - faded)
+    mean = memory / (1 - memory) - weeks * faded / (1 - faded)
+    variance = memory / (1 - memory) ** 2 - weeks**2 * faded / (1 - faded) ** 2
+    slope = F.when(weeks > 1, share * (mean - week) / variance).otherwise(0.0)
+    return share + mean * slope, slope

@@ -5,7 +5,7 @@ from typing import Self
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,25 +31,29 @@ class QuestionRouter:
     model: PipelineModel
 
     @classmethod
-    def train(cls, labelled: DataFrame, vocabulary_size: int = 1024, passes: int = 20) -> Self:
-        """Learn from rows with a `question` and its `template_id`. Without any, the router suggests nothing."""
+    def train(cls, labelled: DataFrame, hash_bits: int = 15, tolerance: float = 1e-4) -> Self:
+        """Learn from rows with a `question` and its `template_id`. Without any, the router suggests nothing.
+
+        Every term counts: all are hashed to `hash_bits` bits, which keeps the model's size fixed as the texts grow. The
+        fit ends when the loss changes by less than `tolerance`.
+        """
         answer = F.coalesce(F.col("template_id").cast("string"), F.lit(_NO_TEMPLATE))
         examples = with_terms(labelled.where(strip(F.col("question")) != ""), "question")
         examples = freeze(examples.select("terms", answer.alias("answer")))
         if examples.isEmpty():
             return cls(PipelineModel([]))
 
-        vocabulary = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=vocabulary_size).fit(examples)
+        hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=2**hash_bits)
         classes = StringIndexer(inputCol="answer", outputCol="label").fit(examples)
         # Without standardisation the penalty holds rare terms back, which keeps wrong labels from being memorised.
-        regression = LogisticRegression(family="multinomial", maxIter=passes, regParam=0.001, standardization=False)
-        classifier = regression.fit(classes.transform(vocabulary.transform(examples)))
+        regression = LogisticRegression(family="multinomial", regParam=0.001, standardization=False)
+        classifier = regression.setTol(tolerance).setMaxIter(10_000).fit(classes.transform(hashing.transform(examples)))
         names = IndexToString(inputCol="prediction", outputCol="predicted", labels=classes.labels)
-        return cls(PipelineModel([vocabulary, classifier, names]))
+        return cls(PipelineModel([hashing, classifier, names]))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        return cls(PipelineModel.read().session(spark).load(published(path)))
+        return cls(PipelineModel.read().session(spark).load(published(spark, path)))
 
     def save(self, spark: SparkSession, path: str) -> None:
         publish(spark, path, self.model.save)

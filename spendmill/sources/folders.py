@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 def unique_name() -> str:
     """A name that no other write uses, and that sorts by time."""
-    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
 
 
 class Folder:
@@ -63,8 +63,11 @@ class Folder:
             raise FileExistsError(f"{self.path}/{target}")
 
 
-def published(path: str) -> str:
-    """Where the output last published under `path` lies."""
+def published(spark: SparkSession, path: str) -> str:
+    """Where the output last published under `path` lies, even if a later job was stopped between its two renames."""
+    folder = Folder(spark, path)
+    if not folder.has("current") and (earlier := folder.names("_previous")):
+        return f"{path}/_previous/{earlier[-1]}"
     return f"{path}/current"
 
 
@@ -79,4 +82,4 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> str
     if folder.has("current"):
         folder.move("current", f"_previous/{name}")
     folder.move(f"_drafts/{name}", "current")
-    return published(path)
+    return f"{path}/current"
