@@ -5,15 +5,17 @@ import inspect
 import json
 import sys
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spendmill.operators import questions, summaries
-from spendmill.operators.kpis import kpi_report, parse_day
-from spendmill.operators.loading import fact_table, load_folder, save_report
-from spendmill.operators.reports import as_text, export_report, payloads
+from spendmill.operators.kpis import kpi_report, parse_day, parse_group_by
+from spendmill.operators.loading import fact_table, load_files, save_report
+from spendmill.operators.redeliveries import sync
+from spendmill.operators.reports import as_text, payloads
 from spendmill.operators.upkeep import gather_parts
+from spendmill.operators.warehouses import FORMATS, open_facts, report_on
 from spendmill.plans import answering, cleaning, loading, modelling, reporting, retrieval, streams, upkeep
 from spendmill.schema import TABLE_SCHEMAS
 from spendmill.session import build_session
@@ -60,19 +62,31 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("state_dir", help="where the stream keeps its checkpoint and the outcome of each file")
     watch.set_defaults(command=_watch)
 
+    update = commands.add_parser("sync", help="load new files, swap in corrected ones, and update the daily KPIs")
+    update.add_argument("landing_dir")
+    update.add_argument("table")
+    update.add_argument("daily_table")
+    update.add_argument("--group-by", default="account", help="the daily table's dimensions, separated by commas")
+    update.set_defaults(command=_sync)
+
+    for command in (load, watch, update):
+        command.add_argument("--adopt", metavar="PARQUET", help="existing facts for a new table to start with")
+
     tidy = commands.add_parser("tidy", help="gather a table's small files, and list the folders it no longer uses")
     tidy.add_argument("table")
     tidy.set_defaults(command=_tidy)
 
-    metrics = commands.add_parser("metrics", help="report the KPIs of a fact table")
+    metrics = commands.add_parser("metrics", help="report the KPIs of a stored fact table or of plain Parquet")
     metrics.add_argument("table")
     metrics.add_argument("--mode", choices=("compare", "single"), default="compare")
     metrics.add_argument("--start", help="first day of a single report")
     metrics.add_argument("--end", help="last day of a single report")
     metrics.add_argument("--group-by", help="dimensions, separated by commas")
     metrics.add_argument("--today", help="the day to report as of")
-    metrics.add_argument("--json", metavar="FOLDER", help="export the report as JSON records")
-    metrics.add_argument("--csv", metavar="FOLDER", help="export the report as CSV")
+    metrics.add_argument("--format", choices=FORMATS, default="table")
+    metrics.add_argument("--out", metavar="FOLDER", help="write the report there instead of printing it")
+    metrics.add_argument("--json", metavar="FOLDER", help="short for --format json --out FOLDER")
+    metrics.add_argument("--csv", metavar="FOLDER", help="short for --format csv --out FOLDER")
     metrics.add_argument("--payload", action="store_true", help="print a JSON document per group instead of a table")
     metrics.set_defaults(command=_metrics)
 
@@ -93,13 +107,13 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    load = load_folder(spark, options.landing_dir, options.table)
+    load = load_files(LandingFolder(spark, options.landing_dir), fact_table(spark, options.table, options.adopt))
     report = save_report(load, options.report) if options.report else load.report
     _print(report.orderBy("status", "source_file_name"))
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
-    folder, table = LandingFolder(spark, options.landing_dir), fact_table(spark, options.table)
+    folder, table = LandingFolder(spark, options.landing_dir), fact_table(spark, options.table, options.adopt)
     _print(load_arrivals(folder, table, options.state_dir).orderBy("status", "source_file_name"))
 
 
@@ -110,27 +124,40 @@ def _tidy(spark: SparkSession, options: argparse.Namespace) -> None:
         print(folder)
 
 
+def _sync(spark: SparkSession, options: argparse.Namespace) -> None:
+    folder, table = LandingFolder(spark, options.landing_dir), fact_table(spark, options.table, options.adopt)
+    report = sync(folder, table, options.daily_table, parse_group_by(options.group_by))
+    _print(report.orderBy("status", "source_file_name"))
+
+
 def _metrics(spark: SparkSession, options: argparse.Namespace) -> None:
-    facts = StoredTable(spark, options.table).scan()
     request = (options.mode, options.start, options.end, options.group_by, parse_day(options.today))
-    exports = [(path, name) for name, path in (("json", options.json), ("csv", options.csv)) if path]
-    for path, file_format in exports:
-        report = export_report(facts, path, file_format, *request)
-    if not exports:
-        report = kpi_report(facts, *request)
-        _print(payloads(report) if options.payload else as_text(report.rows))
+    outputs = [(name, path) for name, path in (("json", options.json), ("csv", options.csv)) if path]
+    if options.out or not (outputs or options.payload):
+        outputs.append((options.format, options.out))
+    for file_format, out in outputs:
+        report = report_on(spark, options.table, *request, file_format, out)
+        if not out:
+            for row in report.rows.orderBy("line_no").toLocalIterator():
+                print(row.line)
+    if options.payload:
+        report = kpi_report(open_facts(spark, options.table, date.min), *request)
+        report.meta["source"] = options.table
+        _print(payloads(report))
     print(json.dumps(report.meta, default=str), file=sys.stderr)
 
 
 def _ask(spark: SparkSession, options: argparse.Namespace) -> None:
-    facts = StoredTable(spark, options.table).scan()
+    facts = open_facts(spark, options.table)
     body = json.dumps({"question": options.question})
     request = spark.createDataFrame([(1, datetime.now(UTC), body)], TABLE_SCHEMAS["ask_requests"])
     if hint := questions.MESSAGES.get(questions.with_intent(request).first().status):
         print(hint)
         return
-    _print(as_text(kpi_report(facts).rows))
+    report = kpi_report(facts)
+    _print(as_text(report.rows))
     print(summaries.summarize(request, facts).first().summary)
+    print(json.dumps(report.meta | {"source": options.table}, default=str), file=sys.stderr)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:

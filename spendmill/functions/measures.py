@@ -5,7 +5,7 @@ to run. Casting every row to a decimal fixes that, but makes an aggregation abou
 split each value into two whole numbers, which primitive accumulators add exactly, and build one decimal per group.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ METRICS = ("spend", "conversions", "revenue", "CAC", "ROAS")
 SUMMED = ("spend", "conversions")
 
 # The types in which stored tables keep sums that later rows are added to.
-SUMS_SCHEMA = "spend decimal(38,6), conversions decimal(38,0)"
+SUMS_SCHEMA = "spend decimal(38,9), conversions decimal(38,0)"
 
 _LOW_BITS = 20
 
@@ -28,9 +28,10 @@ _LOW_BITS = 20
 def exact_sums(
     rows: DataFrame, figures: Sequence[str] = SUMMED, where: Column | None = None, prefix: str = ""
 ) -> list[Column]:
-    """Aggregates that sum the figures of `rows` as decimals, spend to the millionth. A sum of nothing is null.
+    """Aggregates that sum the figures of `rows` as decimals, spend to nine places. A sum of nothing is null.
 
-    The figures may be fact columns, `partial_sums` or the decimals of an earlier step.
+    The figures may be fact columns, `partial_sums` or the decimals of an earlier step. A spend that no decimal can
+    hold, from 1e28 on, fails the job.
     """
 
     def total(value: Column) -> Column:
@@ -40,9 +41,7 @@ def exact_sums(
         if isinstance(rows.schema[name].dataType, DecimalType):
             return total(F.col(name))
         high, low = map(total, _halves(rows, name))
-        if name == "spend":
-            return high.try_cast("decimal(30,0)") + low.try_cast("decimal(22,0)") * F.expr("0.000001")
-        return high.cast("decimal(19,0)") * 2**_LOW_BITS + low
+        return _or_refuse(_joined(name, high, low), high, name)
 
     return [exact_sum(name).alias(prefix + name) for name in figures]
 
@@ -56,26 +55,54 @@ def partial_sums(rows: DataFrame, figures: Sequence[str] = SUMMED) -> list[Colum
     return sums
 
 
-def reported_sum(rows: DataFrame, name: str, add: Callable[[Column], Column] = lambda half: half) -> Column:
-    """One of the `partial_sums`, summed further by `add`, in its `reported` type without a decimal on the way."""
-    high, low = map(add, _halves(rows, name))
-    if name == "spend":
-        return (high * 1e6 + low) / 1e6
-    return F.try_add(F.try_multiply(high, F.lit(2**_LOW_BITS)), low)
+def control_total(rows: DataFrame, name: str) -> Column:
+    """One of the `partial_sums` in its `reported` type, for a log that no absurd file may bring to a halt.
+
+    A spend too large for a decimal is rounded to a double, and a count beyond 64 bits is shown as the nearest bigint.
+    """
+    high, low = _halves(rows, name)
+    kind = "double" if _is_money(name) else "bigint"
+    nearest = high if _is_money(name) else F.when(high > 0, 2**63 - 1).when(high < 0, -(2**63))
+    return F.coalesce(_joined(name, high, low).try_cast(kind), nearest).alias(name)
 
 
 def _halves(rows: DataFrame, name: str) -> tuple[Column, Column]:
-    """A figure as two whole numbers: units and millionths of money, or the high and low bits of a count."""
+    """A figure as two whole numbers: units and billionths of money, or the high and low bits of a count."""
     if isinstance(rows.schema[name].dataType, StructType):
         return F.col(f"{name}.high"), F.col(f"{name}.low")
-    if name == "spend":
-        return F.expr("rint(spend)"), F.expr("rint((spend - rint(spend)) * 1e6)")
+    if _is_money(name):
+        # A double has fifteen reliable digits, so the last decimals of an amount in the millions are noise.
+        fraction = f"({name} - rint({name}))"
+        billionths = f"if(abs({name}) < 1e6, rint({fraction} * 1e9), rint({fraction} * 1e6) * 1e3)"
+        return F.expr(f"rint({name})"), F.expr(billionths)
     return F.expr(f"shiftright({name}, {_LOW_BITS})"), F.expr(f"{name} & {2**_LOW_BITS - 1}")
 
 
+def _joined(name: str, high: Column, low: Column) -> Column:
+    if _is_money(name):
+        return high.try_cast("decimal(28,0)") + low.try_cast("decimal(26,0)") * F.expr("0.000000001")
+    return high.cast("decimal(19,0)") * 2**_LOW_BITS + low
+
+
+def _or_refuse(converted: Column, value: Column, name: str) -> Column:
+    """The converted value. Where the conversion overflowed, the job fails rather than show a null."""
+    complaint = F.format_string(f"A sum of {name}, %s, is too large to report", value.cast("string"))
+    return F.coalesce(converted, F.when(value.isNotNull(), F.raise_error(complaint)))
+
+
+def _is_money(name: str) -> bool:
+    return "spend" in name
+
+
 def reported(name: str) -> Column:
-    """A decimal sum in the type that reports show: double for spend, bigint for counts (null past 64 bits)."""
-    return F.col(name).try_cast("double" if "spend" in name else "bigint").alias(name)
+    """A decimal sum in the type that reports show: double for spend, and bigint for counts, which must fit one."""
+    value = F.col(name)
+    return (value.cast("double") if _is_money(name) else _or_refuse(value.try_cast("bigint"), value, name)).alias(name)
+
+
+def difference(one: Column | str, other: Column | str) -> Column:
+    """One decimal sum minus another, with null as zero. At their full width, Spark would drop the last decimal."""
+    return F.zeroifnull(one).cast("decimal(37,9)") - F.zeroifnull(other).cast("decimal(37,9)")
 
 
 def in_cents(amount: Column | str) -> Column:

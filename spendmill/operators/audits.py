@@ -11,9 +11,9 @@ from spendmill.functions.text import folded
 from spendmill.operators import periods
 from spendmill.operators.components import connected_components
 from spendmill.operators.merging import by_key
-from spendmill.operators.restatements import current_rows
-from spendmill.operators.skew import Lookup, join_on, spread
-from spendmill.schema import CAMPAIGN, DIMENSIONS, FACT_KEY, FIELDS, FIGURES, FILE_NAME
+from spendmill.operators.restatements import NEWEST_ROW
+from spendmill.operators.skew import Lookup, spread
+from spendmill.schema import CAMPAIGN, DIMENSIONS, FACT_COLUMNS, FACT_KEY, FIELDS, FIGURES, FILE_NAME
 from spendmill.sources.scratch import freeze
 
 
@@ -31,16 +31,18 @@ def monthly_control_totals(facts: DataFrame) -> DataFrame:
 
 def double_counting(facts: DataFrame) -> DataFrame:
     """Per account and month, the figures as loaded against those of each key's newest row alone."""
-    keys = ["account", "month"]
-
-    def monthly(rows: DataFrame, prefix: str) -> DataFrame:
-        grouped = rows.groupBy("account", month_of("date").alias("month"))
-        return grouped.agg(F.count("*").alias(f"{prefix}rows"), *exact_sums(rows, prefix=prefix))
-
-    return join_on(monthly(periods.dated(facts), "loaded_"), monthly(current_rows(facts), "net_"), keys).select(
-        *keys,
-        F.col("loaded_rows").alias("row_count"),
-        (F.col("loaded_rows") - F.col("net_rows")).alias("surplus_rows"),
+    rows = spread(periods.dated(facts).select(*FACT_COLUMNS))
+    newest = F.max(F.struct(*NEWEST_ROW)).alias("newest")
+    per_key = by_key(rows, FACT_KEY).agg(F.count("*").alias("row_count"), newest, *partial_sums(rows))
+    net = per_key.withColumns({f"net_{name}": F.col(f"newest.{name}") for name in SUMMED})
+    monthly = net.groupBy("account", month_of("date").alias("month")).agg(
+        F.sum("row_count").alias("row_count"),
+        F.sum(F.col("row_count") - 1).alias("surplus_rows"),
+        *exact_sums(net, prefix="loaded_"),
+        *exact_sums(net, [f"net_{name}" for name in SUMMED]),
+    )
+    return monthly.select(
+        *["account", "month", "row_count", "surplus_rows"],
         *map(reported, ("loaded_spend", "net_spend", "loaded_conversions", "net_conversions")),
         kpis("loaded_")["CAC"].alias("loaded_cac"),
         kpis("net_")["CAC"].alias("net_cac"),

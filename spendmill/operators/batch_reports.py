@@ -28,15 +28,17 @@ def grouping_of(names: Column) -> Column:
     return sum(F.when(F.array_contains(names, name), bit).otherwise(0) for name, bit in _BITS.items())
 
 
-def report_totals(facts: DataFrame, reports: DataFrame) -> DataFrame:
+def report_totals(facts: DataFrame, reports: DataFrame, span: periods.DateSpan) -> DataFrame:
     """Both windows' sums (see `periods.split_totals`) for each distinct report and each of its groups.
 
     Dimensions outside a report's grouping are null. A report without grouping has its one row even without data.
 
     Joining reports to facts by date range would pair everything with everything. Instead each range is spelled out as
     its whole months and remaining days, the facts are summed per month and per day, and the two meet in an equi-join.
+    Only the part of a range within `span`, the dates that have data, is spelled out.
     """
-    wanted = Lookup(_periods_of(reports.select(*REPORT).distinct()), _PERIOD)
+    reports = reports.select(*REPORT)
+    wanted = Lookup(_periods_of(reports.distinct(), span), _PERIOD)
     # One row for each of the at most 32 groupings, with the numbers of the first and last day on which it is wanted.
     first, last = "min(unix_date(period))", "max(unix_date(if(is_month, last_day(period), period)))"
     spans = wanted.rows.groupBy("grouping").agg(F.expr(first).alias("first"), F.expr(last).alias("last")).collect()
@@ -47,19 +49,23 @@ def report_totals(facts: DataFrame, reports: DataFrame) -> DataFrame:
     if fine := [span for span in spans if span.grouping & _FINE]:
         sums = sums.union(_period_totals(facts, fine))
 
-    without_data = wanted.rows.where("grouping = 0 AND period = start_date")
+    without_data = reports.where("grouping = 0")
     rows = wanted.join(sums).unionByName(without_data, allowMissingColumns=True)
     return periods.split_totals(rows, [*REPORT, *DIMENSIONS], F.col("period") >= F.col("start_date"))
 
 
-def _periods_of(reports: DataFrame) -> DataFrame:
-    """One row for each whole month, and each day outside those, of a report's windows."""
+def _periods_of(reports: DataFrame, span: periods.DateSpan) -> DataFrame:
+    """One row for each whole month, and each day outside those, of a report's windows within the months of the span."""
+    first, last = (F.lit(day).cast("date") for day in span)
+    within_span = {"since": F.greatest("since", F.trunc(first, "month")), "until": F.least("until", F.last_day(last))}
     windows = "stack(2, start_date, end_date, previous_start, date_sub(start_date, 1)) AS (since, until)"
     month_count = "int(months_between(trunc(until, 'month'), trunc(since, 'month')))"
     months = f"transform(sequence(0, {month_count}), number -> add_months(trunc(since, 'month'), number))"
     days = "sequence(unix_date(greatest(since, month)), unix_date(least(until, last_day(month))))"
     return (
         reports.selectExpr("*", windows)
+        .where((F.col("since") <= last) & (F.col("until") >= first))
+        .withColumns(within_span)
         .where("since <= until")
         .selectExpr("*", f"explode({months}) AS month")
         .selectExpr("*", "since <= month AND last_day(month) <= until AS is_month")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendmill.functions.measures import SUMMED, exact_sums, in_cents, kpis, ratio, reported, reported_sum
+from spendmill.functions.measures import SUMMED, difference, exact_sums, in_cents, kpis, ratio, reported
 from spendmill.operators import periods
 from spendmill.operators.periods import WINDOW_DAYS, Windows
 from spendmill.operators.running import with_running_totals
@@ -39,9 +39,8 @@ def cac_contributions(facts: DataFrame, windows: Windows) -> DataFrame:
     conversions, previous_cac = sums.agg(
         F.sum("conversions").cast("double"), ratio(F.sum("previous_spend"), F.sum("previous_conversions"))
     ).first()
-    changes = sums.withColumns(
-        {f"{name}_change": F.zeroifnull(name) - F.zeroifnull(f"previous_{name}") for name in ("spend", "conversions")}
-    ).select(*CAMPAIGN, reported("spend_change"), reported("conversions_change"))
+    changes = sums.withColumns({f"{name}_change": difference(name, f"previous_{name}") for name in SUMMED})
+    changes = changes.select(*CAMPAIGN, reported("spend_change"), reported("conversions_change"))
     excess = F.col("spend_change") - F.lit(previous_cac) * F.col("conversions_change")
     return changes.withColumn("contribution", ratio(excess, F.lit(conversions)))
 
@@ -95,10 +94,9 @@ def cac_anomalies(
 
     A day without conversions is judged as if it had one. Baselines with few conversions are too noisy and are skipped.
     """
-    daily = periods.subtotals(periods.dated(facts), [*CAMPAIGN, "date"])
-    own = [reported_sum(daily, name).alias(name) for name in SUMMED]
+    daily = periods.totals(periods.dated(facts), [*CAMPAIGN, "date"])
     baseline = trailing_sums(daily, CAMPAIGN, days, lag=1, prefix="baseline_")
-    with_baseline = daily.select(*CAMPAIGN, "date", *own, *baseline)
+    with_baseline = daily.select(*CAMPAIGN, "date", *map(reported, SUMMED), *baseline)
     is_usable = (F.col("baseline_conversions") >= min_conversions) & (F.col("baseline_spend") > 0)
     judged = with_baseline.where(is_usable & F.col("conversions").isNotNull()).select(
         *CAMPAIGN, "date", *SUMMED, kpis("baseline_")["CAC"].alias("baseline_cac")

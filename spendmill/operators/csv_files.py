@@ -80,9 +80,9 @@ def sound_records(files: DataFrame) -> DataFrame:
     return numbered.selectExpr("file_name", "earlier + index + 1 AS record_no", *FIELDS)
 
 
-def piece_offset(files: DataFrame) -> Column:
-    """Where in its file a row's content starts: zero, unless large files come in pieces."""
-    return F.col("offset") if "offset" in files.columns else F.lit(0).cast("bigint")
+def _optional(files: DataFrame, name: str, default: Column) -> Column:
+    """One of the columns that only the pieces of a landing folder have."""
+    return F.col(name) if name in files.columns else default
 
 
 def _header_names(header: Column) -> Column:
@@ -97,15 +97,16 @@ def _pieces(files: DataFrame) -> DataFrame:
     content, header, names, required = F.col("content"), F.col("header"), F.col("names"), array_literal(FIELDS)
     missing = F.array_join(F.array_except(required, names), ", ")
     header_problem = (
-        F.when(content.isNull(), "the file cannot be read")
+        F.when(content.isNull(), _optional(files, "read_problem", F.lit("the file cannot be read")))
         .when(header == "", "the file has no header")
         .when(csv_text.ends_inside_quotes(header), "a quote never closes")
         .when(missing != "", F.concat(F.lit("the header lacks "), missing))
     )
     columns = F.transform(required, lambda field: F.array_position(names, field).cast("int") - 1)
     pieces = F.when(F.col("header_problem").isNull(), csv_text.pieces(content, PIECE_SIZE))
+    offset = _optional(files, "offset", F.lit(0).cast("bigint"))
     return (
-        files.withColumns({"offset": piece_offset(files), "header": csv_text.first_record(content)})
+        files.withColumns({"offset": offset, "header": csv_text.first_record(content)})
         .withColumn("names", _header_names(header))
         .withColumns({"header_problem": header_problem, "width": F.size(names), "columns": columns})
         .select(

@@ -1,7 +1,7 @@
 """The two core reports, and other views of the same five KPIs: spend, conversions, revenue, CAC and ROAS."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -23,6 +23,9 @@ from spendmill.schema import DIMENSIONS
 
 GroupBy = str | Sequence[str] | None
 
+# What is done to the sums of a report's groups, given its dimensions, before each becomes five rows.
+Arrange = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 
 @dataclass(frozen=True)
 class KpiReport:
@@ -32,17 +35,23 @@ class KpiReport:
     meta: dict
 
 
+def in_report_order(sums: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Sort the groups. Their five rows are generated in order afterwards, so only a fifth of the rows is shuffled."""
+    return sums.orderBy(*map(F.asc_nulls_last, dimensions)) if dimensions else sums
+
+
 def compare_report(
     facts: DataFrame,
     today: date | None = None,
     days: int = WINDOW_DAYS,
     group_by: GroupBy = None,
     revenue_per_conversion: float = REVENUE_PER_CONVERSION,
+    arrange: Arrange = in_report_order,
 ) -> KpiReport:
     """Compare the last `days` days with as many before them: five rows per group, and always five without groups."""
     dimensions = parse_group_by(group_by)
     windows = periods.anchored_windows(facts, today, days)
-    sums = _in_report_order(periods.window_totals(facts, windows, dimensions), dimensions)
+    sums = arrange(periods.window_totals(facts, windows, dimensions), dimensions)
     meta = {"mode": "compare", "anchor_date": windows.anchor, "days": days, "group_by": dimensions}
     return KpiReport(comparison_rows(sums, dimensions, revenue_per_conversion), meta)
 
@@ -54,6 +63,7 @@ def single_report(
     group_by: GroupBy = None,
     today: date | None = None,
     revenue_per_conversion: float = REVENUE_PER_CONVERSION,
+    arrange: Arrange = in_report_order,
 ) -> KpiReport:
     """The KPIs from `start` to `end`, both included: five rows per group, and always five without groups.
 
@@ -65,7 +75,7 @@ def single_report(
     start = start or Windows(end).current_start
     if start > end:
         raise ValueError(f"The start, {start}, is after the end, {end}")
-    sums = _in_report_order(periods.totals(periods.dated_between(facts, start, end), dimensions), dimensions)
+    sums = arrange(periods.totals(periods.dated_between(facts, start, end), dimensions), dimensions)
     rows = sums.select(*dimensions, metric_rows(value=kpis(revenue_per_conversion=revenue_per_conversion)))
     return KpiReport(rows, {"mode": "single", "start": start, "end": end, "group_by": dimensions})
 
@@ -77,12 +87,13 @@ def kpi_report(
     end: date | str | None = None,
     group_by: GroupBy = None,
     today: date | None = None,
+    arrange: Arrange = in_report_order,
 ) -> KpiReport:
     """The report that `mode` names. A comparison sets its own dates, so it ignores `start` and `end`."""
     if mode == "compare":
-        return compare_report(facts, today, group_by=group_by)
+        return compare_report(facts, today, group_by=group_by, arrange=arrange)
     if mode == "single":
-        return single_report(facts, start, end, group_by, today)
+        return single_report(facts, start, end, group_by, today, arrange=arrange)
     raise ValueError(f"The mode is compare or single, not {mode!r}")
 
 
@@ -160,8 +171,3 @@ def cube(facts: DataFrame, windows: Windows) -> DataFrame:
     # Unlike the cube's own total, this one has a row even when the window is empty.
     total = periods.totals(finest, []).withColumn("group_by", F.lit(""))
     return grouped.unionByName(total, allowMissingColumns=True).select("group_by", *DIMENSIONS, *kpi_columns())
-
-
-def _in_report_order(sums: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """Sort the groups. Their five rows are generated in order afterwards, so only a fifth of the rows is shuffled."""
-    return sums.orderBy(*map(F.asc_nulls_last, dimensions)) if dimensions else sums

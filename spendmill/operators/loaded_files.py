@@ -1,7 +1,7 @@
 """Which files a fact table holds rows of, and in which of its parts.
 
 Scanning all rows for their file's name would make each load as slow as the table is large. So every few writes the
-names are noted in a table of their own, and only the parts written since are scanned. The fact table stays the only
+new names are added to a table of notes, and only the parts written since are scanned. The fact table stays the only
 truth: the notes say which of its versions they describe, and may be behind by any number of writes.
 """
 
@@ -10,27 +10,32 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendmill.sources.stored_table import StoredTable
+from spendmill.operators.upkeep import gather_parts
+from spendmill.sources.stored_table import ADOPTED, StoredTable
 
 WRITES_BETWEEN_NOTES = 4
 
 _NOTES_SCHEMA = "source_file_name string, fact_part string"
 _NOTED_VERSION = "fact table version"
+_MAX_NOTE_PARTS = 64
 
 
 def loaded_files(table: StoredTable) -> DataFrame:
     """Each source_file_name of the table with each `fact_part` that has rows of it, at least once."""
-    if table.version < WRITES_BETWEEN_NOTES:
+    if table.version < (1 if ADOPTED in table.parts else WRITES_BETWEEN_NOTES):
         return _scan_names(table, table.parts)
 
     notes = StoredTable.open_or_create(table.spark, f"{table.path}/loaded_files", _NOTES_SCHEMA)
     noted_version = notes.marks.get(_NOTED_VERSION, 0)
-    noted, current = set(table.parts_at(noted_version) if noted_version else ()), set(table.parts)
-    still_true = notes.read().where(~F.col("fact_part").isin(sorted(noted - current)))
-    names = still_true.unionByName(_scan_names(table, current - noted).distinct())
-    if table.version - noted_version < WRITES_BETWEEN_NOTES:
-        return names
-    return notes.write(names, replacing=notes.parts, marks={_NOTED_VERSION: table.version})
+    unnoted = set(table.parts).difference(table.parts_at(noted_version) if noted_version else ())
+    if ADOPTED in unnoted or table.version - noted_version >= WRITES_BETWEEN_NOTES:
+        notes.write(_scan_names(table, unnoted).distinct(), marks={_NOTED_VERSION: table.version})
+        gather_parts(notes, max_parts=_MAX_NOTE_PARTS)
+        unnoted = set()
+
+    noted, is_adopted = notes.read().where(F.col("fact_part").isin(table.parts)), F.col("fact_part") == ADOPTED
+    still_true = noted.where(~is_adopted).union(table.without_withdrawn(noted.where(is_adopted)))
+    return still_true.union(_scan_names(table, unnoted).distinct())
 
 
 def _scan_names(table: StoredTable, parts: Collection[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendmill.functions.measures import SUMMED, reported
+from spendmill.functions.measures import SUMMED, control_total
 from spendmill.operators import cleaning, periods
 from spendmill.operators.cleaning import STANDARD_RULES, CleaningRules
 from spendmill.operators.csv_files import POSITION, csv_files, split_files
@@ -19,7 +19,7 @@ from spendmill.operators.running import with_running_totals
 from spendmill.operators.skew import Lookup
 from spendmill.schema import FACT_COLUMNS, FACT_SCHEMA, FILE_NAME
 from spendmill.sources.landing import LandingFolder
-from spendmill.sources.scratch import freeze
+from spendmill.sources.scratch import freeze, stage
 from spendmill.sources.stored_table import StoredTable, save_table
 
 # Files come from a landing folder, or from a table with file_path and content.
@@ -40,6 +40,9 @@ class Inbox:
         names = loaded.select(F.col(FILE_NAME).alias("file_path")).distinct()
         self.known = Lookup(names.join(self.listing.select("file_path"), "file_path", "semi"), ["file_path"])
 
+    def all_files(self) -> DataFrame:
+        return self._folder.read(self.listing) if self._folder else self.listing
+
     def new_files(self) -> DataFrame:
         return self.contents(self.known, "anti")
 
@@ -51,6 +54,12 @@ class Inbox:
         chosen = paths.join(self.listing, how, where)
         return self._folder.read(chosen) if self._folder else chosen
 
+    def new_digests(self) -> DataFrame:
+        """file_path and `digest`, the SHA-256 of the bytes, of each new file. All unreadable files share one digest."""
+        new = self.known.join(self.listing, "anti")
+        hashed = self._folder.digests(new) if self._folder else new.withColumn("digest", F.sha2("content", 256))
+        return hashed.select("file_path", "digest").fillna("unreadable")
+
     def with_skipped(self, report: DataFrame) -> DataFrame:
         """Add a row for each known file to a report on the new ones."""
         skipped = self.known.rows.selectExpr(f"file_path AS {FILE_NAME}", "'SKIPPED' AS status", "0L AS row_count")
@@ -85,7 +94,7 @@ class Load:
 def read_delivery(files: DataFrame, rules: CleaningRules = STANDARD_RULES) -> Delivery:
     """Parse and clean the files once. One bad record rejects its whole file, and only that file."""
     records = split_files(files).withColumnRenamed("file_name", FILE_NAME)
-    records = freeze(cleaning.clean_for_load(records, F.struct(*POSITION), rules))
+    records = stage(cleaning.clean_for_load(records, F.struct(*POSITION), rules))
     error = F.coalesce(F.min("problem"), F.when(F.bool_or("overflow"), "a count is too large to store"))
     verdicts = records.groupBy(FILE_NAME).agg(
         error.alias("error"), F.count("index").alias("record_count"), cleaning.first_date_shape()
@@ -137,8 +146,8 @@ def save_report(load: Load, path: str) -> DataFrame:
 
 def with_file_totals(report: DataFrame, rows: DataFrame) -> DataFrame:
     """Add to a report the first_date, last_date, spend and conversions of each file's rows."""
-    sums = periods.totals(rows, [FILE_NAME], F.min("date").alias("first_date"), F.max("date").alias("last_date"))
-    return report.join(sums, FILE_NAME, "left").withColumns({name: reported(name) for name in SUMMED})
+    sums = periods.subtotals(rows, [FILE_NAME], F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    return report.join(sums.withColumns({name: control_total(sums, name) for name in SUMMED}), FILE_NAME, "left")
 
 
 def pending_files(files: Files, facts: DataFrame) -> DataFrame:

@@ -1,12 +1,16 @@
-"""Stored tables with one row per key, kept current by merging changes into the months that they touch."""
+"""Stored tables with one row per key, kept current by merging changes into them."""
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendmill.operators.skew import Lookup
-from spendmill.sources.stored_table import StoredTable
+from spendmill.operators.skew import Lookup, join_on
+from spendmill.sources.stored_table import StoredTable, period_of
+
+# An upsert that finds a period in this many parts rewrites it as one, so that reads need not undo ever more rows.
+MAX_PARTS = 16
 
 
 class KeyedTable:
@@ -14,63 +18,89 @@ class KeyedTable:
 
     Each row also records the table versions in which it was created and last changed. Changes must have unique keys
     too, so a merge meets at most two rows per key and cannot be skewed.
+
+    An upsert writes only what it changes: the new rows, and a copy of each replaced row with the `sign` -1, which takes
+    it back. Sums over the signed rows that were added since some version thus say how far any total has moved.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        schema = f"{schema}, created_in bigint, changed_in bigint"
+        schema = f"{schema}, created_in bigint, changed_in bigint, sign int"
         self.stored = StoredTable.open_or_create(spark, path, schema, split_by=keys[0])
         self._keys = list(keys)
-        self._columns = self.stored.schema.names[:-2]
+        self._columns = self.stored.schema.names[:-3]
 
     def read(self) -> DataFrame:
-        return self.stored.read().select(self._columns)
+        return self._live(self.stored, self.stored.parts).select(self._columns)
 
     def read_with_actions(self, since: int | None = None) -> DataFrame:
         """The rows, with `action`: whether the latest merge, or all since a version, inserted, updated or kept each."""
         since = self.stored.version - 1 if since is None else since
         action = F.when(F.col("created_in") > since, "inserted").when(F.col("changed_in") > since, "updated")
-        return self.stored.read().select(*self._columns, action.otherwise("kept").alias("action"))
+        rows = self._live(self.stored, self.stored.parts)
+        return rows.select(*self._columns, action.otherwise("kept").alias("action"))
+
+    def deleted_since(self, version: int) -> DataFrame:
+        """The keys that the table had at an earlier version and has no more."""
+        earlier, current = self.stored.at(version), set(self.stored.parts)
+        rewritten = self._live(earlier, [part for part in earlier.parts if part not in current])
+        return join_on(rewritten.select(self._keys), self.read().select(self._keys), self._keys, "anti")
 
     def upsert(self, changes: DataFrame, newest_by: Sequence[str] = ()) -> None:
         """Let each change replace its key's whole row, unless that is greater in the `newest_by` columns."""
-        newest_first = Window.partitionBy(F.xxhash64(*self._keys), *self._keys)
-        newest_first = newest_first.orderBy(*map(F.desc, (*newest_by, "changed_in")))
-
-        def keep_newest(pairs: DataFrame) -> DataFrame:
-            created_in = F.least("created_in", F.lead("created_in").over(newest_first))
-            ranked = pairs.withColumns({"created_in": created_in, "_rank": F.row_number().over(newest_first)})
-            return ranked.where("_rank = 1")
-
-        self._merge(changes, keep_newest)
-
-    def accumulate(self, changes: DataFrame, marks: Mapping[str, int]) -> None:
-        """Add the changes' values to those stored. This must not be repeated, so `marks` records that it was done."""
-
-        def add_up(pairs: DataFrame) -> DataFrame:
-            return pairs.groupBy(*self._keys).agg(
-                *[F.sum(name).alias(name) for name in self._columns if name not in self._keys],
-                F.min("created_in").alias("created_in"),
-                F.max("changed_in").alias("changed_in"),
-            )
+        if not self.stored.parts:
+            self.stored.write(self._stamped(changes))
+            return
 
-        self._merge(changes, add_up, marks)
+        changed = Lookup(self._stamped(changes), self._keys)
+        parts = self.stored.parts_for(changed.rows)
+        part_counts = Counter(map(period_of, parts))
+        scattered = [part for part in parts if part_counts[period_of(part)] >= MAX_PARTS]
 
-    def _merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], marks: Mapping[str, int] | None = None
+        newest_first = Window.partitionBy(F.xxhash64(*self._keys), *self._keys)
+        newest_first = newest_first.orderBy(*map(F.desc, (*newest_by, "changed_in")))
+        ranked = {
+            "created_in": F.least("created_in", F.lead("created_in").over(newest_first)),
+            "sign": F.when(F.row_number().over(newest_first) == 1, 1).otherwise(-1),
+        }
+        pairs = changed.join(self._live(self.stored, parts), "semi").unionByName(changed.rows).withColumns(ranked)
+        # What is left are the changes that won and the stored rows that lost.
+        written = pairs.where((F.col("changed_in") > self.stored.version) == (F.col("sign") > 0))
+        self.stored.write(written, scattered, keeping=self._live(self.stored, scattered) if scattered else None)
+
+    def accumulate(
+        self, changes: DataFrame, marks: Mapping[str, int], settle: Callable[[DataFrame], DataFrame]
     ) -> None:
-        version = F.lit(self.stored.version + 1)
-        changes = changes.select(*self._columns, version.alias("created_in"), version.alias("changed_in"))
+        """Add the changes' values to those stored, and store what `settle` makes of the sums. It may drop keys.
+
+        This must not be repeated, so `marks` records that it was done. Tables of sums are small, so the periods that
+        change are rewritten, and such a table can be scanned as it lies. It must not take upserts as well.
+        """
         if not self.stored.parts:
-            self.stored.write(changes, marks=marks)
+            self.stored.write(settle(self._stamped(changes)), marks=marks)
             return
 
-        changed = Lookup(changes, self._keys)
+        changed = Lookup(self._stamped(changes), self._keys)
         parts = self.stored.parts_for(changed.rows)
         stored, untouched = self.stored.read(parts), None
         if changed.is_small:
             # The stored rows that no change touches can then be copied over without a shuffle.
             stored, untouched = changed.join(stored, "semi"), changed.join(stored, "anti")
-        self.stored.write(combine(stored.unionByName(changed.rows)), replacing=parts, keeping=untouched, marks=marks)
+        totals = [F.sum(name).alias(name) for name in self._columns if name not in self._keys]
+        stamps = [F.min("created_in").alias("created_in"), F.max("changed_in").alias("changed_in")]
+        sums = stored.unionByName(changed.rows).groupBy(*self._keys, "sign").agg(*totals, *stamps)
+        self.stored.write(settle(sums), replacing=parts, keeping=untouched, marks=marks)
+
+    def _stamped(self, changes: DataFrame) -> DataFrame:
+        version = F.lit(self.stored.version + 1)
+        stamps = {"created_in": version, "changed_in": version, "sign": F.lit(1)}
+        return changes.select(self._columns).withColumns(stamps)
+
+    def _live(self, table: StoredTable, parts: Sequence[str]) -> DataFrame:
+        """The rows of some whole periods that have not been taken back."""
+        rows, identity = table.read(parts), [*self._keys, "changed_in"]
+        if table.version <= 1:
+            return rows
+        return Lookup(rows.where("sign < 0").select(identity), identity).join(rows.where("sign > 0"), "anti")
 
 
 def by_key(rows: DataFrame, keys: Sequence[str]) -> GroupedData:

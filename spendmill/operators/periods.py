@@ -13,6 +13,8 @@ from spendmill.sources.stored_table import PERIOD_COLUMNS
 
 WINDOW_DAYS = 30
 
+DateSpan = tuple[date | None, date | None]
+
 
 @dataclass(frozen=True)
 class Windows:
@@ -44,6 +46,11 @@ def latest_date(facts: DataFrame, today: date | None = None) -> date | None:
     return recent.agg(F.max("date")).first()[0] or facts.agg(F.max("date")).first()[0]
 
 
+def date_span(facts: DataFrame) -> DateSpan:
+    """The first and the last date with data, both None if there is none."""
+    return tuple(facts.agg(F.min("date"), F.max("date")).first())
+
+
 def anchor_date(facts: DataFrame, today: date | None = None) -> date:
     """Today (by default in UTC) or, if earlier, the latest date with data, so that stale data still gives a report.
 

@@ -1,19 +1,22 @@
 """Loads for exports that come again: with the same content under a new name, or corrected under the same name."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendmill.functions.measures import SUMMED, exact_sums, reported
+from spendmill.functions.measures import SUMMED, difference, exact_sums, reported
 from spendmill.operators.cleaning import STANDARD_RULES, CleaningRules
-from spendmill.operators.csv_files import piece_offset
 from spendmill.operators.loaded_files import loaded_files
-from spendmill.operators.loading import Files, Inbox, read_delivery
+from spendmill.operators.loading import Delivery, Files, Inbox, read_delivery
+from spendmill.operators.merging import greatest_per_key
 from spendmill.operators.skew import Lookup
-from spendmill.schema import FILE_NAME
+from spendmill.operators.upkeep import refresh_daily
+from spendmill.schema import FACT_KEY, FIELDS, FILE_NAME
 from spendmill.sources.scratch import freeze
-from spendmill.sources.stored_table import StoredTable
+from spendmill.sources.stored_table import ADOPTED, StoredTable
 
-LEDGER_SCHEMA = "source_file_name string, digest string, row_count bigint"
+LEDGER_SCHEMA = "source_file_name string, digest string, row_count bigint, run bigint"
 
 
 def load_distinct_content(
@@ -26,7 +29,7 @@ def load_distinct_content(
     ledger = StoredTable.open_or_create(table.spark, ledger_path, LEDGER_SCHEMA)
     loaded = loaded_files(table)
     inbox = Inbox(files, loaded)
-    new = Lookup(_with_originals(freeze(_digests(inbox.new_files())), ledger.read(), loaded), ["file_path"])
+    new = Lookup(_with_originals(freeze(inbox.new_digests()), ledger.read(), loaded), ["file_path"])
     is_original = F.col("file_path") == F.col("original")
     delivery = read_delivery(inbox.contents(new, "semi", where=is_original), rules)
 
@@ -41,8 +44,7 @@ def load_distinct_content(
         "digest",
     )
 
-    inserted = report.where("status = 'INSERTED'").select(ledger.schema.names)
-    ledger.write(ledger.read().join(inserted, FILE_NAME, "anti").unionByName(inserted), replacing=ledger.parts)
+    ledger.write(report.where("status = 'INSERTED'").withColumn("run", F.lit(ledger.version + 1)))
     table.write(delivery.stamped())
     return inbox.with_skipped(report.drop("digest"))
 
@@ -50,34 +52,96 @@ def load_distinct_content(
 def reload_files(files: Files, table: StoredTable, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """Replace the rows of loaded files by the records of sound files that have landed under the same names.
 
-    Only the parts of the table that hold such rows are rewritten. Returns each name's status (REPLACED or KEPT) with
-    its rows, spend and conversions before and after.
+    Returns each name's status (REPLACED or KEPT) with its rows, spend and conversions before and after.
     """
     loaded = loaded_files(table)
     delivery = read_delivery(Inbox(files, loaded).known_files(), rules)
     status = F.when(F.col("error").isNull(), "REPLACED").otherwise("KEPT")
     outcomes = Lookup(delivery.report.select(FILE_NAME, status.alias("status")), [FILE_NAME])
-    is_replaced = F.col("status") == "REPLACED"
+    return _before_and_after(outcomes, _swap_in(delivery, outcomes, table, loaded), delivery.rows)
 
-    # For each part that holds any of the files, whether it has to be rewritten.
-    parts = dict(outcomes.join(loaded).groupBy("fact_part").agg(F.bool_or(is_replaced)).collect())
-    outdated = {part for part, is_outdated in parts.items() if is_outdated}
-    other_rows = outcomes.join(table.read(outdated), "anti", where=is_replaced)
-    rewritten = table.write(delivery.stamped(), replacing=outdated, keeping=other_rows)
-    return _before_and_after(outcomes, table.read(parts), rewritten.unionByName(table.read(set(parts) - outdated)))
+
+def load_and_reload(files: Files, table: StoredTable, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
+    """Append the new files and swap in the corrected ones, all in one write.
+
+    Returns source_file_name, row_count, error and status: INSERTED or ERROR if the name is new, else REPLACED or KEPT.
+    """
+    loaded = loaded_files(table)
+    inbox = Inbox(files, loaded)
+    delivery = read_delivery(inbox.all_files(), rules)
+    known = inbox.known.rows.select(F.col("file_path").alias(FILE_NAME), F.lit(True).alias("is_known"))
+    if_known = F.when(F.col("error").isNull(), "REPLACED").otherwise("KEPT")
+    status = F.when(F.col("is_known"), if_known).otherwise(F.col("status"))
+    report = delivery.report.join(known, FILE_NAME, "left").withColumn("status", status).drop("is_known")
+    outcomes = Lookup(report, [FILE_NAME])
+    _swap_in(delivery, outcomes, table, loaded)
+    return outcomes.rows
+
+
+def sync(
+    files: Files, table: StoredTable, daily_path: str, by: Sequence[str], rules: CleaningRules = STANDARD_RULES
+) -> DataFrame:
+    """The whole recurring update: `load_and_reload`, whose report is returned, and a refresh of the daily table.
+
+    If the job stops between the two, the next refresh catches up on all that the fact table has gained and lost.
+    """
+    report = load_and_reload(files, table, rules)
+    refresh_daily(table, daily_path, by)
+    return report
 
 
-def _digests(files: DataFrame) -> DataFrame:
-    """One SHA-256 per file, over the digests of its pieces in order."""
-    piece = F.struct(piece_offset(files).alias("offset"), F.sha2("content", 256).alias("digest"))
-    pieces = files.select("file_path", piece.alias("piece"))
-    in_order = F.sort_array(F.collect_list("piece"))["digest"]
-    return pieces.groupBy("file_path").agg(F.sha2(F.array_join(in_order, ",", "unreadable"), 256).alias("digest"))
+def reconcile(files: Files, facts: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
+    """Where the landed files that a load would skip by name differ from the rows of that name. Nothing is changed.
+
+    One row for each file and key at which the two do not hold the same figures equally often: its status (file_only,
+    warehouse_only or changed), the rows on each side, and the file's sums minus the table's. A file that a load would
+    reject gives one row with the status invalid.
+    """
+    delivery = read_delivery(Inbox(files, facts).known_files(), rules)
+    sound = Lookup(delivery.report.where("error IS NULL").select(FILE_NAME), [FILE_NAME])
+    in_file, keys = F.col("in_file"), [FILE_NAME, *FACT_KEY]
+    both = delivery.rows.select(FILE_NAME, *FIELDS, F.lit(True).alias("in_file"))
+    both = both.union(sound.join(facts, "semi").select(FILE_NAME, *FIELDS, F.lit(False)))
+    combinations = both.groupBy(FILE_NAME, *FIELDS).agg(
+        F.count_if(in_file).alias("file_rows"),
+        F.count_if(~in_file).alias("warehouse_rows"),
+        *exact_sums(both, where=in_file, prefix="file_"),
+        *exact_sums(both, where=~in_file, prefix="warehouse_"),
+    )
+    totals = [F.sum(name).alias(name) for name in combinations.columns if name.startswith(("file_", "warehouse_"))]
+    by_key = combinations.groupBy(*keys).agg(F.expr("bool_or(file_rows != warehouse_rows) AS differs"), *totals)
+
+    status = F.when(F.col("file_rows") == 0, "warehouse_only").when(F.col("warehouse_rows") == 0, "file_only")
+    gaps = {f"{name}_difference": difference(f"file_{name}", f"warehouse_{name}") for name in SUMMED}
+    differing = by_key.where("differs").withColumns({"status": status.otherwise("changed"), **gaps})
+    differing = differing.select(*keys, "status", "file_rows", "warehouse_rows", *map(reported, gaps))
+    invalid = delivery.report.where("error IS NOT NULL").select(FILE_NAME, F.lit("invalid").alias("status"))
+    return differing.unionByName(invalid, allowMissingColumns=True)
+
+
+def _swap_in(delivery: Delivery, outcomes: Lookup, table: StoredTable, loaded: DataFrame) -> DataFrame:
+    """Write the delivery in place of the REPLACED files. Returns the parts that held any of the files, as they were.
+
+    Only the loads that brought those files are rewritten. From adopted data, their names are merely withdrawn.
+    """
+    is_replaced = F.col("status") == "REPLACED"
+    parts = dict(outcomes.join(loaded).groupBy("fact_part").agg(F.bool_or(is_replaced)).collect())
+    outdated = {part for part, is_outdated in parts.items() if is_outdated and part != ADOPTED}
+    before = table.read(parts)
+    table.write(
+        delivery.stamped(),
+        replacing=outdated,
+        keeping=outcomes.join(table.read(outdated), "anti", where=is_replaced) if outdated else None,
+        withdrawing=outcomes.rows.where(is_replaced).select(FILE_NAME) if parts.get(ADOPTED) else None,
+    )
+    return before
 
 
 def _with_originals(digests: DataFrame, ledger: DataFrame, loaded: DataFrame) -> DataFrame:
     """Add `original`: the file with this content that an earlier run loaded, or else the first new one by name."""
-    # The ledger is written before the rows. So an entry proves nothing unless the table has its rows, or it has none.
+    # The ledger is written before the rows, and a run may stop in between. So only a name's last entry counts, and it
+    # proves nothing unless the table has its rows, or it has none.
+    ledger = greatest_per_key(ledger, [FILE_NAME], ["run"])
     with_rows = ledger.join(loaded.select(FILE_NAME).distinct(), FILE_NAME, "semi")
     proven = with_rows.union(ledger.where("row_count = 0")).select("digest", F.col(FILE_NAME).alias("earlier"))
     candidates = proven.unionByName(digests, allowMissingColumns=True)
@@ -86,17 +150,19 @@ def _with_originals(digests: DataFrame, ledger: DataFrame, loaded: DataFrame) ->
     return Lookup(originals, ["digest"]).join(digests)
 
 
-def _before_and_after(outcomes: Lookup, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Each file's status with its rows, spend and conversions in two states of the table."""
-    is_after = F.col("is_after")
-    both = before.withColumn("is_after", F.lit(False)).unionByName(after.withColumn("is_after", F.lit(True)))
+def _before_and_after(outcomes: Lookup, stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Each file's status with its rows, spend and conversions before and after the delivered rows were swapped in."""
+    is_before = F.col("was_stored")
+    is_after = ~is_before | (F.col("status") == "KEPT")
+    both = stored.select(FILE_NAME, *SUMMED, F.lit(True).alias("was_stored"))
+    both = both.union(delivered.select(FILE_NAME, *SUMMED, F.lit(False)))
     sums = (
         outcomes.join(both)
         .groupBy(FILE_NAME, "status")
         .agg(
-            F.count_if(~is_after).alias("rows_before"),
+            F.count_if(is_before).alias("rows_before"),
             F.count_if(is_after).alias("rows_after"),
-            *exact_sums(both, where=~is_after, prefix="before_"),
+            *exact_sums(both, where=is_before, prefix="before_"),
             *exact_sums(both, where=is_after, prefix="after_"),
         )
     )

@@ -13,7 +13,9 @@ from spendmill.functions.measures import METRICS, in_cents, kpis, relative_chang
 from spendmill.operators import periods
 from spendmill.operators.kpis import GroupBy, KpiReport, comparison_rows, kpi_report
 from spendmill.operators.periods import Windows
+from spendmill.operators.running import with_running_totals
 from spendmill.sources import exports
+from spendmill.sources.scratch import freeze
 
 _FORMATS = {"json": (exports.write_json, exports.read_json), "csv": (exports.write_csv, exports.read_csv)}
 
@@ -31,6 +33,28 @@ def display_comparison(facts: DataFrame, windows: Windows, by: Sequence[str]) ->
     return as_text(rows).toDF(*by, "metric", "current_text", "previous_text", "change_text")
 
 
+def text_report(
+    facts: DataFrame,
+    mode: str = "compare",
+    start: date | str | None = None,
+    end: date | str | None = None,
+    group_by: GroupBy = None,
+    today: date | None = None,
+) -> KpiReport:
+    """A report as an aligned table: each `line` with its `line_no`. The first two are the headings and a rule."""
+    report = kpi_report(facts, mode, start, end, group_by, today, arrange=lambda sums, _: _spend_in_cents(sums))
+    cells, headings = freeze(as_text(report.rows)), report.rows.columns
+    widths = cells.agg(*[F.greatest(F.max(F.length(name)), F.lit(len(name))) for name in headings]).first()
+    head = [" | ".join(map(str.ljust, headings, widths)), "-+-".join("-" * width for width in widths)]
+    head_lines = facts.sparkSession.range(1, 3, numPartitions=1).toDF("line_no")
+    head_lines = head_lines.withColumn("line", F.elt(F.col("line_no").cast("int"), *map(F.lit, head)))
+
+    place = F.array_position(array_literal(METRICS), F.col("metric"))
+    numbered = with_running_totals(cells, [*map(F.asc_nulls_last, report.meta["group_by"]), place], {"row": F.lit(1)})
+    padded = [F.rpad(F.coalesce(name, F.lit("")), width, " ") for name, width in zip(headings, widths)]
+    return KpiReport(head_lines.union(numbered.select(F.col("row") + 2, F.concat_ws(" | ", *padded))), report.meta)
+
+
 def markdown_reports(facts: DataFrame, windows: Windows, by: Sequence[str]) -> DataFrame:
     """Each group's comparison as a Markdown table."""
     return with_markdown(periods.window_totals(facts, windows, by)).select(*by, "report")
@@ -68,14 +92,17 @@ def export_report(
     group_by: GroupBy = None,
     today: date | None = None,
 ) -> KpiReport:
-    """Write a report as json or csv in place of the earlier export at `path`. Its rows are returned as read back."""
+    """Write a report as json or csv in place of the earlier export at `path`. Its rows are returned as read back.
+
+    The groups come in no particular order, which spares sorting them.
+    """
     if file_format not in _FORMATS:
         raise ValueError(f"The format is one of {sorted(_FORMATS)}, not {file_format!r}")
     write, read = _FORMATS[file_format]
-    report = kpi_report(facts, mode, start, end, group_by, today)
+    report = kpi_report(facts, mode, start, end, group_by, today, arrange=lambda sums, _: sums)
     write(report.rows, path)
     return KpiReport(read(facts.sparkSession, path, report.rows.schema), report.meta)
 
 
 def _spend_in_cents(sums: DataFrame) -> DataFrame:
-    return sums.withColumns({name: in_cents(name) for name in ("spend", "previous_spend")})
+    return sums.withColumns({name: in_cents(name) for name in ("spend", "previous_spend") if name in sums.columns})

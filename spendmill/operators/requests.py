@@ -8,7 +8,7 @@ from spendmill.functions.literals import array_literal
 from spendmill.functions.text import strip
 from spendmill.operators.batch_reports import REPORT, grouping_of, report_totals
 from spendmill.operators.kpis import comparison_rows
-from spendmill.operators.periods import WINDOW_DAYS, latest_date
+from spendmill.operators.periods import WINDOW_DAYS, DateSpan, date_span
 from spendmill.operators.skew import Lookup, task_count
 from spendmill.schema import DIMENSIONS
 
@@ -19,14 +19,15 @@ REFUSAL_REASONS = {
 }
 
 
-def resolve(requests: DataFrame, facts: DataFrame) -> DataFrame:
+def resolve(requests: DataFrame, facts: DataFrame, span: DateSpan | None = None) -> DataFrame:
     """Each request's mode and status (ok, or a key of `REFUSAL_REASONS`), and if ok its dates and dimensions.
 
     Any mode but single means compare, which ignores the other arguments. Absent dates default to the 30 days that end
-    on the anchor: the day of the request or, if earlier, the latest date with data.
+    on the anchor: the day of the request or, if earlier, the latest date with data. Passing the facts' `date_span`
+    spares a scan.
     """
     is_single, start, end, names = F.col("is_single"), F.col("start"), F.col("end"), F.col("names")
-    anchor = F.least(utc_day("requested_at"), F.lit(latest_date(facts)))
+    anchor = F.least(utc_day("requested_at"), F.lit((span or date_span(facts))[1]))
 
     def given(column: str, default: Column) -> Column:
         text = F.col(column)
@@ -61,7 +62,7 @@ def refusals(resolved: DataFrame) -> DataFrame:
     return resolved.where("status != 'ok'").select("request_id", "status", reasons[F.col("status")].alias("reason"))
 
 
-def answer(resolved: DataFrame, facts: DataFrame) -> DataFrame:
+def answer(resolved: DataFrame, facts: DataFrame, span: DateSpan | None = None) -> DataFrame:
     """Five rows for each group of each accepted request. Requests with equal arguments share one computation."""
     accepted = resolved.where("status = 'ok'").select(
         "request_id",
@@ -70,6 +71,7 @@ def answer(resolved: DataFrame, facts: DataFrame) -> DataFrame:
         "end_date",
         F.when(F.col("mode") == "compare", F.date_sub("start_date", WINDOW_DAYS)).alias("previous_start"),
     )
+    totals = Lookup(report_totals(facts, accepted, span or date_span(facts)), REPORT)
     # Each request is about to become many rows, so even few of them are dealt out to all tasks.
-    sums = Lookup(report_totals(facts, accepted), REPORT).join(accepted.repartition(task_count(facts), "request_id"))
+    sums = totals.join(accepted.repartition(task_count(facts), "request_id"))
     return comparison_rows(sums, ["request_id", *DIMENSIONS]).withColumnRenamed("current_value", "value")

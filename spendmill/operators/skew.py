@@ -5,7 +5,7 @@ spark.spendmill.hotKeyRows, the number of rows from which a key is spread over s
 """
 
 from collections.abc import Sequence
-from math import ceil
+from math import ceil, inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,12 +25,16 @@ _BYTES_PER_VALUE = 16
 
 
 class Lookup:
-    """A table that is computed once, measured, and then joined to other rows in the way that its size allows."""
+    """A table that is computed once, measured, and then joined to other rows in the way that its size allows.
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self.rows = freeze(rows)
+    One for a single join can do without the first two steps, if `max_bytes` proves that it is small.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], max_bytes: float = inf):
+        is_surely_small = max_bytes <= _broadcast_bytes(rows)
+        self.rows = rows if is_surely_small else freeze(rows)
         self.keys = list(keys)
-        self.is_small = is_small(self.rows)
+        self.is_small = is_surely_small or is_small(self.rows)
 
     def join(self, rows: DataFrame, how: str = "inner", where: Column | None = None) -> DataFrame:
         """Join `rows` (inner, left, semi or anti) to the lookup, or to the part of it that meets `where`.
@@ -76,7 +80,11 @@ def is_small(frozen: DataFrame) -> bool:
     sizes += [f"8L * array_size({name})" for name, kind in frozen.dtypes if kind.startswith("array")]
     row_bytes = " + ".join([str(_BYTES_PER_VALUE * len(frozen.columns)), *map("zeroifnull({})".format, sizes)])
     size = frozen.selectExpr(f"sum({row_bytes})").first()[0] or 0
-    return size <= int(frozen.sparkSession.conf.get("spark.spendmill.broadcastBytes", str(BROADCAST_BYTES)))
+    return size <= _broadcast_bytes(frozen)
+
+
+def _broadcast_bytes(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.spendmill.broadcastBytes", str(BROADCAST_BYTES)))
 
 
 def task_count(rows: DataFrame) -> int:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spendmill.functions.formatting import fixed, percent, signed_percent
 from spendmill.functions.intent import mentions
 from spendmill.functions.measures import kpis, relative_change
-from spendmill.operators.questions import anchored
+from spendmill.operators.questions import Anchored
 from spendmill.operators.skew import Lookup, task_count
 
 _SPANISH_TERMS = ("comparar", "últimos 30", "anteriores 30")
@@ -60,18 +60,24 @@ def summarize(requests: DataFrame, facts: DataFrame) -> DataFrame:
 
     The sentences are filled in from the figures, so they need no outside service and cannot misquote a number.
     """
-    asked, sums = anchored(requests, facts)
+    anchored = Anchored(requests, facts)
+    answered = with_own_summary(anchored.join(with_summaries(anchored.sums)))
+    return answered.select("request_id", "anchor_date", "language", "cac_change", "roas_change", "summary")
+
+
+def with_summaries(sums: DataFrame) -> DataFrame:
+    """Turn both windows' sums into KPIs and their changes, and add a summary in each language, named by its code."""
     current, previous, figures = kpis(), kpis("previous_"), {}
     for metric in ("spend", "conversions", "CAC", "ROAS"):
         name, change = metric.lower(), relative_change(current[metric], previous[metric])
         figures |= {name: current[metric], f"previous_{name}": previous[metric], f"{name}_change": change}
-    texts = sums.withColumns(figures).select("anchor_date", *figures)
-    texts = texts.withColumns({language: _summary(phrases) for language, phrases in _PHRASES.items()})
+    return sums.withColumns(figures).withColumns({code: _summary(phrases) for code, phrases in _PHRASES.items()})
+
 
-    language = F.when(mentions(F.col("question"), _SPANISH_TERMS), "es").otherwise("en")
-    answered = Lookup(texts, ["anchor_date"]).join(asked.withColumn("language", language))
-    summary = F.when(F.col("language") == "es", F.col("es")).otherwise(F.col("en")).alias("summary")
-    return answered.select("request_id", "anchor_date", "language", "cac_change", "roas_change", summary)
+def with_own_summary(rows: DataFrame) -> DataFrame:
+    """To rows with a question and both summaries, add the question's `language` and the `summary` in it."""
+    rows = rows.withColumn("language", F.when(mentions(F.col("question"), _SPANISH_TERMS), "es").otherwise("en"))
+    return rows.withColumn("summary", F.when(F.col("language") == "es", F.col("es")).otherwise(F.col("en")))
 
 
 def summarize_with_model(prompts: DataFrame, complete: Callable[[list[str]], list[str]]) -> DataFrame:

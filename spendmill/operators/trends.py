@@ -7,42 +7,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendmill.functions.dates import month_of, utc_day
-from spendmill.functions.measures import (
-    SUMMED,
-    exact_sums,
-    kpi_columns,
-    kpis,
-    metric_rows,
-    relative_change,
-    reported_sum,
-)
+from spendmill.functions.measures import SUMMED, difference, exact_sums, kpi_columns, kpis, metric_rows, relative_change
 from spendmill.operators import periods
 from spendmill.operators.periods import WINDOW_DAYS
 from spendmill.sources.scratch import freeze
 
 
 def trailing_sums(daily: DataFrame, by: Sequence[str], days: int, lag: int = 0, prefix: str = "") -> list[Column]:
-    """For each row of daily sums, spend and conversions over the `days` calendar days that end `lag` days before it.
+    """For each row of daily totals, spend and conversions over the `days` calendar days ending `lag` days before it.
 
     Spark adds up a sliding frame anew for every row, so this takes the difference of two running totals instead, which
-    is exact because they are totals of whole numbers.
+    is exact because they are decimals.
     """
     by_day = Window.partitionBy(F.xxhash64(*by), *by).orderBy(F.unix_date("date"))
     to_end, before_start = (by_day.rangeBetween(Window.unboundedPreceding, -back) for back in (lag, lag + days))
 
-    def in_window(aggregate: Column) -> Column:
-        return aggregate.over(to_end) - F.coalesce(aggregate.over(before_start), F.lit(0))
-
     def trailing_sum(name: str) -> Column:
-        has_values = in_window(F.count(reported_sum(daily, name))) > 0
-        return F.when(has_values, reported_sum(daily, name, add=lambda half: in_window(F.sum(half))))
+        has_values = F.count(name).over(to_end) > F.count(name).over(before_start)
+        return F.when(has_values, difference(F.sum(name).over(to_end), F.sum(name).over(before_start)))
 
     return [trailing_sum(name).alias(prefix + name) for name in SUMMED]
 
 
 def rolling_comparison(facts: DataFrame, by: Sequence[str], today: date, days: int = WINDOW_DAYS) -> DataFrame:
     """The comparison of each group as of every date, up to today, on which it has rows."""
-    daily = periods.subtotals(facts.where(F.col("date") <= today), [*by, "date"])
+    daily = periods.totals(facts.where(F.col("date") <= today), [*by, "date"])
     sums = daily.select(
         *by,
         F.col("date").alias("anchor_date"),

@@ -1,49 +1,112 @@
 """Routine upkeep: refresh stored daily sums, drop the fact table's copies and gather its small files."""
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendmill.functions.measures import SUMS_SCHEMA
+from spendmill.functions.measures import SUMMED, SUMS_SCHEMA
 from spendmill.operators import periods
 from spendmill.operators.merging import KeyedTable, by_key
 from spendmill.operators.skew import spread
-from spendmill.schema import FACT_COLUMNS, FIELDS
+from spendmill.schema import FACT_COLUMNS, FIELDS, FILE_NAME
 from spendmill.sources.stored_table import StoredTable, period_of, save_table
 
+# Besides the rows, a daily table counts the values in each sum. That tells when removals have left a sum of nothing.
+_COUNTS = ("row_count", *(f"{name}_count" for name in SUMMED))
+_TOTALS = (*_COUNTS, *SUMMED)
+
 _MERGED_UNTIL = "merged_until_micros"
+_MERGED_ROWS = "merged_rows"
+_MERGED_VERSION = "merged_version"
 
 
 def daily_table(spark: SparkSession, path: str, by: Sequence[str]) -> KeyedTable:
-    """Open a table of row counts and exact sums per date and group. Ratios are not stored, as they do not add up."""
-    dimensions = "".join(f"{name} string, " for name in by)
-    return KeyedTable(spark, path, f"date date, {dimensions}row_count bigint, {SUMS_SCHEMA}", ["date", *by])
+    """Open a table of counts and exact sums per date and group. Ratios are not stored, as they do not add up."""
+    columns = ["date date", *(f"{name} string" for name in by), *(f"{name} bigint" for name in _COUNTS), SUMS_SCHEMA]
+    return KeyedTable(spark, path, ", ".join(columns), ["date", *by])
 
 
 def daily_sums(facts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Fact rows, of a batch or a stream, reduced to the rows of a `daily_table`."""
-    return periods.totals(periods.dated(facts), ["date", *by], F.count("*").alias("row_count"))
+    counts = [F.count(counted).alias(name) for counted, name in zip(("*", *SUMMED), _COUNTS)]
+    return periods.totals(periods.dated(facts), ["date", *by], *counts)
+
+
+def add_daily(table: KeyedTable, sums: DataFrame, marks: Mapping[str, int]) -> None:
+    """Add sums, which may be negative, to a `daily_table`. A group that is left without rows is deleted."""
+
+    def settled(totals: DataFrame) -> DataFrame:
+        sums_of_something = {name: F.when(F.col(f"{name}_count") > 0, F.col(name)) for name in SUMMED}
+        return totals.where("row_count > 0").withColumns(sums_of_something)
+
+    table.accumulate(sums, marks, settled)
+
+
+def daily_change(added: DataFrame, removed: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The `daily_sums` of the added fact rows minus those of the removed, for the groups that gained or lost any.
+
+    A row that was only moved has the same file and load time on both sides, and so cancels out.
+    """
+    by_load = [*by, FILE_NAME, "load_date"]
+    return _added_up(_surplus(daily_sums(added, by_load), daily_sums(removed, by_load), by_load), by)
 
 
-def refresh_daily(facts: DataFrame, path: str, by: Sequence[str], loaded_before: datetime | None = None) -> KeyedTable:
-    """Add the rows loaded since the last refresh to the daily table at `path`, each on its own date, however old.
+def refresh_daily(
+    facts: StoredTable | DataFrame, path: str, by: Sequence[str], loaded_before: datetime | None = None
+) -> KeyedTable:
+    """Bring the daily table at `path` in line with the facts, so that it equals a full rebuild.
 
-    The latest load time merged is stored together with the sums, so a repeated or restarted refresh adds nothing twice.
-    It suits a fact table that is only appended to; after files were replaced, build a new daily table.
+    How far the facts have been merged is stored together with the sums, so a repeated or restarted refresh adds nothing
+    twice. Of a stored table, only the parts that changed since are read. Of other facts, the rows loaded since (and
+    before `loaded_before`) are added; the earlier ones are counted, and summed anew if some have been replaced.
     """
-    table = daily_table(facts.sparkSession, path, by)
-    if _MERGED_UNTIL in table.stored.marks:
-        facts = facts.where(F.col("load_date") > F.timestamp_micros(F.lit(table.stored.marks[_MERGED_UNTIL])))
+    if isinstance(facts, DataFrame):
+        return _refresh_by_load_time(facts, daily_table(facts.sparkSession, path, by), by, loaded_before)
     if loaded_before:
-        facts = facts.where(F.col("load_date") < loaded_before)
-    if (last_load := facts.agg(F.unix_micros(F.max("load_date"))).first()[0]) is not None:
-        table.accumulate(daily_sums(facts, by), marks={_MERGED_UNTIL: last_load})
+        raise ValueError("A stored table is merged by its versions, not up to a load time")
+    table, marks = daily_table(facts.spark, path, by), {_MERGED_VERSION: facts.version}
+    if (merged := _progress(table, _MERGED_VERSION)) is None:
+        add_daily(table, daily_sums(facts.read(), by), marks)
+    elif merged < facts.version:
+        add_daily(table, daily_change(*facts.changes_since(merged), by), marks)
+    return table
+
+
+def _progress(table: KeyedTable, mark: str) -> int | None:
+    if table.stored.version and mark not in table.stored.marks:
+        raise ValueError(f"The table at {table.stored.path} follows another kind of source")
+    return table.stored.marks.get(mark)
+
+
+def _refresh_by_load_time(
+    facts: DataFrame, table: KeyedTable, by: Sequence[str], before: datetime | None
+) -> KeyedTable:
+    load_date, merged_until = F.col("load_date"), _progress(table, _MERGED_UNTIL)
+    is_merged = F.lit(False) if merged_until is None else load_date <= F.timestamp_micros(F.lit(merged_until))
+    facts = facts.where(is_merged | (load_date < before)) if before else facts
+    progress = facts.agg(F.count("*"), F.count_if(is_merged), F.unix_micros(F.max(load_date)))
+    rows, merged_rows, last_load = progress.first()
+    marks = {_MERGED_UNTIL: last_load or 0, _MERGED_ROWS: rows}
+    if merged_rows != table.stored.marks.get(_MERGED_ROWS, 0):
+        add_daily(table, _surplus(daily_sums(facts, by), table.read(), by), marks)
+    elif rows > merged_rows:
+        add_daily(table, daily_sums(facts.where(~is_merged), by), marks)
     return table
 
 
+def _added_up(sums: DataFrame, by: Sequence[str]) -> DataFrame:
+    return sums.groupBy("date", *by).agg(*[F.sum(name).alias(name) for name in _TOTALS])
+
+
+def _surplus(sums: DataFrame, others: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Daily sums minus others, for the groups in which they differ."""
+    net = _added_up(sums.unionByName(others.withColumns({name: -F.col(name) for name in _TOTALS})), by)
+    return net.where(" OR ".join(f"{name} != 0" for name in _TOTALS))
+
+
 def compact(facts: DataFrame, path: str) -> DataFrame:
     """Write the facts by month to `path`, keeping of rows with ten equal values the first loaded, with their number.
 

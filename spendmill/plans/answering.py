@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendmill.operators import questions, requests, summaries
+from spendmill.operators import answer_documents, periods, questions, requests, summaries
 from spendmill.operators.skew import spread
 from spendmill.sources.datasets import read_facts, read_table
 from spendmill.sources.scratch import freeze, work_folder
@@ -27,9 +27,11 @@ def answer_metric_requests(spark: SparkSession, data_dir: str, work_dir: str | N
 
     Five rows per request and group. Refused requests go to `<work_dir>/refused_requests` with their reason.
     """
-    resolved = freeze(validate_metric_requests(spark, data_dir))
+    facts = read_facts(spark, data_dir)
+    span = periods.date_span(facts)
+    resolved = freeze(requests.resolve(read_table(spark, data_dir, "metric_requests"), facts, span))
     save_table(requests.refusals(resolved), f"{work_folder(spark, work_dir)}/refused_requests")
-    return requests.answer(resolved, read_facts(spark, data_dir))
+    return requests.answer(resolved, facts, span)
 
 
 def question_intent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +62,15 @@ def summarize_kpi_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.summarize(_asked(spark, data_dir), read_facts(spark, data_dir))
 
 
+def build_answer_documents(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Give each posted question its whole answer as JSON: anchor, KPI records, prompts and summary, or why it has none.
+
+    One row per request. The documents are also written to `<work_dir>/answer_documents/current`.
+    """
+    path = f"{work_folder(spark, work_dir)}/answer_documents"
+    return answer_documents.write_answer_documents(_asked(spark, data_dir), read_facts(spark, data_dir), path)
+
+
 def unmatched_question_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what the keyword rule should learn next: the hundred wordings it turns away most, and what they lack."""
     return questions.most_frequent_unmatched(_asked(spark, data_dir))

@@ -59,11 +59,13 @@ ANSWER_METRIC_REQUESTS = f"""
     SELECT * RENAME (current_value AS value)
     FROM (SELECT request_id, {DIMENSIONS}, {COMPARISON} FROM sums, {METRICS})"""
 
+INTENT_FLAGS = f"""
+    {_mentions("cac|roas")} AS has_kpi, {_mentions("compare|vs|versus|comparar")} AS has_compare,
+    {_mentions(f"(last|past|últimos){WHITE_SPACE}*30")} AS has_last_30,
+    {_mentions(f"(prior|previous|prev|anteriores){WHITE_SPACE}*30")} AS has_prior_30"""
+
 _INTENTS = f"""(
-    SELECT request_id, asked_at, question, {_anchor("asked_at")} AS anchor_date,
-        {_mentions("cac|roas")} AS has_kpi, {_mentions("compare|vs|versus|comparar")} AS has_compare,
-        {_mentions(f"(last|past|últimos){WHITE_SPACE}*30")} AS has_last_30,
-        {_mentions(f"(prior|previous|prev|anteriores){WHITE_SPACE}*30")} AS has_prior_30,
+    SELECT request_id, asked_at, question, {_anchor("asked_at")} AS anchor_date, {INTENT_FLAGS},
         CASE WHEN question = '' THEN 'missing' WHEN has_kpi AND has_compare AND has_last_30 AND has_prior_30
             THEN 'matched' ELSE 'unmatched' END AS status
     FROM (

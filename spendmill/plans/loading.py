@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendmill.functions.file_names import safe_name
-from spendmill.functions.measures import reported
-from spendmill.operators import audits, csv_files, kpis, loading, periods, redeliveries, uploads
+from spendmill.functions.measures import kpi_columns, reported
+from spendmill.operators import audits, csv_files, kpis, loading, periods, redeliveries, upkeep, uploads
 from spendmill.plans.inputs import REPORT_DATE, warehouse
 from spendmill.sources.datasets import read_facts, read_table
 from spendmill.sources.landing import LandingFolder
 from spendmill.sources.scratch import work_folder
+from spendmill.sources.stored_table import save_table
 
 FIRST_RUN_CUTOFF = datetime(2025, 8, 24, tzinfo=UTC)
 
@@ -149,3 +150,29 @@ def reload_corrected_files(spark: SparkSession, data_dir: str, work_dir: str | N
     One row per such file: REPLACED, or KEPT if the correction is itself bad, with the figures before and after.
     """
     return redeliveries.reload_files(_landed(spark, data_dir), warehouse(spark, data_dir, work_dir))
+
+
+def reconcile_loaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find out which of the files that a load skips by name have changed since they were loaded, and where.
+
+    One row per file, date and dimensions at which file and table differ, with both sides' rows and the difference in
+    spend and conversions. A file that could not be loaded now gives one row that calls it invalid.
+    """
+    return redeliveries.reconcile(_landed(spark, data_dir), read_facts(spark, data_dir))
+
+
+def sync_warehouse_and_kpis(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Load new files, swap in corrected ones, and bring the daily KPIs in `<work_dir>/synced_daily` in line.
+
+    One row per date and account, with its KPIs and whether this run inserted, updated, kept or deleted them. What
+    became of each file is stored in `<work_dir>/sync_report`.
+    """
+    work_dir, by = work_folder(spark, work_dir), ["account"]
+    table, daily_path = warehouse(spark, data_dir, work_dir), f"{work_dir}/synced_daily"
+    before = upkeep.refresh_daily(table, daily_path, by).stored.version
+    save_table(redeliveries.sync(_landed(spark, data_dir), table, daily_path, by), f"{work_dir}/sync_report")
+
+    daily = upkeep.daily_table(spark, daily_path, by)
+    deleted = daily.deleted_since(before).withColumns({"row_count": F.lit(0), "action": F.lit("deleted")})
+    rows = daily.read_with_actions(before).unionByName(deleted, allowMissingColumns=True)
+    return rows.select("date", *by, "row_count", *kpi_columns(), "action")

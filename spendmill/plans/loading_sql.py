@@ -2,7 +2,19 @@
 
 from spendmill import schema
 from spendmill.plans.cleaning_sql import DATE_IN_FILE_SHAPE, NAMES_AND_FIGURES, OVERFLOW, with_file_shape
-from spendmill.plans.shared_sql import COMPARISON, FIELDS, METRICS, MONTH, SPEND, SUMS, strip, window_sums
+from spendmill.plans.shared_sql import (
+    COMPARISON,
+    FIELDS,
+    KEY,
+    KPIS,
+    METRICS,
+    MONTH,
+    SPEND,
+    SUMS,
+    split_sums,
+    strip,
+    window_sums,
+)
 
 _REQUIRED = list(schema.FIELDS)
 _LANDED = """
@@ -146,3 +158,29 @@ RELOAD_CORRECTED_FILES = f"""{_reading()}
         USING (source_file_name)
     LEFT JOIN (SELECT source_file_name, count(*) AS row_count, {SUMS} FROM cleaned GROUP BY ALL) corrected
         USING (source_file_name)"""
+
+RECONCILE_LOADED_FILES = f"""{_reading(f"{_LANDED} AND {_IS_LOADED}")},
+    sides AS (
+        SELECT source_file_name, {FIELDS}, 1 AS side FROM cleaned
+        UNION ALL SELECT source_file_name, {FIELDS}, -1 FROM ads_spend WHERE source_file_name IN (FROM sound)),
+    compared AS (
+        SELECT *,
+            sum(side) OVER (PARTITION BY source_file_name, {KEY}, spend + 0, clicks, impressions, conversions) AS gap
+        FROM sides)
+    SELECT source_file_name, {KEY},
+        CASE WHEN min(side) = 1 THEN 'file_only' WHEN max(side) = -1 THEN 'warehouse_only' ELSE 'changed' END AS status,
+        count(*) FILTER (side = 1) AS file_rows, count(*) FILTER (side = -1) AS warehouse_rows,
+        coalesce(sum((side * spend)::DECIMAL(38, 6)), 0)::DOUBLE AS spend_difference,
+        coalesce(sum(side * conversions::HUGEINT), 0)::BIGINT AS conversions_difference
+    FROM compared GROUP BY source_file_name, {KEY} HAVING bool_or(gap <> 0)
+    UNION ALL BY NAME SELECT source_file_name, 'invalid' AS status FROM verdicts WHERE NOT is_sound"""
+
+SYNC_WAREHOUSE_AND_KPIS = f"""{_reading()},
+    fates AS (
+        SELECT date, account, spend, conversions, if(source_file_name IN (FROM sound), 'gone', 'stays') AS fate
+        FROM ads_spend UNION ALL SELECT date, account, spend, conversions, 'new' FROM cleaned)
+    SELECT date, account, row_count, {KPIS}, action FROM (
+        SELECT date, account, count(*) FILTER (fate <> 'gone') AS row_count, {split_sums("fate <> 'gone'")},
+            CASE WHEN bool_and(fate = 'new') THEN 'inserted' WHEN bool_and(fate = 'gone') THEN 'deleted'
+                WHEN bool_and(fate = 'stays') THEN 'kept' ELSE 'updated' END AS action
+        FROM fates WHERE date IS NOT NULL GROUP BY date, account)"""

@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendmill.operators import campaigns, kpis, periods, reports, restatements, trends
+from spendmill.operators import campaigns, kpis, periods, reports, restatements, trends, warehouses
 from spendmill.plans.inputs import REPORT_DATE, facts_and_windows
 from spendmill.schema import CAMPAIGN, DIMENSIONS
-from spendmill.sources.datasets import read_facts
+from spendmill.sources.datasets import read_facts, table_path
 from spendmill.sources.scratch import work_folder
 from spendmill.sources.stored_table import save_table
 
@@ -112,6 +112,22 @@ def kpi_display(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -
     return reports.display_comparison(*facts_and_windows(spark, data_dir, today), ["platform", "country"])
 
 
+def report_existing_warehouse(
+    spark: SparkSession, data_dir: str, today: date = REPORT_DATE, days: DayRange = JUNE
+) -> DataFrame:
+    """Print-ready reports on a fact table that another tool wrote, read where it lies.
+
+    One row per line of two aligned text tables, each with its mode and source: the headline comparison, and a range of
+    days per platform and country.
+    """
+
+    def lines(mode: str, *request: date | str) -> DataFrame:
+        report = warehouses.report_on(spark, table_path(data_dir, "ads_spend"), mode, *request, today=today)
+        return report.rows.select(F.lit(mode).alias("mode"), "*", F.lit(report.meta["source"]).alias("source"))
+
+    return lines("compare").union(lines("single", *days, "platform,country"))
+
+
 def kpi_markdown_reports(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
     """Each account's comparison as one Markdown table, to paste into a report or a prompt."""
     return reports.markdown_reports(*facts_and_windows(spark, data_dir, today), ["account"])
@@ -168,7 +184,7 @@ def top_campaigns_by_roas(spark: SparkSession, data_dir: str, today: date = REPO
     return campaigns.best_and_worst(*facts_and_windows(spark, data_dir, today))
 
 
-def cac_change_contributions(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
+def cac_change_drivers(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
     """Explain the change in overall CAC between the two windows.
 
     One row per campaign. A positive contribution raised CAC, and the contributions add up to the change.

@@ -154,7 +154,7 @@ TOP_CAMPAIGNS_BY_ROAS = f"""
         account, campaign, spend, conversions, roas
     FROM sides QUALIFY position <= 10"""
 
-CAC_CHANGE_CONTRIBUTIONS = f"""
+CAC_CHANGE_DRIVERS = f"""
     SELECT {CAMPAIGN}, round(coalesce(spend, 0) - coalesce(previous_spend, 0), 6) AS spend_change,
         coalesce(conversions, 0) - coalesce(previous_conversions, 0) AS conversions_change,
         {ratio("spend_change - previous_cac * conversions_change", "all_conversions")} AS contribution

@@ -1,5 +1,6 @@
 """The results of the exact template searches as DuckDB SQL."""
 
+from spendmill.plans.answering_sql import INTENT_FLAGS
 from spendmill.plans.shared_sql import ANCHOR, COMPARISON, METRICS, split_sums
 from spendmill.schema import DIMENSIONS
 
@@ -47,3 +48,25 @@ MATCH_TEMPLATES_BY_WORDS = r"""
         (row_number() OVER (PARTITION BY question_id ORDER BY round(similarity, 9) DESC, template_id))::INT AS position,
         template_id, similarity
     FROM scores QUALIFY position <= 3"""
+
+EVALUATE_QUESTION_ROUTERS = f"""
+    WITH choices AS (
+        SELECT 'keywords' AS router, question_id, (
+            SELECT min(template_id) FROM query_templates
+            WHERE mode = 'compare' AND window_days = 30 AND group_by IS NULL
+        ) AS choice
+        FROM (SELECT *, {INTENT_FLAGS} FROM questions) WHERE has_kpi AND has_compare AND has_last_30 AND has_prior_30
+        UNION ALL SELECT 'vector', question_id, template_id FROM ({MATCH_TEMPLATES_BY_VECTOR}) WHERE accepted
+        UNION ALL SELECT 'words', question_id, template_id FROM ({MATCH_TEMPLATES_BY_WORDS}) WHERE position = 1),
+    scored AS MATERIALIZED (
+        SELECT router, label, choice FROM (
+            SELECT question_id, template_id AS label, unnest(['keywords', 'vector', 'words']) AS router
+            FROM questions JOIN question_labels USING (question_id))
+        LEFT JOIN choices USING (router, question_id)),
+    classes AS (SELECT DISTINCT router, unnest([label, choice]) AS template_id FROM scored)
+    SELECT router, template_id, count(*) FILTER (label IS NOT DISTINCT FROM template_id) AS labelled,
+        count(*) FILTER (choice IS NOT DISTINCT FROM template_id) AS chosen,
+        count(*) FILTER (label IS NOT DISTINCT FROM template_id AND choice IS NOT DISTINCT FROM label) AS correct,
+        correct / nullif(chosen, 0) AS "precision", correct / nullif(labelled, 0) AS recall,
+        2 * correct / (labelled + chosen) AS f1
+    FROM classes JOIN scored USING (router) GROUP BY router, template_id"""

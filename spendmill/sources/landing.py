@@ -4,6 +4,7 @@ Spark's file sources hide empty files and names that start with "_" or ".", and
 file. A load has to report on each of these, so tasks open the files themselves, through Arrow's file systems.
 """
 
+import hashlib
 import os
 import re
 
@@ -13,46 +14,42 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendmill.functions import csv_text
+from spendmill.sources.folders import Folder
 from spendmill.sources.scratch import freeze
 
 # Parsing takes about ten times a piece's size in memory, and this much still fits Spark's default heap.
 PIECE_BYTES = 4 * 2**20
 
-# A piece outgrows PIECE_BYTES only by its last record. One of this size has a runaway quote and counts as unreadable.
-_MAX_PIECE_BYTES = 2**30
-_HEADER_BYTES = 2**20
+# A piece outgrows PIECE_BYTES only by its last record, and a Java string may be unable to hold more than this.
+_LONGEST_TEXT = 2**30
 
 
 class LandingFolder:
-    """A folder, local or given by URI, that all executors can reach."""
+    """A folder that all executors can reach. A path without a scheme lies on Hadoop's default file system."""
 
     def __init__(self, spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES):
         self.spark = spark
-        self.path = str(path)
+        self.path = Folder(spark, path).path
         self._piece_bytes = piece_bytes
-        uri = re.sub(r"^s3a:", "s3:", re.sub(r"^file:(//)?", "", self.path))
-        self._files, self._root = fs.FileSystem.from_uri(uri if "://" in uri else os.path.abspath(uri))
+        self._files, self._root = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", self.path.removeprefix("file:")))
 
     def listing(self) -> DataFrame:
-        """file_path, landed_at and size_bytes of the files directly in the folder. None of them is opened."""
-        found = self._files.get_file_info(fs.FileSelector(self._root))
-        found = [entry for entry in found if entry.is_file]
-        columns = {
-            "file_path": pa.array([entry.base_name for entry in found], pa.string()),
-            "landed_at": pa.array([entry.mtime for entry in found], pa.timestamp("us", "UTC")),
-            "size_bytes": pa.array([entry.size for entry in found], pa.int64()),
-        }
-        return self.spark.createDataFrame(pa.table(columns))
-
-    def arrivals(self) -> DataFrame:
-        """The listing as a stream. Spark's discovery leaves out empty files and names that start with "_" or "."."""
-        schema = "path string, modificationTime timestamp, length bigint, content binary"
-        found = self.spark.readStream.format("binaryFile").schema(schema).load(self.path)
-        return found.select(
-            F.substring_index("path", "/", -1).alias("file_path"),
-            F.col("modificationTime").alias("landed_at"),
-            F.col("length").alias("size_bytes"),
-        )
+        """file_path, landed_at and size_bytes of the files directly in the folder. A task lists them unopened."""
+        system, root = self._files, self._root
+        if system.get_file_info(root).type != fs.FileType.Directory:
+            raise FileNotFoundError(f"There is no folder at {self.path}")
+
+        def list_files(_):
+            found = [entry for entry in system.get_file_info(fs.FileSelector(root)) if entry.is_file]
+            columns = {
+                "file_path": pa.array([entry.base_name for entry in found], pa.string()),
+                "landed_at": pa.array([entry.mtime for entry in found], pa.timestamp("us", "UTC")),
+                "size_bytes": pa.array([entry.size for entry in found], pa.int64()),
+            }
+            yield from pa.table(columns).to_batches(10_000)
+
+        one_task = self.spark.range(1, numPartitions=1)
+        return freeze(one_task.mapInArrow(list_files, "file_path string, landed_at timestamp, size_bytes bigint"))
 
     def write(self, files: DataFrame) -> DataFrame:
         """Write each row's `content` byte for byte under its `file_name`, and return the other columns.
@@ -75,31 +72,54 @@ class LandingFolder:
 
         return freeze(files.mapInArrow(write_files, files.drop("content").schema))
 
+    def digests(self, listing: DataFrame) -> DataFrame:
+        """file_path and `digest`, the SHA-256 of each listed file's bytes. It is null if the file cannot be opened."""
+        system, root = self._files, self._root
+
+        def digest(name):
+            try:
+                with system.open_input_stream(f"{root}/{name}", compression=None) as stream:
+                    return hashlib.file_digest(stream, "sha256").hexdigest()
+            except (FileNotFoundError, PermissionError):
+                return None
+
+        def hash_files(batches):
+            for batch in batches:
+                yield batch.append_column("digest", pa.array(map(digest, batch["file_path"].to_pylist()), pa.string()))
+
+        return self._dealt_out(listing.select("file_path")).mapInArrow(hash_files, "file_path string, digest string")
+
     def read(self, listing: DataFrame) -> DataFrame:
-        """file_path, offset and content of the listed files. Content is null where it is not readable UTF-8.
+        """file_path, offset and content of the listed files. Where content is null, `read_problem` says why.
 
         A large file comes as several pieces, which different tasks read. Each is a CSV text of its own: the file's
         header, then whole records from byte `offset` on.
         """
-        listing = freeze(listing.select("file_path", "size_bytes"))
+        listing, cut = freeze(listing.select("file_path", "size_bytes")), F.col("cut")
         is_large = F.col("size_bytes") > self._piece_bytes
         whole = self._read_lines(listing.where(~is_large), F.lit(0), F.col("size_bytes"))
-        whole = whole.select("file_path", "offset", F.col("text").alias("content"))
+        whole = whole.select("file_path", "offset", F.col("text").alias("content"), "read_problem")
         large = listing.where(is_large)
         if large.isEmpty():
             return whole
 
-        in_file = Window.partitionBy("file_path").orderBy("cut")
-        cuts = self._record_starts(large).withColumn("next_cut", F.lead("cut").over(in_file))
-        heads = self._read_lines(large, F.lit(0), F.lit(_HEADER_BYTES))
+        next_cut = F.lead(cut).over(Window.partitionBy("file_path").orderBy(cut))
+        cuts = freeze(self._record_starts(large).withColumn("next_cut", F.coalesce(next_cut, "size_bytes")))
+        has_header = cut == F.col("header_cut")
+        heads = self._read_lines(cuts.where(has_header), cut, F.col("next_cut"))
         headers = heads.select("file_path", csv_text.first_record(F.col("text")).alias("header"))
-        pieces = self._read_lines(cuts.join(headers, "file_path"), F.col("cut"), F.coalesce("next_cut", "size_bytes"))
-        content = F.when(F.col("cut") == 0, F.col("text")).otherwise(F.concat("header", F.lit("\n"), "text"))
-        return whole.unionByName(pieces.select("file_path", "offset", content.alias("content")))
+        pieces = self._read_lines(cuts.join(headers, "file_path"), cut, F.col("next_cut"))
+        header = F.coalesce(F.when(~has_header, F.col("header")), F.lit(""))
+        content = F.when(cut == 0, F.col("text")).otherwise(F.concat(header, F.lit("\n"), "text"))
+        # If the piece with the header cannot be read, it alone speaks for the file.
+        pieces = pieces.where(has_header | F.col("header").isNotNull())
+        return whole.unionByName(pieces.select("file_path", "offset", content.alias("content"), "read_problem"))
 
     def _record_starts(self, large: DataFrame) -> DataFrame:
         """For each block of a large file, `cut`: the byte at which its first record starts.
 
+        Blocks of nothing but blank lines are left out up to the one with the header, whose cut is the `header_cut`.
+
         A block's first line may lie inside a quoted field, which only the blocks before it can tell. So each block is
         scanned under both assumptions, and a window over these few flags settles which one holds.
         """
@@ -116,6 +136,7 @@ class LandingFolder:
             "block",
             "offset",
             F.octet_length(text).alias("length"),
+            (F.col("text").isNull() | from_outside.rlike(r"[^ \t\r\n]")).alias("is_filled"),
             F.octet_length(csv_text.first_record(from_inside)).alias("rest_of_record"),
             csv_text.ends_inside_quotes(from_outside).cast("int").alias("opens"),
             csv_text.ends_inside_quotes(from_inside).cast("int").alias("stays_open"),
@@ -128,17 +149,19 @@ class LandingFolder:
         cut = F.when(F.lag("ends_open", 1, 0).over(in_file) == 0, F.col("offset")).when(
             F.col("rest_of_record") <= F.col("length"), F.col("offset") + F.col("rest_of_record")
         )
+        header_cut = F.min(F.when(F.col("is_filled"), F.col("offset"))).over(Window.partitionBy("file_path"))
         return (
             scanned.withColumn("flips", F.count_if(opens > stays_open).over(in_file))
             .withColumn("ends_open", (F.coalesce(last_fixed, F.lit(0)) + flips) % 2)
-            .select("file_path", "size_bytes", cut.alias("cut"))
-            .where(F.col("cut") < F.col("size_bytes"))
+            .select("file_path", "size_bytes", cut.alias("cut"), F.zeroifnull(header_cut).alias("header_cut"))
+            .where("header_cut <= cut AND cut < size_bytes")
             .distinct()
         )
 
     def _read_lines(self, rows: DataFrame, start: Column, end: Column) -> DataFrame:
-        """Add `text`, the lines of `file_path` that begin in the bytes from `start` to `end`, and their `offset`."""
-        system, root, max_bytes = self._files, self._root, _MAX_PIECE_BYTES
+        """Add the `offset` and `text` of the lines that begin from byte `start` to `end`, or a `read_problem`."""
+        system, root, batch_bytes, longest = self._files, self._root, self._piece_bytes, _LONGEST_TEXT
+        added = pa.schema({"offset": pa.int64(), "text": pa.string(), "read_problem": pa.string()})
 
         def line_start(file, position):
             while 0 < position < file.size():
@@ -152,20 +175,28 @@ class LandingFolder:
             try:
                 with system.open_input_file(f"{root}/{name}") as file:
                     first, last = line_start(file, first), line_start(file, last)
-                    return first, file.read_at(last - first, first).decode() if last - first <= max_bytes else None
+                    if last - first > longest:
+                        return first, None, "a quote never closes, or a record is too long to hold"
+                    return first, file.read_at(last - first, first).decode(), None
             except (FileNotFoundError, PermissionError, UnicodeDecodeError):
-                return first, None
+                return first, None, "the file cannot be read"
 
         def read_ranges(batches):
             for batch in batches:
                 ranges = zip(*batch.select(["file_path", "start", "end"]).to_pydict().values())
-                for index, wanted in enumerate(ranges):
-                    offset, text = lines(*wanted)
-                    row = batch.slice(index, 1).append_column("offset", pa.array([offset], pa.int64()))
-                    yield row.append_column("text", pa.array([text], pa.string()))
-
-        ranges = rows.withColumns({"start": start.cast("bigint"), "end": end.cast("bigint")})
-        # The ranges weigh next to nothing, so Spark would otherwise gather all the reading into one task.
-        ranges = ranges.repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")), *rows.columns)
-        result = ranges.withColumns({"offset": F.lit(None).cast("bigint"), "text": F.lit(None).cast("string")})
-        return ranges.mapInArrow(read_ranges, result.schema).drop("start", "end")
+                found, size = [], 0
+                for done, wanted in enumerate(ranges, 1):
+                    found.append(lines(*wanted))
+                    size += len(found[-1][1] or "")
+                    if size >= batch_bytes or done == len(batch):
+                        columns = [*batch[done - len(found) : done].columns, *map(pa.array, zip(*found), added.types)]
+                        yield pa.record_batch(columns, batch.schema.names + added.names)
+                        found, size = [], 0
+
+        ranges = self._dealt_out(rows.withColumns({"start": start.cast("bigint"), "end": end.cast("bigint")}))
+        schema = f"{ranges.schema.toNullable().toDDL()}, offset bigint, text string, read_problem string"
+        return ranges.mapInArrow(read_ranges, schema).drop("start", "end")
+
+    def _dealt_out(self, rows: DataFrame) -> DataFrame:
+        """Names and ranges weigh next to nothing, so Spark would otherwise gather all the reading into one task."""
+        return rows.repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")), *rows.columns)

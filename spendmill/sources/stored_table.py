@@ -9,12 +9,14 @@ of its own, and counts only once a small version file lists it:
 One month of one write is a part, the unit that a rewrite replaces. Where a month is too much to rewrite, set
 spark.spendmill.splitUnit to day before the table is created. The version file also holds the writer's progress marks,
 which therefore cannot get out of step with the rows. Nothing is deleted: a DataFrame read from the table stays valid
-after later writes.
+after later writes. Adopted data is never rewritten either; rows are taken out of it by a list of their values.
 """
 
 import json
 from bisect import bisect_left
 from collections.abc import Collection, Mapping
+from copy import copy
+from datetime import date
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,8 +29,10 @@ from spendmill.sources.folders import Folder, unique_name
 # The columns by which a table may be laid out, each with the first day of the period in which a date lies.
 PERIOD_COLUMNS = {"date_month": month_of, "date_day": F.to_date}
 
+# The part that stands for the data with which a table was created.
+ADOPTED = "adopted"
+
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
-_ADOPTED = "adopted"
 _LANES = 8
 
 
@@ -75,7 +79,7 @@ class StoredTable:
                 "split_by": split_by,
                 "period_column": f"date_{unit}",
                 "adopted": adopt and Folder(spark, adopt).path,
-                "parts": [_ADOPTED] if adopt else [],
+                "parts": [ADOPTED] if adopt else [],
                 "marks": {},
             }
             _record(folder, state)
@@ -101,14 +105,30 @@ class StoredTable:
 
     def parts_at(self, version: int) -> list[str]:
         """The parts that made up an earlier version."""
-        return json.loads(self._folder.read_text(_version_file(version)))["parts"]
+        return self.at(version).parts
+
+    def at(self, version: int) -> Self:
+        """The table as it was at an earlier version, for reading."""
+        earlier = copy(self)
+        earlier._state = json.loads(self._folder.read_text(_version_file(version)))
+        return earlier
+
+    @property
+    def latest_period(self) -> date | None:
+        """The first day of the latest period that has been written to."""
+        return max((date.fromisoformat(name) for name in map(period_of, self.parts) if name[0].isdigit()), default=None)
+
+    def parts_since(self, day: date) -> list[str]:
+        """The parts that may hold this day or later ones. Unlike a filter, this spares listing the others' files."""
+        first = str(day.replace(day=1) if self._period_column == "date_month" else day)
+        return [part for part in self.parts if part == ADOPTED or first <= period_of(part) != _UNDATED]
 
     def parts_for(self, rows: DataFrame) -> list[str]:
         """The parts that may hold the periods in which these rows are dated."""
         if not self.parts:
             return []
         periods = {period for (period,) in rows.select(_period_name(self._period())).distinct().collect()}
-        return [part for part in self.parts if period_of(part) in periods or (periods and part == _ADOPTED)]
+        return [part for part in self.parts if period_of(part) in periods or (periods and part == ADOPTED)]
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The rows of the table, or of some of its parts."""
@@ -117,15 +137,29 @@ class StoredTable:
     def scan(self, parts: Collection[str] | None = None) -> DataFrame:
         """As `read`, with the period column, by which date filters skip whole folders, and each row's `part`."""
         parts = self.parts if parts is None else parts
-        if folders := [f"{self.path}/data/{part}" for part in parts if part != _ADOPTED]:
+        if folders := [f"{self.path}/data/{part}" for part in parts if part != ADOPTED]:
             layout = StructType(list(self.schema)).add("write_id", "string").add(self._period_column, "date")
             rows = self.spark.read.schema(layout).option("basePath", f"{self.path}/data").parquet(*folders)
             period = _period_name(F.col(self._period_column))
             part = F.concat(F.lit("write_id="), "write_id", F.lit(f"/{self._period_column}="), period)
             rows = rows.withColumn("part", part).drop("write_id")
-            return rows.unionByName(self.scan([_ADOPTED])) if _ADOPTED in parts else rows
+            return rows.unionByName(self.scan([ADOPTED])) if ADOPTED in parts else rows
         rows = self.spark.read.schema(self.schema).parquet(*([self._state["adopted"]] if parts else []))
-        return rows.withColumns({self._period_column: self._period(), "part": F.lit(_ADOPTED)})
+        rows = self.without_withdrawn(rows) if parts else rows
+        return rows.withColumns({self._period_column: self._period(), "part": F.lit(ADOPTED)})
+
+    def without_withdrawn(self, adopted: DataFrame) -> DataFrame:
+        """Of rows that stem from the adopted data, those that still count."""
+        return self._match_withdrawn(adopted, self._withdrawals, "anti") if self._withdrawals else adopted
+
+    def changes_since(self, version: int) -> tuple[DataFrame, DataFrame]:
+        """The rows that were added and those that were removed since a version. One that was only moved is in both."""
+        earlier = self.at(version)
+        now, then = set(self.parts), set(earlier.parts)
+        removed = earlier.read(then - now)
+        if ADOPTED in now and (withdrawals := self._withdrawals[len(earlier._withdrawals) :]):
+            removed = removed.union(self._match_withdrawn(earlier.read([ADOPTED]), withdrawals, "semi"))
+        return self.read(now - then), removed
 
     def write(
         self,
@@ -133,20 +167,23 @@ class StoredTable:
         replacing: Collection[str] = (),
         keeping: DataFrame | None = None,
         marks: Mapping[str, int] | None = None,
+        withdrawing: DataFrame | None = None,
     ) -> DataFrame:
         """In one step add the rows, retire the parts that they replace and set marks. Returns what was written.
 
         `keeping` are rows of the replaced parts that stay. They are laid out already, so they are not shuffled again.
+        `withdrawing` has some of the table's columns. The adopted rows with such values no longer count.
         """
-        if keeping is not None and _ADOPTED in replacing:
-            rows, keeping = rows.to(self.schema).unionByName(keeping), None
         write = f"write_id={unique_name()}"
         self._laid_out(rows, keeping).write.partitionBy(self._period_column).parquet(f"{self.path}/data/{write}")
+        if withdrawing is not None:
+            withdrawing.write.parquet(f"{self.path}/withdrawn/{write}")
 
-        added = self._written_parts(write)
+        added, retired = self._written_parts(write), set(replacing)
         state = self._state | {
             "version": self.version + 1,
-            "parts": sorted(set(self.parts) - set(replacing)) + added,
+            "parts": [part for part in self.parts if part not in retired] + added,
+            "withdrawals": self._withdrawals + [write] * (withdrawing is not None),
             "marks": {**self.marks, **(marks or {})},
         }
         _record(self._folder, state)
@@ -158,6 +195,14 @@ class StoredTable:
         on_disk = {part for write in self._folder.names("data") for part in self._written_parts(write)}
         return [f"{self.path}/data/{part}" for part in sorted(on_disk - set(self.parts))]
 
+    @property
+    def _withdrawals(self) -> list[str]:
+        return self._state.get("withdrawals", [])
+
+    def _match_withdrawn(self, rows: DataFrame, withdrawals: list[str], how: str) -> DataFrame:
+        values = self.spark.read.parquet(*[f"{self.path}/withdrawn/{write}" for write in withdrawals])
+        return rows.join(values, values.columns, how).select(rows.columns)
+
     def _laid_out(self, rows: DataFrame, keeping: DataFrame | None) -> DataFrame:
         """Arrange rows for writing, so that a busy period is shared by many tasks and quiet ones make few files.
 
@@ -191,16 +236,6 @@ def period_of(part: str) -> str:
     return part.rpartition("=")[2]
 
 
-def in_same_months(parts: Collection[str], others: Collection[str]) -> list[str]:
-    """Those of the parts that lie in a month in which one of the others does, be they days or months."""
-
-    def month(part: str) -> str:
-        return period_of(part).rpartition("-")[0]
-
-    months = set(map(month, others))
-    return [part for part in parts if month(part) in months]
-
-
 def _period_name(period: Column) -> Column:
     return F.coalesce(period.cast("string"), F.lit(_UNDATED))
 

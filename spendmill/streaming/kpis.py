@@ -1,7 +1,7 @@
 """Keep KPI tables current over a stream of fact rows.
 
 Rows come weeks late and must still count, so none of these jobs has a watermark. Where the keys are few, Spark's state
-store holds the sums. Where they grow with the accounts, a stored table does, and a batch rewrites only its own months.
+store holds the sums. Where they grow with the accounts, a stored table does, and a batch touches only its own months.
 """
 
 from collections.abc import Sequence
@@ -16,11 +16,13 @@ from spendmill.operators import periods
 from spendmill.operators.kpis import comparison_rows
 from spendmill.operators.merging import KeyedTable
 from spendmill.operators.restatements import NEWEST_ROW, current_rows
-from spendmill.operators.upkeep import daily_sums, daily_table
+from spendmill.operators.upkeep import add_daily, daily_change, daily_sums, daily_table
 from spendmill.schema import COMPARISON_SCHEMA, FACT_KEY, FACT_SCHEMA
-from spendmill.sources.stored_table import StoredTable, in_same_months
+from spendmill.sources.stored_table import StoredTable
 from spendmill.streaming.runner import drain, unwritten
 
+_CURRENT_VERSION = "version of the current rows"
+
 
 def keep_daily_kpis(facts: DataFrame, state_dir: str, by: Sequence[str]) -> DataFrame:
     """Upsert the days that each batch changes into `<state_dir>/daily`, and return the KPIs per date and group."""
@@ -52,7 +54,7 @@ def keep_comparison(facts: DataFrame, state_dir: str, by: Sequence[str], today:
 
     def add_and_publish(rows: DataFrame, batch_id: int) -> None:
         if marks := unwritten(daily.stored, checkpoint, batch_id):
-            daily.accumulate(daily_sums(rows, by), marks)
+            add_daily(daily, daily_sums(rows, by), marks)
         published.write(comparison(periods.anchor_date(daily.stored.scan(), today)), replacing=published.parts)
 
     drain(facts.select("date", *by, "spend", "conversions"), add_and_publish, checkpoint)
@@ -60,25 +62,21 @@ def keep_comparison(facts: DataFrame, state_dir: str, by: Sequence[str], today:
 
 
 def keep_restated_kpis(facts: DataFrame, state_dir: str, by: Sequence[str]) -> DataFrame:
-    """Keep each key's newest row in `<state_dir>/current`, and monthly KPIs over those rows in `<state_dir>/monthly`.
+    """Keep each key's newest row in `<state_dir>/current`, and monthly sums of those rows in `<state_dir>/monthly`.
 
-    The KPIs of a month that a batch touches are derived anew from its current rows, so a repeated batch does no harm.
+    The sums are corrected by the rows that were added and taken back since they were last stored, so a repeated batch
+    does no harm. Returns the KPIs of each month and group.
     """
-    spark = facts.sparkSession
-    current = KeyedTable(spark, f"{state_dir}/current", FACT_SCHEMA, FACT_KEY)
-
-    def monthly_kpis(rows: DataFrame) -> DataFrame:
-        sums = periods.totals(rows, [*by, month_of("date").alias("month")], F.count("*").alias("key_count"))
-        return sums.select(*by, "month", "key_count", *kpi_columns())
-
-    monthly = StoredTable.open_or_create(spark, f"{state_dir}/monthly", monthly_kpis(facts).schema, split_by="month")
+    current = KeyedTable(facts.sparkSession, f"{state_dir}/current", FACT_SCHEMA, FACT_KEY)
+    monthly = daily_table(facts.sparkSession, f"{state_dir}/monthly", by)
 
     def restate(rows: DataFrame, _: int) -> None:
-        before = set(current.stored.parts)
         current.upsert(current_rows(rows), newest_by=NEWEST_ROW)
-        touched = set(current.stored.parts) - before
-        whole_months = current.stored.read(in_same_months(current.stored.parts, touched))
-        monthly.write(monthly_kpis(whole_months), replacing=in_same_months(monthly.parts, touched))
+        added, removed = current.stored.changes_since(monthly.stored.marks.get(_CURRENT_VERSION, 0))
+        signed = added.union(removed.withColumn("sign", -F.col("sign"))).withColumn("date", month_of("date"))
+        correction = daily_change(signed.where("sign > 0"), signed.where("sign < 0"), by)
+        add_daily(monthly, correction, {_CURRENT_VERSION: current.stored.version})
 
     drain(facts, restate, f"{state_dir}/checkpoint")
-    return monthly.read()
+    sums = monthly.read().withColumnsRenamed({"date": "month", "row_count": "key_count"})
+    return sums.select(*by, "month", "key_count", *kpi_columns())

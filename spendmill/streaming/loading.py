@@ -7,10 +7,10 @@ from spendmill.operators import periods
 from spendmill.operators.cleaning import STANDARD_RULES, CleaningRules, clean, undated_records
 from spendmill.operators.csv_files import csv_files
 from spendmill.operators.loading import prepare_load, with_file_totals
-from spendmill.operators.skew import join_on, spread
-from spendmill.schema import FIELDS, FIELDS_SCHEMA
+from spendmill.operators.merging import greatest_per_key
+from spendmill.operators.skew import Lookup, join_on, spread
+from spendmill.schema import FIELDS, FIELDS_SCHEMA, FILE_NAME
 from spendmill.sources.landing import LandingFolder
-from spendmill.sources.scratch import freeze
 from spendmill.sources.stored_table import StoredTable
 from spendmill.streaming.runner import drain, unwritten
 
@@ -28,20 +28,41 @@ def load_arrivals(
     A batch's outcomes are stored before its rows. If it is cut short in between, the repeat keeps those outcomes and
     appends the rows. If it is cut short later, the repeat finds the files' names in the table and appends nothing.
     """
+    if isinstance(arrivals, LandingFolder):
+        return _load_watched(arrivals, table, f"{state_dir}/outcome_log", rules)
     outcomes = StoredTable.open_or_create(table.spark, f"{state_dir}/outcomes", OUTCOME_SCHEMA)
     checkpoint = f"{state_dir}/checkpoint"
-    is_folder = isinstance(arrivals, LandingFolder)
 
     def load_batch(files: DataFrame, batch_id: int) -> None:
-        delivery = prepare_load(freeze(arrivals.read(files)) if is_folder else files, table, rules)
+        delivery = prepare_load(files, table, rules)
         if marks := unwritten(outcomes, checkpoint, batch_id):
             outcomes.write(with_file_totals(delivery.report, delivery.rows), marks=marks)
         table.write(delivery.stamped())
 
-    drain(csv_files(arrivals.arrivals() if is_folder else arrivals), load_batch, checkpoint)
+    drain(csv_files(arrivals), load_batch, checkpoint)
     return outcomes.read()
 
 
+def _load_watched(folder: LandingFolder, table: StoredTable, log_path: str, rules: CleaningRules) -> DataFrame:
+    """One trigger on a folder: load what a batch load would, and log each outcome that is news.
+
+    Spark's file stream is no use here. It hides empty files and names that start with "_" or ".", and never offers a
+    file again, though a rejected one may be corrected in place.
+    """
+    log = StoredTable.open_or_create(table.spark, log_path, f"{OUTCOME_SCHEMA}, trigger bigint")
+
+    def latest() -> DataFrame:
+        return greatest_per_key(log.read(), [FILE_NAME], ["trigger"]).drop("trigger")
+
+    delivery, known = prepare_load(folder, table, rules), latest()
+    # A file that an earlier trigger loaded is skipped now, but stays INSERTED.
+    loaded_here = known.where("row_count > 0").select(FILE_NAME, F.lit("SKIPPED").alias("status"))
+    outcomes = with_file_totals(delivery.report.join(loaded_here, loaded_here.columns, "anti"), delivery.rows)
+    log.write(outcomes.subtract(known).withColumn("trigger", F.lit(log.version + 1)))
+    table.write(delivery.stamped())
+    return latest()
+
+
 def append_distinct(staged: DataFrame, state_dir: str, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """Clean a stream of staged records and append each distinct one to `<state_dir>/rows`, which is returned.
 
@@ -55,10 +76,13 @@ def append_distinct(staged: DataFrame, state_dir: str, rules: CleaningRules = ST
     def append_batch(records: DataFrame, batch_id: int) -> None:
         if marks := unwritten(quarantine, checkpoint, batch_id):
             quarantine.write(undated_records(records, rules), marks=marks)
-        rows = periods.dated(freeze(clean(spread(records, "row_id"), FIELDS, rules).select(*FIELDS).distinct()))
+        batch = Lookup(clean(spread(records, "row_id"), FIELDS, rules).select(*FIELDS).distinct(), FIELDS)
+        rows = periods.dated(batch.rows)
         if parts := table.parts_for(rows):
             first, last = rows.agg(F.min("date"), F.max("date")).first()
-            rows = join_on(rows, periods.dated_between(table.read(parts), first, last), FIELDS, "anti")
+            stored = periods.dated_between(table.read(parts), first, last)
+            # An anti join cannot broadcast its left side, so the stored rows are first narrowed down to the copies.
+            rows = join_on(rows, batch.join(stored, "semi") if batch.is_small else stored, FIELDS, "anti")
         table.write(rows)
 
     drain(staged, append_batch, checkpoint)

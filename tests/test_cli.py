@@ -1,9 +1,10 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from spendmill.cli import main
-from tests.support import HEADER, export
+from tests.support import HEADER, export, fact, fact_frame
 
 
 def test_load_then_report_and_export(spark, tmp_path, capsys):
@@ -52,3 +53,32 @@ def test_watch_a_folder_then_ask(spark, tmp_path, capsys):
     assert '"anchor_date": "2025-06-01"' in capsys.readouterr().out
     main(["tidy", table])
     assert capsys.readouterr().out == ""
+
+
+def test_report_on_plain_parquet(spark, tmp_path, capsys):
+    rows = [fact("2025-06-01", 1234.5, 2, platform="語 Ads 😀 long"), fact("2025-06-01", 5.0, None, platform=None)]
+    fact_frame(spark, rows).withColumn("date", F.to_timestamp("date")).write.parquet(source := f"{tmp_path}/plain")
+    main(["metrics", source, "--mode", "single", "--group-by", "platform"])
+    printed = capsys.readouterr()
+    lines = printed.out.splitlines()
+    assert lines[:3] + lines[-1:] == [
+        "platform     | metric      | value   ",
+        "-------------+-------------+---------",
+        "語 Ads 😀 long | spend       | 1,234.50",
+        "             | ROAS        |         ",
+    ]
+    meta = {"mode": "single", "start": "2025-05-03", "end": "2025-06-01", "group_by": ["platform"], "source": source}
+    assert len(lines) == 12 and json.loads(printed.err.splitlines()[-1]) == meta
+
+    main(["metrics", source, "--format", "json", "--out", f"{tmp_path}/out"])
+    assert spark.read.json(f"{tmp_path}/out/current").count() == 5
+    for wrong in (["--format", "xml"], ["--format", "csv"], ["--mode", "single", "--start", "2025-06-02"]):
+        with pytest.raises(SystemExit):
+            main(["metrics", source, *wrong])
+
+
+def test_sync_an_adopted_warehouse(spark, tmp_path, capsys):
+    fact_frame(spark, [fact("2025-06-01")]).write.parquet(source := f"{tmp_path}/plain")
+    (tmp_path / "old.csv").write_text(export(7))
+    main(["sync", str(tmp_path), f"{tmp_path}/facts", f"{tmp_path}/daily", "--adopt", source])
+    assert "REPLACED" in capsys.readouterr().out

@@ -6,9 +6,22 @@ import pytest
 from pyspark import TaskContext
 
 from spendmill import CleaningRules, LandingFolder, StoredTable, fact_table, ingest, load_files, load_folder
-from spendmill.operators import loading, redeliveries
+from spendmill.operators import loading, redeliveries, upkeep
 from spendmill.schema import FACT_COLUMNS, TABLE_SCHEMAS
-from tests.support import HEADER, Stop, export, fact, fact_frame, file_frame, frame, stopping_before_write, tuples, utc
+from spendmill.streaming.loading import load_arrivals
+from tests.support import (
+    HEADER,
+    Stop,
+    assert_same_rows,
+    export,
+    fact,
+    fact_frame,
+    file_frame,
+    frame,
+    stopping_before_write,
+    tuples,
+    utc,
+)
 
 
 def stored(spark, path) -> list[tuple]:
@@ -50,13 +63,23 @@ def test_a_folder_with_good_and_bad_files(spark, tmp_path):
     assert first.rows.columns == list(FACT_COLUMNS)
     assert tuples(first.rows.select("load_date")) == [(first.loaded_at,)] * 3 and first.loaded_at >= started
 
+    def watch() -> list[tuple]:
+        table = fact_table(spark, f"{tmp_path}/watched")
+        return sorted(row[:4] for row in tuples(load_arrivals(LandingFolder(spark, landing), table, str(tmp_path))))
+
+    assert watch() == sorted(tuples(first.report))
+
     (landing / "long.csv").write_text(export(3, 4))
+    assert set(watch()) ^ set(tuples(first.report)) == {
+        ("long.csv", "ERROR", 0, "a record has more fields than the header"),
+        ("long.csv", "INSERTED", 2, None),
+    }
     second = load_folder(spark, landing.as_uri(), path)
     loading.save_report(second, f"{tmp_path}/report")
     assert sorted(tuples(second.rows.select("source_file_name", "spend"))) == [("long.csv", 3), ("long.csv", 4)]
     runs = sorted(tuples(StoredTable(spark, f"{tmp_path}/report/runs").read()))
     assert runs == [(first.loaded_at, 9, 0, 6, 3), (second.loaded_at, 9, 2, 5, 2)]
-    assert len(stored(spark, path)) == 5
+    assert len(stored(spark, path)) == 5 and stored(spark, f"{tmp_path}/watched") == stored(spark, path)
     pending = loading.pending_files(LandingFolder(spark, landing), StoredTable(spark, path).read())
     assert tuples(pending.where("load_order = 1").select("file_name", "size_bytes")) == [("empty.csv", 0)]
 
@@ -151,3 +174,86 @@ def test_a_correction_rewrites_only_its_own_load_and_can_be_repeated(spark, tmp_
         assert stored(spark, path) == [("broken.csv", 2), ("broken.csv", 2), ("fixed.csv", 7), ("untouched.csv", 1)]
     assert untouched in table.parts
     assert tuples(table.read().where("load_date > '2025-07-02'").select("source_file_name")) == [("fixed.csv",)]
+
+
+def test_the_same_bytes_get_the_same_status_and_digest_by_any_route(spark, tmp_path):
+    content, table = " \n" * 2**20 + export(*range(200)), fact_table(spark, f"{tmp_path}/facts")
+    first = redeliveries.load_distinct_content(file_frame(spark, {"a.csv": content}), table, f"{tmp_path}/ledger")
+    assert tuples(first) == [("a.csv", "INSERTED", None, 200)]
+    (tmp_path / "b.csv").write_text(content)
+    for piece_bytes in (2**12, 2**22):
+        folder = LandingFolder(spark, tmp_path, piece_bytes)
+        again = redeliveries.load_distinct_content(folder, table, f"{tmp_path}/ledger")
+        assert tuples(again) == [("b.csv", "DUPLICATE", "a.csv", 0)]
+        assert tuples(loading.prepare_load(folder, table).report) == [("b.csv", "INSERTED", 200, None)]
+
+
+def test_a_record_too_long_to_hold_is_reported_as_such(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("spendmill.sources.landing._LONGEST_TEXT", 1000)
+    (tmp_path / "a.csv").write_text(export(1) + '\n"' + "x\n" * 1000)
+    [(*_, error)] = tuples(load_files(LandingFolder(spark, tmp_path, 200), fact_table(spark, f"{tmp_path}/t")).report)
+    assert error == "a quote never closes, or a record is too long to hold"
+
+
+def adopted_table(spark, tmp_path, rows) -> StoredTable:
+    fact_frame(spark, rows).write.parquet(f"{tmp_path}/old")
+    return fact_table(spark, f"{tmp_path}/facts", adopt=f"{tmp_path}/old")
+
+
+def test_a_correction_of_adopted_data_writes_only_its_own_rows(spark, tmp_path):
+    table = adopted_table(spark, tmp_path, [fact("2025-06-01", source_file_name=f"{n % 50}.csv") for n in range(500)])
+    for rows_before in (10, 1):
+        report = redeliveries.reload_files(file_frame(spark, {"7.csv": export(3)}), table)
+        assert [row[:4] for row in tuples(report)] == [("7.csv", "REPLACED", rows_before, 1)]
+    assert spark.read.parquet(f"{table.path}/data").count() == 2
+    assert len(stored(spark, table.path)) == 491
+
+    redeliveries.reload_files(file_frame(spark, {"8.csv": HEADER}), table)
+    assert tuples(load_files(file_frame(spark, {"8.csv": export(1)}), table).report) == [("8.csv", "INSERTED", 1, None)]
+
+
+@pytest.mark.parametrize("as_source", [lambda table: table, StoredTable.read], ids=["by version", "by load time"])
+def test_a_refresh_takes_corrected_figures_back(spark, tmp_path, as_source):
+    def refreshed() -> list[tuple]:
+        daily = upkeep.refresh_daily(as_source(table), f"{tmp_path}/daily", ["account"])
+        return tuples(daily.read().selectExpr("row_count", "double(spend)"))
+
+    table = fact_table(spark, f"{tmp_path}/facts")
+    load_files(file_frame(spark, {"a.csv": export(10)}), table)
+    assert refreshed() == [(1, 10)]
+    for content, expected in ((export(7), [(1, 7)]), (export("", ""), [(2, None)]), (HEADER, [])):
+        redeliveries.reload_files(file_frame(spark, {"a.csv": content}), table)
+        assert refreshed() == expected
+
+
+def test_a_sync_that_stops_between_its_tables_catches_up(spark, tmp_path):
+    rows = [fact("2025-06-01", source_file_name="fixed.csv"), fact("2025-06-02", source_file_name="fixed.csv")]
+    table = adopted_table(spark, tmp_path, [*rows, fact("2025-06-03", source_file_name="broken.csv")])
+    files = file_frame(spark, {"fixed.csv": export(7), "new.csv": export(1), "broken.csv": "junk", "bad.csv": ""})
+    daily_path = f"{tmp_path}/daily"
+    upkeep.refresh_daily(table, daily_path, [])
+    with stopping_before_write(2), pytest.raises(Stop):
+        redeliveries.sync(files, table, daily_path, [])
+    for _ in range(2):
+        report = redeliveries.sync(files, table, daily_path, [])
+        daily = upkeep.daily_table(spark, daily_path, []).read().selectExpr("day(date)", "double(spend)")
+        assert sorted(tuples(daily)) == [(1, 8), (3, 10)]
+    assert [row[1] for row in sorted(tuples(report))] == ["ERROR", "KEPT", "REPLACED", "REPLACED"]
+
+
+def test_reconciling_compares_how_often_each_combination_occurs(spark):
+    spends = {"same.csv": [0.0, 2.0], "swapped.csv": [1.0, 3.0], "emptied.csv": [None], "broken.csv": [1.0]}
+    facts = [fact("2025-06-01", spend, source_file_name=name) for name, own in spends.items() for spend in own]
+    contents = {"same.csv": export(2, "(0)"), "swapped.csv": export(2, 2), "emptied.csv": HEADER, "broken.csv": "junk"}
+    contents |= {"undated.csv": export(0.1), "new.csv": export(1)}
+    facts = fact_frame(spark, [*facts, fact(None, 0.3, source_file_name="undated.csv")])
+    assert_same_rows(
+        [(row[0], *row[7:]) for row in tuples(redeliveries.reconcile(file_frame(spark, contents), facts))],
+        [
+            ("swapped.csv", "changed", 2, 2, 0.0, 0),
+            ("emptied.csv", "warehouse_only", 0, 1, 0.0, -1),
+            ("broken.csv", "invalid", None, None, None, None),
+            ("undated.csv", "file_only", 1, 0, 0.1, 1),
+            ("undated.csv", "warehouse_only", 0, 1, -0.3, -1),
+        ],
+    )

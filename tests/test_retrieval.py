@@ -1,5 +1,7 @@
 """Searches and text models against brute force and held-out labels."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +10,8 @@ from spendmill.models.encoders import DistilledEncoder
 from spendmill.models.routing import QuestionRouter
 from spendmill.operators import neighbors, template_search, templates
 from spendmill.plans import retrieval, retrieval_sql
+from spendmill.plans.answering_sql import QUESTION_INTENT
+from spendmill.plans.shared_sql import COMPARISON, METRICS, split_sums, strip, utc_day
 from spendmill.schema import TABLE_SCHEMAS
 from spendmill.sources.datasets import read_table
 from spendmill.sources.exports import read_json
@@ -165,7 +169,62 @@ def test_a_template_that_cannot_run_is_refused(spark, mode, days, group_by, comp
         retrieval.cluster_questions,
         retrieval.learn_question_routing,
         retrieval.encode_questions,
+        retrieval.answer_posted_text,
     ],
 )
 def test_no_questions_give_no_rows(spark, empty_dir, job):
     assert tuples(job(spark, empty_dir)) == []
+
+
+def test_a_rare_term_counts_among_thousands(spark):
+    # The questions are made up for the test.
+    filler = ["".join(letters) for letters in product("abcdefghijklmn", repeat=3)]
+    common = [" ".join(filler[start : start + 40]) for start in range(0, len(filler), 20)]
+    east, north = np.eye(48)[:2].tolist()
+    asked = frame(spark, "question string", [("zebra",), (common[0],), ("xylophone",), ("顧客獲得単価",)])
+
+    archive = frame(spark, "question string, embedding array<float>", [("zebra", north), *((t, east) for t in common)])
+    vectors = dict(tuples(DistilledEncoder.train(archive, "question", shard_terms=4000).encode(asked, "question")))
+    assert vectors["zebra"][1] > 0.8 and vectors[common[0]][0] > 0.8
+    assert vectors["xylophone"] != vectors["顧客獲得単価"]
+
+    router = QuestionRouter.train(frame(spark, LABELLED, [("zebra", 2), *((text, 1) for text in common), ("?", 1)]))
+    routed = dict(tuples(router.route(asked)))
+    assert (routed["zebra"], routed["xylophone"]) == (2, 1)
+
+
+def test_posted_texts_get_the_templates_they_mean(spark, large_dir, tmp_path):
+    answers = retrieval.answer_posted_text(spark, large_dir, str(tmp_path))
+    chosen = dict(tuples(answers.select("request_id", "template_id").distinct()))
+    asked = sql_rows(large_dir, f"SELECT request_id, question, status FROM ({QUESTION_INTENT})")
+    by_text = {(question, chosen[request_id]) for request_id, question, _ in asked}
+    assert len(chosen) == len(asked) and len(by_text) == len(dict(by_text)) and dict(by_text)[""] is None
+
+    monthly = sql_rows(large_dir, "SELECT template_id FROM query_templates WHERE mode = 'compare' AND window_days = 30")
+    assert np.mean([(chosen[key],) in monthly for key, _, status in asked if status == "matched"]) >= 0.9
+    labelled = f"SELECT {strip('question')}, template_id FROM questions JOIN question_labels USING (question_id)"
+    labels = set(sql_rows(large_dir, labelled))
+    known = {text for text, _ in labels if text}
+    assert np.mean([pair in labels for pair in by_text if pair[0] in known]) >= 0.75
+    assert read_json(spark, f"{tmp_path}/posted_answers_json", answers.schema).count() == answers.count()
+
+
+def test_posted_texts_get_the_figures_of_their_own_day(spark, odd_dir):
+    answers = retrieval.answer_posted_text(spark, odd_dir)
+    chosen = tuples(answers.select("request_id", "template_id").dropna().distinct())
+    figures = f"""
+        WITH asked AS (
+            SELECT request_id, least({utc_day("asked_at")}, (SELECT max(date) FROM ads_spend)) AS anchor_date,
+                template_id
+            FROM ask_requests
+            LEFT JOIN (VALUES {str(chosen)[1:-1]}) chosen(request_id, template_id) USING (request_id)),
+        sums AS (
+            SELECT request_id, anchor_date, template_id, {split_sums("anchor_date - date < window_days")},
+                CASE group_by WHEN 'platform' THEN platform WHEN 'account' THEN account WHEN 'campaign' THEN campaign
+                    WHEN 'country' THEN country WHEN 'device' THEN device END AS group_value
+            FROM asked JOIN query_templates USING (template_id) LEFT JOIN ads_spend
+                ON date BETWEEN anchor_date + 1 - window_days * if(mode = 'compare', 2, 1) AND anchor_date
+            WHERE date IS NOT NULL OR group_by IS NULL GROUP BY ALL)
+        SELECT request_id, anchor_date, template_id, group_value, {COMPARISON} FROM sums, {METRICS}
+        UNION ALL BY NAME SELECT * FROM asked WHERE template_id IS NULL"""
+    assert_same_rows(tuples(answers), sql_rows(odd_dir, figures))

@@ -10,8 +10,13 @@ import pytest
 from spendmill import StoredTable, export_report, fact_table, single_report
 from spendmill.operators import upkeep
 from spendmill.operators.loaded_files import WRITES_BETWEEN_NOTES, loaded_files
+from spendmill.operators.merging import KeyedTable
+from spendmill.operators.warehouses import open_facts
 from spendmill.plans import cleaning
 from spendmill.plans.upkeep import refresh_daily_kpis, upsert_staged_rows
+from spendmill.schema import FACT_KEY, FACT_SCHEMA
+from spendmill.sources.exports import read_json, write_json
+from spendmill.sources.folders import Folder
 from spendmill.sources.scratch import shared_folder, work_folder
 from spendmill.sources.stored_table import ConcurrentWriteError, period_of
 from tests.odd_tables import ODD_NAMES
@@ -125,6 +130,30 @@ def test_merging_the_same_changes_again_leaves_the_same_figures(spark, small_dir
     assert_same_rows(tuples(StoredTable(spark, f"{tmp_path}/undated_records").read().select("row_id")), tuples(undated))
 
 
+def test_an_upsert_writes_only_what_it_changes_until_a_month_is_scattered(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("spendmill.operators.merging.MAX_PARTS", 3)
+    table = KeyedTable(spark, str(tmp_path), FACT_SCHEMA, FACT_KEY)
+    table.upsert(fact_frame(spark, [fact("2025-06-01", 0.0, campaign=str(number)) for number in range(1000)]))
+    for spend, rows_written in ((1.0, 2), (2.0, 2), (3.0, 1002), (4.0, 2)):
+        table.upsert(fact_frame(spark, [fact("2025-06-01", spend, campaign="7")]))
+        assert table.stored.changes_since(table.stored.version - 1)[0].count() == rows_written
+        assert tuples(table.read().selectExpr("count(*)", "sum(spend)")) == [(1000, spend)]
+    assert len(table.stored.parts) == 2
+
+
+def test_a_report_by_location_opens_only_recent_parts(spark, tmp_path):
+    table = fact_table(spark, str(tmp_path))
+    table.write(fact_frame(spark, [fact(None), *(fact(date(2024, month, 9)) for month in range(1, 13))]))
+    assert len(open_facts(spark, str(tmp_path)).inputFiles()) == 3
+    assert len(open_facts(spark, str(tmp_path), start=date(2024, 12, 2)).inputFiles()) == 1
+
+
+def test_an_export_stays_readable_if_the_next_stops_between_its_renames(spark, tmp_path):
+    write_json(spark.range(3), str(tmp_path))
+    Folder(spark, str(tmp_path)).move("current", "_previous/last")
+    assert read_json(spark, str(tmp_path), "id bigint").count() == 3
+
+
 def test_quarantine_holds_each_damaged_record_once_as_it_came(spark, small_dir, tmp_path):
     report = cleaning.coercion_loss_report(spark, small_dir, str(tmp_path))
     lost = sum(count for (count,) in tuples(report.select("lost")))

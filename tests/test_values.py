@@ -111,3 +111,18 @@ def test_sums_are_exact_and_pass_64_bits(spark):
     for summed in (rows, rows.groupBy(F.col("conversions") % 9).agg(*measures.partial_sums(rows))):
         [sums] = tuples(summed.agg(*measures.exact_sums(summed)))
         assert tuple(map(Fraction, sums)) == (sum(amounts), sum(counts))
+
+
+def test_tiny_amounts_add_up(spark):
+    rows = frame(spark, "spend double, conversions bigint", [(0.0000004, 0)] * 1000)
+    assert tuples(rows.agg(*measures.exact_sums(rows))) == [(Decimal("0.0004"), 0)]
+
+
+@pytest.mark.parametrize("figures", [(1e30, 1), (1.0, 2**63 - 1)])
+def test_an_oversized_sum_is_never_null(spark, figures):
+    rows = frame(spark, "spend double, conversions bigint", [figures] * 2)
+    with pytest.raises(Exception, match="too large to report"):
+        rows.agg(*measures.exact_sums(rows)).select(*map(measures.reported, measures.SUMMED)).collect()
+    sums = rows.agg(*measures.partial_sums(rows))
+    totals = sums.select(*[measures.control_total(sums, name) for name in measures.SUMMED])
+    assert tuples(totals) == [(2 * figures[0], min(2 * figures[1], 2**63 - 1))]
