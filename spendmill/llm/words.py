@@ -39,7 +39,8 @@ class Words:
     def spans(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and end of runs of words, in code points from the start of their text."""
         continuation_bytes = np.flatnonzero(self.data & 0xC0 == 0x80)
-        places = self.text_starts[self.bounds.searchsorted(first, side="right") - 1], self.starts[first], self.ends[last]
+        text = self.bounds.searchsorted(first, side="right") - 1
+        places = self.text_starts[text], self.starts[first], self.ends[last]
         origin, start, end = (place - continuation_bytes.searchsorted(place) for place in places)
         return start - origin, end - origin
 

@@ -35,7 +35,8 @@ def test_documents_survive_the_round_trip(spark, medium_dir):
 
 @pytest.mark.parametrize("chunk_chars, overlap_chars", [(3, 1), (8, 8), (40, 12), (500, 200)])
 def test_ids_do_not_depend_on_the_chunks(spark, bpe, chunk_chars, overlap_chars):
-    runs = ["a" * 900, " " * 700 + "b", "\n" * 301 + "c d", "'s" * 300, "'re'r'''ll" * 60, f"{prose(1, 90)}{'!' * 600} e"]
+    runs = ["a" * 900, " " * 700 + "b", "\n" * 301 + "c d", "'s" * 300, "'re'r'''ll" * 60]
+    runs += [f"{prose(1, 90)}{'!' * 600} e"]
     texts, encode = [*awkward_texts(200, 80), *runs], library()
     actual = bpe.encode(docs_frame(spark, texts), chunk_chars, overlap_chars)
     assert sorted(tuples(actual)) == [(doc_id, encode(text)) for doc_id, text in enumerate(texts)]

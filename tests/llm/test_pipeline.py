@@ -74,4 +74,5 @@ def test_native_operators_run_no_python_in_any_step(spark, small_dir, query):
     ):
         steps = [query(spark, small_dir)]
     steps += [call.args[0] for call in frozen.mock_calls] + [call.args[0]._df for call in staged.mock_calls]
-    assert not any(re.search("Python|Pandas|Arrow", step._jdf.queryExecution().sparkPlan().toString()) for step in steps)
+    for step in steps:
+        assert not re.search("Python|Pandas|Arrow", step._jdf.queryExecution().sparkPlan().toString())

@@ -88,7 +88,8 @@ def test_validators(spark):
         ([TAG], [monday], "no_validator"),
         ([], [], "no_validator"),
     ]
-    records = [response("x", 1, fields=["WARC-Payload-Digest: sha1:A"]), revisit("z", 2, [TAG], ["WARC-Payload-Digest: sha1:B"])]
+    records = [response("x", 1, fields=["WARC-Payload-Digest: sha1:A"])]
+    records += [revisit("z", 2, [TAG], ["WARC-Payload-Digest: sha1:B"])]
     for number, (stored, fresh, _) in enumerate(cases):
         records += [response("x", 1, stored, url=f"{URL}{number}"), revisit(number, 2, fresh, url=f"{URL}{number}")]
     expected = [*(outcome for *_, outcome in cases), "validator_mismatch"]
@@ -99,7 +100,8 @@ def test_validators(spark):
 
 def test_only_permitted_headers_are_taken_over(spark):
     stored = [TAG, "Content-Type: text/html", "Content-Length: 4", "Set-Cookie: a", "Set-Cookie: b", "Server: one"]
-    fresh = [TAG, "content-length: 0", "set-cookie: c", "Connection: close, X-Hop", "X-Hop: 1", "Vary: a,\r\n\tb", "Age:"]
+    fresh = [TAG, "content-length: 0", "set-cookie: c", "Connection: close, X-Hop", "X-Hop: 1"]
+    fresh += ["Vary: a,\r\n\tb", "Age:"]
     (row,) = resolve_revisits(parsed(spark, [response("a", 1, stored), revisit("b", 2, fresh)])).collect()
     assert row.http_status == 200
     assert [tuple(header) for header in row.http_headers] == [

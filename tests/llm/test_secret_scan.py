@@ -62,7 +62,8 @@ def test_incremental_entropy_equals_that_of_each_window(spark, rule):
         return -sum(n / len(window) * math.log2(n / len(window)) for n in Counter(window).values())
 
     chance = random.Random(1)
-    runs = ["".join(chance.choices(rule.alphabet[: chance.randint(1, 40)], k=chance.randint(10, 70))) for _ in range(800)]
+    alphabets = [rule.alphabet[: chance.randint(1, 40)] for _ in range(800)]
+    runs = ["".join(chance.choices(alphabet, k=chance.randint(10, 70))) for alphabet in alphabets]
     windows = [[run[at : at + rule.window] for at in range(len(run) - rule.window + 1)] for run in runs]
     expected = [any(entropy(window) >= rule.min_bits - 1e-12 for window in own) for own in windows]
     assert 100 < sum(expected) < 700

@@ -33,7 +33,7 @@ def harmless(seed: int, count: int) -> str:
 @pytest.fixture(scope="module")
 def model(spark):
     texts = [harmless(n, 40) for n in range(300)]
-    texts += [f"{harmless(n, 20)} {' '.join(random.Random(n).sample(INSULTS, 3))} {harmless(-n, 20)}" for n in range(60)]
+    texts += [" ".join([harmless(n, 20), *random.Random(n).sample(INSULTS, 3), harmless(-n, 20)]) for n in range(60)]
     labels = [(n, int(n >= 300)) for n in range(361)] + [(None, 1), (0, None), (1, 7), (999, 1), (300, 1)]
     docs = with_clashing_columns(docs_frame(spark, [*texts, None]), "toxic", "fold")
     return train_toxicity(docs, with_clashing_columns(frame(spark, LABELS, labels), "text"))
@@ -63,7 +63,8 @@ def test_held_out_accuracy(spark, large_dir):
 def test_held_out_labels_change_no_score(spark, medium_dir, tmp_path):
     spark.read.parquet(f"{medium_dir}/documents.parquet").write.parquet(str(tmp_path / "documents.parquet"))
     labels = spark.read.parquet(f"{medium_dir}/labels.parquet").withColumn("held_out", queries.is_held_out())
-    labels.selectExpr("doc_id", "IF(held_out, 1 - toxic, toxic) AS toxic").write.parquet(str(tmp_path / "labels.parquet"))
+    flipped = labels.selectExpr("doc_id", "IF(held_out, 1 - toxic, toxic) AS toxic")
+    flipped.write.parquet(str(tmp_path / "labels.parquet"))
     first, second = (dict(tuples(queries.toxicity_scores(spark, d)["doc_id", "score"])) for d in (medium_dir, tmp_path))
     assert first == pytest.approx(second)
 
@@ -71,7 +72,8 @@ def test_held_out_labels_change_no_score(spark, medium_dir, tmp_path):
 def test_every_passage_of_a_long_text_is_found(spark, model):
     passages = ["BLAGGARD, dafthead cadface", "blaggiest cadface! Dafthead"]
     text = f"é😀 {harmless(1, 60_000)} {passages[0]} {harmless(2, 60_000)} «{passages[1]}»"
-    clean, toxic = (row.toxicity for row in model.score(docs_frame(spark, ["語 first", text]).coalesce(1).sort("doc_id")).collect())
+    in_one_batch = docs_frame(spark, ["語 first", text]).coalesce(1).sort("doc_id")
+    clean, toxic = (row.toxicity for row in model.score(in_one_batch).collect())
     assert [text[passage.start : passage.end] for passage in toxic.passages] == passages
     assert toxic.score > 0.5 > clean.score and not clean.passages
 
