@@ -25,11 +25,12 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of some texts, whose folded bytes lie in `data` from their `text_starts` on.
+    """The words of some texts, whose bytes lie in `raw`, and folded in `data`, from their `text_starts` on.
 
     Word w is `data[starts[w]:ends[w]]`, and text t has the words `bounds[t]` up to `bounds[t + 1]`.
     """
 
+    raw: np.ndarray
     data: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
@@ -38,7 +39,7 @@ class Words:
 
     def spans(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and end of runs of words, in code points from the start of their text."""
-        continuation_bytes = np.flatnonzero(self.data & 0xC0 == 0x80)
+        continuation_bytes = np.flatnonzero(self.raw & 0xC0 == 0x80)
         text = self.bounds.searchsorted(first, side="right") - 1
         places = self.text_starts[text], self.starts[first], self.ends[last]
         origin, start, end = (place - continuation_bytes.searchsorted(place) for place in places)
@@ -106,13 +107,13 @@ class Splitter:
 
     def split(self, texts: pa.Array) -> Words:
         """The words of all texts. A null text has none."""
-        data, text_bounds = raw_bytes(texts.fill_null(""))
-        data = self.fold(data)
+        raw, text_bounds = raw_bytes(texts.fill_null(""))
+        data = self.fold(raw)
         inside = np.concatenate([[False], data != SPACE, [False]])
         is_start, is_end = inside[1:] > inside[:-1], inside[1:] < inside[:-1]
         is_start[text_bounds], is_end[text_bounds] = inside[text_bounds + 1], inside[text_bounds]
         starts = np.flatnonzero(is_start)
-        return Words(data, starts, np.flatnonzero(is_end), starts.searchsorted(text_bounds), text_bounds[:-1])
+        return Words(raw, data, starts, np.flatnonzero(is_end), starts.searchsorted(text_bounds), text_bounds[:-1])
 
 
 @cache
