@@ -130,8 +130,9 @@ def _salt_count(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 
 def _salted(scattered: DataFrame, repeated: DataFrame, salt_count: Column, salt: str) -> tuple[DataFrame, DataFrame]:
+    hashable = [name for name, kind in scattered.dtypes if "map<" not in kind and "variant" not in kind]
     # The partition tells exact copies apart and, unlike a random number, is the same when a lost task runs again.
-    scatter = F.hash(F.spark_partition_id(), *scattered.columns)
+    scatter = F.hash(F.spark_partition_id(), *hashable)
     return (
         scattered.withColumn(salt, F.pmod(scatter, salt_count)),
         repeated.withColumn(salt, F.explode(F.sequence(F.lit(0), salt_count - 1))),

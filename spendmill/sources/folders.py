@@ -56,6 +56,10 @@ class Folder:
             stream.close()
         self.move(draft, name)
 
+    def remove_at_exit(self) -> None:
+        """Only for a scratch folder that this run has just made."""
+        self._files.deleteOnExit(self._at(""))
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder, never over an existing one."""
         self._files.mkdirs(self._at(target).getParent())

@@ -7,8 +7,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendmill.sources.folders import Folder
+
 # Small row groups keep a writer's buffer small, and let several tasks share a file.
-_STAGING_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.block.size": 2**24}
+_STAGING_OPTIONS = {"compression": "zstd", "parquet.block.size": 2**24}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,8 +42,12 @@ def freeze(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into Parquet in the shared folder, for later steps that each read a few of the columns."""
+    """Compute the rows once, into Parquet in the shared folder, for later steps that each read a few of the columns.
+
+    They go to a new folder of their own, which is removed when the application ends.
+    """
     spark = rows.sparkSession
     folder = work_folder(spark)
     rows.write.options(**_STAGING_OPTIONS).parquet(folder)
+    Folder(spark, folder).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(folder)
