@@ -17,6 +17,7 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendmill.functions.literals import array_literal
 from spendmill.llm.batches import binaries, bounds_of, lists, raw_bytes, text_slices
 from spendmill.llm.expressions import code_points, cut, let, or_empty
 from spendmill.llm.merges import MergeTable
@@ -75,20 +76,14 @@ class ByteBpe:
 
         The result is null for a null array, and for one that holds a null or an id that the vocabulary lacks.
         """
-        tokens = self._tokens
+        spelled = [token and base64.b64encode(token).decode() for token in self._tokens.to_pylist()]
+        # Spark joins only strings in one step, but it neither checks nor changes their bytes when casting.
+        tokens = array_literal(spelled, "binary").cast("array<string>")
 
-        def decode_lists(id_lists: pa.Array) -> pa.Array:
-            flat = id_lists.flatten().fill_null(-1).to_numpy()
-            bounds = bounds_of(pc.list_value_length(id_lists).fill_null(0).to_numpy())
-            parts = tokens.take(pa.array(flat, mask=(flat < 0) | (flat >= len(tokens))))
-            by_text = pa.LargeListArray.from_arrays(bounds, parts, mask=id_lists.is_null())
-            return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).cast(pa.binary())
+        def joined(parts: Column) -> Column:
+            return F.when(~F.exists(parts, F.isnull), F.concat_ws("", parts).cast("binary"))
 
-        @F.arrow_udf("binary")
-        def decoded(id_lists: pa.Array) -> pa.Array:
-            return pa.concat_arrays([decode_lists(id_lists[at : at + 512]) for at in range(0, len(id_lists) or 1, 512)])
-
-        return decoded(ids)
+        return let(F.transform(ids, lambda one: F.get(tokens, one)), joined)
 
     def _pieces(self, text: str) -> list[str]:
         return regex.findall(self._pattern, text, concurrent=False)
