@@ -9,12 +9,12 @@ from spendmill.functions.measures import SUMMED, ratio, reported
 from spendmill.operators import periods
 
 # A day above this many times the median of the days around it, as after a runaway bid, counts as that much.
-_OUTLIER_FACTOR = 2
+_OUTLIER_FACTOR = 3
 _DAYS_AROUND = 28
 
 
 def forecast(
-    facts: DataFrame, learn_until: date, days: int = 14, memory: float = 0.6, rhythm_memory: float = 0.9
+    facts: DataFrame, learn_until: date, days: int = 14, memory: float = 0.45, rhythm_memory: float = 0.9
 ) -> DataFrame:
     """forecast_spend, forecast_conversions and forecast_cac for each platform and each of the `days` days that follow.
 

@@ -1,66 +1,58 @@
 """Learn from hand-labelled questions which template a text means."""
 
+import json
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendmill.functions.text import strip, words
-from spendmill.sources.folders import publish, published
-from spendmill.sources.scratch import freeze
-
-_NO_TEMPLATE = "none"
-
-
-def with_terms(rows: DataFrame, text: str) -> DataFrame:
-    """Add `terms`: the distinct words of the text, and the pairs of adjacent ones. "last30" is two words."""
-    found = F.col("_words")
-    pairs = F.zip_with(F.array_prepend(found, "^"), found, lambda first, second: F.concat_ws(" ", first, second))
-    worded = rows.withColumn("_words", words(F.coalesce(text, F.lit("")), r"\p{L}+|\p{N}+"))
-    return worded.withColumn("terms", F.array_union(F.array_prepend(found, "^"), pairs)).drop("_words")
+from spendmill.functions.literals import array_literal
+from spendmill.functions.text import strip
+from spendmill.models.term_vectors import TermVectors
+from spendmill.operators.skew import Lookup
+from spendmill.sources.folders import Folder, publish, published
 
 
 @dataclass(frozen=True)
 class QuestionRouter:
-    """Multinomial logistic regression on a text's terms. That no template fits is a class like the others."""
+    """Logistic regression in which every term votes for each template. That none fits is a class like the others."""
 
-    model: PipelineModel
+    votes: TermVectors
+    template_ids: list[int | None]
 
     @classmethod
-    def train(cls, labelled: DataFrame, hash_bits: int = 15, tolerance: float = 1e-4) -> Self:
+    def train(cls, labelled: DataFrame, penalty: float = 0.3) -> Self:
         """Learn from rows with a `question` and its `template_id`. Without any, the router suggests nothing.
 
-        Every term counts: all are hashed to `hash_bits` bits, which keeps the model's size fixed as the texts grow. The
-        fit ends when the loss changes by less than `tolerance`.
+        The penalty holds rare terms back, which keeps wrong labels from being memorised.
         """
-        answer = F.coalesce(F.col("template_id").cast("string"), F.lit(_NO_TEMPLATE))
-        examples = with_terms(labelled.where(strip(F.col("question")) != ""), "question")
-        examples = freeze(examples.select("terms", answer.alias("answer")))
-        if examples.isEmpty():
-            return cls(PipelineModel([]))
-
-        hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=2**hash_bits)
-        classes = StringIndexer(inputCol="answer", outputCol="label").fit(examples)
-        # Without standardisation the penalty holds rare terms back, which keeps wrong labels from being memorised.
-        regression = LogisticRegression(family="multinomial", regParam=0.001, standardization=False)
-        classifier = regression.setTol(tolerance).setMaxIter(10_000).fit(classes.transform(hashing.transform(examples)))
-        names = IndexToString(inputCol="prediction", outputCol="predicted", labels=classes.labels)
-        return cls(PipelineModel([hashing, classifier, names]))
+        examples = labelled.where(strip(F.col("question")) != "")
+        template_ids = [one for (one,) in examples.select("template_id").distinct().sort("template_id").collect()]
+        template_ids = template_ids or [None]
+        is_label = F.transform(array_literal(template_ids, "bigint"), lambda one: one.eqNullSafe(F.col("template_id")))
+        targets = examples.select("question", is_label.cast("array<double>").alias("vector"))
+        return cls(TermVectors.fit(targets, "question", len(template_ids), penalty, softmax=True), template_ids)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        return cls(PipelineModel.read().session(spark).load(published(spark, path)))
+        folder = Folder(spark, published(spark, path))
+        template_ids = json.loads(folder.read_text("template_ids.json"))
+        votes = Lookup(spark.read.parquet(f"{folder.path}/votes"), ["term"])
+        return cls(TermVectors(votes, len(template_ids)), template_ids)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        publish(spark, path, self.model.save)
+        def write(folder: str) -> None:
+            self.votes.table.rows.write.parquet(f"{folder}/votes")
+            Folder(spark, folder).create_text("template_ids.json", json.dumps(self.template_ids))
+
+        publish(spark, path, write)
 
     def route(self, questions: DataFrame) -> DataFrame:
         """Add `predicted_template_id`, which is null where no template fits or the question is blank."""
-        scored = self.model.transform(with_terms(questions, "question"))
-        predicted = F.col("predicted") if self.model.stages else F.lit(_NO_TEMPLATE)
-        template_id = F.when(strip(F.col("question")) != "", predicted.try_cast("bigint"))
-        return scored.select(*questions.columns, template_id.alias("predicted_template_id"))
+
+        def winner(votes: Column) -> Column:
+            ballots = F.arrays_zip(votes, array_literal(self.template_ids, "bigint").alias("template_id"))
+            return F.array_max(ballots)["template_id"]
+
+        return self.votes.apply(questions, "question", "predicted_template_id", winner)
