@@ -21,10 +21,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         merges.append(merge)
         links = _distinct_links(_follow(_follow(links, "a", merge), "b", merge))
 
-    members = (merges[0].rows if merges else links).toDF("member", "component")
-    for merge in merges[1:]:
-        members = _follow(members, "component", merge)
-    return members.withColumnRenamed("member", "node")
+    # Going backwards, each merge is joined only to the next smaller one, and not all nodes to every merge.
+    final = merges.pop().rows if merges else links
+    for merge in reversed(merges):
+        final = _follow(merge.rows.toDF("member", "root"), "root", Lookup(final.toDF("node", "into"), ["node"]))
+    return final.toDF("node", "component")
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
