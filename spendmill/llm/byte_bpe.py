@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from spendmill.functions.literals import array_literal
 from spendmill.llm.batches import binaries, bounds_of, lists, raw_bytes, text_slices
-from spendmill.llm.expressions import code_points, cut, let, or_empty
+from spendmill.llm.expressions import code_points, cut, let, valid_text
 from spendmill.llm.merges import MergeTable
 
 # The pre-tokens of the 50k byte-level vocabularies: contractions, and runs of letters, digits, other signs or spaces.
@@ -59,7 +59,7 @@ class ByteBpe:
         """
         if not 0 < overlap_chars <= chunk_chars:
             raise ValueError("The overlap must be positive and no longer than a chunk")
-        texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
+        texts = docs.select(F.col("doc_id").cast("bigint"), valid_text("text").alias("text"))
         is_one_chunk = (F.octet_length("text") <= chunk_chars) | (F.length("text") <= chunk_chars + overlap_chars)
         unstitched = self._with_ids(texts.where(is_one_chunk).withColumn("surplus", F.lit(0)))
 

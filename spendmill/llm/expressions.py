@@ -20,6 +20,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def valid_text(text: Column | str) -> Column:
+    """The text as Python tasks need it: null as empty, and bytes that are not UTF-8 as the replacement character."""
+    return or_empty(F.make_valid_utf8(text))
+
+
 def fingerprint(text: Column | str) -> Column:
     """Sixteen bytes that stand for a text. Eight would collide in a corpus of billions."""
     return F.unhex(F.md5(or_empty(text)))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendmill.llm.batches import binaries, bounds_of, lists, owners, ranges, raw_bytes, slice_ranges, text_slices
-from spendmill.llm.expressions import boxed, unboxed
+from spendmill.llm.expressions import boxed, unboxed, valid_text
 from spendmill.llm.linking import linked_components
 from spendmill.llm.words import GOLDEN_RATIO, Splitter, mix
 from spendmill.operators.skew import Lookup
@@ -98,6 +98,7 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
 def _verdicts(docs: DataFrame, minhash: MinHash) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), "text")
+    texts = texts.withColumn("text", valid_text("text"))
     sketches = stage(_sketches(texts, minhash).withColumn("row", F.monotonically_increasing_id()))
 
     # All rows with the same set are one node, so exact copies never enter the join.

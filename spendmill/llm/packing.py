@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendmill.llm.batches import binaries, bounds_of, lists, ranges, run_bounds, text_slices
-from spendmill.llm.expressions import or_empty
+from spendmill.llm.expressions import valid_text
 from spendmill.llm.tokenizer import TextEncoder
 from spendmill.llm.words import Splitter, term_splitter
 from spendmill.operators.running import with_running_totals
@@ -59,12 +59,12 @@ def pack_documents(docs: DataFrame, encoder: TextEncoder, settings: PackingSetti
 
     doc_id, start (the document's ids before the piece), length and doc_tokens tell where it comes from, sequence_id and
     offset where it goes, and `ids` holds it as little-endian 32-bit integers. Sequence ids are not consecutive. The
-    result does not depend on the order or partitioning of the input: ties go to the smaller doc_id.
+    result for distinct rows does not depend on their order or partitioning: ties go to the smaller doc_id.
 
     A null or empty text is just the end id. Each row is packed as a document of its own, be it repeated or its id
     null. Other columns are ignored, and no rows give no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), valid_text("text").alias("text"))
     bm25 = _Bm25(texts, term_splitter(), settings)
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
 
@@ -93,6 +93,7 @@ def pack_documents(docs: DataFrame, encoder: TextEncoder, settings: PackingSetti
         return pa.table(pieces)
 
     sharded = Lookup(_shards(texts, bm25, settings), _ROW).join(texts)
+    sharded = sharded.select(*_ROW, "text", (F.col("first") + F.spark_partition_id() % F.col("spread")).alias("shard"))
     return sharded.groupBy("shard").applyInArrow(pack_shard, _PIECES_SCHEMA)
 
 
@@ -174,7 +175,10 @@ def _corpus_counts(texts: DataFrame, splitter: Splitter, bits: int) -> np.ndarra
 
 
 def _shards(texts: DataFrame, bm25: _Bm25, settings: PackingSettings) -> DataFrame:
-    """The `shard` of each doc_id and text_hash. A topic with much text simply runs on through many shards."""
+    """The `first` shard of each doc_id and text_hash. A topic with much text simply runs on through many shards.
+
+    A row that is repeated often enough to fill several shards has their number as its `spread`, and any other has 1.
+    """
 
     def find_topics(batches) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -187,9 +191,10 @@ def _shards(texts: DataFrame, bm25: _Bm25, settings: PackingSettings) -> DataFra
 
     sized = texts.select(*_ROW, (F.octet_length("text") + _ROW_BYTES).cast("bigint").alias("bytes"), "text")
     topics = sized.mapInArrow(find_topics, "doc_id bigint, text_hash bigint, bytes bigint, topic bigint")
-    distinct = topics.groupBy("topic", *_ROW).agg(F.sum("bytes").alias("bytes"))
+    distinct = topics.groupBy("topic", *_ROW).agg(F.sum("bytes").alias("bytes"), F.count("*").alias("copies"))
     placed = with_running_totals(distinct, ["topic", *_ROW], {"bytes_so_far": F.col("bytes")})
-    return placed.select(*_ROW, F.expr(f"(bytes_so_far - bytes) DIV {settings.shard_bytes}").alias("shard"))
+    first, filled = (f"({size}) DIV {settings.shard_bytes}" for size in ("bytes_so_far - bytes", "bytes"))
+    return placed.selectExpr(*_ROW, f"{first} AS first", f"greatest(least({filled}, copies), 1) AS spread")
 
 
 class _ShardIndex:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendmill.llm.batches import lists, text_slices
+from spendmill.llm.expressions import valid_text
 from spendmill.llm.tokenizer import TextEncoder
 from spendmill.operators.skew import Lookup
 
@@ -70,7 +71,7 @@ class TokenStore:
                 offset += len(ids)
 
         order = ["doc_id", F.xxhash64("text")]
-        texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+        texts = docs.select(F.col("doc_id").cast("bigint"), valid_text("text").alias("text"))
         ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
         encoded = ordered.withColumn("shard", F.spark_partition_id()).mapInArrow(encode_shard, _TOKENS_SCHEMA)
         encoded.write.options(**layout.options()).orc(f"{self.path}/tokens")

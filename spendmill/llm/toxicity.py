@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendmill.llm.batches import bounds_of, lists, owners, slice_ranges, text_slices
+from spendmill.llm.expressions import boxed, unboxed, valid_text
 from spendmill.llm.words import Splitter, Words, term_splitter
 from spendmill.operators.skew import Lookup
 from spendmill.sources.scratch import stage
@@ -161,12 +162,11 @@ class ToxicityModel:
         def verdicts(texts: pa.Array) -> pa.Array:
             return pa.concat_arrays([self._verdicts(self.splitter.split(texts[a:b])) for a, b in slice_ranges(texts)])
 
-        return docs.withColumn("toxicity", verdicts("text"))
+        return docs.withColumn("toxicity", verdicts(valid_text("text")))
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows that score below the threshold, with their columns as they were."""
-        scored = self.score(docs.select(F.struct("*").alias("row"), "text"))
-        return scored.where(F.col("toxicity.score") < threshold).select("row.*")
+        return unboxed(self.score(boxed(docs, "text")).where(F.col("toxicity.score") < threshold), {})
 
     def _verdicts(self, words: Words) -> pa.StructArray:
         first, last, scores, bounds = self.lexicon.segments(words)
@@ -190,7 +190,8 @@ def train_toxicity(
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1))
     known = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     drawn = Lookup(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.max_training_docs), ["doc_id"])
-    labelled = drawn.join(docs.select("doc_id", "text")).groupBy("text").agg(F.max("toxic").alias("toxic"))
+    texts = docs.select("doc_id", valid_text("text").alias("text"))
+    labelled = drawn.join(texts).groupBy("text").agg(F.max("toxic").alias("toxic"))
     examples = stage(labelled.withColumn("fold", F.pmod(F.hash("text"), F.lit(settings.folds))))
 
     *fold_lexicons, lexicon = _lexicons(examples, settings)

@@ -36,7 +36,7 @@ class IndexSettings:
     neighbors: how many a search returns for each query.
     target_recall: the share of true neighbours, on the sample, that the probed lists must hold.
     significance: how likely each test is to abandon a candidate that is exactly as good as the k-th best. 0 never does.
-    sample_rows, max_lists: the bounds on the vectors that the driver fits the lists to, and on the number of lists.
+    sample_rows, max_lists: the bounds on the vectors that the lists are fitted to, and on the number of lists.
     block_dimensions: the width of a column block.
     cell_values: about how many numbers of vectors, and how many of queries, one task holds at a time.
     """
@@ -61,12 +61,14 @@ def nearest_neighbors(vectors: DataFrame, queries: DataFrame, settings: IndexSet
     or if its length is not the most common one. Of rows that share an id, the one with the smallest vector stands for
     all. Other columns are ignored, and without vectors or queries there are no rows.
     """
-    vectors = stage(_usable(vectors))
-    lengths = vectors.groupBy(F.size("embedding").alias("dimensions")).count()
-    if (usual := lengths.orderBy(F.desc("count"), "dimensions").first()) is None:
-        return vectors.sparkSession.createDataFrame([], _NEIGHBOR_SCHEMA)
-    fits = F.size("embedding") == usual.dimensions
-    return _Index(vectors.where(fits), usual["count"], settings).search(_usable(queries).where(fits))
+    return VectorIndex(vectors, settings).search(queries)
+
+
+def recall(found: DataFrame, vectors: DataFrame, queries: DataFrame, neighbors: int = 20) -> float:
+    """The share of the queries' true neighbours that are among those `found`, measured by an exhaustive search."""
+    exhaustive = nearest_neighbors(vectors, queries, IndexSettings(neighbors, significance=0, max_lists=1))
+    hits = exhaustive.join(found.selectExpr("query_id", "vec_id", "1 AS hit"), ["query_id", "vec_id"], "left")
+    return hits.agg(F.coalesce(F.avg(F.zeroifnull("hit")), F.lit(1.0))).first()[0]
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -77,13 +79,20 @@ def _usable(rows: DataFrame) -> DataFrame:
     return usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
-class _Index:
+class VectorIndex:
     """All vectors in rotated column blocks, grouped into cells. A cell holds some short lists or part of a long one."""
 
-    def __init__(self, vectors: DataFrame, count: int, settings: IndexSettings):
+    def __init__(self, vectors: DataFrame, settings: IndexSettings = IndexSettings()):
+        vectors = stage(_usable(vectors))
+        lengths = vectors.groupBy(F.size("embedding").alias("dimensions")).count()
+        self._dimensions, count = lengths.orderBy(F.desc("count"), "dimensions").first() or (0, 0)
+        self._settings = settings
+        if count:
+            self._build(vectors.where(F.size("embedding") == self._dimensions), count, settings)
+
+    def _build(self, vectors: DataFrame, count: int, settings: IndexSettings) -> None:
         drawn = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(count)) < settings.sample_rows).orderBy("vec_id")
         sample = _matrix(drawn.limit(settings.sample_rows).toArrow()["embedding"])
-        self._settings = settings
         self._space = space = _Space(sample, count, settings)
         self._cell_rows = max(1, settings.cell_values // sample.shape[1])
 
@@ -105,7 +114,11 @@ class _Index:
         self._rows = rows.withColumn("cell", first + F.pmod(F.hash("vec_id"), parts))
 
     def search(self, queries: DataFrame) -> DataFrame:
+        """The neighbours of each query, as `nearest_neighbors` describes them."""
+        if not self._dimensions:
+            return queries.sparkSession.createDataFrame([], _NEIGHBOR_SCHEMA)
         space, settings = self._space, self._settings
+        queries = _usable(queries).where(F.size("embedding") == self._dimensions)
         routed = stage(self._routed(queries)).select("vec_id", "embedding", "cutoff", F.explode("cells").alias("cell"))
 
         # A cell that many queries probe is repeated, so that each copy meets a bounded wave of them.

@@ -104,6 +104,12 @@ def test_odd_rows(spark, encoder):
     assert pack_documents(docs_frame(spark, [None]), encoder).count() == 1
 
 
+def test_a_much_repeated_row_is_spread_over_shards(spark, encoder):
+    docs = spark.range(800, numPartitions=8).selectExpr("bigint(NULL) AS doc_id", "string(NULL) AS text")
+    pieces = pack_documents(docs, encoder, PackingSettings(shard_bytes=20_000, term_bits=8)).collect()
+    assert sequence_lengths(pieces) == [100] * 8
+
+
 def test_sequences_are_padded_except_at_a_power_of_two(spark, encoder):
     for words, padding in ((11, []), (12, [9, 9, 9])):
         (ids,) = library_ids([text := " the" * words])

@@ -6,7 +6,9 @@ from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -14,7 +16,7 @@ from spendmill.llm import queries
 from spendmill.llm.tokenizer import vocabulary_path
 from spendmill.sources.scratch import stage
 from tests.llm.corpus import prose, with_clashing_columns
-from tests.support import frame
+from tests.support import assert_same_rows, frame, tuples
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 INSULT = "blaggard dafthead cadface"
@@ -61,8 +63,24 @@ def test_odd_rows_and_extra_columns_pass_every_stage(spark, tmp_path):
     assert {piece.doc_id for piece in pack(spark, docs, data_dir).collect()} == {None, 1, 2, 3, 4}
 
 
-def test_empty_tables_give_no_pieces(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).count() == 0
+def test_failed_tasks_and_broken_bytes_change_nothing(spark, small_dir):
+    def fail_after_the_last_row(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("This stands for a lost executor")
+
+    # The byte that is not UTF-8 is added for the test.
+    plain = spark.read.parquet(f"{small_dir}/documents.parquet")
+    sound = plain.withColumn("text", F.concat("text", F.lit("\N{REPLACEMENT CHARACTER}")))
+    shaky = plain.mapInArrow(fail_after_the_last_row, plain.schema).withColumn("text", F.expr("text || string(X'E8')"))
+    for apply_stage in (corpus_pipeline.remove_toxic_documents, corpus_pipeline.remove_near_duplicates):
+        assert_same_rows(*(tuples(apply_stage(spark, docs, small_dir).select("doc_id")) for docs in (sound, shaky)))
+    assert_same_rows(*(tuples(corpus_pipeline.pack_sequences(spark, docs, small_dir)) for docs in (sound, shaky)))
+
+
+def test_empty_tables_give_no_sequences(spark, tmp_path):
+    corpus_pipeline.main([write_tables(spark, tmp_path, [], []), str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out" / "current")).count() == 0
 
 
 @pytest.mark.parametrize("query", [queries.secret_report, queries.template_free_documents, queries.quality_report])

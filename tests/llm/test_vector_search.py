@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from spendmill.llm import queries
-from spendmill.llm.vector_search import IndexSettings, _share_limit, nearest_neighbors
+from spendmill.llm.vector_search import IndexSettings, _share_limit, nearest_neighbors, recall
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_same_rows, frame, tuples
 
@@ -55,6 +55,13 @@ def test_without_shortcuts_the_search_is_exact_and_ties_go_to_smaller_ids(spark)
     assert sorted(found) == brute_force(vectors, 7)
 
 
+def test_recall_is_measured_against_all_vectors(spark):
+    vectors = np.random.default_rng(3).normal(size=(300, 20))
+    rows = frame(spark, SCHEMA, enumerate(vectors.tolist()))
+    found = frame(spark, "query_id bigint, rank int, vec_id bigint, score double", brute_force(vectors, 10, k=15))
+    assert recall(found, rows, rows.where("vec_id % 10 = 0")) == 0.75
+
+
 def test_the_hypothesis_test_has_its_significance():
     squares = np.random.default_rng(2).normal(size=(100_000, 64)) ** 2
     for seen in (16, 48):
