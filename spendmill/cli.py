@@ -56,10 +56,10 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--report", help="folder in which to store the load report")
     load.set_defaults(command=_load)
 
-    watch = commands.add_parser("watch", help="load the files that have arrived since the last call, as a stream")
+    watch = commands.add_parser("watch", help="load what has arrived since the last call, and keep each file's outcome")
     watch.add_argument("landing_dir")
     watch.add_argument("table")
-    watch.add_argument("state_dir", help="where the stream keeps its checkpoint and the outcome of each file")
+    watch.add_argument("state_dir", help="where the outcome of each file is kept")
     watch.set_defaults(command=_watch)
 
     update = commands.add_parser("sync", help="load new files, swap in corrected ones, and update the daily KPIs")
