@@ -9,10 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendmill.llm.expressions import let
-
 _BATCH_BYTES = 8 * 2**20
-_HEADER_LINE = r"(?dm)^([^:\s]+):[ \t]*(.*[^ \t\r\n])?"
+_VALUE = r"[ \t]*(.*[^ \t\r\n])?"
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -61,30 +59,36 @@ def parse_records(raw: DataFrame) -> DataFrame:
     is false for a record that is truncated, segmented or shorter than it claims. If the block is an HTTP response, it
     gives http_status, http_headers (name and value, in order) and payload. Otherwise the whole block is the payload.
     """
-    record, block = F.col("record"), F.col("block")
-    fields, http_head = F.col("fields"), F.col("http_head")
-    declared_size = header(fields, "content-length").try_cast("int")
-    warc_head = F.make_valid_utf8(F.substring(record, 1, F.col("head_size")).cast("string"))
-    is_http = F.substring(block, 1, 5) == F.lit(b"HTTP/")
+    record, block, warc_head, http_head = map(F.col, ("record", "block", "warc_head", "http_head"))
+    declared_size = F.col("declared_size")
+    head_text = _unfolded(F.make_valid_utf8(F.substring(record, 1, F.col("warc_size")).cast("string")))
+    http_text = _unfolded(F.decode(F.substring(block, 1, F.col("http_size")), "ISO-8859-1"))
+
+    def field(name: str) -> Column:
+        return F.get(F.regexp_extract_all(warc_head, F.lit(rf"\n(?di){name}:{_VALUE}"), 1), 0)
+
     parts = (
-        raw.select(record, F.length(_head(record)).alias("head_size"))
-        .withColumn("fields", F.when(warc_head.startswith("WARC/"), _headers(warc_head)))
-        .withColumn("block", F.substring(record, F.col("head_size") + 1, declared_size))
-        .withColumn("http_head", F.when(is_http, _head(block)))
+        raw.select(record, _head_size(record).alias("warc_size"))
+        .withColumn("warc_head", F.when(F.substring(record, 1, 5) == b"WARC/", head_text))
+        .withColumn("declared_size", field("Content-Length").try_cast("int"))
+        .withColumn("block", F.substring(record, F.col("warc_size") + 1, declared_size))
+        .withColumn("http_size", F.when(F.substring(block, 1, 5) == b"HTTP/", _head_size(block)))
+        .withColumn("http_head", http_text)
     )
-    is_whole = F.coalesce(header(fields, "warc-truncated"), header(fields, "warc-segment-number")).isNull()
+    is_whole = field("WARC-(?:Truncated|Segment-Number)").isNull() & (F.length(block) == declared_size)
+    names, values = (F.regexp_extract_all(http_head, F.lit(rf"\n(?d)([^:\s]+):{_VALUE}"), group) for group in (1, 2))
     return parts.select(
-        header(fields, "warc-record-id").alias("record_id"),
-        F.lower(header(fields, "warc-type")).alias("record_type"),
+        field("WARC-Record-ID").alias("record_id"),
+        F.lower(field("WARC-Type")).alias("record_type"),
         # Some writers of version 1.0 put the URI in angle brackets.
-        F.btrim(header(fields, "warc-target-uri"), F.lit("<>")).alias("target_uri"),
-        header(fields, "warc-date").try_cast("timestamp").alias("date"),
-        header(fields, "warc-profile").alias("profile"),
-        header(fields, "warc-payload-digest").alias("payload_digest"),
-        F.coalesce(is_whole & (F.length(block) == declared_size), F.lit(False)).alias("is_complete"),
+        F.btrim(field("WARC-Target-URI"), F.lit("<>")).alias("target_uri"),
+        field("WARC-Date").try_cast("timestamp").alias("date"),
+        field("WARC-Profile").alias("profile"),
+        field("WARC-Payload-Digest").alias("payload_digest"),
+        F.coalesce(is_whole, F.lit(False)).alias("is_complete"),
         F.regexp_extract(http_head, r"^HTTP/\S+ +(\d{3})", 1).try_cast("int").alias("http_status"),
-        _headers(http_head).alias("http_headers"),
-        F.substring(block, F.zeroifnull(F.length(http_head)) + 1, F.length(block)).alias("payload"),
+        F.arrays_zip(names.alias("name"), values.alias("value")).alias("http_headers"),
+        F.substring(block, F.zeroifnull("http_size") + 1, F.length(block)).alias("payload"),
     )
 
 
@@ -93,14 +97,13 @@ def header(headers: Column, name: str) -> Column:
     return F.get(F.filter(headers, lambda one: F.lower(one["name"]) == name), 0)["value"]
 
 
-def _head(message: Column) -> Column:
-    """The start of a binary message up to and including its first empty line, one character for each byte."""
-    return F.regexp_extract(F.decode(message, "ISO-8859-1"), r"(?s)\A.*?(?:\n\r?\n|\z)", 0)
-
+def _head_size(message: Column) -> Column:
+    """The bytes of a binary message up to the end of its first empty line. The body is neither decoded nor searched."""
+    # `substring_index` compares bytes, so it does not matter that the message may not be UTF-8.
+    lines = F.substring_index(F.substring_index(message.cast("string"), "\n\r\n", 1), "\n\n", 1)
+    size = F.octet_length(lines)
+    return size + F.when(F.substring(message, size + 2, 1) == b"\r", 3).otherwise(2)
 
-def _headers(head: Column) -> Column:
-    def pairs(unfolded: Column) -> Column:
-        names, values = (F.regexp_extract_all(unfolded, F.lit(_HEADER_LINE), group) for group in (1, 2))
-        return F.zip_with(names, values, lambda name, value: F.struct(name.alias("name"), value.alias("value")))
 
-    return let(F.regexp_replace(head, r"\r?\n[ \t]+", " "), pairs)
+def _unfolded(head: Column) -> Column:
+    return F.regexp_replace(head, r"\r?\n[ \t]+", " ")
