@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spendmill.llm.expressions import let
 from spendmill.llm.warc import header
 from spendmill.operators.running import with_running_totals
-from spendmill.operators.skew import salted_join
+from spendmill.operators.skew import Lookup, salted_join
 from spendmill.sources.scratch import freeze, stage
 
 # Headers that a 304 must not change: those about one connection, and those that describe the stored bytes.
@@ -70,21 +70,24 @@ def resolve_revisits(records: DataFrame, require_validator: bool = True) -> Data
     kind, status = F.col("record_type"), F.col("http_status")
     is_original = (kind == "response") & (status == 200) & F.col("is_complete")
     is_revisit = (kind == "revisit") & F.col("profile").endswith("/server-not-modified")
+    has_validator = F.exists("http_headers", lambda one: F.lower(one["name"]).isin("etag", "last-modified"))
+    # A response that no revisit could confirm is still somebody's original, but its payload is never wanted.
+    may_be_restored = is_original & (has_validator | F.col("payload_digest").isNotNull() | (not require_validator))
     captures = stage(
         records.select(
             *["record_id", "target_uri", "date", "payload_digest", "http_headers"],
             F.monotonically_increasing_id().alias("capture"),
             canonical_url(F.col("target_uri")).alias("url"),
             F.when(is_original, 1).when(is_revisit, 0).alias("is_original"),
-            F.when(is_original, F.col("payload")).alias("payload"),
+            F.when(may_be_restored, F.col("payload")).alias("payload"),
             F.xxhash64("http_headers", "payload").alias("content_hash"),
         )
     )
-    revisits = captures.where("is_original = 0").drop("payload").join(_as_of_pairs(captures), "capture", "left")
+    revisits = Lookup(_as_of_pairs(captures), ["capture"]).join(captures.where("is_original = 0"), "left")
     stored = F.struct("record_id", "date", "payload_digest", "http_headers", "payload").alias("stored")
     originals = captures.where("is_original = 1").select(F.col("capture").alias("original"), stored)
     # Negative numbers keep the revisits without an original from meeting in one task.
-    revisits = revisits.withColumn("original", F.coalesce("original", -1 - F.col("capture")))
+    revisits = revisits.drop("payload").withColumn("original", F.coalesce("original", -1 - F.col("capture")))
     paired = salted_join(revisits, originals, ["original"], "left")
 
     agrees = _validators_agree(F.struct("payload_digest", "http_headers"), F.col("stored"))
