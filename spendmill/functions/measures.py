@@ -86,8 +86,8 @@ def _joined(name: str, high: Column, low: Column) -> Column:
 
 def _or_refuse(converted: Column, value: Column, name: str) -> Column:
     """The converted value. Where the conversion overflowed, the job fails rather than show a null."""
-    complaint = F.format_string(f"A sum of {name}, %s, is too large to report", value.cast("string"))
-    return F.coalesce(converted, F.when(value.isNotNull(), F.raise_error(complaint)))
+    refusal = F.expr(f"raise_error('A sum of {name} is too large to report')")
+    return F.when(value.isNotNull(), F.coalesce(converted, refusal))
 
 
 def _is_money(name: str) -> bool:

@@ -78,9 +78,11 @@ def is_small(frozen: DataFrame) -> bool:
     """Whether rows of texts, numbers and arrays of numbers are few enough to be broadcast."""
     sizes = [f"octet_length({name})" for name, kind in frozen.dtypes if kind in ("string", "binary")]
     sizes += [f"8L * array_size({name})" for name, kind in frozen.dtypes if kind.startswith("array")]
-    row_bytes = " + ".join([str(_BYTES_PER_VALUE * len(frozen.columns)), *map("zeroifnull({})".format, sizes)])
-    size = frozen.selectExpr(f"sum({row_bytes})").first()[0] or 0
-    return size <= _broadcast_bytes(frozen)
+    least_bytes, limit = _BYTES_PER_VALUE * len(frozen.columns), _broadcast_bytes(frozen)
+    row_bytes = frozen.selectExpr(" + ".join([str(least_bytes), *map("zeroifnull({})".format, sizes)]) + " AS size")
+    # So many rows are too many whatever they hold. One task can stop there, which spares a shuffle and a full scan.
+    enough_to_tell = row_bytes.coalesce(1).limit(min(limit // least_bytes + 1, 2**31 - 1))
+    return (enough_to_tell.selectExpr("sum(size)").first()[0] or 0) <= limit
 
 
 def _broadcast_bytes(rows: DataFrame) -> int:
