@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendmill.sources.folders import Folder
 
-# Small row groups keep a writer's buffer small, and let several tasks share a file.
-_STAGING_OPTIONS = {"compression": "zstd", "parquet.block.size": 2**24}
+# A low level and small row groups keep a writer's buffers small. The latter also let several tasks share a file.
+_STAGING_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.block.size": 2**24}
 
 
 def shared_folder(spark: SparkSession) -> str:
