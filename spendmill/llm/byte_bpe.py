@@ -7,6 +7,7 @@ two such seams are then exactly those of the whole text.
 """
 
 import base64
+import json
 from collections.abc import Iterator
 from itertools import accumulate, chain
 
@@ -17,7 +18,6 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendmill.functions.literals import array_literal
 from spendmill.llm.batches import binaries, bounds_of, lists, raw_bytes, text_slices
 from spendmill.llm.expressions import code_points, cut, let, valid_text
 from spendmill.llm.merges import MergeTable
@@ -78,7 +78,7 @@ class ByteBpe:
         """
         spelled = [token and base64.b64encode(token).decode() for token in self._tokens.to_pylist()]
         # Spark joins only strings in one step, but it neither checks nor changes their bytes when casting.
-        tokens = array_literal(spelled, "binary").cast("array<string>")
+        tokens = F.from_json(F.lit(json.dumps(spelled)), "array<binary>").cast("array<string>")
 
         def joined(parts: Column) -> Column:
             return F.when(~F.exists(parts, F.isnull), F.concat_ws("", parts).cast("binary"))
