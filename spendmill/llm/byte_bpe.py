@@ -8,13 +8,15 @@ two such seams are then exactly those of the whole text.
 
 import base64
 import json
+import sys
 from collections.abc import Iterator
-from itertools import accumulate, chain
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,6 +49,7 @@ class ByteBpe:
                 if token[:place] in ranks and token[place:] in ranks:
                     pair_ranks[ranks[token[:place]], ranks[token[place:]]] = rank
         self._pattern = pattern
+        self._too_new = _too_new_characters()
         self._tokens = pa.array(tokens, pa.large_binary())
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._merges = MergeTable(pair_ranks, range(len(tokens)))
@@ -86,7 +89,11 @@ class ByteBpe:
         return let(F.transform(ids, lambda one: F.get(tokens, one)), joined)
 
     def _pieces(self, text: str) -> list[str]:
-        return regex.findall(self._pattern, text, concurrent=False)
+        """The pre-tokens of a text. A character that is too new for tiktoken is split as a sign, as it is there."""
+        if text.isascii() or self._too_new.isdisjoint(text):
+            return regex.findall(self._pattern, text, concurrent=False)
+        with_signs = "".join("\N{REPLACEMENT CHARACTER}" if char in self._too_new else char for char in text)
+        return [text[start:end] for start, end in pairwise(accumulate(map(len, self._pieces(with_signs)), initial=0))]
 
     def _with_boundaries(self, chunks: DataFrame, chunk_chars: int, overlap_chars: int) -> DataFrame:
         """Add where pre-tokens start within the overlap with the chunk before (`head`) and the chunk after (`tail`)."""
@@ -132,6 +139,15 @@ class ByteBpe:
         return lists(ids, bounds[bounds_of(list(map(len, pieces)))] // ids.itemsize)
 
 
+def _too_new_characters() -> frozenset[str]:
+    """The letters and digits that the Unicode tables of `regex` have, and those of tiktoken do not have yet."""
+    pattern, single_bytes = r"[\p{L}\p{N}]", {bytes([byte]): byte for byte in range(256)}
+    known = "".join(regex.findall(pattern, "".join(map(chr, range(sys.maxunicode + 1)))))
+    # An encoding skips whatever its pattern does not match.
+    sieve = tiktoken.Encoding("sieve", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+    return frozenset(known).difference(bytes(sieve.encode_ordinary(known)).decode())
+
+
 def _chunks(texts: DataFrame, size: int, overlap: int) -> DataFrame:
     """Each `chunk` number of a document with its `text`, dealt over all tasks. Repeated rows become `copies`."""
     numbers = F.sequence(F.lit(0), F.floor((F.length("text") - overlap - 1) / size).cast("int"))

@@ -1,7 +1,9 @@
 import base64
+import unicodedata
 from hashlib import sha256
 
 import pytest
+import regex
 import tiktoken
 
 from spendmill.llm import queries
@@ -49,6 +51,14 @@ def test_chunks_that_agree_with_each_other_but_not_with_the_text_are_not_stitche
     assert tuples(actual) == [(0, library(name, pattern)(text))]
 
 
+def test_letters_of_recent_unicode_versions_are_split_as_the_library_does(spark, bpe):
+    unassigned = "".join(char for char in map(chr, range(0x40000)) if unicodedata.category(char) == "Cn")
+    # A contraction is a pre-token after a letter or digit, but loses its apostrophe to a sign.
+    phrases = [f"it{char}'s 1{char}'re" for char in regex.findall(r"[\p{L}\p{N}]", unassigned)]
+    texts, encode = [*phrases[::50], " ".join(phrases)], library()
+    assert sorted(tuples(bpe.encode(docs_frame(spark, texts)))) == list(enumerate(map(encode, texts)))
+
+
 def test_odd_rows_come_back_as_they_went_in(spark, bpe):
     long, encode = prose(0, 60_000), library()
     rows = [(1, None), (2, ""), (None, "a b"), (None, long), (3, long), (3, long), (3, long + "!"), (4, "x"), (4, "x")]
