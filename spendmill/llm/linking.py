@@ -35,8 +35,7 @@ def linked_components(members: DataFrame, pair_test: PairTest, block_rows: int)
     block = _block_among(blocks)
     ring = F.when(blocks.isNull(), F.array(F.lit(0))).otherwise(F.array(block, (block + 1) % blocks))
     tiled = large_groups.join(members, "left").withColumns({"component": F.col("node"), "tile": F.explode(ring)})
-    links = _spanning_links(tiled.drop("blocks"), pair_test)
-    components = connected_components(links)
+    components = connected_components(_spanning_links(tiled.drop("blocks"), pair_test))
     if large_groups.rows.isEmpty():
         return components
 
@@ -44,7 +43,17 @@ def linked_components(members: DataFrame, pair_test: PairTest, block_rows: int)
     placed = known.join(large_groups.join(members, "semi"), "left")
     placed = placed.withColumn("component", F.coalesce("component", "node"))
     further_links = _spanning_links(_outsider_tiles(placed, block_rows), pair_test)
-    return known.rows if further_links.isEmpty() else connected_components(links.union(further_links))
+    return known.rows if further_links.isEmpty() else _merged(known, further_links)
+
+
+def _merged(known: Lookup, further_links: DataFrame) -> DataFrame:
+    """The known components, joined by links whose ends are such components or nodes that had no link yet.
+
+    Only the new links are contracted, so a few of them cost little however many came before.
+    """
+    merges = Lookup(connected_components(further_links).toDF("component", "into"), ["component"])
+    moved = merges.join(known.rows, "left").select("node", F.coalesce("into", "component").alias("component"))
+    return moved.union(known.join(merges.rows.toDF("node", "component"), "anti"))
 
 
 def _block_among(count: Column) -> Column:

@@ -3,6 +3,7 @@ import re
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from spendmill.llm import queries
 from spendmill.llm.linking import linked_components
@@ -70,6 +71,19 @@ def test_sparse_links_in_a_large_group_are_all_found(spark):
     assert len(set(components.values())) == 100 and all(components[n] == components[n + 100] for n in range(100))
 
 
+def test_links_found_late_merge_components_from_other_groups(spark):
+    def same_residue(members):
+        nodes = members["node"].to_numpy()
+        return lambda one, other: nodes[one] % 40 == nodes[other] % 40
+
+    large = [(-1, node) for node in range(80)]
+    small = [(node, member) for node in range(60) for member in (node, node + 400)]
+    members = frame(spark, "group bigint, node bigint", large + small)
+    found = linked_components(members, same_residue, block_rows=4).groupBy("component").agg(F.collect_list("node"))
+    nodes = sorted({node for _, node in large + small})
+    assert sorted(sorted(own) for _, own in tuples(found)) == [[n for n in nodes if n % 40 == r] for r in range(40)]
+
+
 def test_the_threshold_is_inclusive_and_only_ascii_is_folded(spark):
     texts = ["a b c d e f g h", "A\tB c\x0bd e f g h i", "a b c d e f g h x y", "é b", "É b", "b é", "é\xa0b", "é  B"]
     actual = sorted(tuples(near_duplicates(docs_frame(spark, texts))))
