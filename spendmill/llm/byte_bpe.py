@@ -3,7 +3,8 @@
 A text cannot simply be cut, since a chunk that starts within a pre-token is split differently from the whole text. But
 the split pattern has no memory: once two scans agree on one boundary, they agree on all that follow. So chunks overlap,
 each is pre-tokenised on its own, and neighbours are stitched at the first boundary that both found. The pieces between
-two such seams are then exactly those of the whole text.
+two such seams are then exactly those of the whole text. Neighbours without a common boundary are joined instead, and
+stitching goes on from the next chunk whose scan is sure to have fallen into step.
 """
 
 import base64
@@ -26,6 +27,8 @@ from spendmill.llm.merges import MergeTable
 
 # The pre-tokens of the 50k byte-level vocabularies: contractions, and runs of letters, digits, other signs or spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# None of those pre-tokens holds such a pair of characters, so every scan has a boundary between the two.
+_SURE_BOUNDARY = r"\S\s"
 
 # The end of a chunk can cut its last match short, and thereby change the one before it.
 _UNSURE_PIECES = 2
@@ -35,10 +38,12 @@ _DOCUMENT = ("doc_id", "text_hash", "copies")
 class ByteBpe:
     """The vocabulary of a file with one base64 token and its rank on each line. A token's rank is also its id.
 
-    `pattern` must match every character of any text, and must not look behind.
+    `pattern` must match every character of any text, and must not look behind. `sure_boundary` matches two characters
+    that never share a pre-token, and is known for the default pattern. Without it the ids are the same, but one task
+    encodes all that follows a pre-token longer than the overlap of two chunks.
     """
 
-    def __init__(self, path: str, pattern: str = SPLIT_PATTERN):
+    def __init__(self, path: str, pattern: str = SPLIT_PATTERN, sure_boundary: str | None = None):
         with open(path, "rb") as file:
             ranks = {base64.b64decode(token): int(rank) for token, rank in filter(None, map(bytes.split, file))}
         tokens = [None] * (max(ranks.values()) + 1)
@@ -49,6 +54,7 @@ class ByteBpe:
                 if token[:place] in ranks and token[place:] in ranks:
                     pair_ranks[ranks[token[:place]], ranks[token[place:]]] = rank
         self._pattern = pattern
+        self._sure_boundary = sure_boundary or (_SURE_BOUNDARY if pattern == SPLIT_PATTERN else "(?!)")
         self._too_new = _too_new_characters()
         self._tokens = pa.array(tokens, pa.large_binary())
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
@@ -66,14 +72,18 @@ class ByteBpe:
         is_one_chunk = (F.octet_length("text") <= chunk_chars) | (F.length("text") <= chunk_chars + overlap_chars)
         unstitched = self._with_ids(texts.where(is_one_chunk).withColumn("surplus", F.lit(0)))
 
-        chunks = _chunks(texts.where(~is_one_chunk), chunk_chars, overlap_chars)
-        segments = _segments(self._with_boundaries(chunks, chunk_chars, overlap_chars), chunk_chars)
+        segments = self.segments(texts.where(~is_one_chunk), chunk_chars, overlap_chars)
         encoded = self._with_ids(segments.repartition(*_DOCUMENT, "segment"))
         in_order = F.sort_array(F.collect_list(F.struct("segment", "ids")))["ids"]
         stitched = encoded.groupBy(*_DOCUMENT).agg(F.flatten(in_order).alias("ids"))
         each_copy = F.explode(F.array_repeat("doc_id", F.col("copies").cast("int"))).alias("doc_id")
         return unstitched.unionByName(stitched.select(each_copy, "ids"))
 
+    def segments(self, texts: DataFrame, chunk_chars: int, overlap_chars: int) -> DataFrame:
+        """Texts that are longer than a chunk with its overlap, cut into the segments that tasks encode on their own."""
+        chunks = _chunks(texts, chunk_chars, overlap_chars)
+        return _segments(self._with_boundaries(chunks, chunk_chars, overlap_chars), chunk_chars)
+
     def decode(self, ids: Column | str) -> Column:
         """The raw bytes of the tokens, concatenated. They need not be valid UTF-8 if the ids are part of a text.
 
@@ -96,21 +106,26 @@ class ByteBpe:
         return [text[start:end] for start, end in pairwise(accumulate(map(len, self._pieces(with_signs)), initial=0))]
 
     def _with_boundaries(self, chunks: DataFrame, chunk_chars: int, overlap_chars: int) -> DataFrame:
-        """Add where pre-tokens start within the overlap with the chunk before (`head`) and the chunk after (`tail`)."""
+        """Add where pre-tokens start within the overlap with the chunk before (`head`) and the chunk after (`tail`).
+
+        A chunk `is_anchored` if it has a sure boundary ahead of its tail, which is then right wherever the scan began.
+        """
 
         def find_boundaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches):
-                heads, tails = [], []
+                heads, tails, anchored = [], [], []
                 for text in batch["text"].to_pylist():
                     starts = np.fromiter(accumulate(map(len, self._pieces(text)), initial=0), np.int32)[:-1]
                     starts = starts[:-_UNSURE_PIECES]
                     heads.append(starts[starts < overlap_chars])
                     tails.append(starts[starts >= chunk_chars] - chunk_chars)
+                    anchored.append(bool(regex.search(self._sure_boundary, text, endpos=chunk_chars + 1)))
                 head, tail = (pa.array(found, pa.list_(pa.int32())) for found in (heads, tails))
-                yield batch.append_column("head", head).append_column("tail", tail)
+                batch = batch.append_column("head", head).append_column("tail", tail)
+                yield batch.append_column("is_anchored", pa.array(anchored, pa.bool_()))
 
         carried = chunks.schema.toNullable().toDDL()
-        return chunks.mapInArrow(find_boundaries, f"{carried}, head array<int>, tail array<int>")
+        return chunks.mapInArrow(find_boundaries, f"{carried}, head array<int>, tail array<int>, is_anchored boolean")
 
     def _with_ids(self, segments: DataFrame) -> DataFrame:
         """Replace `text` by its `ids`. Its last `surplus` characters are there only for the pattern to look at."""
@@ -164,21 +179,23 @@ def _chunks(texts: DataFrame, size: int, overlap: int) -> DataFrame:
 def _segments(chunks: DataFrame, size: int) -> DataFrame:
     """Each `segment` between two seams, as `text` that runs on for `surplus` characters beyond the second.
 
-    Neighbours find no common boundary if one pre-token spans their whole overlap. Nothing then vouches for the
-    boundaries of the later chunks, so the rest of that document becomes one segment.
+    Neighbours find no common boundary if one pre-token spans their whole overlap. Later chunks might then agree with
+    each other but not with the text, so their common boundaries are no seams until one of them is anchored.
     """
     in_order = Window.partitionBy(*_DOCUMENT).orderBy("chunk")
-    seam, chunk, text = F.col("seam"), F.col("chunk"), F.col("text")
+    common, seam, chunk, text = map(F.col, ("common", "seam", "chunk", "text"))
+    last_anchor = F.max(F.when(F.col("is_anchored"), chunk)).over(in_order)
+    last_break = F.max(F.when(common.isNull(), chunk)).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     stitched = (
-        chunks.withColumn("seam", F.array_min(F.array_intersect("tail", F.lead("head").over(in_order))))
+        chunks.withColumn("common", F.array_min(F.array_intersect("tail", F.lead("head").over(in_order))))
         .withColumn("is_last", F.lead(chunk).over(in_order).isNull())
-        .withColumn("segment", F.coalesce(F.min(F.when(seam.isNull(), chunk)).over(in_order), chunk))
-        .withColumn("start", F.when(F.col("segment") == chunk, F.lag(seam, default=0).over(in_order)).otherwise(0))
+        .withColumn("seam", F.when(last_break.isNull() | (last_anchor > last_break), common))
+        .withColumn("seam_before", F.lag(seam).over(in_order))
+        .withColumn("segment", F.count("seam_before").over(in_order))
     )
-    ends_at_seam = (F.col("segment") == chunk) & seam.isNotNull()
-    end = F.when(ends_at_seam | F.col("is_last"), F.length(text)).otherwise(size)
-    part = F.struct(chunk, F.substring(text, F.col("start") + 1, end - F.col("start")).alias("text"))
+    start, end = F.zeroifnull("seam_before"), F.when(seam.isNull() & ~F.col("is_last"), size).otherwise(F.length(text))
+    part = F.struct(chunk, F.substring(text, start + 1, end - start).alias("text"))
     return stitched.groupBy(*_DOCUMENT, "segment").agg(
         F.array_join(F.sort_array(F.collect_list(part))["text"], "").alias("text"),
-        F.max(F.when(ends_at_seam, F.length(text) - size - seam).otherwise(0)).alias("surplus"),
+        F.zeroifnull(F.max(F.length(text) - size - seam)).alias("surplus"),
     )

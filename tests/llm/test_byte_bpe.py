@@ -44,6 +44,14 @@ def test_ids_do_not_depend_on_the_chunks(spark, bpe, chunk_chars, overlap_chars)
     assert sorted(tuples(actual)) == [(doc_id, encode(text)) for doc_id, text in enumerate(texts)]
 
 
+def test_stitching_goes_on_after_a_pre_token_that_spans_whole_chunks(spark, bpe):
+    text = f"{prose(0, 30)} {'=' * 450} {prose(1, 700)}{' ' * 450}{prose(2, 700)}"
+    docs = docs_frame(spark, [text])
+    sizes = [len(segment.text) - segment.surplus for segment in bpe.segments(docs, 200, 50).collect()]
+    assert sum(sizes) == len(text) > 10_000 and max(sizes) < 1000
+    assert tuples(bpe.encode(docs, 200, 50)) == [(0, library()(text))]
+
+
 def test_chunks_that_agree_with_each_other_but_not_with_the_text_are_not_stitched(spark):
     name, pattern = "byte_bpe_multi_50k.tiktoken", r"\p{N}{1,3}|\P{N}+"
     text = "x" + "1234567" * 100
