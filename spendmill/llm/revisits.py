@@ -5,6 +5,9 @@ latest full response that was stored for the same URL before, provided that the
 updated as a cache would update them (RFC 9111, sections 3.2 and 4.3.4).
 """
 
+import base64
+import hashlib
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,16 +36,28 @@ PAYLOAD_HEADERS = ("content-encoding", "content-length", "content-md5", "content
 TRACKING_PARAMETERS = r"(?i)^(?:utm_\w+|dclid|fbclid|gclid|mc_cid|mc_eid|msclkid|yclid)(?:=|$)"
 
 _WEB_URL = r"(?is)^(https?)://(?:[^/?#]*@)?([^/?#]+)([^?#]*)(?:\?([^#]*))?"
+_ESCAPE = "%[0-9A-Fa-f]{2}"
+_NEEDS_ESCAPE = "[^!-~]"
+_UNRESERVED = "[A-Za-z0-9._~-]"
+
+# The digests of no bytes at all, as archives spell them, in lower case and without padding.
+_EMPTY_DIGESTS = [
+    f"{algorithm}:{spell(hashlib.new(algorithm).digest()).decode().lower().rstrip('=')}"
+    for algorithm in ("md5", "sha1", "sha256", "sha512")
+    for spell in (base64.b16encode, base64.b32encode)
+]
 
 
 def canonical_url(url: Column) -> Column:
     """One spelling for the URLs of a page: host, path and sorted parameters.
 
-    The scheme, user, default port, leading "www.", case of the host, tracking parameters and fragment are dropped. A
-    URL of another scheme than http or https is only trimmed, and a blank one is null.
+    The scheme, user, default port, leading "www.", case of the host, tracking parameters and fragment are dropped.
+    Percent escapes and dot segments are normalised (RFC 3986, section 6.2.2). A URL of another scheme than http or
+    https is only trimmed, and a blank one is null.
     """
     url = F.trim(url)
     scheme, host, path, query = (F.regexp_extract(url, _WEB_URL, group) for group in (1, 2, 3, 4))
+    path, query = let(let(path, _normal_escapes), _without_dot_segments), let(query, _normal_escapes)
     is_secure = F.lower(scheme) == "https"
     host = F.when(is_secure, F.regexp_replace(host, ":(443)?$", "")).otherwise(F.regexp_replace(host, ":(80)?$", ""))
     parameters = F.filter(F.split(query, "&"), lambda one: (one != "") & ~one.rlike(TRACKING_PARAMETERS))
@@ -51,6 +66,31 @@ def canonical_url(url: Column) -> Column:
     return F.when(url.rlike(_WEB_URL), canonical).when(url != "", url)
 
 
+def _normal_escapes(text: Column) -> Column:
+    """Unreserved characters as themselves, spaces and all beyond ASCII as escapes, and every escape in upper case."""
+
+    def respelled(part: Column) -> Column:
+        character = F.decode(F.unhex(F.substring(part, 2, 2)), "ISO-8859-1")
+        return (
+            F.when(part.rlike(_ESCAPE), F.when(character.rlike(_UNRESERVED), character).otherwise(F.upper(part)))
+            .when(part.rlike(_NEEDS_ESCAPE), F.regexp_replace(F.hex(part), "..", "%$0"))
+            .otherwise(part)
+        )
+
+    parts = F.regexp_extract_all(text, F.lit(f"{_ESCAPE}|{_NEEDS_ESCAPE}+|%|[!-$&-~]+"), 0)
+    return F.when(text.rlike(f"%|{_NEEDS_ESCAPE}"), F.array_join(F.transform(parts, respelled), "")).otherwise(text)
+
+
+def _without_dot_segments(path: Column) -> Column:
+    def follow(so_far: Column, segment: Column) -> Column:
+        parent = F.left(so_far, F.length(so_far) - F.length(F.substring_index(so_far, "/", -1)) - 1)
+        return F.when(segment == "..", parent).when(segment == ".", so_far).otherwise(F.concat_ws("/", so_far, segment))
+
+    # A path that ends in a dot segment names a folder, and so keeps a closing slash.
+    segments = F.split(F.substr(F.regexp_replace(path, r"/\.\.?$", "$0/"), F.lit(2)), "/", -1)
+    return F.when(path.contains("/."), F.aggregate(segments, F.lit(""), follow)).otherwise(path)
+
+
 def resolve_revisits(records: DataFrame, require_validator: bool = True) -> DataFrame:
     """One row for each revisit record with the profile server-not-modified, among those of `warc.parse_records`.
 
@@ -59,7 +99,8 @@ def resolve_revisits(records: DataFrame, require_validator: bool = True) -> Data
 
     - resolved: http_status and payload are the original's, and http_headers are the merged ones. Else they are null.
     - validator_mismatch: the payload digests differ, or else the ETags, or, if a side has none, the Last-Modified
-      dates. An older response is not tried, as the archive has then missed a change.
+      dates. An older response is not tried, as the archive has then missed a change. Digests are compared only if they
+      share algorithm and notation, and not if the revisit's is just that of its own empty body.
     - no_validator: the two have none of those in common. Without `require_validator`, this counts as resolved.
     - no_original: there is no such response.
     - invalid: the revisit has no URL or no date. A response without them is nobody's original.
@@ -132,9 +173,11 @@ def _validators_agree(revisit: Column, stored: Column) -> Column:
     same_tag = F.when(new_tag.startswith("W/"), new_opaque == old_opaque).otherwise(new_tag == old_tag)
     same_date = header(revisit["http_headers"], "last-modified") == header(stored["http_headers"], "last-modified")
 
-    new_digest, old_digest = (F.lower(side["payload_digest"]) for side in (revisit, stored))
+    new_digest, old_digest = (F.btrim(F.lower(side["payload_digest"]), F.lit("=")) for side in (revisit, stored))
     same_algorithm = F.substring_index(new_digest, ":", 1) == F.substring_index(old_digest, ":", 1)
-    same_digest = F.when(same_algorithm, new_digest == old_digest)
+    # Base 16 and base 32 differ in length.
+    same_notation = F.length(new_digest) == F.length(old_digest)
+    same_digest = F.when(same_algorithm & same_notation & ~new_digest.isin(_EMPTY_DIGESTS), new_digest == old_digest)
     return F.when(~same_digest, False).otherwise(F.coalesce(same_tag, same_date, same_digest))
 
 

@@ -1,6 +1,10 @@
 """All archive records here are made up for the tests."""
 
 import gzip
+from base64 import b32encode
+from hashlib import sha1
+from itertools import product
+from urllib.parse import urljoin
 
 import pytest
 from pyspark.errors import PythonException
@@ -53,6 +57,39 @@ def test_canonical_urls(spark):
     assert evaluate(spark, canonical_url, list(cases)) == list(cases.values())
 
 
+def test_escapes_get_one_spelling(spark):
+    cases = {
+        "/%7Euser/%61%2fb": "/~user/a%2Fb",
+        "/café 😀?q=%c3%a9": "/caf%C3%A9%20%F0%9F%98%80?q=%C3%A9",
+        "/100%/%zz/%2541%0a": "/100%/%zz/%2541%0A",
+        "/a/%2e%2E/b?%75tm_source=x&to=/../c": "/b?to=/../c",
+    }
+    urls = [f"http://example.com{path}" for path in cases]
+    assert evaluate(spark, canonical_url, urls) == [f"example.com{path}" for path in cases.values()]
+
+
+def test_dot_segments_are_followed_as_the_standard_library_does(spark):
+    paths = ["/" + "/".join(steps) + end for steps in product(["a", ".", "..", ".b"], repeat=4) for end in ("", "/")]
+    expected = [urljoin("http://example.com/", path).removeprefix("http://") for path in paths]
+    assert evaluate(spark, canonical_url, [f"http://example.com{path}" for path in paths]) == expected
+
+
+def test_digests_count_only_where_they_describe_the_page_in_one_notation(spark):
+    page, other, empty = (b32encode(sha1(body).digest()).decode() for body in (b"page", b"other", b""))
+    cases = [
+        ([], page.lower(), "resolved"),
+        ([TAG], other, "validator_mismatch"),
+        ([TAG], sha1(b"page").hexdigest(), "resolved"),
+        ([TAG], empty, "resolved"),
+        (['ETag: "2"'], empty, "validator_mismatch"),
+        ([], empty, "no_validator"),
+    ]
+    records = [response("x", 1, fields=[f"WARC-Payload-Digest: sha1:{page}"])]
+    for number, (headers, digest, _) in enumerate(cases):
+        records += [revisit(number, 2, headers, [f"WARC-Payload-Digest: sha1:{digest}"])]
+    assert [row[1] for row in outcomes(parsed(spark, records))] == [outcome for *_, outcome in cases]
+
+
 def test_the_latest_earlier_full_response_is_the_original(spark):
     records = [
         revisit("too early", 1),
