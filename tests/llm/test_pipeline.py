@@ -78,6 +78,25 @@ def test_failed_tasks_and_broken_bytes_change_nothing(spark, small_dir):
     assert_same_rows(*(tuples(corpus_pipeline.pack_sequences(spark, docs, small_dir)) for docs in (sound, shaky)))
 
 
+def test_a_stopped_run_goes_on_with_the_stage_that_it_did_not_finish(spark, tmp_path):
+    data_dir, work_dir = write_tables(spark, tmp_path, [(1, "password=k9Vq2LmXz7Rp4TnB")], []), str(tmp_path / "work")
+
+    def stop_while_writing(spark, docs, sf_dir):
+        return docs.withColumn("text", F.raise_error(F.concat(F.lit("Stopped at "), "text")).cast("string"))
+
+    stopped = [("secret_scan", corpus_pipeline.remove_secrets), ("packing", stop_while_writing)]
+    with patch.object(corpus_pipeline, "STAGES", stopped), pytest.raises(Exception, match="Stopped at"):
+        corpus_pipeline.run_resumably(spark, data_dir, work_dir)
+    # The first stage would now fail if it were computed again.
+    resumed = [("secret_scan", stop_while_writing), ("packing", corpus_pipeline.pack_sequences)]
+    with patch.object(corpus_pipeline, "STAGES", resumed):
+        corpus_pipeline.main([data_dir, str(tmp_path / "out"), "--work-dir", work_dir])
+
+    (sequence,) = spark.read.parquet(str(tmp_path / "out" / "current")).collect()
+    ids = np.frombuffer(sequence.ids, "<u4")[: sequence.n_tokens - 1].tolist()
+    assert Tokenizer.from_file(vocabulary_path("byte_bpe_50k.json")).decode(ids) == "password=[REDACTED]"
+
+
 def test_empty_tables_give_no_sequences(spark, tmp_path):
     corpus_pipeline.main([write_tables(spark, tmp_path, [], []), str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out" / "current")).count() == 0
