@@ -7,11 +7,12 @@ updated as a cache would update them (RFC 9111, sections 3.2 and 4.3.4).
 
 import base64
 import hashlib
+import operator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendmill.llm.expressions import let
+from spendmill.llm.expressions import let, running
 from spendmill.llm.warc import header
 from spendmill.operators.running import with_running_totals
 from spendmill.operators.skew import Lookup, salted_join
@@ -82,13 +83,19 @@ def _normal_escapes(text: Column) -> Column:
 
 
 def _without_dot_segments(path: Column) -> Column:
-    def follow(so_far: Column, segment: Column) -> Column:
-        parent = F.left(so_far, F.length(so_far) - F.length(F.substring_index(so_far, "/", -1)) - 1)
-        return F.when(segment == "..", parent).when(segment == ".", so_far).otherwise(F.concat_ws("/", so_far, segment))
+    """A name stays unless a later ".." climbs above it. Running depths tell that without a quadratic fold."""
+
+    def remaining(segments: Column) -> Column:
+        def never_left(depths: Column) -> Column:
+            return F.zip_with(depths, F.reverse(running(F.reverse(depths), F.least)), lambda own, least: own == least)
+
+        steps = F.transform(segments, lambda segment: F.when(segment == "..", -1).otherwise(1))
+        stays = let(running(steps, operator.add), never_left)
+        return let(stays, lambda known: F.filter(segments, lambda segment, i: known[i] & (segment != "..")))
 
     # A path that ends in a dot segment names a folder, and so keeps a closing slash.
-    segments = F.split(F.substr(F.regexp_replace(path, r"/\.\.?$", "$0/"), F.lit(2)), "/", -1)
-    return F.when(path.contains("/."), F.aggregate(segments, F.lit(""), follow)).otherwise(path)
+    segments = F.array_remove(F.split(F.substr(F.regexp_replace(path, r"/\.\.?$", "$0/"), F.lit(2)), "/", -1), ".")
+    return F.when(path.contains("/."), F.concat_ws("/", F.lit(""), let(segments, remaining))).otherwise(path)
 
 
 def resolve_revisits(records: DataFrame, require_validator: bool = True) -> DataFrame:

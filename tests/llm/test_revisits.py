@@ -74,6 +74,11 @@ def test_dot_segments_are_followed_as_the_standard_library_does(spark):
     assert evaluate(spark, canonical_url, [f"http://example.com{path}" for path in paths]) == expected
 
 
+def test_a_very_long_url(spark):
+    url = f"http://example.com{'/%61' * 100_000}{'/..' * 99_998}/b"
+    assert evaluate(spark, canonical_url, [url]) == ["example.com/a/a/b"]
+
+
 def test_digests_count_only_where_they_describe_the_page_in_one_notation(spark):
     page, other, empty = (b32encode(sha1(body).digest()).decode() for body in (b"page", b"other", b""))
     cases = [
