@@ -41,14 +41,12 @@ class PackingSettings:
     """How long sequences are, and how neighbours are found.
 
     shard_bytes: about how much text one index covers.
-    query_terms: how many of a seed's most telling terms form its query. All terms of all documents are indexed.
     term_bits: terms are hashed to this many bits, which fixes the size of the frequency table that tasks are sent.
     k1, b: BM25's saturation of repeated terms, and its correction for length.
     """
 
     sequence_tokens: int = 1024
     shard_bytes: int = 4 * 2**20
-    query_terms: int = 64
     term_bits: int = 22
     k1: float = 1.2
     b: float = 0.75
@@ -201,24 +199,23 @@ class _ShardIndex:
     """The inverted index of one shard."""
 
     def __init__(self, bm25: _Bm25, texts: pa.Array):
-        text, term, self._weights, _ = bm25.weigh(texts)
-        self._query_terms, self._doc_count = bm25.settings.query_terms, len(texts)
+        text, term, weights, _ = bm25.weigh(texts)
+        self._doc_count = len(texts)
         by_term = np.sort(term << 32 | np.arange(len(term)))
         entries, list_bounds = by_term & 0xFFFFFFFF, run_bounds(by_term >> 32)
-        self._posted_docs, self._posted_weights = text[entries], self._weights[entries]
+        self._posted_docs, self._posted_weights = text[entries], weights[entries]
 
         # For each document, where the lists of its terms lie. A term that no other document has would find nothing.
         list_sizes = np.diff(list_bounds)
         starts, sizes = np.empty((2, len(term)), np.int64)
         starts[entries], sizes[entries] = np.repeat(list_bounds[:-1], list_sizes), np.repeat(list_sizes, list_sizes)
         shared = sizes > 1
-        self._starts, self._sizes, self._weights = starts[shared], sizes[shared], self._weights[shared]
+        self._starts, self._sizes = starts[shared], sizes[shared]
         self._bounds = text[shared].searchsorted(np.arange(len(texts) + 1))
 
     def scores(self, seed: int) -> np.ndarray:
-        """The BM25 score of every document for the query of a seed."""
-        first, end = self._bounds[seed : seed + 2]
-        query = first + np.argsort(-self._weights[first:end], kind="stable")[: self._query_terms]
+        """The BM25 score of every document for all terms of a seed."""
+        query = slice(*self._bounds[seed : seed + 2])
         postings = ranges(self._starts[query], self._sizes[query])
         return np.bincount(self._posted_docs[postings], self._posted_weights[postings], self._doc_count)
 

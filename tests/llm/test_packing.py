@@ -39,6 +39,34 @@ def topical_texts(count: int, topics: int) -> list[str]:
     return [" ".join(chance.choices(words[n % topics], k=8) + chance.choices(common, k=n % 9)) for n in range(count)]
 
 
+def wordy_texts(count: int) -> list[str]:
+    """Texts with up to several hundred distinct terms, some common and some rare."""
+    chance, words = random.Random(1), prose("wordy", 1500).split()
+    shares = [1 / (rank + 20) for rank in range(len(words))]
+    return [" ".join(chance.choices(words, shares, k=chance.choice([20, 60, 300, 700]))) for _ in range(count)]
+
+
+def worse_neighbours(pieces, texts: list[str]) -> list[int]:
+    """The documents that entered a window although an unused one matched the whole of its seed better."""
+    counts = [Counter(text.split()) for text in texts]
+    frequency, mean_length = Counter(term for own in counts for term in own), np.mean([own.total() for own in counts])
+    rarity = {term: math.log((len(texts) + 1) / (docs + 0.5)) for term, docs in frequency.items()}
+
+    def bm25(seed: int, doc: int) -> float:
+        own, damping = counts[doc], 1.2 * (0.25 + 0.75 * counts[doc].total() / mean_length)
+        return sum(rarity[term] * own[term] * 2.2 / (own[term] + damping) for term in own.keys() & counts[seed].keys())
+
+    unused, worse = set(range(len(texts))), []
+    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
+        if piece.offset == 0:
+            seed = piece.doc_id
+        elif bm25(seed, piece.doc_id) != pytest.approx(max(bm25(seed, doc) for doc in unused), rel=1e-5):
+            worse.append(piece.doc_id)
+        unused.discard(piece.doc_id)
+    assert not unused
+    return worse
+
+
 def test_every_id_lies_in_exactly_one_piece(spark, medium_dir):
     texts = table_texts(medium_dir)
     ids, done = dict(zip(texts, library_ids(texts.values()))), Counter()
@@ -75,6 +103,12 @@ def test_windows_are_filled_with_the_best_unused_neighbours(spark, encoder):
     assert not unused
 
 
+def test_all_terms_of_a_long_seed_count(spark, encoder):
+    texts = wordy_texts(80)
+    assert max(len(set(text.split())) for text in texts) > 300
+    assert not worse_neighbours(pack_documents(docs_frame(spark, texts), encoder).collect(), texts)
+
+
 def test_shards_keep_topics_together_whatever_the_partitioning(spark, encoder):
     docs = docs_frame(spark, topical_texts(1500, 10))
     small_shards = PackingSettings(sequence_tokens=256, shard_bytes=40_000, term_bits=16)
