@@ -15,10 +15,10 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, stop in slice_ranges(batch["text"]):
             yield batch.slice(start, stop - start)
-        _release_memory()
+        release_memory()
 
 
-def _release_memory() -> None:
+def release_memory() -> None:
     """Hand freed memory back to the system. A worker outlives its task, and would otherwise stay at its peak."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
@@ -43,7 +43,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iter
             open_group = table.slice(last_start).to_batches()
     if open_group:
         yield pa.Table.from_batches(open_group)
-    _release_memory()
+    release_memory()
 
 
 def run_bounds(*keys: np.ndarray) -> np.ndarray:

@@ -1,9 +1,13 @@
 """Packing documents into training sequences, so that each sequence holds documents about the same things.
 
-Documents are ordered by their most telling term and cut into shards of equal size, each with an inverted index of its
-own. A seed document opens a window and queries its shard's index by BM25, and the best neighbours that are still unused
-fill the window. The one that overflows is cut, and its rest is the seed of the next window, so only a shard's last
-sequence needs padding. Document frequencies and the mean length come from the whole corpus.
+A seed document opens a window and queries the whole corpus by BM25 with all of its terms, and the best neighbours that
+are still unused fill the window. The one that overflows is cut, and its rest is the seed of the next window.
+
+The corpus is cut into shards of equal size, each with an inverted index, and tasks rank every document's best hits in
+all of them. Each choice depends on all earlier ones, so the windows are then filled in one place, from document numbers
+alone. When a seed's hits are used up, all shards are asked again. The work grows with the square of the corpus.
+
+Sequences come in streams, each with as many documents as one shard has. Only a stream's last sequence needs padding.
 
 Copies are each other's best neighbours, so remove near duplicates first.
 """
@@ -16,33 +20,35 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendmill.llm.batches import binaries, bounds_of, lists, ranges, run_bounds, text_slices
+from spendmill.llm.batches import binaries, bounds_of, lists, owners, ranges, release_memory, run_bounds, text_slices
+from spendmill.llm.bm25_search import INDEX_SCHEMA, NO_HIT, best_hits, index_columns
 from spendmill.llm.expressions import valid_text
 from spendmill.llm.tokenizer import TextEncoder
 from spendmill.llm.words import Splitter, term_splitter
 from spendmill.operators.running import with_running_totals
 from spendmill.operators.skew import Lookup
+from spendmill.sources.scratch import stage
 
 _PIECES_SCHEMA = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 )
+_SHARDS_SCHEMA = f"shard bigint, doc_ids array<bigint>, sizes array<bigint>, ids binary, {INDEX_SCHEMA}"
 _ID_BYTES = 4
 _ROW = ("doc_id", "text_hash")
 # What a row weighs besides its text, so that a shard of empty texts is bounded too.
 _ROW_BYTES = 256
 # The term frequencies are summed in this many ranges, each by one task.
 _TERM_RANGES = 4096
-# A term in fewer documents cannot bring several together.
-_TOPIC_MIN_DOCS = 3
 
 
 @dataclass(frozen=True)
 class PackingSettings:
     """How long sequences are, and how neighbours are found.
 
-    shard_bytes: about how much text one index covers.
+    shard_bytes: about how much text one shard of the index covers. Every seed searches all shards.
     term_bits: terms are hashed to this many bits, which fixes the size of the frequency table that tasks are sent.
     k1, b: BM25's saturation of repeated terms, and its correction for length.
+    hits_per_search: how many neighbours of a seed are fetched at a time. It changes the cost, and never the result.
     """
 
     sequence_tokens: int = 1024
@@ -50,6 +56,7 @@ class PackingSettings:
     term_bits: int = 22
     k1: float = 1.2
     b: float = 0.75
+    hits_per_search: int = 256
 
 
 def pack_documents(docs: DataFrame, encoder: TextEncoder, settings: PackingSettings = PackingSettings()) -> DataFrame:
@@ -66,33 +73,32 @@ def pack_documents(docs: DataFrame, encoder: TextEncoder, settings: PackingSetti
     bm25 = _Bm25(texts, term_splitter(), settings)
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
 
-    def pack_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([(name, "ascending") for name in _ROW])
-        shard_texts = shard["text"].combine_chunks()
+    def index_shard(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by([(name, "ascending") for name in _ROW], null_placement="at_start")
+        shard_texts, whole = shard["text"].combine_chunks(), [0, len(shard)]
         ids, bounds = encoder.encode(shard_texts)
-        order = _fill_windows(_ShardIndex(bm25, shard_texts), np.diff(bounds).tolist(), settings.sequence_tokens)
-
-        # The documents in that order form one stream, which is cut at the end of each document and each sequence.
-        sizes = np.diff(bounds)[order]
-        doc_bounds = bounds_of(sizes)
-        cuts = np.union1d(doc_bounds, np.arange(0, doc_bounds[-1], settings.sequence_tokens))
-        doc = doc_bounds.searchsorted(cuts[:-1], side="right") - 1
-        sequence, offset = np.divmod(cuts[:-1], settings.sequence_tokens)
-        stream = binaries(ids.astype("<i4", copy=False), bounds).take(order).buffers()[2]
-        pieces = {
-            "doc_id": shard["doc_id"].take(order[doc]),
-            "start": cuts[:-1] - doc_bounds[doc],
-            "length": np.diff(cuts),
-            "doc_tokens": sizes[doc],
-            "sequence_id": shard["shard"][0].as_py() << 32 | sequence,
-            "offset": offset,
-            "ids": binaries(np.frombuffer(stream, np.uint8), cuts * _ID_BYTES).cast(pa.binary()),
+        columns = {
+            "shard": shard["shard"][:1],
+            "doc_ids": lists(shard["doc_id"].combine_chunks(), whole),
+            "sizes": lists(np.diff(bounds), whole),
+            "ids": [ids.astype("<i4", copy=False).tobytes()],
         }
-        return pa.table(pieces)
+        columns |= index_columns(*bm25.weigh(shard_texts), len(shard))
+        release_memory()
+        return pa.table(columns)
 
-    sharded = Lookup(_shards(texts, bm25, settings), _ROW).join(texts)
+    sharded = Lookup(_shards(texts, settings), _ROW).join(texts)
     sharded = sharded.select(*_ROW, "text", (F.col("first") + F.spark_partition_id() % F.col("spread")).alias("shard"))
-    return sharded.groupBy("shard").applyInArrow(pack_shard, _PIECES_SCHEMA)
+    shards = stage(sharded.groupBy("shard").applyInArrow(index_shard, _SHARDS_SCHEMA))
+    places = docs.sparkSession.sparkContext.broadcast(_places(shards, settings))
+
+    def cut_shards(batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, doc_ids, sizes, ids in zip(*batch.columns):
+                own = doc_ids.values, sizes.values.to_numpy(), np.frombuffer(ids.as_buffer(), "<i4")
+                yield _pieces(*own, *places.value[shard.as_py()], settings.sequence_tokens)
+
+    return shards.select("shard", "doc_ids", "sizes", "ids").mapInArrow(cut_shards, _PIECES_SCHEMA)
 
 
 def assemble_sequences(pieces: DataFrame, sequence_tokens: int = 1024, pad_id: int = 0) -> DataFrame:
@@ -127,13 +133,13 @@ class _Bm25:
         self._frequencies = texts.sparkSession.sparkContext.broadcast(counts[:-2].astype(np.float32))
 
     def weigh(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
-        """For each distinct term of each text, ordered by text: the text, the term, its weight and its documents."""
+        """For each distinct term of each text, ordered by text: the text, the term and its weight."""
         text, term, count, lengths = _term_counts(self._splitter, texts, self.settings.term_bits)
         frequency = self._frequencies.value[term]
         rarity = np.log((self._doc_count + 1) / (frequency + 0.5))
         k1, b = self.settings.k1, self.settings.b
         damping = k1 * (1 - b + b * lengths / self._mean_length)
-        return text, term, rarity * count * (k1 + 1) / (count + damping[text]), frequency
+        return text, term, rarity * count * (k1 + 1) / (count + damping[text])
 
 
 def _term_counts(splitter: Splitter, texts: pa.Array, bits: int) -> tuple[np.ndarray, ...]:
@@ -172,64 +178,90 @@ def _corpus_counts(texts: DataFrame, splitter: Splitter, bits: int) -> np.ndarra
     return added_up(summed.toArrow().to_batches())
 
 
-def _shards(texts: DataFrame, bm25: _Bm25, settings: PackingSettings) -> DataFrame:
-    """The `first` shard of each doc_id and text_hash. A topic with much text simply runs on through many shards.
+def _shards(texts: DataFrame, settings: PackingSettings) -> DataFrame:
+    """The `first` shard of each doc_id and text_hash, in their order.
 
     A row that is repeated often enough to fill several shards has their number as its `spread`, and any other has 1.
     """
-
-    def find_topics(batches) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            text, term, weight, frequency = bm25.weigh(batch["text"])
-            # The bits of a positive float sort as it does, so the greatest of these numbers carries the best term.
-            ranked = (weight * (frequency >= _TOPIC_MIN_DOCS)).astype(np.float32).view(np.int32).astype(np.int64)
-            best = np.zeros(len(batch), np.int64)
-            np.maximum.at(best, text, ranked << 32 | term)
-            yield batch.drop_columns("text").append_column("topic", pa.array(best & 0xFFFFFFFF))
-
-    sized = texts.select(*_ROW, (F.octet_length("text") + _ROW_BYTES).cast("bigint").alias("bytes"), "text")
-    topics = sized.mapInArrow(find_topics, "doc_id bigint, text_hash bigint, bytes bigint, topic bigint")
-    distinct = topics.groupBy("topic", *_ROW).agg(F.sum("bytes").alias("bytes"), F.count("*").alias("copies"))
-    placed = with_running_totals(distinct, ["topic", *_ROW], {"bytes_so_far": F.col("bytes")})
+    sized = texts.select(*_ROW, (F.octet_length("text") + _ROW_BYTES).cast("bigint").alias("bytes"))
+    distinct = sized.groupBy(*_ROW).agg(F.sum("bytes").alias("bytes"), F.count("*").alias("copies"))
+    placed = with_running_totals(distinct, _ROW, {"bytes_so_far": F.col("bytes")})
     first, filled = (f"({size}) DIV {settings.shard_bytes}" for size in ("bytes_so_far - bytes", "bytes"))
     return placed.selectExpr(*_ROW, f"{first} AS first", f"greatest(least({filled}, copies), 1) AS spread")
 
 
-class _ShardIndex:
-    """The inverted index of one shard."""
-
-    def __init__(self, bm25: _Bm25, texts: pa.Array):
-        text, term, weights, _ = bm25.weigh(texts)
-        self._doc_count = len(texts)
-        by_term = np.sort(term << 32 | np.arange(len(term)))
-        entries, list_bounds = by_term & 0xFFFFFFFF, run_bounds(by_term >> 32)
-        self._posted_docs, self._posted_weights = text[entries], weights[entries]
-
-        # For each document, where the lists of its terms lie. A term that no other document has would find nothing.
-        list_sizes = np.diff(list_bounds)
-        starts, sizes = np.empty((2, len(term)), np.int64)
-        starts[entries], sizes[entries] = np.repeat(list_bounds[:-1], list_sizes), np.repeat(list_sizes, list_sizes)
-        shared = sizes > 1
-        self._starts, self._sizes = starts[shared], sizes[shared]
-        self._bounds = text[shared].searchsorted(np.arange(len(texts) + 1))
-
-    def scores(self, seed: int) -> np.ndarray:
-        """The BM25 score of every document for all terms of a seed."""
-        query = slice(*self._bounds[seed : seed + 2])
-        postings = ranges(self._starts[query], self._sizes[query])
-        return np.bincount(self._posted_docs[postings], self._posted_weights[postings], self._doc_count)
-
-
-def _fill_windows(index: _ShardIndex, sizes: list[int], window: int) -> np.ndarray:
-    """The order in which documents enter the windows. Where no neighbour is left, the first unused document does."""
-    order, penalties = [], np.zeros(len(sizes))
-    scores, filled = penalties.copy(), 0
-    for _ in sizes:
-        doc = int(scores.argmax())
-        order.append(doc)
-        penalties[doc] = scores[doc] = -np.inf
-        opens_window = filled == 0 or filled + sizes[doc] >= window
-        filled = (filled + sizes[doc]) % window
-        if opens_window:
-            scores = index.scores(doc) + penalties
-    return np.array(order)
+class _UnusedDocuments:
+    """Hands out each document's number once."""
+
+    def __init__(self, shards: DataFrame, firsts: dict[int, int], count: int, depth: int):
+        self._shards, self._firsts, self._depth = shards, firsts, depth
+        # The extra place at the end is the one to which NO_HIT points.
+        self._is_unused = np.arange(count + 1) < count
+        self._in_order = (doc for doc in range(count) if self._is_unused[doc])
+        self._hits = np.empty((count, depth), np.int32)
+        self._search(np.arange(count))
+
+    def take(self, seed: int | None) -> int:
+        """The seed's best unused neighbour in the corpus, or the first unused document if none shares a term."""
+        doc = NO_HIT if seed is None else self._best_hit(seed)
+        doc = next(self._in_order) if doc == NO_HIT else doc
+        self._is_unused[doc] = False
+        return doc
+
+    def _best_hit(self, seed: int) -> int:
+        """Scores never change, so the first unused hit beats every unused document that is not among the hits."""
+        if self._hits[seed, -1] != NO_HIT and not self._is_unused[self._hits[seed]].any():
+            self._search(np.union1d(self._running_low(), [seed]))
+        hits = self._hits[seed]
+        return next(iter(hits[self._is_unused[hits]]), NO_HIT)
+
+    def _running_low(self) -> np.ndarray:
+        """The possible seeds that have few of their hits left. Asking for them now spares searches of their own."""
+        docs = np.flatnonzero(self._is_unused[:-1] & (self._hits[:, -1] != NO_HIT))
+        return docs[self._is_unused[self._hits].sum(axis=1)[docs] <= self._depth // 4]
+
+    def _search(self, seeds: np.ndarray) -> None:
+        for some, hits in best_hits(self._shards, self._firsts, seeds, self._is_unused, self._depth):
+            self._hits[some] = hits
+
+
+def _places(shards: DataFrame, settings: PackingSettings) -> dict[int, np.ndarray]:
+    """Fill the windows. For each shard: the streams of its documents, and how many ids precede each one there."""
+    listed = shards.select("shard", "sizes").toArrow().sort_by("shard")
+    if not len(listed):
+        return {}
+    names, size_lists = listed["shard"].to_pylist(), listed["sizes"].combine_chunks()
+    sizes, bounds = size_lists.flatten().to_numpy(), bounds_of(size_lists.value_lengths().to_numpy())
+    unused = _UnusedDocuments(shards, dict(zip(names, bounds.tolist())), len(sizes), settings.hits_per_search)
+
+    places, seed, window = np.empty((2, len(sizes)), np.int64), None, settings.sequence_tokens
+    for stream, count in zip(names, np.diff(bounds)):
+        position = 0
+        for _ in range(count):
+            doc, filled = unused.take(seed), position % window
+            places[:, doc] = stream, position
+            position += sizes[doc]
+            if filled == 0 or filled + sizes[doc] >= window:
+                seed = doc
+    return dict(zip(names, np.split(places, bounds[1:-1], axis=1)))
+
+
+def _pieces(
+    doc_ids: pa.Array, sizes: np.ndarray, ids: np.ndarray, streams: np.ndarray, positions: np.ndarray, window: int
+) -> pa.RecordBatch:
+    """Cut documents, whose ids lie one after another, wherever a sequence of their stream ends."""
+    first = positions // window
+    counts = (positions + sizes - 1) // window - first + 1
+    doc, sequence = owners(bounds_of(counts)), ranges(first, counts)
+    begin = np.maximum(positions[doc], sequence * window)
+    lengths = np.minimum((positions + sizes)[doc], (sequence + 1) * window) - begin
+    pieces = {
+        "doc_id": doc_ids.take(doc),
+        "start": begin - positions[doc],
+        "length": lengths,
+        "doc_tokens": sizes[doc],
+        "sequence_id": streams[doc] << 32 | sequence,
+        "offset": begin % window,
+        "ids": binaries(ids, bounds_of(lengths)).cast(pa.binary()),
+    }
+    return pa.record_batch(pieces)

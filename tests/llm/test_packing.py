@@ -109,6 +109,17 @@ def test_all_terms_of_a_long_seed_count(spark, encoder):
     assert not worse_neighbours(pack_documents(docs_frame(spark, texts), encoder).collect(), texts)
 
 
+def test_neighbours_come_from_all_shards_however_few_are_fetched_at_a_time(spark, encoder):
+    texts = wordy_texts(80)
+    texts += [texts[3]] * 10 + ["", prose("unrelated", 5)]
+    docs = docs_frame(spark, texts)
+    pieces = pack_documents(docs, encoder, PackingSettings(shard_bytes=30_000)).collect()
+    assert len({piece.sequence_id >> 32 for piece in pieces}) > 4
+    assert not worse_neighbours(pieces, texts)
+    few_hits = PackingSettings(shard_bytes=30_000, hits_per_search=6)
+    assert sorted(pack_documents(docs, encoder, few_hits).collect()) == sorted(pieces)
+
+
 def test_shards_keep_topics_together_whatever_the_partitioning(spark, encoder):
     docs = docs_frame(spark, topical_texts(1500, 10))
     small_shards = PackingSettings(sequence_tokens=256, shard_bytes=40_000, term_bits=16)
