@@ -50,11 +50,13 @@ PATTERN_RULES = (
     PatternRule("hex", "[0-9a-f]{16,}"),
 )
 
-# Random windows have 3.5, 3.6 and 4.0 bits on average, and about one in ten or fewer falls below these thresholds.
+# Random windows have 3.2, 3.6, 3.8, 3.6 and 3.6 bits on average, and under one in ten falls below these thresholds.
 ENTROPY_RULES = (
-    EntropyRule("entropy_hex", string.hexdigits, 24, 3.0),
+    EntropyRule("entropy_hex", string.hexdigits, 16, 2.7),
     EntropyRule("entropy_base32", string.ascii_uppercase + "234567", 16, 3.25),
-    EntropyRule("entropy_base64", string.ascii_letters + string.digits + "+/_-", 20, 3.8),
+    EntropyRule("entropy_base64", string.ascii_letters + string.digits + "+/_-", 16, 3.45),
+    EntropyRule("entropy_base36_lower", string.ascii_lowercase + string.digits, 16, 3.2),
+    EntropyRule("entropy_base36_upper", string.ascii_uppercase + string.digits, 16, 3.2),
 )
 
 ALLOW_LIST = (

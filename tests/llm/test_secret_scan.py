@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import string
 from collections import Counter
 from hashlib import sha256
 
@@ -78,6 +79,17 @@ def test_random_keys_are_found_even_within_dull_runs(spark):
     assert spans_of(spark, [f"é {padded}."]) == [[("entropy_base64", 2, 2 + len(padded))]]
 
 
+def test_short_bare_keys_of_each_class_are_found(spark):
+    # The keys are made up for the test.
+    chance, letters = random.Random(3), ["ABCDEF", string.ascii_lowercase, string.ascii_uppercase, string.ascii_letters]
+    shapes = [(own + string.digits, length) for own in letters for length in (16, 19, 20, 24)] * 200
+    keys = ["".join(chance.choices(alphabet, k=length)) for alphabet, length in shapes]
+    words = ["internationalization2025", "UNCOPYRIGHTABLES", "quickBrownFoxJumps"]
+    found = spans_of(spark, keys + words)
+    missed = Counter(shape for shape, spans in zip(shapes, found) if not spans)
+    assert max(missed.values(), default=0) <= 12 and not any(found[len(keys) :])
+
+
 def test_the_allow_list_suppresses_only_entropy_findings(spark):
     harmless = [
         "docs/quick-brown-fox_jumps/overLazyDog2025",
