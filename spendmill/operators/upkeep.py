@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from spendmill.functions.measures import SUMMED, SUMS_SCHEMA
 from spendmill.operators import periods
-from spendmill.operators.merging import KeyedTable, by_key
-from spendmill.operators.skew import spread
-from spendmill.schema import FACT_COLUMNS, FIELDS, FILE_NAME
+from spendmill.operators.merging import KeyedTable
+from spendmill.operators.skew import reduce_in_key_ranges
+from spendmill.schema import FIELDS, FILE_NAME
 from spendmill.sources.stored_table import StoredTable, period_of, save_table
 
 # Besides the rows, a daily table counts the values in each sum. That tells when removals have left a sum of nothing.
@@ -113,9 +113,8 @@ def compact(facts: DataFrame, path: str) -> DataFrame:
     The source is left alone, and the new table appears only when it is complete.
     """
     first_load = F.min(F.struct("load_date", "source_file_name"))
-    rows = spread(facts.select(*FACT_COLUMNS))
-    sets = by_key(rows, FIELDS).agg(first_load.alias("first"), F.count("*").alias("copies"))
-    return save_table(sets.select(*FIELDS, "first.*", "copies"), path, split_by="date")
+    sets = reduce_in_key_ranges(facts, FIELDS, first_load.alias("first"), F.count("*").alias("copies"))
+    return save_table(sets.select(*FIELDS, "first.*", "copies"), path, split_by="date", in_date_ranges=True)
 
 
 def gather_parts(table: StoredTable, max_parts: int = 16) -> None:

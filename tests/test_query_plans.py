@@ -99,3 +99,9 @@ def test_a_large_upsert_shuffles_once_and_leaves_reads_nothing_to_undo(spark, tm
     assert table.stored.read().count() == 4
     merged = dict(tuples(table.read_with_actions().select("spend", "action")))
     assert merged == {1.0: "kept", 2.0: "kept", 4.0: "updated", 5.0: "inserted"}
+
+
+def test_compaction_takes_one_shuffle(spark, tmp_path, write_plans):
+    facts = fact_frame(spark, [fact("2025-06-01", 0.0), fact("2025-06-01", -0.0), fact(None, 1.0)])
+    assert sorted(tuples(upkeep.compact(facts, str(tmp_path)).select("spend", "copies"))) == [(0.0, 2), (1.0, 1)]
+    assert [plan.count("Exchange") for plan in write_plans] == [1]
