@@ -71,7 +71,7 @@ def keep_restated_kpis(facts: DataFrame, state_dir: str, by: Sequence[str]) -> D
     monthly = daily_table(facts.sparkSession, f"{state_dir}/monthly", by)
 
     def restate(rows: DataFrame, _: int) -> None:
-        current.upsert(current_rows(rows), newest_by=NEWEST_ROW)
+        current.upsert(current_rows(rows), newest_by=NEWEST_ROW, in_date_ranges=True)
         added, removed = current.stored.changes_since(monthly.stored.marks.get(_CURRENT_VERSION, 0))
         signed = added.union(removed.withColumn("sign", -F.col("sign"))).withColumn("date", month_of("date"))
         correction = daily_change(signed.where("sign > 0"), signed.where("sign < 0"), by)

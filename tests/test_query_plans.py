@@ -105,3 +105,11 @@ def test_compaction_takes_one_shuffle(spark, tmp_path, write_plans):
     facts = fact_frame(spark, [fact("2025-06-01", 0.0), fact("2025-06-01", -0.0), fact(None, 1.0)])
     assert sorted(tuples(upkeep.compact(facts, str(tmp_path)).select("spend", "copies"))) == [(0.0, 2), (1.0, 1)]
     assert [plan.count("Exchange") for plan in write_plans] == [1]
+
+
+def test_a_stream_stores_its_current_rows_with_one_shuffle(spark, tmp_path, write_plans):
+    facts = fact_frame(spark, [fact("2025-06-01", 1.0), fact("2025-06-01", 2.0), fact("2025-06-02", 4.0)])
+    facts.write.save(f"{tmp_path}/ads_spend.parquet")
+    monthly = streams.stream_restated_kpis(spark, str(tmp_path), f"{tmp_path}/work")
+    assert tuples(monthly.select("key_count", "spend")) == [(2, 6.0)]
+    assert write_plans[0].count("Exchange") == 1
