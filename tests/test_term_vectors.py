@@ -1,7 +1,12 @@
+import tracemalloc
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 
+from spendmill.models.routing import QuestionRouter
 from spendmill.models.term_vectors import TermVectors, with_terms
+from spendmill.operators.skew import Lookup
 from tests.support import frame, tuples
 
 
@@ -24,3 +29,39 @@ def test_many_shards_reach_the_minimum_for_all_texts(spark, softmax):
 
     vectors = np.array(list(fitted.values()))
     assert squared_gradient(vectors) <= 1e-4 * squared_gradient(0 * vectors)
+
+
+def wordy_questions(count: int, words: int) -> list[str]:
+    # The questions are made up for the test: a word that a third of them share, then numbers that no other one has.
+    return [" ".join(["abc"[n % 3], *map(str, range(n * words, (n + 1) * words))]) for n in range(count)]
+
+
+def with_peak_bytes(job):
+    tracemalloc.start()
+    try:
+        return job(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_the_vectors_of_all_terms_are_never_held_in_one_place(spark):
+    rows = [(text, np.eye(48)[n % 3].tolist()) for n, text in enumerate(wordy_questions(1200, 8))]
+    targets = frame(spark, "question string, vector array<double>", rows)
+    fitted, peak = with_peak_bytes(lambda: TermVectors.fit(targets, "question", 48, 1.0))
+    assert fitted.table.rows.count() == 1200 * 16 + 7
+    assert peak < 1200 * 16 * 48 * 8
+
+
+def test_rare_terms_in_several_blocks_get_their_ridge_solution(spark, monkeypatch):
+    monkeypatch.setattr("spendmill.models.sparse_regression._VECTORS_PER_BLOCK", 20)
+    monkeypatch.setattr("spendmill.models.sparse_regression._TRIALS_PER_CHECKPOINT", 2)
+    # The usual tolerance stops short of the exact solution.
+    monkeypatch.setattr("spendmill.models.sparse_regression._TOLERANCE", 1e-12)
+    rows = [(text, np.eye(3)[n % 3].tolist()) for n, text in enumerate(wordy_questions(30, 3))]
+    targets = frame(spark, "question string, vector array<double>", rows)
+    fitted = dict(tuples(TermVectors.fit(targets, "question", 3, 1.0, shard_terms=100).table.rows))
+
+    term_lists, wanted = zip(*with_terms(targets, "question").select("terms", "vector").collect())
+    uses = np.array([[term in own for term in fitted] for own in term_lists], float)
+    solution = np.linalg.solve(uses.T @ uses + np.eye(len(fitted)), uses.T @ wanted)
+    assert np.array(list(fitted.values())) == pytest.approx(solution, abs=1e-5)
