@@ -65,3 +65,14 @@ def test_rare_terms_in_several_blocks_get_their_ridge_solution(spark, monkeypatc
     uses = np.array([[term in own for term in fitted] for own in term_lists], float)
     solution = np.linalg.solve(uses.T @ uses + np.eye(len(fitted)), uses.T @ wanted)
     assert np.array(list(fitted.values())) == pytest.approx(solution, abs=1e-5)
+
+
+def test_a_vector_is_fetched_once_for_all_texts_of_a_shard(spark, as_if_large):
+    vectors = frame(spark, "term string, vector array<double>", [("a", [1.0, 2.0]), ("a b", [4.0, 8.0])])
+    table = Lookup(vectors, ["term"])
+    texts = ["a b" + "!" * n for n in range(50)]
+    rows = frame(spark, "question string", [(text,) for text in [*texts, "a", " ", None]])
+    with patch.object(table, "join", wraps=table.join) as join:
+        sums = dict(tuples(TermVectors(table, 2).apply(rows, "question", "sum", lambda total: total)))
+    assert sums == dict.fromkeys(texts, [5.0, 10.0]) | {"a": [1.0, 2.0], " ": None, None: None}
+    assert sorted(join.call_args.args[0].select("term").toArrow()["term"].to_pylist()) == ["^", "^ a", "a", "a b", "b"]
