@@ -76,3 +76,11 @@ def test_a_vector_is_fetched_once_for_all_texts_of_a_shard(spark, as_if_large):
         sums = dict(tuples(TermVectors(table, 2).apply(rows, "question", "sum", lambda total: total)))
     assert sums == dict.fromkeys(texts, [5.0, 10.0]) | {"a": [1.0, 2.0], " ": None, None: None}
     assert sorted(join.call_args.args[0].select("term").toArrow()["term"].to_pylist()) == ["^", "^ a", "a", "a b", "b"]
+
+
+def test_a_router_learns_without_gathering_its_votes(spark):
+    rows = [(text, n % 24) for n, text in enumerate(wordy_questions(2400, 8))]
+    labelled = frame(spark, "question string, template_id bigint", rows)
+    router, peak = with_peak_bytes(lambda: QuestionRouter.train(labelled))
+    assert peak < 2400 * 16 * 24 * 8
+    assert router.route(labelled).where("predicted_template_id = template_id").count() == 2400
