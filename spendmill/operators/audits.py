@@ -10,9 +10,8 @@ from spendmill.functions.measures import SUMMED, exact_sums, kpis, partial_sums,
 from spendmill.functions.text import folded
 from spendmill.operators import periods
 from spendmill.operators.components import connected_components
-from spendmill.operators.merging import by_key
 from spendmill.operators.restatements import NEWEST_ROW
-from spendmill.operators.skew import Lookup, spread
+from spendmill.operators.skew import Lookup, reduce_in_key_ranges
 from spendmill.schema import CAMPAIGN, DIMENSIONS, FACT_COLUMNS, FACT_KEY, FIELDS, FIGURES, FILE_NAME
 from spendmill.sources.scratch import freeze
 
@@ -31,9 +30,9 @@ def monthly_control_totals(facts: DataFrame) -> DataFrame:
 
 def double_counting(facts: DataFrame) -> DataFrame:
     """Per account and month, the figures as loaded against those of each key's newest row alone."""
-    rows = spread(periods.dated(facts).select(*FACT_COLUMNS))
+    rows = periods.dated(facts).select(*FACT_COLUMNS)
     newest = F.max(F.struct(*NEWEST_ROW)).alias("newest")
-    per_key = by_key(rows, FACT_KEY).agg(F.count("*").alias("row_count"), newest, *partial_sums(rows))
+    per_key = reduce_in_key_ranges(rows, FACT_KEY, F.count("*").alias("row_count"), newest, *partial_sums(rows))
     net = per_key.withColumns({f"net_{name}": F.col(f"newest.{name}") for name in SUMMED})
     monthly = net.groupBy("account", month_of("date").alias("month")).agg(
         F.sum("row_count").alias("row_count"),
@@ -164,7 +163,7 @@ def overlapping_files(facts: DataFrame) -> DataFrame:
     keyed = facts.where(is_complete).select(*FACT_KEY, F.col(FILE_NAME).alias("a"))
 
     # Linking each file of a key to the key's first file connects them all, with as many links as files.
-    first_files = by_key(spread(keyed), FACT_KEY).agg(F.min("a").alias("b"), F.max("a").alias("last"))
+    first_files = reduce_in_key_ranges(keyed, FACT_KEY, F.min("a").alias("b"), F.max("a").alias("last"))
     shared_keys = Lookup(first_files.where("b != last").select(*FACT_KEY, "b"), FACT_KEY)
     components = connected_components(shared_keys.join(keyed).select("a", "b")).withColumnRenamed("node", FILE_NAME)
 

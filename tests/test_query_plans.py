@@ -113,3 +113,9 @@ def test_a_stream_stores_its_current_rows_with_one_shuffle(spark, tmp_path, writ
     monthly = streams.stream_restated_kpis(spark, str(tmp_path), f"{tmp_path}/work")
     assert tuples(monthly.select("key_count", "spend")) == [(2, 6.0)]
     assert write_plans[0].count("Exchange") == 1
+
+
+def test_the_double_count_audit_sorts_key_ranges_and_no_input_split(spark, small_dir, monkeypatch):
+    monkeypatch.setattr("spendmill.operators.skew._RANGE_ROWS", 500)
+    plan = plan_of(audits.double_counting(read_facts(spark, small_dir)))
+    assert plan.count("Sort ") == 1 and plan.index("Sort ") < plan.index("Exchange rangepartitioning")
