@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -7,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from spendmill.llm import queries
+from spendmill.llm import packing, queries
 from spendmill.llm.packing import PackingSettings, assemble_sequences, pack_documents
 from spendmill.llm.tokenizer import TextEncoder, vocabulary_path
 from tests.llm.corpus import docs_frame, prose, rows_frame, table_texts, with_clashing_columns
@@ -161,3 +162,22 @@ def test_sequences_are_padded_except_at_a_power_of_two(spark, encoder):
         pieces = pack_documents(docs_frame(spark, [text]), encoder, PackingSettings(sequence_tokens=8, term_bits=8))
         sequences = tuples(assemble_sequences(pieces, 8, pad_id=9).orderBy("sequence_id").select("ids"))
         assert [np.frombuffer(own, "<u4").tolist() for (own,) in sequences] == [ids[:8], ids[8:] + padding]
+
+
+def test_the_hits_of_all_documents_are_never_in_memory_at_once(monkeypatch):
+    count, depth = 40_000, 256
+
+    def last_unused_first(shards, firsts, seeds, is_candidate, depth):
+        hits = np.flatnonzero(is_candidate)[::-1][:depth].astype(np.int32)
+        return ((some, np.tile(hits, (len(some), 1))) for some in np.array_split(seeds[::-1], 100))
+
+    monkeypatch.setattr(packing, "best_hits", last_unused_first)
+    tracemalloc.start()
+    try:
+        unused = packing._UnusedDocuments(None, {0: 0}, count, depth)
+        taken, peak = [unused.take(seed) for seed in range(0, 30_000, 50)], tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert taken == list(range(count - 1, count - 601, -1))
+    assert peak < count * depth
+    unused.close()
