@@ -3,6 +3,7 @@
 import io
 import re
 from contextlib import redirect_stdout
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 from spendmill import fact_table, single_report
 from spendmill.operators import audits, restatements, upkeep
 from spendmill.operators.skew import Lookup, reduce_in_key_ranges
-from spendmill.plans import answering, cleaning, loading, reporting, streams
+from spendmill.plans import answering, cleaning, loading, reporting, retrieval, streams
+from spendmill.schema import TABLE_SCHEMAS
 from spendmill.sources.datasets import read_facts
-from tests.support import fact, fact_frame, settings, tuples
+from tests.support import fact, fact_frame, frame, settings, tuples, utc
 
 
 def plan_of(result) -> str:
@@ -119,3 +121,18 @@ def test_the_double_count_audit_sorts_key_ranges_and_no_input_split(spark, small
     monkeypatch.setattr("spendmill.operators.skew._RANGE_ROWS", 500)
     plan = plan_of(audits.double_counting(read_facts(spark, small_dir)))
     assert plan.count("Sort ") == 1 and plan.index("Sort ") < plan.index("Exchange rangepartitioning")
+
+
+def test_the_labels_for_a_router_are_never_broadcast(spark, tmp_path):
+    # The questions are made up for the test.
+    tables = {
+        "questions": [(1, utc("2025-07-01"), "weekly roas", None), (2, utc("2025-08-02"), "monthly cac", None)],
+        "question_labels": [(1, 7), (2, 8), (3, 9)],
+    }
+    for name, rows in tables.items():
+        frame(spark, TABLE_SCHEMAS[name], rows).write.parquet(f"{tmp_path}/{name}.parquet")
+    with patch.object(retrieval.QuestionRouter, "train") as train:
+        retrieval.learn_question_routing(spark, str(tmp_path))
+    (labelled,) = train.call_args.args
+    assert "Broadcast" not in plan_of(labelled)
+    assert tuples(labelled.select("question", "template_id")) == [("weekly roas", 7)]
