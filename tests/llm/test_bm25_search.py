@@ -2,8 +2,10 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from spendmill.llm.bm25_search import NO_HIT, _SeedBlock, _Shard, index_columns
+from spendmill.llm import bm25_search
+from spendmill.llm.bm25_search import NO_HIT, _Ranking, _SeedBlock, _Shard, best_hits, index_columns
 
 
 def postings_of(weights: np.ndarray) -> pa.Array:
@@ -17,6 +19,12 @@ def block_of(asked: np.ndarray, depth: int) -> _SeedBlock:
     return _SeedBlock(pa.StructArray.from_arrays([np.arange(len(asked)), terms], ["seed", "terms"]), depth)
 
 
+def brute_force(asked: np.ndarray, weights: np.ndarray, depth: int) -> list[list[int]]:
+    scores = asked @ weights.T.astype(float)
+    best = np.argsort(-scores, kind="stable")[:, :depth]
+    return np.where(np.take_along_axis(scores, best, 1), best, NO_HIT).tolist()
+
+
 def test_hits_are_those_of_brute_force_with_ties_to_the_smaller_number():
     chance, shares = np.random.default_rng(0), 2 / np.arange(4, 404)
     weights = chance.integers(1, 3, (1500, 400)) * (chance.random((1500, 400)) < shares)
@@ -43,3 +51,44 @@ def test_long_seeds_are_scored_in_little_memory():
         tracemalloc.stop()
     assert peak < 64 * 2**20
     assert block.hits()["hits"].to_pylist() == [[weights.sum(axis=1).argmax()]] * 64
+
+
+def test_seeds_are_not_scored_against_texts_of_other_vocabularies(monkeypatch):
+    chance, term, doc = np.random.default_rng(0), np.arange(400), np.arange(1200)[:, None]
+    weights = chance.integers(1, 9, (1200, 400)) * (chance.random((1200, 400)) < 4 / (term + 1)) * (term % 4 == doc % 4)
+    scored, add = [], _Ranking.add
+
+    def counting_add(ranking, scores, docs):
+        scored.append(scores.size)
+        add(ranking, scores, docs)
+
+    monkeypatch.setattr(_Ranking, "add", counting_add)
+    block = block_of(weights > 0, 12)
+    block.search(_Shard(postings_of(weights)[0], 0, np.ones(1200, bool)))
+    assert block.hits()["hits"].to_pylist() == brute_force(weights > 0, weights, 12)
+    assert sum(scored) == 4 * 300 * 300
+
+
+@pytest.mark.parametrize("depth", [1, 5, 256])
+def test_many_copies_and_empty_texts_are_ranked_as_by_brute_force(depth):
+    chance = np.random.default_rng(depth)
+    weights = chance.integers(1, 3, (1200, 1500)) * (chance.random((1200, 1500)) < 8 / np.arange(10, 1510))
+    weights[::3], weights[1::6] = weights[0], 0
+    block = block_of(weights > 0, depth)
+    for first in (800, 0, 400):
+        block.search(_Shard(postings_of(weights[first : first + 400])[0], first, np.ones(1200, bool)))
+    assert block.hits()["hits"].to_pylist() == brute_force(weights > 0, weights, depth)
+
+
+def test_a_task_takes_fewer_seeds_the_longer_they_are(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    weights = np.random.default_rng(0).integers(1, 9, (12 * cores, 500))
+    firsts = {shard: shard * 4 * cores for shard in range(3)}
+    parts = (index_columns(*own.nonzero(), own.ravel(), len(own)) for own in np.split(weights, 3))
+    shards = pa.concat_tables(pa.table({"shard": [shard], **part}) for shard, part in enumerate(parts))
+    monkeypatch.setattr(bm25_search, "_TERMS_PER_TASK", 2000, raising=False)
+    seeds = np.arange(len(weights))
+    found = list(best_hits(spark.createDataFrame(shards).repartition(3), firsts, seeds, seeds >= 0, 5))
+    hits = {seed: own for some, rows in found for seed, own in zip(some.tolist(), rows.tolist())}
+    assert hits == dict(enumerate(brute_force(weights > 0, weights, 5)))
+    assert max(len(some) for some, _ in found) <= 4
