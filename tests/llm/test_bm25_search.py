@@ -92,3 +92,8 @@ def test_a_task_takes_fewer_seeds_the_longer_they_are(spark, monkeypatch):
     hits = {seed: own for some, rows in found for seed, own in zip(some.tolist(), rows.tolist())}
     assert hits == dict(enumerate(brute_force(weights > 0, weights, 5)))
     assert max(len(some) for some, _ in found) <= 4
+
+
+def test_the_terms_of_a_document_are_stored_only_once():
+    doc, term = (np.random.default_rng(0).random((1000, 6000)) < 0.04).nonzero()
+    assert pa.table(index_columns(doc, term, np.ones(len(term)), 1000)).nbytes < 9 * len(term)
