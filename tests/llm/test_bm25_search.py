@@ -97,3 +97,19 @@ def test_a_task_takes_fewer_seeds_the_longer_they_are(spark, monkeypatch):
 def test_the_terms_of_a_document_are_stored_only_once():
     doc, term = (np.random.default_rng(0).random((1000, 6000)) < 0.04).nonzero()
     assert pa.table(index_columns(doc, term, np.ones(len(term)), 1000)).nbytes < 9 * len(term)
+
+
+def test_a_full_block_of_seeds_is_indexed_and_searched_in_little_memory():
+    chance = np.random.default_rng(0)
+    asked = chance.integers(0, 10, (8192, 5000), np.uint8) == 0
+    weights = chance.integers(1, 9, (300, 5000)) * asked[:300]
+    postings = postings_of(weights)
+    tracemalloc.start()
+    try:
+        block = block_of(asked, 256)
+        block.search(_Shard(postings[0], 0, np.ones(300, bool)))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 144 * 2**20
+    assert block.hits()["hits"][::50].to_pylist() == brute_force(asked[::50], weights, 256)
