@@ -1,8 +1,10 @@
 import math
 import random
+import time
 import tracemalloc
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -181,3 +183,32 @@ def test_the_hits_of_all_documents_are_never_in_memory_at_once(monkeypatch):
     assert taken == list(range(count - 1, count - 601, -1))
     assert peak < count * depth
     unused.close()
+
+
+def test_shards_are_staged_as_small_rows(spark, encoder, medium_dir, monkeypatch):
+    staged, places = [], packing._places
+    monkeypatch.setattr(packing, "_places", lambda shards, *rest: staged.append(shards) or places(shards, *rest))
+    texts = [text or "" for text in table_texts(medium_dir).values()]
+    pack_documents(docs_frame(spark, texts), encoder)
+    assert staged[0].toArrow().nbytes < 1.25 * len("".join(texts).encode())
+
+
+def test_the_shuffled_texts_do_not_stay_on_disk(spark, encoder, monkeypatch):
+    def shuffle_files() -> set[Path]:
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+        return {path for folder in folders for path in Path(folder).rglob("shuffle_*.data")}
+
+    def watched_stage(*arguments):
+        earlier, shards, deadline = shuffle_files(), stage(*arguments), time.monotonic() + 10
+        while shuffle_files() - earlier and time.monotonic() < deadline:
+            time.sleep(0.1)
+        left.append(shuffle_files() - earlier)
+        return shards
+
+    left, stage = [], packing.stage
+    monkeypatch.setattr(packing, "stage", watched_stage)
+    own = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "false"}
+    with settings(spark, own):
+        pieces = pack_documents(docs_frame(spark, topical_texts(90, 7)), encoder).collect()
+        assert {setting: spark.conf.get(setting) for setting in own} == own
+    assert left == [set()] and {piece.doc_id for piece in pieces} == set(range(90))
